@@ -77,14 +77,16 @@ def roll_up_areas(final: DataFrame, sites: DataFrame, tests: DataFrame) -> DataF
     areas = Lookup(sites.select("site_code", "area_name"), ["site_code"])
     test_groups = Lookup(tests.select("test_code", "test_group"), ["test_code"])
     levels = ["area_name", "test_group", "source_year"]
-    # The rollup copies its input for each depth, so it starts from one row per site.
+    used = ["site_code", "site", "test_code", "source_year", "outlier_flag"]
+    # The site register grows with the network, and the rollup copies its input for each depth.
+    # Both therefore meet the rows only after they are counted by site.
     per_site = (
-        areas.join(test_groups.join(final, "left"), "left")
-        .fillna("unknown", ["area_name", "test_group"])
-        .groupBy(*levels, "site")
+        test_groups.join(final.select(*used), "left", costly=True)
+        .groupBy("site_code", "site", "test_group", "source_year")
         .agg(F.count("*").alias("rows"), F.count_if("outlier_flag").alias("flagged"))
     )
-    rolled = per_site.rollup(*levels).agg(
+    labelled = areas.join(per_site, "left", costly=True).fillna("unknown", levels[:2])
+    rolled = labelled.rollup(*levels).agg(
         (len(levels) - F.bit_count(F.grouping_id())).alias("depth"),
         F.sum("rows").alias("row_count"),
         F.sum("flagged").alias("flagged_count"),

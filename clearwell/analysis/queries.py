@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from clearwell.analysis import changes, chemistry, extremes, network, series
 from clearwell.analysis.readings import READING_COLUMNS, select_readings
 from clearwell.functions.literals import one_of
-from clearwell.plans.dataset import final_rows
+from clearwell.plans.dataset import unique_rows
 from clearwell.plans.options import FULL
 from clearwell.rules import PANEL_TESTS
 from clearwell.scale.scratch import output_folder
@@ -23,7 +23,7 @@ def load_readings(
     spark: SparkSession, data_dir: str, *columns: str, tests: Sequence[str] | None = None
 ) -> DataFrame:
     """The named columns of a data folder's readings, for all tests or for the given ones."""
-    final = final_rows(read_measurements(spark, data_dir))
+    final = unique_rows(read_measurements(spark, data_dir))
     return select_readings(final if tests is None else final.where(one_of("test", tests)), columns)
 
 
@@ -52,7 +52,7 @@ def temperature_at_reading(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def outlier_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unbroken runs of flagged results in each series."""
-    return series.find_episodes(final_rows(read_measurements(spark, data_dir)))
+    return series.find_episodes(unique_rows(read_measurements(spark, data_dir)))
 
 
 def robust_series_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -118,7 +118,7 @@ def grid_square_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
 def area_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monitoring effort and flagged results by area, test group and year, with subtotals."""
     return network.roll_up_areas(
-        final_rows(read_measurements(spark, data_dir)),
+        unique_rows(read_measurements(spark, data_dir)),
         read_table(spark, data_dir, "sampling_points"),
         read_table(spark, data_dir, "determinands"),
     )

@@ -9,24 +9,19 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The characters with the Unicode White_Space property.
-WHITE_SPACE = (
-    "\t\n\x0b\x0c\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009"
-    "\u200a\u2028\u2029\u202f\u205f\u3000"
-)
-
+_SPACE = r"\p{IsWhite_Space}"
 _TO_LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 _GUARD_LENGTH = 4
 
 
 def strip_space(text: Column) -> Column:
     """Remove the Unicode white space around ``text``; ``trim`` knows only the plain space."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+    return F.regexp_replace(text, rf"\A{_SPACE}++|{_SPACE}(?<!{_SPACE}{{2}}){_SPACE}*+\z", "")
 
 
 def remove_space(text: Column) -> Column:
     """Remove all Unicode white space from ``text``."""
-    return F.translate(text, WHITE_SPACE, "")
+    return F.regexp_replace(text, _SPACE, "")
 
 
 def ascii_lower(text: Column) -> Column:
@@ -46,6 +41,17 @@ def respell(text: Column, spellings: Iterable[tuple[str, str]]) -> Column:
     return text
 
 
+def equals_any(text: Column, choices: Sequence[str]) -> Column:
+    """Whether ``text`` is one of ``choices``, ignoring ASCII case and surrounding white space.
+
+    Null gives false.
+    """
+    if not choices:
+        return F.lit(False)
+    pattern = rf"\A{_SPACE}*+(?i:{'|'.join(map(re.escape, choices))}){_SPACE}*+\z"
+    return F.coalesce(text.rlike(pattern), F.lit(False))
+
+
 def contains_any(
     text: Column, fragments: Sequence[str], word_endings: Sequence[str] = ()
 ) -> Column:

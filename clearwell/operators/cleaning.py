@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clearwell.operators import filters
-from clearwell.operators.columns import parse_numbers, parse_times, project_fields, shorten_names
+from clearwell.operators.columns import parse_numbers, parse_times, read_labels, shorten_names
 from clearwell.operators.outliers import flag_outliers
 from clearwell.operators.selection import ALL_TESTS, Selection
 from clearwell.operators.units import standardise_units
@@ -23,9 +23,9 @@ def clean_rows(
     """Filter, parse, convert and flag ``raw``, which may be a stream. Copies remain."""
     # The two list filters see the stored text, so that they can be pushed into the scan.
     rows = tests.keep(filters.keep_water(shorten_names(raw), rules))
-    rows = filters.drop_non_quantitative(project_fields(rows, rules), rules)
-    rows = filters.drop_missing_results(filters.drop_placeholders(parse_numbers(rows), rules))
-    return _standardise(rows, rules)
+    rows = filters.drop_non_quantitative(read_labels(rows, rules), rules)
+    rows = filters.drop_placeholders(parse_numbers(rows, rules), rules)
+    return _standardise(filters.drop_missing_results(rows), rules)
 
 
 def assess_rows(
@@ -45,9 +45,9 @@ def assess_rows(
         "missing_result": filters.lacks_result(),
     }
     reason = F.coalesce(*(F.when(applies, name) for name, applies in rejections.items()))
-    rows = tests.mark(parse_numbers(project_fields(raw, rules)))
+    rows = tests.mark(parse_numbers(read_labels(raw, rules), rules))
     return _standardise(rows.withColumn("reason", reason).drop("is_selected"), rules)
 
 
 def _standardise(rows: DataFrame, rules: Rules) -> DataFrame:
-    return flag_outliers(standardise_units(parse_times(rows), rules), rules)
+    return flag_outliers(standardise_units(parse_times(rows, rules), rules), rules)

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from clearwell.functions.clock import season_of
 from clearwell.functions.literals import one_of, quoted
 from clearwell.functions.parsing import parse_number, parse_wall_clock
-from clearwell.rules import DEFAULT_RULES, Rules
-from clearwell.schema import DATASET_COLUMNS, EXTRA, MEASURED_FIELDS, METADATA_FIELDS, SHORT_NAMES
+from clearwell.rules import DEFAULT_RULES, MISSING_TOKENS, Rules
+from clearwell.schema import DATASET_COLUMNS, EXTRA, METADATA_FIELDS, SHORT_NAMES
 
 
 def unless_missing(name: str, rules: Rules = DEFAULT_RULES) -> Column:
@@ -34,23 +34,27 @@ def shorten_names(raw: DataFrame) -> DataFrame:
     return raw.withColumnsRenamed(SHORT_NAMES)
 
 
-def project_fields(raw: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Give the measured fields their short names, and nulls for missing values."""
-    names = (SHORT_NAMES.get(name, name) for name in MEASURED_FIELDS)
-    return blank_missing(shorten_names(raw), names, rules)
+def read_labels(raw: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Give the site, sample type, test and unit their short names, and nulls where missing."""
+    return blank_missing(shorten_names(raw), SHORT_NAMES.values(), rules)
 
 
-def parse_numbers(rows: DataFrame) -> DataFrame:
+def parse_numbers(rows: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Add ``result``, ``easting`` and ``northing``."""
     names = ("result", "easting", "northing")
-    return rows.withColumns({name: parse_number(F.col(f"{name}_text")) for name in names})
+    return rows.withColumns({n: parse_number(_to_parse(f"{n}_text", rules)) for n in names})
 
 
-def parse_times(rows: DataFrame) -> DataFrame:
-    """Add ``sampled_at``, ``season`` and ``source_year``; undated rows take their file's year."""
-    dated = rows.withColumn("sampled_at", parse_wall_clock(F.col("sample_time")))
+def parse_times(rows: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Add ``sampled_at``, and what :func:`with_calendar` derives from it."""
+    sampled_at = parse_wall_clock(_to_parse("sample_time", rules))
+    return with_calendar(rows.withColumn("sampled_at", sampled_at))
+
+
+def with_calendar(rows: DataFrame) -> DataFrame:
+    """Add ``season`` and ``source_year``. An undated row takes its file's year."""
     year = F.coalesce(F.year("sampled_at"), "file_year").cast("long")
-    return dated.withColumns({"season": season_of(F.col("sampled_at")), "source_year": year})
+    return rows.withColumns({"season": season_of(F.col("sampled_at")), "source_year": year})
 
 
 def dataset_columns(rows: DataFrame) -> DataFrame:
@@ -59,3 +63,9 @@ def dataset_columns(rows: DataFrame) -> DataFrame:
     order.insert(order.index("latitude"), EXTRA)
     present = set(rows.columns)
     return rows.select(*(name for name in order if name in present))
+
+
+def _to_parse(name: str, rules: Rules) -> Column:
+    """The usual tokens never parse, so only added ones, such as ``-999``, need looking for."""
+    added = [token for token in rules.missing_tokens if token not in MISSING_TOKENS]
+    return F.when(~one_of(name, added), F.col(name)) if added else F.col(name)

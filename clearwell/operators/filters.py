@@ -5,17 +5,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clearwell.functions.literals import constant, one_of
-from clearwell.functions.text import ascii_lower, contains_any, fold_case, strip_space
+from clearwell.functions.literals import one_of
+from clearwell.functions.text import contains_any, equals_any, fold_case
 from clearwell.rules import DEFAULT_RULES, Rules
 
 
 def is_placeholder(rules: Rules = DEFAULT_RULES) -> Column:
     """The grid position stands for a site that was never registered."""
-    return _or_false(
-        one_of("easting", [rules.placeholder_easting])
-        & one_of("northing", rules.placeholder_northings)
-    )
+    easting = one_of("easting", [rules.placeholder_easting])
+    return F.coalesce(easting & one_of("northing", rules.placeholder_northings), F.lit(False))
 
 
 def is_non_water(rules: Rules = DEFAULT_RULES) -> Column:
@@ -32,8 +30,7 @@ def is_listed_type(rules: Rules = DEFAULT_RULES) -> Column:
 
 def is_non_quantitative(rules: Rules = DEFAULT_RULES) -> Column:
     """The unit belongs to a code or a remark rather than to a quantity."""
-    units = constant([fold_case(unit) for unit in rules.non_quantitative_units])
-    return _or_false(F.array_contains(units, ascii_lower(strip_space(F.col("unit")))))
+    return equals_any(F.col("unit"), rules.non_quantitative_units)
 
 
 def is_administrative(rules: Rules = DEFAULT_RULES) -> Column:
@@ -78,7 +75,3 @@ def drop_non_quantitative(rows: DataFrame, rules: Rules = DEFAULT_RULES) -> Data
 def drop_missing_results(rows: DataFrame) -> DataFrame:
     """Drop rows whose result could not be read."""
     return rows.where(~lacks_result())
-
-
-def _or_false(condition: Column) -> Column:
-    return F.coalesce(condition, F.lit(False))

@@ -81,7 +81,11 @@ def with_wgs84(rows: DataFrame) -> DataFrame:
     """Add ``latitude`` and ``longitude``; both are null if ``easting`` or ``northing`` is."""
     constants = {name: f"({value!r}D)" for name, value in _constants().items()}
     for step in _STEPS:
-        formulas = (f"{formula.format(**constants)} AS {name}" for name, formula in step.items())
+        # Working columns that cannot be null spare the generated code most of its branches.
+        wrapper = "coalesce({}, 0) AS {}"
+        if step is _STEPS[-1]:
+            wrapper = "if(easting IS NULL OR northing IS NULL, NULL, {}) AS {}"
+        formulas = (wrapper.format(text.format(**constants), name) for name, text in step.items())
         rows = rows.selectExpr("*", *formulas)
     return rows.drop(*(name for step in _STEPS[:-1] for name in step))
 

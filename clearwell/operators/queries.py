@@ -15,9 +15,9 @@ from clearwell.sources.tables import read_measurements
 
 def project_raw_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The eight measured fields under short names, with nulls for missing-value tokens."""
-    projected = columns.project_fields(columns.drop_metadata(read_measurements(spark, data_dir)))
-    names = (SHORT_NAMES.get(name, name) for name in MEASURED_FIELDS)
-    return projected.select("record_id", "file_year", *names)
+    rows = columns.shorten_names(columns.drop_metadata(read_measurements(spark, data_dir)))
+    names = [SHORT_NAMES.get(name, name) for name in MEASURED_FIELDS]
+    return columns.blank_missing(rows, names).select("record_id", "file_year", *names)
 
 
 def parse_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,7 +29,7 @@ def parse_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parse_sample_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sampling times as the clock showed them, with their season and year."""
-    rows = columns.parse_times(project_raw_columns(spark, data_dir))
+    rows = columns.parse_times(_labelled(spark, data_dir))
     return rows.select("record_id", "sampled_at", "season", "source_year")
 
 
@@ -62,7 +62,7 @@ def drop_placeholder_coordinates(spark: SparkSession, data_dir: str) -> DataFram
 
 def drop_non_water_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records that are not of sediment, tissue, gas, waste or the like."""
-    rows = filters.drop_non_water(project_raw_columns(spark, data_dir))
+    rows = filters.drop_non_water(_labelled(spark, data_dir))
     return rows.select("record_id", "sample_type")
 
 
@@ -74,7 +74,7 @@ def keep_water_types(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def drop_non_quantitative_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records that hold a quantity rather than a code, an observation or paperwork."""
-    rows = filters.drop_non_quantitative(project_raw_columns(spark, data_dir))
+    rows = filters.drop_non_quantitative(_labelled(spark, data_dir))
     return rows.select("record_id", "test", "unit")
 
 
@@ -111,8 +111,12 @@ def dedup_keep_first(spark: SparkSession, data_dir: str) -> DataFrame:
     return keep_first(clean_measurements(spark, data_dir))
 
 
+def _labelled(spark: SparkSession, data_dir: str) -> DataFrame:
+    return columns.read_labels(read_measurements(spark, data_dir))
+
+
 def _with_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
-    return columns.parse_numbers(project_raw_columns(spark, data_dir))
+    return columns.parse_numbers(_labelled(spark, data_dir))
 
 
 def _test_names(raw: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Protocol
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clearwell.functions.literals import one_of
@@ -72,10 +72,12 @@ class FrequentTests:
 ALL_TESTS = AllTests()
 
 
-def count_raw_tests(raw: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Raw rows per test name, before any filter, respelling or removal of copies."""
+def count_raw_tests(
+    raw: DataFrame, rules: Rules = DEFAULT_RULES, weight: Column | None = None
+) -> DataFrame:
+    """Raw rows, or their ``weight``, per test name, before any filter or respelling."""
     return (
         raw.groupBy(F.col("test_definition").alias("test"))
-        .agg(F.count("*").alias("raw_count"))
+        .agg((F.count("*") if weight is None else F.sum(weight)).alias("raw_count"))
         .where(F.isnotnull("test") & ~one_of("test", rules.missing_tokens))
     )

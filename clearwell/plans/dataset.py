@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 
 from clearwell.operators.cleaning import clean_rows
+from clearwell.operators.columns import with_calendar
 from clearwell.operators.dedup import keep_first
 from clearwell.operators.geodesy import with_wgs84
+from clearwell.operators.outliers import flag_outliers
 from clearwell.operators.selection import (
     ALL_TESTS,
     FrequentTests,
@@ -15,29 +19,37 @@ from clearwell.operators.selection import (
     count_raw_tests,
 )
 from clearwell.plans.options import DEFAULT_OPTIONS, ELECTROCHEMISTRY, BuildOptions
+from clearwell.schema import SOURCE_ORDER
 
 
 def select_tests(raw: DataFrame, options: BuildOptions = DEFAULT_OPTIONS) -> Selection:
     """The tests that ``options`` keep. Only the rare-test filter has to read ``raw``."""
+    return tests_by_count(count_raw_tests(raw, options.rules), options)
+
+
+def tests_by_count(counts: DataFrame, options: BuildOptions) -> Selection:
+    """The tests that ``options`` keep, given the raw rows of each."""
     if options.drops_rare_tests:
-        return FrequentTests(count_raw_tests(raw, options.rules), options.min_test_count)
+        return FrequentTests(counts, options.min_test_count)
     if options.mode == ELECTROCHEMISTRY:
         return ListedTests(options.rules.panel_tests)
     return ALL_TESTS
 
 
-def final_rows(
-    raw: DataFrame, options: BuildOptions = DEFAULT_OPTIONS, tests: Selection | None = None
-) -> DataFrame:
-    """The first clean copy of each result, located, and still with its raw and working columns.
+def unique_rows(raw: DataFrame, options: BuildOptions = DEFAULT_OPTIONS) -> DataFrame:
+    """The first clean copy of each result, still with its raw columns and its grid position."""
+    return drop_copies(clean_rows(raw, select_tests(raw, options), options.rules), options)
+
 
-    Pass ``tests`` to reuse the result of :func:`select_tests`.
-    """
-    cleaned = clean_rows(raw, tests or select_tests(raw, options), options.rules)
-    return finish_rows(keep_first(cleaned), options)
+def final_rows(raw: DataFrame, options: BuildOptions = DEFAULT_OPTIONS) -> DataFrame:
+    """:func:`unique_rows` with latitude and longitude: the rows of the clean dataset."""
+    return with_wgs84(unique_rows(raw, options))
 
 
-def finish_rows(kept: DataFrame, options: BuildOptions = DEFAULT_OPTIONS) -> DataFrame:
-    """The steps that follow the removal of copies."""
-    located = with_wgs84(kept)
-    return located if options.flag_outliers else located.drop("outlier_flag")
+def drop_copies(
+    cleaned: DataFrame, options: BuildOptions, order: Sequence[str | Column] = SOURCE_ORDER
+) -> DataFrame:
+    """Keep the first of each result's ``cleaned`` rows, flagged if ``options`` say so."""
+    # Season, year and flag follow from other columns, so they need not go through the shuffle.
+    kept = with_calendar(keep_first(cleaned.drop("outlier_flag"), order=order))
+    return flag_outliers(kept, options.rules) if options.flag_outliers else kept

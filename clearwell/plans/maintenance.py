@@ -2,23 +2,29 @@
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clearwell.files import join_path
-from clearwell.operators.cleaning import assess_rows
+from clearwell.files import Files, join_path
+from clearwell.operators.cleaning import assess_rows, clean_rows
 from clearwell.operators.columns import dataset_columns
 from clearwell.operators.dedup import keep_first
-from clearwell.operators.selection import FrequentTests, Selection, count_raw_tests
-from clearwell.plans.dataset import final_rows, finish_rows, select_tests
+from clearwell.operators.geodesy import with_wgs84
+from clearwell.operators.selection import count_raw_tests
+from clearwell.plans.dataset import drop_copies, tests_by_count
 from clearwell.plans.options import DEFAULT_OPTIONS, BuildOptions
+from clearwell.rules import DEFAULT_RULES, Rules
 from clearwell.scale.concurrent import run_together
 from clearwell.scale.lookup import Lookup
-from clearwell.scale.scratch import measured, scratch_scope, stored
+from clearwell.scale.scratch import measured, scratch_scope
 from clearwell.schema import MEASURED_FIELDS, RESULT_KEY, SOURCE_ORDER
 from clearwell.sinks.keyed_table import KeyedTable
 
-_RECORD_KEY = ["is_late", "record_id"]
+_OPTIONS_FILE = "options.json"
+_SAVED_OPTIONS = ("mode", "min_test_count", "flag_outliers")
+
 _UNREVISED = (
     "false AS is_withdrawn",
     "CAST(NULL AS TIMESTAMP_NTZ) AS revised_at",
@@ -29,58 +35,65 @@ _UNREVISED = (
 class MaintainedDataset:
     """A stored clean dataset that takes updates.
 
-    Beside the dataset lies a ledger of the raw records, rejected ones and copies included, because
-    an update can promote them: a copy takes over from a withdrawn row, and a test that becomes
-    frequent brings its earlier rows along. An update cleans again only the records that share a
-    result key with a changed one, and writes only those keys.
+    Beside the dataset lie the raw count of each test and a ledger of all raw records, because an
+    update can promote a record that was left out: a copy takes over from a withdrawn row, and a
+    test that becomes frequent brings its earlier rows along. An update cleans again only the
+    records that share a result key with a changed one, and writes only those keys.
 
-    The dataset is written after the ledger, and its version is the one that counts. An update
-    that stops in between has no effect, and an update that is repeated finds nothing to do.
-    Open a dataset with the options that it was created with.
+    The dataset is written last, and its version is the one that counts. An update that stops
+    before then has no effect, and an update that is repeated finds nothing to do.
     """
 
-    def __init__(
-        self, spark: SparkSession, path: str, options: BuildOptions = DEFAULT_OPTIONS
-    ) -> None:
+    def __init__(self, spark: SparkSession, path: str, rules: Rules = DEFAULT_RULES) -> None:
+        """Open the dataset at ``path``, under the ``rules`` that it was created with."""
+        files, options_file = Files(spark), join_path(path, _OPTIONS_FILE)
+        if not files.exists(options_file):
+            raise FileNotFoundError(f"There is no dataset at {path}")
         self._spark = spark
-        self._options = options
-        self._ledger = KeyedTable(spark, join_path(path, "ledger"), _RECORD_KEY)
-        self.table = KeyedTable(spark, join_path(path, "dataset"), RESULT_KEY)
+        self._options = BuildOptions(**json.loads(files.read_text(options_file)), rules=rules)
+        self._ledger = KeyedTable(spark, join_path(path, "ledger"), ["is_late", "record_id"])
+        self._counts = KeyedTable(spark, join_path(path, "test_counts"), ["test"])
+        self._dataset = self._dataset_table(spark, path)
 
     @classmethod
     def create(
         cls, raw: DataFrame, path: str, options: BuildOptions = DEFAULT_OPTIONS
     ) -> MaintainedDataset:
         """Build the dataset from ``raw`` measurements, and store it at the unused ``path``."""
-        self = cls(raw.sparkSession, path, options)
-        if self.table.latest_version() is not None:
+        spark = raw.sparkSession
+        if cls._dataset_table(spark, path).latest_version() is not None:
             raise FileExistsError(f"There is already a dataset at {path}")
-        origin = ("false AS is_late", "CAST(NULL AS TIMESTAMP_NTZ) AS received_at")
-        records = raw.selectExpr(*SOURCE_ORDER, *origin, *MEASURED_FIELDS, *_UNREVISED)
-        self._ledger.create(0, self._with_key_hash(records))
-        with scratch_scope():
-            self.table.create(0, dataset_columns(final_rows(records, options)))
-        return self
+        saved = {name: getattr(options, name) for name in _SAVED_OPTIONS}
+        Files(spark).write_text(join_path(path, _OPTIONS_FILE), json.dumps(saved))
+        dataset = cls(spark, path, options.rules)
+        dataset._fill(raw)
+        return dataset
+
+    @property
+    def version(self) -> int:
+        """The number of updates that have changed the dataset's records."""
+        version = self._dataset.latest_version()
+        if version is None:
+            raise FileNotFoundError("The creation of the dataset did not finish")
+        return version
 
-    def read(self) -> DataFrame:
-        """The current rows of the dataset."""
-        return self.table.read()
+    def read(self, as_of: int | None = None) -> DataFrame:
+        """The rows of the dataset, now or at an earlier version."""
+        return self._dataset.read(as_of)
 
     def merge_late(self, late: DataFrame) -> None:
         """Add the messages of a late feed that are not known yet.
 
         They rank after all original measurements, and among themselves by time of arrival.
         """
-        version = self._version()
         origin = ("late_id AS record_id", "file_year", "true AS is_late", "received_at")
         messages = late.selectExpr(*origin, *MEASURED_FIELDS, *_UNREVISED)
-        known = self._ledger.read(version).where("is_late").select("record_id")
+        known = self._ledger.read(self.version).where("is_late").select("record_id")
         fresh = messages.dropDuplicates(["record_id"]).join(known, "record_id", "left_anti")
-        self._apply(version, self._with_key_hash(fresh).withColumn("count_change", F.lit(1)))
+        self._update(self._with_key_hash(fresh).withColumn("count_change", F.lit(1)))
 
     def apply_revisions(self, revisions: DataFrame) -> None:
         """Amend or withdraw original measurements. A record's latest revision always wins."""
-        version = self._version()
         latest = keep_first(
             revisions.where("change_kind IN ('amend', 'withdraw')"),
             ["record_id"],
@@ -90,74 +103,96 @@ class MaintainedDataset:
         news = latest.withColumn("is_withdrawn", F.expr("change_kind = 'withdraw'")).select(
             "record_id", F.struct(*revised).alias("new")
         )
+        is_newer = "(new.revised_at, new.revision_id) > (revised_at, revision_id)"
         changed = (
-            self._ledger.read(version)
+            self._ledger.read(self.version)
             .where("NOT is_late")
             .join(news, "record_id")
-            .where("revised_at IS NULL OR (new.revised_at, new.revision_id) > (revised_at, revision_id)")
+            .where(f"revised_at IS NULL OR {is_newer}")
             .withColumn("count_change", F.expr("int(is_withdrawn) - int(new.is_withdrawn)"))
             .withColumns({name: F.col(f"new.{name}") for name in revised})
         )
-        self._apply(version, changed.drop("new"))
+        self._update(changed.drop("new"))
 
-    def _version(self) -> int:
-        version = self.table.latest_version()
-        if version is None:
-            raise FileNotFoundError("The dataset has not been created")
-        return version
+    def superseded_paths(self) -> list[str]:
+        """The folders that only earlier versions need, for a retention job to expire."""
+        return [path for table in self._tables() for path in table.superseded_paths()]
+
+    @staticmethod
+    def _dataset_table(spark: SparkSession, path: str) -> KeyedTable:
+        return KeyedTable(spark, join_path(path, "dataset"), RESULT_KEY)
+
+    def _tables(self) -> tuple[KeyedTable, ...]:
+        return self._ledger, self._counts, self._dataset
 
     def _with_key_hash(self, records: DataFrame) -> DataFrame:
         """Add a hash of the result key. A collision only makes an update redo one more key."""
-        assessed = assess_rows(
-            records.withColumn("record", F.struct("*")), rules=self._options.rules
-        )
+        packed = records.withColumn("record", F.struct("*"))
+        assessed = assess_rows(packed, rules=self._options.rules)
         return assessed.select("record.*", F.xxhash64(*RESULT_KEY).alias("key_hash"))
 
-    def _apply(self, version: int, changes: DataFrame) -> None:
+    def _fill(self, raw: DataFrame) -> None:
+        options = self._options
+        origin = ("false AS is_late", "CAST(NULL AS TIMESTAMP_NTZ) AS received_at")
+        records = raw.selectExpr(*SOURCE_ORDER, *origin, *MEASURED_FIELDS, *_UNREVISED)
+        run_together(
+            self._spark,
+            [
+                lambda: self._ledger.create(0, self._with_key_hash(records)),
+                lambda: self._counts.create(0, count_raw_tests(raw, options.rules)),
+            ],
+        )
+        with scratch_scope():
+            cleaned = clean_rows(raw, tests_by_count(self._counts.read(0), options), options.rules)
+            self._dataset.create(0, dataset_columns(with_wgs84(drop_copies(cleaned, options))))
+
+    def _update(self, changes: DataFrame) -> None:
         """Store new states of records; ``count_change`` is what each adds to its test's count."""
+        version = self.version + 1
         with scratch_scope():
             changed = measured(changes)
             if changed.row_count == 0:
                 return
-            self._ledger.merge(version + 1, changed.table.drop("count_change"))
-            ledger = self._ledger.read(version + 1)
-            tests, touched = self._reselect(ledger, changed.table)
-            keys = Lookup(touched.distinct(), ["key_hash"])
-            winners = self._best_records(keys.join(ledger, "left_semi"), tests)
-            self.table.merge(version + 1, winners, delete=F.isnull("result"))
-        self._ledger.compact()
-        self.table.compact()
-
-    def _reselect(self, ledger: DataFrame, changed: DataFrame) -> tuple[Selection, DataFrame]:
-        """The tests that are kept now, and the hashes of all keys whose row may have changed."""
-        options = self._options
-        touched = changed.select("key_hash")
-        if not options.drops_rare_tests:
-            return select_tests(ledger, options), touched
-        counts = stored(count_raw_tests(ledger.where("NOT is_withdrawn"), options.rules))
-        gains = changed.groupBy(F.col("test_definition").alias("test")).agg(
-            F.sum("count_change").alias("gain")
-        )
-        minimum = options.min_test_count
-        crossed = (
-            gains.join(counts, "test", "left")
-            .fillna(0, "raw_count")
-            .where(f"(raw_count >= {minimum}) != (raw_count - gain >= {minimum})")
-            .select(F.col("test").alias("test_definition"))
-        )
-        tests, crossing = run_together(
-            self._spark,
-            [lambda: FrequentTests(counts, minimum), lambda: Lookup(crossed, ["test_definition"])],
+            run_together(
+                self._spark,
+                [
+                    lambda: self._ledger.merge(version, changed.table.drop("count_change")),
+                    lambda: self._counts.merge(version, self._new_counts(version, changed.table)),
+                ],
+            )
+            keys = Lookup(self._touched_keys(version, changed.table), ["key_hash"])
+            records = self._ledger.read(version, lambda rows: keys.join(rows, "left_semi"))
+            self._dataset.merge(version, self._winners(version, records), F.isnull("result"))
+        for table in self._tables():
+            table.compact()
+
+    def _new_counts(self, version: int, changed: DataFrame) -> DataFrame:
+        gains = count_raw_tests(changed, self._options.rules, F.col("count_change"))
+        earlier = self._counts.read(version - 1).withColumnRenamed("raw_count", "earlier")
+        return gains.join(earlier, "test", "left").selectExpr(
+            "test", "raw_count + coalesce(earlier, 0) AS raw_count"
         )
-        if crossing.row_count:
-            touched = touched.union(crossing.join(ledger, "left_semi").select("key_hash"))
-        return tests, touched
 
-    def _best_records(self, records: DataFrame, tests: Selection) -> DataFrame:
+    def _touched_keys(self, version: int, changed: DataFrame) -> DataFrame:
+        """The keys of the changed records, and of all tests that have crossed the threshold."""
+        touched = changed.select("key_hash")
+        if self._options.drops_rare_tests:
+            is_frequent = F.col("raw_count") >= self._options.min_test_count
+            both = self._counts.read(version - 1).unionByName(self._counts.read(version))
+            tests = both.where(is_frequent).groupBy(F.col("test").alias("test_definition")).count()
+            crossed = Lookup(tests.where("count = 1"), ["test_definition"])
+            if crossed.row_count:
+                records = self._ledger.read(version, lambda rows: crossed.join(rows, "left_semi"))
+                touched = touched.union(records.select("key_hash"))
+        return touched.distinct()
+
+    def _winners(self, version: int, records: DataFrame) -> DataFrame:
         """One row for each key of ``records``; its result is null if none of them is usable."""
-        assessed = assess_rows(records, tests, self._options.rules).withColumn(
+        options = self._options
+        tests = tests_by_count(self._counts.read(version), options)
+        assessed = assess_rows(records, tests, options.rules).withColumn(
             "result", F.expr("if(reason IS NULL AND NOT is_withdrawn, result, NULL)")
         )
         file_order = F.expr("if(is_late, NULL, file_year)")
         order = [F.isnull("result"), "is_late", "received_at", file_order, "record_id"]
-        return dataset_columns(finish_rows(keep_first(assessed, order=order), self._options))
+        return dataset_columns(with_wgs84(drop_copies(assessed, options, order)))

@@ -10,14 +10,14 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
+from clearwell.operators.columns import dataset_columns
 from clearwell.plans import publishing
 from clearwell.plans.build import build_from_table
-from clearwell.plans.dataset import final_rows, select_tests
+from clearwell.plans.dataset import final_rows, select_tests, unique_rows
 from clearwell.plans.maintenance import MaintainedDataset
 from clearwell.plans.options import DATASET_ONLY, ELECTROCHEMISTRY, FULL, BuildOptions
 from clearwell.reports.audit import rejected_rows
 from clearwell.scale.scratch import output_folder, stored
-from clearwell.schema import DATASET_COLUMNS
 from clearwell.sinks.dataset import read_dataset
 from clearwell.sinks.layout import OutputLayout
 from clearwell.sinks.tables import read_report, write_table
@@ -53,7 +53,7 @@ def run_summary(spark: SparkSession, data_dir: str, output_dir: str = "") -> Dat
 
 def publish_statistics_report(spark: SparkSession, data_dir: str, output_dir: str = "") -> DataFrame:
     """Publish the statistics tables of a full build, and list them with their sizes."""
-    final = stored(final_rows(read_measurements(spark, data_dir)).select(*DATASET_COLUMNS))
+    final = stored(dataset_columns(unique_rows(read_measurements(spark, data_dir))))
     tables = publishing.publish_statistics(final, _layout(spark, output_dir))
     return publishing.list_tables(tables, publishing.STATISTICS_TABLES, FULL)
 

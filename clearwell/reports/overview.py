@@ -13,6 +13,7 @@ def count_flagged(final: DataFrame) -> Column:
 
 def dataset_totals(final: DataFrame) -> DataFrame:
     """One row of sizes, distinct counts and time spans. Spark computes only those selected."""
+    latitude = "latitude" if "latitude" in final.columns else F.lit(None)
     return final.agg(
         F.count("*").alias("row_count"),
         F.count_distinct("site").alias("site_count"),
@@ -25,5 +26,5 @@ def dataset_totals(final: DataFrame) -> DataFrame:
         F.min("source_year").alias("first_year"),
         F.max("source_year").alias("last_year"),
         count_flagged(final).alias("flagged_count"),
-        F.count("latitude").alias("with_coordinates"),
+        F.count(latitude).alias("with_coordinates"),
     )

@@ -83,7 +83,7 @@ def _mismatches(
     issue = F.when(F.isnull("is_listed"), unknown).when(F.expr("name != listed_name"), differs)
     return (
         Lookup(listed, ["code"])
-        .join(used, "left")
+        .join(used, "left", costly=True)
         .withColumn("issue", issue)
         .where("issue IS NOT NULL")
         .groupBy("issue", "code")

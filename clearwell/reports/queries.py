@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from clearwell.files import join_path
 from clearwell.operators.cleaning import clean_rows
 from clearwell.operators.selection import count_raw_tests
-from clearwell.plans.dataset import final_rows, select_tests
+from clearwell.plans.dataset import final_rows, select_tests, unique_rows
 from clearwell.plans.options import FULL
 from clearwell.reports import audit, profiling, quality, sketches, statistics
 from clearwell.scale.scratch import output_folder, stored
@@ -52,7 +52,7 @@ def multi_unit_tests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def qa_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean dataset's size, variety, time span and share of located rows."""
-    return quality.overview(_final(spark, data_dir))
+    return quality.overview(final_rows(read_measurements(spark, data_dir)))
 
 
 def qa_checks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -133,7 +133,7 @@ def approx_busiest_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _final(spark: SparkSession, data_dir: str) -> DataFrame:
-    return final_rows(read_measurements(spark, data_dir))
+    return unique_rows(read_measurements(spark, data_dir))
 
 
 def _results(spark: SparkSession, data_dir: str, *keys: str) -> DataFrame:

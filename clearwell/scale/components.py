@@ -46,4 +46,4 @@ def _follow(rows: DataFrame, column: str, merges: Lookup) -> DataFrame:
     """Replace the nodes in ``column`` by what they were merged into, if anything."""
     packed = rows.select(F.struct("*").alias("row"), F.col(column).alias("node"))
     followed = F.col("row").withField(column, F.coalesce("target", "node"))
-    return merges.join(packed, "left").select(followed.alias("row")).select("row.*")
+    return merges.join(packed, "left", costly=True).select(followed.alias("row")).select("row.*")

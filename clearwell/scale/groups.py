@@ -175,7 +175,7 @@ class SlicedGroups(Groups):
         ranked = self.scan(counts, F.col("_value"), _below=Running("sum", F.col("_ties")))
         picked = (
             join_nulls_equal(ranked, F.broadcast(totals), self.keys, "inner")
-            .groupBy(*self.keys)
+            .groupBy(*self.keys, "_n")
             .agg(*(_interpolate(fraction).alias(name) for name, fraction in fractions.items()))
         )
         joined = join_nulls_equal(totals, F.broadcast(picked), self.keys, "left")

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clearwell.scale.hot_keys import find_hot_keys
-from clearwell.scale.scratch import measured
+from clearwell.scale.scratch import measured, stored
 from clearwell.settings import BROADCAST_BYTES
 
 
@@ -27,10 +27,14 @@ class Lookup:
         self._keys = list(keys)
         self._fits = size.byte_count <= BROADCAST_BYTES.of(table.sparkSession)
 
-    def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:
-        """Join ``rows`` to the table. ``how`` is inner, left, left_semi or left_anti."""
+    def join(self, rows: DataFrame, how: str = "inner", *, costly: bool = False) -> DataFrame:
+        """Join ``rows`` to the table. ``how`` is inner, left, left_semi or left_anti.
+
+        Without a broadcast, ``rows`` is read up to three times; ``costly`` has it stored first.
+        """
         if self._fits:
             return rows.join(F.broadcast(self.table), self._keys, how)
+        rows = stored(rows) if costly else rows
         shuffled = self.table.hint("merge")
         # A stream cannot be sampled, but its trigger bounds the rows of any key in a batch.
         hot = None if rows.isStreaming else find_hot_keys(rows, self._keys)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +12,7 @@ from clearwell.operators.dedup import keep_first
 from clearwell.scale.hot_keys import join_nulls_equal
 
 _COMMITTED = "_COMMITTED"
+_SCHEMA = "_SCHEMA"
 _SNAPSHOTS = "snapshots"
 _CHANGES = "changes"
 
@@ -40,13 +41,19 @@ class KeyedTable:
         """The highest committed version, or ``None`` if the table does not exist yet."""
         return max(self._versions(_SNAPSHOTS) + self._versions(_CHANGES), default=None)
 
-    def read(self, as_of: int | None = None) -> DataFrame:
-        """The rows at version ``as_of``, by default the latest."""
+    def read(
+        self, as_of: int | None = None, narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    ) -> DataFrame:
+        """The rows at version ``as_of``, by default the latest.
+
+        ``narrow`` filters the files before the changes are merged in, which keeps that join small.
+        It may look only at columns that never change for a key.
+        """
         base, pending = self._plan(as_of)
-        snapshot = self._load(_SNAPSHOTS, [base])
+        snapshot = narrow(self._load(_SNAPSHOTS, [base]))
         if not pending:
             return snapshot
-        changes = self._load(_CHANGES, pending)
+        changes = narrow(self._load(_CHANGES, pending))
         untouched = join_nulls_equal(snapshot, changes.select(*self._keys), self._keys, "left_anti")
         if len(pending) > 1:
             changes = keep_first(changes, self._keys, [F.desc("_version")])
@@ -94,9 +101,10 @@ class KeyedTable:
     def _save(self, kind: str, version: int, rows: DataFrame) -> None:
         folder = self._folder(kind, version)
         rows.write.mode("overwrite").parquet(folder, compression="zstd")
-        self._files.write_text(join_path(folder, _COMMITTED), rows.schema.toNullable().toDDL())
+        self._files.write_text(join_path(folder, _SCHEMA), rows.schema.toNullable().toDDL())
+        self._files.write_text(join_path(folder, _COMMITTED), "")
 
     def _load(self, kind: str, versions: Sequence[int]) -> DataFrame:
         folders = [self._folder(kind, version) for version in versions]
-        schema = self._files.read_text(join_path(folders[-1], _COMMITTED))
+        schema = self._files.read_text(join_path(folders[-1], _SCHEMA))
         return self._spark.read.schema(schema).parquet(*map(escape_glob, folders))
