@@ -52,7 +52,11 @@ def correlate_tests(
     """
     names = constant(sorted(tests))
     keys = ["sample_type", "test"]
-    values = readings.where(one_of("test", tests)).withColumn("value", analysis_value()).dropna()
+    values = (
+        readings.where(one_of("test", tests))
+        .withColumn("value", analysis_value())
+        .where("value IS NOT NULL")
+    )
     # Centring first keeps the sums of squares from cancelling.
     centres = Lookup(values.groupBy(*keys).agg(F.avg("value").alias("centre")), keys)
     cell = F.struct(

@@ -15,19 +15,18 @@ from clearwell.scale.scratch import stored
 _POINT = ["easting", "northing"]
 _CELL = ["cell_x", "cell_y"]
 
-# A crowded cell is cut into this many strips each way.
+# A cell with more distinct positions than this is crowded, and is cut into _FAN_OUT strips each way.
+CELL_CAPACITY = 256
 _FAN_OUT = 4
 
 
-def nearest_within(
-    origins: DataFrame, targets: DataFrame, radius: int, cell_capacity: int = 256
-) -> DataFrame:
+def nearest_within(origins: DataFrame, targets: DataFrame, radius: int) -> DataFrame:
     """For each distinct position of ``origins``, the ``targets`` within ``radius`` metres.
 
     The result has the position, the number of such targets as ``target_count``, and the nearest as
     ``nearest_code`` and ``distance``. Positions without one may be absent.
 
-    Origins look into the cells around them. A cell with more than ``cell_capacity`` positions is
+    Origins look into the cells around them. A cell with more than ``CELL_CAPACITY`` positions is
     never listed: it is counted whole if it lies inside the circle, and is cut into smaller cells
     only where it crosses the circle or may hold the nearest target.
     """
@@ -47,7 +46,7 @@ def nearest_within(
     while True:
         probes = probes.where(f"{_gap_to_cell(side)} <= reach")
         points = points.withColumns(_cell_of(side))
-        crowded = Lookup(_summarise_cells(points).where(f"size > {cell_capacity}"), _CELL)
+        crowded = Lookup(_summarise_cells(points).where(f"size > {CELL_CAPACITY}"), _CELL)
         findings.append(_search_lists(probes, crowded.join(points, "left_anti"), radius))
         if crowded.row_count == 0:
             break

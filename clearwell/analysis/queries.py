@@ -2,13 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 
 from clearwell.analysis import changes, chemistry, extremes, network, series
-from clearwell.analysis.readings import READING_COLUMNS, select_readings
-from clearwell.functions.literals import one_of
+from clearwell.analysis.readings import READING_COLUMNS, load_readings
 from clearwell.plans.dataset import unique_rows
 from clearwell.plans.options import FULL
 from clearwell.rules import PANEL_TESTS
@@ -19,14 +16,6 @@ from clearwell.sinks.tables import write_table
 from clearwell.sources.tables import read_measurements, read_table
 
 
-def load_readings(
-    spark: SparkSession, data_dir: str, *columns: str, tests: Sequence[str] | None = None
-) -> DataFrame:
-    """The named columns of a data folder's readings, for all tests or for the given ones."""
-    final = unique_rows(read_measurements(spark, data_dir))
-    return select_readings(final if tests is None else final.where(one_of("test", tests)), columns)
-
-
 def analysis_readings(spark: SparkSession, data_dir: str, output_dir: str = "") -> DataFrame:
     """Publish the final rows that are fit for analysis, each traceable to its raw record."""
     layout = OutputLayout(output_folder(spark, output_dir), FULL)

@@ -10,6 +10,7 @@ list in :mod:`clearwell.rules`, and a line ``-- x := y`` makes the name ``x`` me
 from __future__ import annotations
 
 import re
+from collections.abc import Collection
 from pathlib import Path
 
 from clearwell import rules
@@ -22,10 +23,11 @@ def defined_names(*further_roots: Path) -> set[str]:
     return set(_files(further_roots))
 
 
-def definition(name: str, *further_roots: Path) -> str:
+def definition(name: str, *further_roots: Path, given: Collection[str] = ()) -> str:
     """The SQL file of this name, after all that it reads, as one statement over the input tables.
 
     ``further_roots`` are folders laid out like the library, whose files may build on its own.
+    Results named in ``given`` are taken to exist as tables.
     """
     files = _files(further_roots)
     sql = files[name].read_text(encoding="utf-8")
@@ -34,7 +36,7 @@ def definition(name: str, *further_roots: Path) -> str:
 
     def gather(text: str) -> None:
         for used in re.findall(r"\b(?:FROM|JOIN) (\w+)", text):
-            if used in files and used not in parts:
+            if used in files and used not in parts and used not in given:
                 body = files[meanings.get(used, used)].read_text(encoding="utf-8")
                 gather(body)
                 parts[used] = body

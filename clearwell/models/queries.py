@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clearwell.analysis.queries import load_readings
+from clearwell.analysis.readings import load_readings
 from clearwell.models import interpolation, levels, prediction, structure
 from clearwell.models.features import CORE_TESTS, core_features
 from clearwell.rules import LINEAR_SCALE_TESTS, PANEL_TESTS, WATER_TEMPERATURE

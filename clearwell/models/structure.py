@@ -84,7 +84,7 @@ def cluster_profiles(profiles: DataFrame, clusters: int = 6, seed: int = 0) -> D
     """Group standardised profiles by k-means, with each one's distance to its cluster's mean."""
     profiles = stored(profiles)
     moments = moments_of(profiles)
-    if moments is None:
+    if moments is None or not moments.varies.any():
         return profiles.selectExpr(*STATION, "0 AS cluster", "0D AS distance")
     scaled = (
         (F.col(name) - float(mean)) / float(deviation) if varies else F.lit(0.0)
@@ -94,8 +94,9 @@ def cluster_profiles(profiles: DataFrame, clusters: int = 6, seed: int = 0) -> D
     )
     points = profiles.withColumns(dict(zip(FEATURES, scaled, strict=True)))
     points = points.withColumn("features", array_to_vector(F.array(*FEATURES)))
-    learner = KMeans(k=clusters, seed=seed, maxIter=200, tol=1e-3, predictionCol="cluster")
-    assigned = learner.fit(points).transform(points)
+    # The default solver fails if there are fewer distinct profiles than clusters.
+    learner = KMeans(k=clusters, seed=seed, maxIter=200, tol=1e-3, solver="row")
+    assigned = learner.setPredictionCol("cluster").fit(points).transform(points)
 
     means = assigned.groupBy("cluster").agg(*(F.avg(n).alias(f"mean_{n}") for n in FEATURES))
     squares = " + ".join(f"pow({name} - mean_{name}, 2)" for name in FEATURES)

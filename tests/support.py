@@ -81,9 +81,11 @@ def save_parquet(rows: DataFrame, path: Path) -> None:
     pq.write_table(rows.toArrow(), path)
 
 
-def run_sql(data_dir: str, sql: str) -> pa.Table:
-    """Run ``sql`` in DuckDB over the input tables of ``data_dir``."""
+def run_sql(data_dir: str, sql: str, **frames: DataFrame) -> pa.Table:
+    """Run ``sql`` in DuckDB over the input tables of ``data_dir`` and the named ``frames``."""
     with duckdb.connect() as database:
+        for name, rows in frames.items():
+            database.register(name, rows.toArrow())
         for name in INPUT_TABLES:
             if (path := Path(data_dir, f"{name}.parquet")).exists():
                 database.read_parquet(str(path)).create_view(name)

@@ -1,0 +1,20 @@
+"""Every query that SQL can state returns what its SQL returns."""
+
+import pytest
+
+from clearwell.catalog import QUERIES
+from clearwell.definitions import defined_names, definition
+from tests.support import assert_same, plan_of, run_sql
+
+FORBIDDEN_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
+
+
+@pytest.mark.parametrize("name", [name for name in QUERIES if name in defined_names()])
+def test_query_matches_its_sql(spark, data_dir, name):
+    result = QUERIES[name](spark, data_dir)
+    expected = run_sql(data_dir, definition(name))
+
+    assert expected.num_rows > 0
+    assert_same(result, expected)
+    plan = plan_of(result)
+    assert not [operator for operator in FORBIDDEN_OPERATORS if operator in plan]
