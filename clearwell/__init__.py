@@ -1,6 +1,6 @@
 """Clean, audit and analyse archives of water-quality measurements on Spark."""
 
-from clearwell.operators.cleaning import assess_rows, clean_rows
+from clearwell.operators.cleaning import assess_rows, clean_rows, clean_table
 from clearwell.plans.build import BuildResult, NoRowsError, build_from_folder, build_from_table
 from clearwell.plans.dataset import final_rows
 from clearwell.plans.maintenance import MaintainedDataset
@@ -24,6 +24,7 @@ __all__ = [
     "build_from_folder",
     "build_from_table",
     "clean_rows",
+    "clean_table",
     "final_rows",
     "get_session",
     "local_session",

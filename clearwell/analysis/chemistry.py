@@ -117,7 +117,7 @@ def metal_tests(elements: Sequence[str] = PANEL_ELEMENTS) -> list[str]:
 
 
 def censoring_effects(readings: DataFrame) -> DataFrame:
-    """Each test's yearly mean, with results below a limit taken as the limit, half of it or zero."""
+    """Yearly means with results below a limit taken as the limit, as half of it and as zero."""
     below = "qualifier = '<'"
     return readings.groupBy("test", "source_year", "unit").agg(
         F.count("*").alias("row_count"),

@@ -1,11 +1,15 @@
-"""Judge results by the data itself, where the fixed plausible ranges say nothing."""
+"""Find extreme results by the data itself, where the fixed plausible ranges say nothing."""
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clearwell.analysis.readings import is_measured
 from clearwell.scale.groups import Groups, per_group
+from clearwell.scale.lookup import Lookup
 from clearwell.scale.scratch import stored
 from clearwell.schema import SERIES
 
@@ -18,55 +22,93 @@ _NOISE = 1e-9
 
 def robust_outliers(readings: DataFrame, min_rows: int = 10, limit: float = 3.5) -> DataFrame:
     """Readings that are extreme for their own series, by the modified z-score."""
-
-    def analyse(rows: DataFrame, series: Groups) -> DataFrame:
-        rows = series.attach(rows, size=F.count("*")).where(F.col("size") >= min_rows)
-        rows = series.attach_median(rows, "result", "series_median")
-        rows = rows.withColumn("deviation", F.expr("abs(result - series_median)"))
-        return series.attach_median(rows, "deviation", "series_mad")
-
     score = F.expr(f"try_divide({_MAD_PER_SIGMA}D * (result - series_median), series_mad)")
     return (
-        per_group(readings, SERIES, analyse)
+        _with_median_and_mad(readings, "result", min_rows)
         .select("record_id", "test", "result", "series_median", "series_mad", score.alias("score"))
         .where(f"series_mad > {_NOISE} * abs(series_median) AND abs(score) > {limit}")
     )
 
 
+def scale_slips(
+    readings: DataFrame, min_rows: int = 10, far: float = 6.0, near: float = 3.0
+) -> DataFrame:
+    """Results that look off by a power of ten, as a wrong unit or a slipped point leaves them.
+
+    On the log scale, such a result lies over ``far`` robust deviations from its series' median,
+    and within ``near`` of it once the power of ten is taken out.
+    """
+    logs = readings.where("result > 0").withColumn("log", F.log10("result"))
+    sigma = f"(series_mad / {_MAD_PER_SIGMA}D)"
+    return (
+        _with_median_and_mad(logs, "log", min_rows)
+        .withColumn("decades", F.expr("log - series_median"))
+        .withColumn("power_of_ten", F.round("decades").cast("int"))
+        .where(is_measured())
+        .where(f"power_of_ten != 0 AND abs(decades) > {far} * {sigma}")
+        .where(f"abs(decades - power_of_ten) <= {near} * {sigma} + {_NOISE}")
+        .select("record_id", "test", "result", "power_of_ten")
+        .withColumn("likely_result", F.expr("result / pow(10, power_of_ten)"))
+    )
+
+
 def clipped_ranges(
     readings: DataFrame, min_rows: int = 30, sigmas: float = 3.0, max_passes: int = 10
 ) -> DataFrame:
     """A plausible range for each test and kind of water, by repeatedly dropping far results.
 
-    The passes work on distinct results with their counts, which are far fewer than the readings.
+    What is kept is always an interval, so the state between passes is one row per group. A pass
+    aggregates distinct results with their counts, which are far fewer than the readings.
     """
     keys = ["test", "sample_type"]
     values = stored(readings.groupBy(*keys, "result").agg(F.count("*").alias("ties")))
+    # Sums are taken around the median, which is never dropped, so that their squares do not cancel.
+    start = readings.groupBy(*keys).agg(
+        F.count("*").alias("row_count"), F.percentile_approx("result", 0.5, 100).alias("centre")
+    )
+    start = start.where(F.col("row_count") >= min_rows).selectExpr(
+        "*", "-1 AS rounds", "true AS clips", "DOUBLE('-inf') AS bottom", "DOUBLE('inf') AS top"
+    )
 
-    def with_moments(rows: DataFrame, groups: Groups) -> DataFrame:
-        rows = groups.attach(
-            rows.drop("kept_count", "mean", "std", "reach"),
-            kept_count=F.sum("ties"),
-            total=F.expr("sum(ties * result)"),
-        ).withColumn("mean", F.expr("total / kept_count"))
-        rows = groups.attach(
-            rows,
-            squares=F.expr("sum(ties * pow(result - mean, 2))"),
-            reach=F.expr("max(abs(result - mean))"),
-        ).withColumn("std", F.expr("sqrt(try_divide(squares, kept_count - 1))"))
-        return rows.drop("total", "squares")
-
-    def analyse(rows: DataFrame, groups: Groups) -> DataFrame:
-        rows = with_moments(rows, groups).selectExpr("*", "kept_count AS row_count", "0 AS rounds")
-        rows = rows.where(F.col("row_count") >= min_rows)
-        clips = f"(std > {_NOISE} * abs(mean) AND reach > {sigmas} * std) IS TRUE"
-        for _ in range(max_passes):
-            kept = rows.where(f"NOT ({clips}) OR abs(result - mean) <= {sigmas} * std")
-            rows = with_moments(kept.withColumn("rounds", F.expr(f"rounds + int({clips})")), groups)
-        return rows.groupBy(*keys).agg(
-            *(F.first(name).alias(name) for name in ("row_count", "kept_count", "rounds", "mean")),
-            F.expr(f"first(mean - {sigmas} * std)").alias("low"),
-            F.expr(f"first(mean + {sigmas} * std)").alias("high"),
+    shift = "sum(ties * (result - centre)) / sum(ties)"
+    scatter = f"sum(ties * pow(result - centre, 2)) - sum(ties) * pow({shift}, 2)"
+    reaches_out = "(lowest < low OR highest > high)"
+    narrowed = {
+        "clips": f"rounds < {max_passes} AND std > {_NOISE} * abs(mean) AND {reaches_out}",
+        "bottom": "greatest(low, lowest)",
+        "top": "least(high, highest)",
+    }
+    state, finished = Lookup(start, keys), []
+    for _ in range(max_passes + 1):
+        described = (
+            state.join(values)
+            .where("clips AND result BETWEEN bottom AND top")
+            .groupBy(*keys, "row_count", "centre", F.expr("rounds + 1").alias("rounds"))
+            .agg(
+                F.sum("ties").alias("kept_count"),
+                F.expr(f"centre + {shift}").alias("mean"),
+                F.expr(f"sqrt(greatest(try_divide({scatter}, sum(ties) - 1), 0))").alias("std"),
+                F.min("result").alias("lowest"),
+                F.max("result").alias("highest"),
+            )
+            .selectExpr("*", f"mean - {sigmas} * std AS low", f"mean + {sigmas} * std AS high")
+            .withColumns({name: F.expr(text) for name, text in narrowed.items()})
         )
+        state = Lookup(described, keys)
+        finished.append(state.table.where("NOT clips"))
+        if state.row_count == 0:
+            break
+    shown = ("row_count", "kept_count", "rounds", "mean", "low", "high")
+    return reduce(DataFrame.unionByName, finished).select(*keys, *shown)
+
+
+def _with_median_and_mad(readings: DataFrame, value: str, min_rows: int) -> DataFrame:
+    """The series with ``min_rows`` readings, with the median and median deviation of ``value``."""
+
+    def analyse(rows: DataFrame, series: Groups) -> DataFrame:
+        rows = series.attach(rows, size=F.count("*")).where(F.col("size") >= min_rows)
+        rows = series.attach_median(rows, value, "series_median")
+        rows = rows.withColumn("deviation", F.expr(f"abs({value} - series_median)"))
+        return series.attach_median(rows, "deviation", "series_mad")
 
-    return per_group(values, keys, analyse)
+    return per_group(readings, SERIES, analyse)

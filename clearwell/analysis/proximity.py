@@ -15,8 +15,9 @@ from clearwell.scale.scratch import stored
 _POINT = ["easting", "northing"]
 _CELL = ["cell_x", "cell_y"]
 
-# A cell with more distinct positions than this is crowded, and is cut into _FAN_OUT strips each way.
+# A cell with more distinct positions than this is crowded.
 CELL_CAPACITY = 256
+# A crowded cell is cut into this many strips each way.
 _FAN_OUT = 4
 
 
@@ -47,7 +48,7 @@ def nearest_within(origins: DataFrame, targets: DataFrame, radius: int) -> DataF
         probes = probes.where(f"{_gap_to_cell(side)} <= reach")
         points = points.withColumns(_cell_of(side))
         crowded = Lookup(_summarise_cells(points).where(f"size > {CELL_CAPACITY}"), _CELL)
-        findings.append(_search_lists(probes, crowded.join(points, "left_anti"), radius))
+        findings.append(_search_lists(probes, crowded.join(points, "left_anti")))
         if crowded.row_count == 0:
             break
         visits = stored(_visit_boxes(crowded.join(probes), radius))
@@ -126,25 +127,25 @@ def _summarise_cells(points: DataFrame) -> DataFrame:
     return points.groupBy(*_CELL).agg(*sizes, *bounds)
 
 
-def _search_lists(probes: DataFrame, points: DataFrame, radius: int) -> DataFrame:
-    """What each probe finds in a cell that is sparse enough to be one row."""
-    lists = points.groupBy(*_CELL).agg(
-        F.collect_list(F.struct(*_POINT, "code", "weight")).alias("points")
-    )
-    squared = _squared("p.easting - easting", "p.northing - northing")
-    in_range = f"""
-        filter(transform(points, p -> struct({squared} AS squared, p.code AS code, p.weight AS n)),
-               hit -> hit.squared <= {radius**2})"""
-    return (
-        Lookup(lists, _CELL)
-        .join(probes)
-        .withColumn("hits", F.expr(in_range))
-        .selectExpr(
-            *_POINT,
-            "if(is_counted, 0, aggregate(hits, 0L, (total, hit) -> total + hit.n)) AS weight",
-            "array_min(hits) AS nearest",
+def _search_lists(probes: DataFrame, points: DataFrame) -> DataFrame:
+    """What each probe finds in a cell of at most ``CELL_CAPACITY`` positions."""
+    by_code = F.sort_array(F.collect_list(F.struct("code", *_POINT, "weight")))
+    lists = Lookup(points.groupBy(*_CELL).agg(by_code.alias("points")), _CELL)
+    # The distance and the place in the list share one number, which keeps this a hash aggregate.
+    found = (
+        lists.join(probes)
+        .selectExpr("*", "posexplode(points) AS (place, p)")
+        .withColumn("squared", F.expr(_squared("p.easting - easting", "p.northing - northing")))
+        .where("squared <= reach")
+        .groupBy(*_POINT, *_CELL)
+        .agg(
+            F.expr("sum(if(is_counted, 0, p.weight))").alias("weight"),
+            F.expr(f"min(squared * {CELL_CAPACITY} + place)").alias("best"),
         )
     )
+    code = f"points[int(best % {CELL_CAPACITY})].code"
+    nearest = f"struct(best DIV {CELL_CAPACITY} AS squared, {code} AS code) AS nearest"
+    return lists.join(found, costly=True).selectExpr(*_POINT, "weight", nearest)
 
 
 def _visit_boxes(probes: DataFrame, radius: int) -> DataFrame:

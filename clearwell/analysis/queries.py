@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clearwell.analysis import changes, chemistry, extremes, network, series
+from clearwell.analysis import changes, chemistry, consistency, extremes, network, series
 from clearwell.analysis.readings import READING_COLUMNS, load_readings
 from clearwell.plans.dataset import unique_rows
 from clearwell.plans.options import FULL
@@ -49,6 +49,12 @@ def robust_series_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     return extremes.robust_outliers(load_readings(spark, data_dir, "record_id", *SERIES, "result"))
 
 
+def scale_slip_suspects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Results that are probably off by a power of ten, with the value that was likely meant."""
+    readings = load_readings(spark, data_dir, "record_id", *SERIES, "result", "qualifier")
+    return extremes.scale_slips(readings)
+
+
 def sigma_clipped_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Plausible ranges learnt from the data, for every test and kind of water."""
     return extremes.clipped_ranges(load_readings(spark, data_dir, "test", "sample_type", "result"))
@@ -86,6 +92,13 @@ def dissolved_total_metals(spark: SparkSession, data_dir: str) -> DataFrame:
     return chemistry.dissolved_fractions(readings)
 
 
+def sample_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each sample's ions, hardness, nitrogen and oxygen agree with one another."""
+    columns = (*RESULT_KEY, "result", "unit", "qualifier")
+    readings = load_readings(spark, data_dir, *columns, tests=list(consistency.RELATED_TESTS))
+    return consistency.check_relations(readings)
+
+
 def censored_result_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much each test's yearly mean depends on detection limits."""
     readings = load_readings(spark, data_dir, "test", "source_year", "unit", "qualifier", "result")

@@ -66,3 +66,8 @@ def load_readings(
 def analysis_value() -> Column:
     """A reading on the scale that suits its test. A logarithm of zero or less is null."""
     return F.when(one_of("test", LINEAR_SCALE_TESTS), F.col("result")).otherwise(F.log10("result"))
+
+
+def is_measured() -> Column:
+    """The result is a value that was measured, and not a limit of the method."""
+    return F.expr("(qualifier IN ('<', '>')) IS NOT TRUE")

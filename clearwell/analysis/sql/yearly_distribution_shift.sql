@@ -1,4 +1,6 @@
-WITH years AS (SELECT test, source_year, list(result) AS results FROM analysis_readings GROUP BY ALL)
+WITH years AS (
+    SELECT test, source_year, list(result) AS results FROM analysis_readings GROUP BY ALL
+)
 SELECT this.test, this.source_year, len(this.results) AS row_count,
        len(last.results) AS previous_count,
        list_max([

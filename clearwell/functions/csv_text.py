@@ -48,12 +48,16 @@ def is_ascii(data: Column) -> Column:
 
 def decode(data: Column, encoding: Column) -> Column:
     """The text of ``data`` in UTF-8 or in Windows-1252, as ``encoding`` says."""
-    windows = F.translate(
+    return F.when(encoding == UTF_8, data.cast("string")).otherwise(decode_windows(data))
+
+
+def decode_windows(data: Column) -> Column:
+    """The text of ``data`` in Windows-1252."""
+    return F.translate(
         F.decode(data, BYTE_CHARSET),
         "".join(_WINDOWS_CHARACTERS),
         "".join(_WINDOWS_CHARACTERS.values()),
     )
-    return F.when(encoding == UTF_8, data.cast("string")).otherwise(windows)
 
 
 def split_fields(text: Column) -> Column:
@@ -66,8 +70,8 @@ def split_fields(text: Column) -> Column:
 
 def count_fields(line: Column) -> Column:
     """The number of fields in the bytes of a line."""
-    bare = F.regexp_replace(F.decode(line, BYTE_CHARSET), rf"(?<![^,]){_QUOTED}", "")
-    return F.length(bare) - F.length(F.replace(bare, F.lit(","))) + 1
+    bare = F.regexp_replace(F.concat(F.lit(","), line.cast("string")), f",{_QUOTED}", ",")
+    return F.size(F.split(bare, ",")) - 1
 
 
 def _unquote(field: Column) -> Column:

@@ -23,7 +23,7 @@ CORE_TESTS = (
 )
 FEATURES = tuple(map(column_name, CORE_TESTS))
 
-# Models learn from the samples before this year, and are judged on the rest.
+# Models learn from the samples before this year, and are tested on the rest.
 FIRST_TEST_YEAR = 2020
 
 # Moments are collected, so they are for columns with few values, such as the kind of water.
@@ -101,8 +101,8 @@ def moments_by(samples: DataFrame, label: Column) -> dict[Hashable, Moments]:
         raise ValueError(f"Cannot model more than {_MAX_CLASSES} classes of sample")
     shape = (len(FEATURES), len(FEATURES))
     return {
-        name: Moments(n, np.array(mean), n * np.reshape(spread, shape), np.array(low), np.array(top))
-        for name, n, mean, spread, low, top in classes
+        name: Moments(n, np.array(mean), n * np.reshape(spread, shape), *np.array(extremes))
+        for name, n, mean, spread, *extremes in classes
     }
 
 

@@ -63,7 +63,7 @@ def fit_censored_lognormal(
     summary = (
         readings.where("result > 0")
         .select("test", side.alias("side"), "result", F.ln("result").alias("value"))
-        .groupBy("test", "side", F.expr(f"side * floor(value * {_LIMIT_RESOLUTION})").alias("limit"))
+        .groupBy("test", "side", F.expr(f"side * floor(value * {_LIMIT_RESOLUTION}) AS band"))
         .agg(
             F.count("*").alias("count"),
             F.avg("value").alias("mean"),

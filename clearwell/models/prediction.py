@@ -63,7 +63,8 @@ def predict_chloride(samples: DataFrame, first_test_year: int = FIRST_TEST_YEAR)
     model = learner.fit(training.withColumn("weight", F.lit(1.0)))
     weight = F.expr(f"{_HUBER_LIMIT} / greatest(abs(actual - predicted), {_HUBER_LIMIT})")
     for _ in range(_REWEIGHTINGS):
-        model = learner.fit(model.transform(training).withColumn("weight", weight).drop("predicted"))
+        weighted = model.transform(training).withColumn("weight", weight)
+        model = learner.fit(weighted.drop("predicted"))
     return model.transform(held_out).select(*SAMPLE, "actual", "predicted")
 
 
@@ -72,7 +73,8 @@ def classify_water(samples: DataFrame, first_test_year: int = FIRST_TEST_YEAR) -
     training, held_out = split_by_time(complete(samples), first_test_year)
     kinds = moments_by(training, F.col("sample_type"))
     if not kinds:
-        return held_out.selectExpr(*SAMPLE, "string(NULL) predicted_type", "double(NULL) confidence")
+        unknown = ("string(NULL) AS predicted_type", "double(NULL) AS confidence")
+        return held_out.selectExpr(*SAMPLE, *unknown)
 
     within = sum(kind.scatter for kind in kinds.values()) / sum(k.count for k in kinds.values())
     precision = np.linalg.inv(within + _RIDGE * np.eye(len(FEATURES)))

@@ -29,6 +29,10 @@ ANOMALY_LIMIT = 22.458
 # A correlation matrix with a smaller determinant cannot be inverted reliably.
 _SINGULAR = 1e-9
 
+_LOADINGS = (
+    "component INT, feature STRING, loading DOUBLE, variance_share DOUBLE, sample_count BIGINT"
+)
+
 
 def principal_components(samples: DataFrame) -> DataFrame:
     """The eigenvectors of the features' correlation matrix, by falling eigenvalue.
@@ -46,8 +50,7 @@ def principal_components(samples: DataFrame) -> DataFrame:
                 (component, feature, loading, share, moments.count)
                 for feature, loading in zip(FEATURES, vector, strict=True)
             ]
-    schema = "component INT, feature STRING, loading DOUBLE, variance_share DOUBLE, sample_count LONG"
-    return small_table(samples.sparkSession, loadings, schema)
+    return small_table(samples.sparkSession, loadings, _LOADINGS)
 
 
 def score_anomalies(

@@ -1,31 +1,54 @@
 """The row-level steps in their proper order.
 
-Every raw column is carried along, so later steps can use codes and qualifiers. Spark prunes
-whatever the final query does not select.
+The raw columns are carried along unchanged, so later steps can use codes and qualifiers. Spark
+prunes whatever the final query does not select.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from clearwell.operators import filters
-from clearwell.operators.columns import parse_numbers, parse_times, read_labels, shorten_names
+from clearwell.operators import filters, units
+from clearwell.operators.columns import parse_numbers, parse_times, read_labels, with_short_names
 from clearwell.operators.outliers import flag_outliers
 from clearwell.operators.selection import ALL_TESTS, Selection
-from clearwell.operators.units import standardise_units
 from clearwell.rules import DEFAULT_RULES, Rules
+from clearwell.scale.lookup import Lookup
+
+_QUANTITY = ("test_definition", "unit_label")
+_PLACE = ("site_label", "material_label")
 
 
 def clean_rows(
     raw: DataFrame, tests: Selection = ALL_TESTS, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """Filter, parse, convert and flag ``raw``, which may be a stream. Copies remain."""
-    # The two list filters see the stored text, so that they can be pushed into the scan.
-    rows = tests.keep(filters.keep_water(shorten_names(raw), rules))
-    rows = filters.drop_non_quantitative(read_labels(rows, rules), rules)
-    rows = filters.drop_placeholders(parse_numbers(rows, rules), rules)
-    return _standardise(filters.drop_missing_results(rows), rules)
+    named = tests.keep(with_short_names(raw, _QUANTITY))
+    return _clean_values(_clean_quantities(named, rules), rules)
+
+
+def clean_table(
+    raw: DataFrame,
+    tests: Selection = ALL_TESTS,
+    rules: Rules = DEFAULT_RULES,
+    min_test_count: int = 0,
+) -> DataFrame:
+    """The same rows as :func:`clean_rows`, at less cost for a large stored table.
+
+    Most rules look only at the test name and the unit, and these repeat endlessly. A first pass
+    over the two columns applies those rules once to each distinct pair. It also counts the rows,
+    so a ``min_test_count`` drops the rare tests at no further cost.
+    """
+    counted = raw.groupBy(*_QUANTITY).agg(F.count("*").alias("rows"))
+    # Tying the names to the count keeps Spark from pushing the rules back down to every raw row.
+    tied = counted.withColumns({name: F.expr(f"if(rows > 0, {name}, NULL)") for name in _QUANTITY})
+    pairs = tests.keep(read_labels(tied, _QUANTITY, rules))
+    if min_test_count > 0:
+        totalled = pairs.withColumn("rows", F.sum("rows").over(Window.partitionBy("test")))
+        pairs = totalled.where(f"test IS NOT NULL AND rows >= {min_test_count}")
+    quantities = Lookup(_clean_quantities(pairs.drop("rows"), rules), _QUANTITY, nulls_equal=True)
+    return _clean_values(quantities.join(raw), rules)
 
 
 def assess_rows(
@@ -45,9 +68,20 @@ def assess_rows(
         "missing_result": filters.lacks_result(),
     }
     reason = F.coalesce(*(F.when(applies, name) for name, applies in rejections.items()))
-    rows = tests.mark(parse_numbers(read_labels(raw, rules), rules))
-    return _standardise(rows.withColumn("reason", reason).drop("is_selected"), rules)
+    rows = tests.mark(parse_numbers(read_labels(raw, rules=rules), rules))
+    rows = parse_times(rows.withColumn("reason", reason).drop("is_selected"), rules)
+    return flag_outliers(units.standardise_units(rows, rules), rules)
+
 
+def _clean_quantities(rows: DataFrame, rules: Rules) -> DataFrame:
+    """The steps that need only the test name and the unit."""
+    quantitative = filters.drop_non_quantitative(read_labels(rows, _QUANTITY, rules), rules)
+    return units.standardise_labels(quantitative, rules)
 
-def _standardise(rows: DataFrame, rules: Rules) -> DataFrame:
-    return flag_outliers(standardise_units(parse_times(rows, rules), rules), rules)
+
+def _clean_values(rows: DataFrame, rules: Rules) -> DataFrame:
+    """The remaining steps. The type filter sees the stored text, so that it reaches the scan."""
+    rows = read_labels(filters.keep_water(with_short_names(rows, _PLACE), rules), _PLACE, rules)
+    rows = filters.drop_placeholders(parse_numbers(rows, rules), rules)
+    rows = parse_times(filters.drop_missing_results(rows), rules)
+    return flag_outliers(units.rescale_results(rows), rules)

@@ -29,14 +29,16 @@ def drop_metadata(raw: DataFrame) -> DataFrame:
     return raw.drop(*METADATA_FIELDS)
 
 
-def shorten_names(raw: DataFrame) -> DataFrame:
-    """Name the site, sample type, test and unit as the rest of the library does."""
-    return raw.withColumnsRenamed(SHORT_NAMES)
+def with_short_names(raw: DataFrame, fields: Iterable[str] = tuple(SHORT_NAMES)) -> DataFrame:
+    """Add the site, sample type, test and unit, or just some ``fields``, as they are stored."""
+    return raw.withColumns({SHORT_NAMES[name]: F.col(name) for name in fields})
 
 
-def read_labels(raw: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Give the site, sample type, test and unit their short names, and nulls where missing."""
-    return blank_missing(shorten_names(raw), SHORT_NAMES.values(), rules)
+def read_labels(
+    raw: DataFrame, fields: Iterable[str] = tuple(SHORT_NAMES), rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """Like :func:`with_short_names`, with nulls for missing-value tokens."""
+    return raw.withColumns({SHORT_NAMES[name]: unless_missing(name, rules) for name in fields})
 
 
 def parse_numbers(rows: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:

@@ -18,9 +18,10 @@ def is_placeholder(rules: Rules = DEFAULT_RULES) -> Column:
 
 def is_non_water(rules: Rules = DEFAULT_RULES) -> Column:
     """The sample is of sediment, tissue, gas, waste or the like."""
-    return contains_any(
+    denied = contains_any(
         F.col("sample_type"), rules.non_water_fragments, rules.non_water_word_endings
     )
+    return ~one_of("sample_type", _plainly_water(rules)) & denied
 
 
 def is_listed_type(rules: Rules = DEFAULT_RULES) -> Column:
@@ -59,12 +60,10 @@ def keep_listed_types(rows: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFram
 
 
 def keep_water(rows: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Apply both type filters, leaving out the pattern search if it cannot match a listed type."""
-    rows = keep_listed_types(rows, rules)
-    denied = [*rules.non_water_fragments, *rules.non_water_word_endings]
-    if any(fold_case(text) in fold_case(name) for text in denied for name in rules.water_types):
-        return drop_non_water(rows, rules)
-    return rows
+    """Apply both type filters."""
+    listed = keep_listed_types(rows, rules)
+    needs_search = len(_plainly_water(rules)) < len(rules.water_types)
+    return drop_non_water(listed, rules) if needs_search else listed
 
 
 def drop_non_quantitative(rows: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -75,3 +74,9 @@ def drop_non_quantitative(rows: DataFrame, rules: Rules = DEFAULT_RULES) -> Data
 def drop_missing_results(rows: DataFrame) -> DataFrame:
     """Drop rows whose result could not be read."""
     return rows.where(~lacks_result())
+
+
+def _plainly_water(rules: Rules) -> list[str]:
+    """The listed types that hold no denied text, and so need not be searched row by row."""
+    denied = list(map(fold_case, (*rules.non_water_fragments, *rules.non_water_word_endings)))
+    return [name for name in rules.water_types if not any(t in fold_case(name) for t in denied)]

@@ -15,7 +15,7 @@ from clearwell.sources.tables import read_measurements
 
 def project_raw_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The eight measured fields under short names, with nulls for missing-value tokens."""
-    rows = columns.shorten_names(columns.drop_metadata(read_measurements(spark, data_dir)))
+    rows = columns.with_short_names(columns.drop_metadata(read_measurements(spark, data_dir)))
     names = [SHORT_NAMES.get(name, name) for name in MEASURED_FIELDS]
     return columns.blank_missing(rows, names).select("record_id", "file_year", *names)
 
@@ -68,7 +68,7 @@ def drop_non_water_types(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def keep_water_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of the listed kinds of water."""
-    rows = filters.keep_listed_types(columns.shorten_names(read_measurements(spark, data_dir)))
+    rows = filters.keep_listed_types(columns.with_short_names(read_measurements(spark, data_dir)))
     return rows.select("record_id", "sample_type")
 
 
@@ -80,7 +80,8 @@ def drop_non_quantitative_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def drop_missing_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records whose result is a number."""
-    return filters.drop_missing_results(_with_numbers(spark, data_dir)).select("record_id", "result")
+    rows = filters.drop_missing_results(_with_numbers(spark, data_dir))
+    return rows.select("record_id", "result")
 
 
 def keep_electrochemistry_panel(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -120,4 +121,4 @@ def _with_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _test_names(raw: DataFrame) -> DataFrame:
-    return columns.shorten_names(raw).select("record_id", "test")
+    return columns.with_short_names(raw).select("record_id", "test")

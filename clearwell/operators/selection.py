@@ -5,9 +5,9 @@ The choice is made on test names as the raw files spell them.
 
 from __future__ import annotations
 
+from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from dataclasses import dataclass
-from typing import Protocol
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,17 +19,19 @@ from clearwell.scale.lookup import Lookup
 MIN_TEST_COUNT = 50
 
 
-class Selection(Protocol):
+class Selection(ABC):
     """A set of tests, matched against the ``test`` column."""
 
+    @abstractmethod
     def keep(self, rows: DataFrame) -> DataFrame:
         """The rows whose test is in the set."""
 
+    @abstractmethod
     def mark(self, rows: DataFrame) -> DataFrame:
         """All rows, with the boolean ``is_selected``."""
 
 
-class AllTests:
+class AllTests(Selection):
     """Every test, and rows that name none."""
 
     def keep(self, rows: DataFrame) -> DataFrame:
@@ -40,7 +42,7 @@ class AllTests:
 
 
 @dataclass(frozen=True)
-class ListedTests:
+class ListedTests(Selection):
     """The named tests, however rare."""
 
     names: Sequence[str]
@@ -52,20 +54,20 @@ class ListedTests:
         return rows.withColumn("is_selected", one_of("test", self.names).eqNullSafe(True))
 
 
-class FrequentTests:
+class FrequentTests(Selection):
     """The tests whose ``raw_count`` in ``counts`` reaches ``min_count``."""
 
     def __init__(self, counts: DataFrame, min_count: int = MIN_TEST_COUNT) -> None:
-        self._frequent = Lookup(counts.where(F.col("raw_count") >= min_count), ["test"])
+        self._lookup = Lookup(counts.where(F.col("raw_count") >= min_count), ["test"])
 
     def keep(self, rows: DataFrame) -> DataFrame:
-        return self._frequent.join(rows, "left_semi")
+        return self._lookup.join(rows, "left_semi")
 
     def keep_with_counts(self, rows: DataFrame) -> DataFrame:
-        return self._frequent.join(rows)
+        return self._lookup.join(rows)
 
     def mark(self, rows: DataFrame) -> DataFrame:
-        counted = self._frequent.join(rows, "left")
+        counted = self._lookup.join(rows, "left")
         return counted.withColumn("is_selected", F.isnotnull("raw_count")).drop("raw_count")
 
 

@@ -11,37 +11,41 @@ from clearwell.rules import DEFAULT_RULES, Rules
 
 
 def standardise_units(rows: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Respell tests and units, then convert results to the standard units."""
-    return convert_units(normalise_spellings(rows, rules), rules)
+    """Respell tests and units, and convert results to the standard units."""
+    return rescale_results(standardise_labels(rows, rules))
 
 
-def normalise_spellings(rows: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Respell ``test`` and ``unit`` without changing what they mean."""
-    return rows.withColumns(
+def standardise_labels(rows: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Respell ``test`` and ``unit``, then apply at most one unit rule to the unit.
+
+    The rule's index is added as ``unit_rule``, and its factors for :func:`rescale_results`.
+    """
+    respelled = rows.withColumns(
         {
             "test": respell(F.col("test"), rules.test_spellings),
             "unit": respell(strip_space(F.col("unit")), rules.unit_spellings),
         }
     )
 
-
-def convert_units(rows: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Apply at most one unit rule to each row, and record its index in ``unit_rule``."""
-    matched = rows.withColumn("unit_rule", _matching_rule(F.col("unit"), rules))
-
     def of_rule(attribute: str, default: Column) -> Column:
         values = constant([getattr(rule, attribute) for rule in rules.unit_rules])
         return F.coalesce(F.get(values, "unit_rule"), default)
 
-    one = F.lit(1.0)
-    return matched.withColumns(
+    return respelled.withColumn("unit_rule", _matching_rule(F.col("unit"), rules)).withColumns(
         {
-            "result": F.col("result") * of_rule("multiplier", one) / of_rule("divisor", one),
             "unit": of_rule("target", F.col("unit")),
+            "multiplier": of_rule("multiplier", F.lit(1.0)),
+            "divisor": of_rule("divisor", F.lit(1.0)),
         }
     )
 
 
+def rescale_results(rows: DataFrame) -> DataFrame:
+    """Bring ``result`` into the unit that :func:`standardise_labels` chose."""
+    converted = rows.withColumn("result", F.expr("result * multiplier / divisor"))
+    return converted.drop("multiplier", "divisor")
+
+
 def _matching_rule(unit: Column, rules: Rules) -> Column:
     exact, any_case = {}, {}
     for index, rule in enumerate(rules.unit_rules):

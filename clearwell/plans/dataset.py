@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 
-from clearwell.operators.cleaning import clean_rows
+from clearwell.operators.cleaning import clean_table
 from clearwell.operators.columns import with_calendar
 from clearwell.operators.dedup import keep_first
 from clearwell.operators.geodesy import with_wgs84
@@ -36,9 +36,16 @@ def tests_by_count(counts: DataFrame, options: BuildOptions) -> Selection:
     return ALL_TESTS
 
 
+def passing_rows(raw: DataFrame, options: BuildOptions = DEFAULT_OPTIONS) -> DataFrame:
+    """The cleaned rows that pass every filter of a build, copies included."""
+    if options.drops_rare_tests:
+        return clean_table(raw, ALL_TESTS, options.rules, options.min_test_count)
+    return clean_table(raw, select_tests(raw, options), options.rules)
+
+
 def unique_rows(raw: DataFrame, options: BuildOptions = DEFAULT_OPTIONS) -> DataFrame:
     """The first clean copy of each result, still with its raw columns and its grid position."""
-    return drop_copies(clean_rows(raw, select_tests(raw, options), options.rules), options)
+    return drop_copies(passing_rows(raw, options), options)
 
 
 def final_rows(raw: DataFrame, options: BuildOptions = DEFAULT_OPTIONS) -> DataFrame:

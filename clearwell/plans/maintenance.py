@@ -8,12 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clearwell.files import Files, join_path
-from clearwell.operators.cleaning import assess_rows, clean_rows
+from clearwell.operators.cleaning import assess_rows
 from clearwell.operators.columns import dataset_columns
 from clearwell.operators.dedup import keep_first
 from clearwell.operators.geodesy import with_wgs84
 from clearwell.operators.selection import count_raw_tests
-from clearwell.plans.dataset import drop_copies, tests_by_count
+from clearwell.plans.dataset import drop_copies, final_rows, tests_by_count
 from clearwell.plans.options import DEFAULT_OPTIONS, BuildOptions
 from clearwell.rules import DEFAULT_RULES, Rules
 from clearwell.scale.concurrent import run_together
@@ -127,9 +127,8 @@ class MaintainedDataset:
 
     def _with_key_hash(self, records: DataFrame) -> DataFrame:
         """Add a hash of the result key. A collision only makes an update redo one more key."""
-        packed = records.withColumn("record", F.struct("*"))
-        assessed = assess_rows(packed, rules=self._options.rules)
-        return assessed.select("record.*", F.xxhash64(*RESULT_KEY).alias("key_hash"))
+        assessed = assess_rows(records, rules=self._options.rules)
+        return assessed.select(*records.columns, F.xxhash64(*RESULT_KEY).alias("key_hash"))
 
     def _fill(self, raw: DataFrame) -> None:
         options = self._options
@@ -143,8 +142,7 @@ class MaintainedDataset:
             ],
         )
         with scratch_scope():
-            cleaned = clean_rows(raw, tests_by_count(self._counts.read(0), options), options.rules)
-            self._dataset.create(0, dataset_columns(with_wgs84(drop_copies(cleaned, options))))
+            self._dataset.create(0, dataset_columns(final_rows(raw, options)))
 
     def _update(self, changes: DataFrame) -> None:
         """Store new states of records; ``count_change`` is what each adds to its test's count."""

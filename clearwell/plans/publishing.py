@@ -1,18 +1,21 @@
-"""Which tables make up the statistics report and the quality report, and in what order."""
+"""Publish the statistics report and the quality report, and take stock of what is published."""
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clearwell.operators.columns import dataset_columns
+from clearwell.plans.options import MODES
 from clearwell.reports import quality, statistics
+from clearwell.reports.overview import count_flagged
 from clearwell.rules import DEFAULT_RULES, Rules
 from clearwell.scale.scratch import stored
 from clearwell.schema import SOURCE_ORDER
+from clearwell.sinks.dataset import FILE_FORMATS, read_dataset
 from clearwell.sinks.layout import OutputLayout
 from clearwell.sinks.tables import write_report
 
@@ -38,10 +41,11 @@ QUALITY_TABLES = (
 
 def publish_statistics(final: DataFrame, layout: OutputLayout) -> dict[str, DataFrame]:
     """Write the statistics of a stored dataset. Without flagged rows there is no outlier table."""
+    by_season = ("season_position", "test")
     tables = {
         "Test_Statistics": lambda: statistics.describe_tests(final).sort("test", "unit"),
         "Type_Test_Stats": lambda: statistics.describe_types(final).sort("sample_type", "test"),
-        "Seasonal_Stats": lambda: statistics.describe_seasons(final).sort("season_position", "test"),
+        "Seasonal_Stats": lambda: statistics.describe_seasons(final).sort(*by_season),
         "Coverage": lambda: statistics.coverage(final, layout.mode).sort("position"),
         "Outliers": lambda: statistics.summarise_outliers(final).sort("test", "sample_type"),
         "Rows_Per_Year": lambda: statistics.count_by_year(final).sort("source_year"),
@@ -85,3 +89,18 @@ def list_tables(tables: Mapping[str, DataFrame], order: Sequence[str], mode: str
         for name, table in tables.items()
     )
     return reduce(DataFrame.unionByName, entries)
+
+
+def take_stock(spark: SparkSession, output_dir: str, modes: Sequence[str] = MODES) -> DataFrame:
+    """Rows, flags and sites by year in each published copy, so that the copies can be compared."""
+
+    def count(mode: str, file_format: str) -> DataFrame:
+        rows = read_dataset(spark, output_dir, mode, file_format)
+        copy = [F.lit(mode).alias("mode"), F.lit(file_format).alias("file_format")]
+        return rows.groupBy(*copy, "source_year").agg(
+            F.count("*").alias("row_count"),
+            count_flagged(rows).alias("flagged_count"),
+            F.count_distinct("site").alias("site_count"),
+        )
+
+    return reduce(DataFrame.unionByName, (count(m, f) for m in modes for f in FILE_FORMATS))

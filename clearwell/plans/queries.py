@@ -6,6 +6,7 @@ back from there.
 
 from __future__ import annotations
 
+from contextlib import suppress
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -37,12 +38,31 @@ def build_electrochemistry_dataset(
     return _build(spark, data_dir, output_dir, options, "csv")
 
 
-def build_all_tests_unflagged(spark: SparkSession, data_dir: str, output_dir: str = "") -> DataFrame:
+def build_all_tests_unflagged(
+    spark: SparkSession, data_dir: str, output_dir: str = ""
+) -> DataFrame:
     """Publish the clean dataset with rare tests kept, and without flags or reports."""
     options = replace(DATASET_ONLY, min_test_count=0, flag_outliers=False)
     return _build(spark, data_dir, output_dir, options)
 
 
+def rebuild_after_stop(spark: SparkSession, data_dir: str, output_dir: str = "") -> DataFrame:
+    """A recovery drill: stop a full build beside a finished one, rerun it, and count both."""
+
+    class DrillStop(Exception):
+        """Ends the build once its first output is written."""
+
+    def stop(name: str, path: str) -> None:
+        raise DrillStop(path)
+
+    raw, output_dir = read_measurements(spark, data_dir), output_folder(spark, output_dir)
+    build_from_table(raw, output_dir, replace(DATASET_ONLY, mode=ELECTROCHEMISTRY))
+    with suppress(DrillStop):
+        build_from_table(raw, output_dir, DATASET_ONLY, on_output=stop)
+    build_from_table(raw, output_dir, DATASET_ONLY)
+    return publishing.take_stock(spark, output_dir)
+
+
 def run_summary(spark: SparkSession, data_dir: str, output_dir: str = "") -> DataFrame:
     """Run a full build with its log and audit tables, and return its audit counts."""
     options = replace(DATASET_ONLY, save_log=True)
@@ -51,7 +71,9 @@ def run_summary(spark: SparkSession, data_dir: str, output_dir: str = "") -> Dat
     return read_report(spark, result.outputs["audit"])["run_summary"]
 
 
-def publish_statistics_report(spark: SparkSession, data_dir: str, output_dir: str = "") -> DataFrame:
+def publish_statistics_report(
+    spark: SparkSession, data_dir: str, output_dir: str = ""
+) -> DataFrame:
     """Publish the statistics tables of a full build, and list them with their sizes."""
     final = stored(dataset_columns(unique_rows(read_measurements(spark, data_dir))))
     tables = publishing.publish_statistics(final, _layout(spark, output_dir))

@@ -62,18 +62,15 @@ def spelling_variants(counts: DataFrame) -> DataFrame:
 
 def compare_with_registers(raw: DataFrame, sites: DataFrame, tests: DataFrame) -> DataFrame:
     """Codes that the site register or the test dictionary lacks, or knows by another name."""
-    site_issues = _mismatches(
-        raw, sites, "site_code", "site_label", unknown="unknown_site", differs="site_label_differs"
+    return _mismatches(raw, sites, "site", "site_label", "site_label_differs").unionByName(
+        _mismatches(raw, tests, "test", "test_definition", "test_name_differs")
     )
-    test_issues = _mismatches(
-        raw, tests, "test_code", "test_definition", unknown="unknown_test", differs="test_name_differs"
-    )
-    return site_issues.unionByName(test_issues)
 
 
 def _mismatches(
-    raw: DataFrame, register: DataFrame, code: str, name: str, *, unknown: str, differs: str
+    raw: DataFrame, register: DataFrame, subject: str, name: str, differs: str
 ) -> DataFrame:
+    code, unknown = f"{subject}_code", f"unknown_{subject}"
     used = raw.groupBy(F.col(code).alias("code"), F.col(name).alias("name")).agg(
         F.count("*").alias("rows"),
         F.min("file_year").alias("first"),

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from clearwell.files import join_path
-from clearwell.operators.cleaning import clean_rows
+from clearwell.operators.cleaning import clean_table
 from clearwell.operators.selection import count_raw_tests
-from clearwell.plans.dataset import final_rows, select_tests, unique_rows
+from clearwell.plans.dataset import final_rows, passing_rows, select_tests, unique_rows
 from clearwell.plans.options import FULL
 from clearwell.reports import audit, profiling, quality, sketches, statistics
 from clearwell.scale.scratch import output_folder, stored
@@ -90,10 +90,15 @@ def rare_test_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.summarise_rare_tests(count_raw_tests(read_measurements(spark, data_dir)))
 
 
+def rejection_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why each yearly file loses rows, which shows a change of format as a jump in one reason."""
+    raw = read_measurements(spark, data_dir)
+    return audit.count_rejections(raw, select_tests(raw))
+
+
 def duplicate_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every row removed as a copy, beside the row that was kept."""
-    raw = read_measurements(spark, data_dir)
-    return audit.removed_copies(clean_rows(raw, select_tests(raw)))
+    return audit.removed_copies(passing_rows(read_measurements(spark, data_dir)))
 
 
 def test_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -122,7 +127,7 @@ def approx_test_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_coverage_counts(spark: SparkSession, data_dir: str, output_dir: str = "") -> DataFrame:
     """Save a sketch of each year, and estimate its distinct sites, samples and series."""
-    yearly = sketches.sketch_years(clean_rows(read_measurements(spark, data_dir)))
+    yearly = sketches.sketch_years(clean_table(read_measurements(spark, data_dir)))
     path = join_path(output_folder(spark, output_dir), "coverage_sketches.parquet")
     return sketches.coverage_by_year(write_table(yearly, path))
 

@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clearwell.scale.hot_keys import find_hot_keys
+from clearwell.scale.hot_keys import find_hot_keys, join_nulls_equal
 from clearwell.scale.scratch import measured, stored
 from clearwell.settings import BROADCAST_BYTES
 
@@ -20,11 +21,12 @@ class Lookup:
     rows, which hold no skew, take a shuffle join.
     """
 
-    def __init__(self, table: DataFrame, keys: Sequence[str]) -> None:
+    def __init__(self, table: DataFrame, keys: Sequence[str], nulls_equal: bool = False) -> None:
         size = measured(table)
         self.table = size.table
         self.row_count = size.row_count
         self._keys = list(keys)
+        self._join = join_nulls_equal if nulls_equal else _join_plainly
         self._fits = size.byte_count <= BROADCAST_BYTES.of(table.sparkSession)
 
     def join(self, rows: DataFrame, how: str = "inner", *, costly: bool = False) -> DataFrame:
@@ -32,13 +34,18 @@ class Lookup:
 
         Without a broadcast, ``rows`` is read up to three times; ``costly`` has it stored first.
         """
+        join = partial(self._join, keys=self._keys, how=how)
         if self._fits:
-            return rows.join(F.broadcast(self.table), self._keys, how)
+            return join(rows, F.broadcast(self.table))
         rows = stored(rows) if costly else rows
         shuffled = self.table.hint("merge")
         # A stream cannot be sampled, but its trigger bounds the rows of any key in a batch.
         hot = None if rows.isStreaming else find_hot_keys(rows, self._keys)
         if hot is None:
-            return rows.join(shuffled, self._keys, how)
-        spread = hot.within(rows).join(F.broadcast(hot.within(self.table)), self._keys, how)
-        return hot.outside(rows).join(shuffled, self._keys, how).unionByName(spread)
+            return join(rows, shuffled)
+        spread = join(hot.within(rows), F.broadcast(hot.within(self.table)))
+        return join(hot.outside(rows), shuffled).unionByName(spread)
+
+
+def _join_plainly(rows: DataFrame, other: DataFrame, keys: list[str], how: str) -> DataFrame:
+    return rows.join(other, keys, how)

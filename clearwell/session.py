@@ -10,19 +10,24 @@ _SETTINGS = {
     "spark.ui.enabled": "false",
     # Recording a Python call site for every column expression doubles the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    # The jobs of a build share their generated code, and there is more of it than the default holds.
+    # The jobs of a build share more generated code than the default cache holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
+# On a local disk, the default manager starts several processes for each file that it renames.
+LOCAL_STREAM_SETTINGS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing."
+        "FileSystemBasedCheckpointFileManager"
+    ),
+}
+
 _LOCAL_SETTINGS = {
     # On one machine, inputs are small enough that the defaults would leave most cores idle.
     "spark.sql.files.openCostInBytes": str(256 << 10),
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": str(128 << 10),
     "spark.ui.showConsoleProgress": "false",
-    # On a local disk, the default manager starts several processes for each file that it renames.
-    "spark.sql.streaming.checkpointFileManagerClass": (
-        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
-    ),
+    **LOCAL_STREAM_SETTINGS,
 }
 
 

@@ -50,8 +50,9 @@ def detect_encodings(archive: Archive) -> DataFrame:
 
 def validate_files(archive: Archive) -> DataFrame:
     """Compare each file's header with the known columns, and its lines with its header."""
-    line = csv_text.without_carriage_return(F.col("line_bytes"))
-    shapes = archive.lines.groupBy("file_name", _width(line).alias("width")).agg(
+    line = F.col("line_bytes")
+    trimmed = archive.lines.withColumn("line_bytes", csv_text.without_carriage_return(line))
+    shapes = trimmed.groupBy("file_name", _width(line).alias("width")).agg(
         F.count("*").alias("lines"), F.count_if(~csv_text.is_utf8(line)).alias("invalid")
     )
     headers = archive.files.withColumn("expected", _width(_header_line()))

@@ -1,9 +1,10 @@
 """Read a folder of yearly CSV files into one raw table.
 
 Spark's CSV source wants one encoding and one column order for all files, and these have neither.
-So the files are read just once, as bytes; their fields are aligned by name and stored as Parquet;
-and only then, when each file's encoding is known, are the fields decoded. Later passes, such as
-the count of tests, read single columns of the stored table instead of the CSV text.
+They are read just once all the same. Each line is decoded in the way that its own bytes allow,
+and its fields are aligned by name and stored as Parquet. Only then is each file's encoding known,
+and the lines of a Windows-1252 file that happened to pass for UTF-8 are decoded again. Later
+passes, such as the count of tests, read single columns of the stored table instead of CSV text.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, replace
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clearwell.files import Files, escape_glob, join_path
@@ -117,7 +118,8 @@ def scan_archive(
     decoded = (
         landed.join(F.broadcast(spark.createDataFrame(profile)), "file_year")
         .where("record_id != header_id")
-        .withColumns({name: csv_text.decode(F.col(name), F.col("encoding")) for name in texts})
+        .withColumn("is_misread", F.expr(f"is_utf8 AND encoding != '{csv_text.UTF_8}'"))
+        .withColumns({name: _reread(F.col(name)) for name in texts})
         .select("file_year", "record_id", *texts)
     )
     return Scan(files, _gather_unknown(blank_missing(decoded, texts, rules), files, slots))
@@ -134,28 +136,41 @@ def _open(spark: SparkSession, folder: str, year: int, name: str) -> YearFile:
 
 
 def _split_lines(spark: SparkSession, paths: Sequence[str], schema: str) -> DataFrame:
-    line = csv_text.without_carriage_return(F.col("line_bytes"))
+    line = F.col("line_bytes")
     return (
         archive.read_lines(spark, paths)
-        .where(F.length(line) > 0)
+        .where(~line.isin(b"", b"\r"))
+        .withColumn("line_bytes", csv_text.without_carriage_return(line))
         .withColumn("is_utf8", csv_text.is_utf8(line))
-        .withColumn("record", F.from_csv(F.decode(line, BYTE_CHARSET), schema, _DIALECT))
+        .withColumn("record", F.from_csv(_read(line), schema, _DIALECT))
+        .withColumn("cells", F.array("record.*"))
     )
 
 
 def _split_multiline(spark: SparkSession, paths: Sequence[str], schema: str) -> DataFrame:
     reader = spark.read.schema(schema).options(multiLine=True, encoding=BYTE_CHARSET, **_DIALECT)
-    rows = reader.csv(list(map(escape_glob, paths)))
-    is_utf8 = csv_text.is_utf8(F.encode(F.concat_ws(",", "*"), BYTE_CHARSET))
-    return rows.select(
-        *archive.provenance(), is_utf8.alias("is_utf8"), F.struct("*").alias("record")
+    fields = F.transform(F.array("*"), lambda field: F.encode(field, BYTE_CHARSET))
+    return (
+        reader.csv(list(map(escape_glob, paths)))
+        .select(*archive.provenance(), fields.alias("bytes"))
+        .withColumn("is_utf8", ~F.forall("bytes", csv_text.is_utf8).eqNullSafe(False))
+        .withColumn("cells", F.transform("bytes", _read))
     )
 
 
+def _read(data: Column) -> Column:
+    return F.when(F.col("is_utf8"), data.cast("string")).otherwise(csv_text.decode_windows(data))
+
+
+def _reread(text: Column) -> Column:
+    differs = F.col("is_misread") & (F.octet_length(text) != F.length(text))
+    return F.when(differs, csv_text.decode_windows(text.cast("binary"))).otherwise(text)
+
+
 def _align(
     records: DataFrame, files: Sequence[YearFile], fields: Sequence[str], slots: Sequence[str]
 ) -> DataFrame:
-    """The bytes of each field, taken from where the header of the row's own file puts it."""
+    """Each field, taken from where the header of the row's own file puts it."""
     layouts = pa.table(
         {
             "file_name": [file.name for file in files],
@@ -163,13 +178,10 @@ def _align(
             "layout": [[*map(f.position_of, fields), *f.unknown_positions()] for f in files],
         }
     )
-    picked = (
-        f"encode(get(cells, int(get(layout, {index}))), '{BYTE_CHARSET}') AS {name}"
-        for index, name in enumerate([*fields, *slots])
-    )
+    names = [*fields, *slots]
+    picked = (f"get(cells, int(get(layout, {i}))) AS {name}" for i, name in enumerate(names))
     return (
         records.join(F.broadcast(records.sparkSession.createDataFrame(layouts)), "file_name")
-        .withColumn("cells", F.array("record.*"))
         .selectExpr("file_year", "record_id", "is_utf8", *picked)
     )
 

@@ -2,8 +2,9 @@
 WITH records AS (
     SELECT file_year, line.line_id, map(
         [if(name = 'Result', 'result', name) FOR name IN header.fields],
-        list_resize([if(list_contains({{MISSING_TOKENS}}, text), NULL, text) FOR text IN line.fields],
-                    len(header.fields))) AS field
+        list_resize(
+            [if(list_contains({{MISSING_TOKENS}}, text), NULL, text) FOR text IN line.fields],
+            len(header.fields))) AS field
     FROM select_archive_files
     JOIN archive_fields AS header USING (file_name)
     JOIN archive_fields AS line USING (file_name)

@@ -11,11 +11,12 @@ WITH headers AS (
     FROM archive_fields WHERE line_id IS NULL
 )
 SELECT headers.file_name, column_count,
-       coalesce(array_to_string([name FOR name IN required IF NOT list_contains(names, name)], ', '),
-                '') AS missing_required,
+       coalesce(array_to_string(
+           [name FOR name IN required IF NOT list_contains(names, name)],
+           ', '), '') AS missing_required,
        coalesce(array_to_string(list_sort(list_distinct(
-           [name FOR name IN names IF NOT list_contains(required || grid || metadata, name)])), ', '),
-           '') AS unknown_columns,
+           [name FOR name IN names IF NOT list_contains(required || grid || metadata, name)])),
+           ', '), '') AS unknown_columns,
        list_has_all(names, grid) AS has_grid,
        count(*) FILTER (NOT is_empty) AS records,
        count(*) FILTER (is_empty) AS empty_lines,

@@ -41,7 +41,9 @@ def raise_alerts(
     return appending(alerts.selectExpr(*shown, direction, "crossed_bound"), output_dir)
 
 
-def maintain_panel(late_feed: DataFrame, output_dir: str, rules: Rules = DEFAULT_RULES) -> StreamJob:
+def maintain_panel(
+    late_feed: DataFrame, output_dir: str, rules: Rules = DEFAULT_RULES
+) -> StreamJob:
     """Keep an electrochemistry dataset in which the earliest message about a result wins."""
     cleaned = clean_rows(late_feed, ListedTests(rules.panel_tests), rules)
     arrival = ["late_id", "received_at"]

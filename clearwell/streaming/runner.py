@@ -63,7 +63,8 @@ def read_feed(
 def appending(rows: DataFrame, output_dir: str) -> StreamJob:
     """Append ``rows`` to a Parquet table, whose log of finished files hides unfinished batches."""
     spark, path = rows.sparkSession, join_path(output_dir, "table")
-    writer = _checkpointed(rows, output_dir).format("parquet").options(path=path, compression="zstd")
+    options = {"path": path, "compression": "zstd"}
+    writer = _checkpointed(rows, output_dir).format("parquet").options(**options)
     return StreamJob(spark, writer, lambda: spark.read.schema(rows.schema).parquet(path))
 
 

@@ -5,7 +5,7 @@ from datetime import timedelta
 
 import pytest
 
-from clearwell.analysis import changes, chemistry, extremes, network, proximity, series
+from clearwell.analysis import changes, chemistry, consistency, extremes, network, proximity, series
 from clearwell.analysis.readings import select_readings
 from clearwell.definitions import definition
 from clearwell.schema import INPUT_TABLES
@@ -78,10 +78,10 @@ def test_an_oversized_group_gives_the_same_result(logger_readings, oversized, na
 
 
 def test_readings_keep_the_usual_unit_of_each_test(spark):
-    changes = [{"unit": unit} for unit in ("mg/l", "%", None, None)]
-    changes += [{"outlier_flag": True}, {"result": float("inf")}, {"site": None}]
+    rows = [{"unit": unit} for unit in ("mg/l", "%", None, None)]
+    rows += [{"outlier_flag": True}, {"result": float("inf")}, {"site": None}]
     final = reading_frame(
-        spark, ({"result": 1.0, "outlier_flag": False, "qualifier": "NA", **c} for c in changes)
+        spark, ({"result": 1.0, "outlier_flag": False, "qualifier": "NA", **row} for row in rows)
     )
     assert values(select_readings(final), "record_id", "qualifier") == [(1, None)]
 
@@ -93,7 +93,7 @@ def test_the_sample_matrix_unpivots_to_its_readings(logger_readings):
 
     cells = matrix.melt(["site", "sample_type", "sampled_at"]).dropna()
     readings = logger_readings.select("site", "sample_type", "sampled_at", "test", "result")
-    expected = {(*row[:3], chemistry.column_name(row.test), row.result) for row in readings.collect()}
+    expected = {(*r[:3], chemistry.column_name(r.test), r.result) for r in readings.collect()}
     assert set(map(tuple, cells.values)) == expected
 
 
@@ -109,10 +109,32 @@ def test_a_constant_test_has_no_correlation(spark):
     )
 
 
+def test_a_slip_of_scale_is_told_from_a_real_spike(spark):
+    usual = [{"result": 5 + step / 20} for step in range(15)]
+    odd = [{"result": x} for x in (5300.0, 170.0, 0.0)] + [{"result": 0.053, "qualifier": "<"}]
+    found = extremes.scale_slips(reading_frame(spark, usual + odd))
+    assert values(found, "power_of_ten", "likely_result") == [(3, 5.3)]
+
+
+def test_relations_hold_for_textbook_values(spark):
+    results = {"Temperature of Water": 20.0, "Oxygen, Dissolved, % Saturation": 100.0}
+    results |= {"Oxygen, Dissolved as O2": 9.092, "Calcium": 40.08, "Magnesium": 24.305}
+    results |= {"Hardness, Total as CaCO3": 100.0, "Nitrate as N": 1.0}
+    rows = (
+        {"sampled_at": START, "test": test, "result": x, "unit": consistency.RELATED_TESTS[test]}
+        for test, x in results.items()
+    )
+    hardness, oxygen = sorted(consistency.check_relations(reading_frame(spark, rows)).collect())
+
+    assert (hardness.expected, hardness.is_consistent) == (pytest.approx(200.17, abs=0.01), False)
+    assert (oxygen.expected, oxygen.is_consistent) == (pytest.approx(9.092, abs=0.001), True)
+
+
 def test_the_nearest_site_is_exact_in_a_crowd(spark, tmp_path, monkeypatch):
     draw = random.Random(5)
     positions = scatter(draw, 250, (300000, 300000), 40) + scatter(draw, 150, (305000, 300000), 60)
-    positions += scatter(draw, 200, (300000, 300000), 9000) + [(303000, 304000), (300000, 300000)] * 9
+    positions += scatter(draw, 200, (300000, 300000), 9000)
+    positions += [(303000, 304000), (300000, 300000)] * 9
     sites = register(spark, positions, seed=6)
     save_parquet(sites, tmp_path / "sampling_points.parquet")
     monkeypatch.setattr(proximity, "CELL_CAPACITY", 12)
@@ -124,7 +146,8 @@ def test_identity_groups_follow_chains_of_names_and_places(spark, tmp_path):
     draw = random.Random(7)
     chain = [(1000 + 30 * step, 1000 - 40 * step) for step in range(40)]
     broken = [(9000 + 51 * step, 0) for step in range(10)]
-    positions = chain + broken + scatter(draw, 300, (50000, 0), 700) + scatter(draw, 150, (7000, 0), 9)
+    positions = chain + broken + scatter(draw, 300, (50000, 0), 700)
+    positions += scatter(draw, 150, (7000, 0), 9)
     sites = register(spark, positions, seed=8)
     save_parquet(sites, tmp_path / "sampling_points.parquet")
 

@@ -12,7 +12,7 @@ from tests.archives import GRID_HEADER, HEADER, line, write_archive
 
 
 def read(scan, *columns):
-    return [tuple(row) for row in scan.raw.sort("file_year", "record_id").select(*columns).collect()]
+    return list(map(tuple, scan.raw.sort("file_year", "record_id").select(*columns).collect()))
 
 
 def test_one_file_is_chosen_for_each_year(spark, tmp_path):

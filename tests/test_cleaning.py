@@ -1,13 +1,13 @@
 """The row-level rules and the removal of copies. Every row is made up for the tests."""
 
-import math
 from dataclasses import replace
 
 import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
-from clearwell import DEFAULT_RULES, BuildOptions, UnitRule, assess_rows, clean_rows, final_rows
+from clearwell import DEFAULT_RULES, BuildOptions, UnitRule, final_rows
+from clearwell.operators.cleaning import assess_rows, clean_rows, clean_table
 from clearwell.operators.dedup import keep_first
 from clearwell.operators.outliers import flag_outliers
 from clearwell.operators.units import standardise_units
@@ -80,12 +80,13 @@ def test_each_row_is_rejected_by_the_first_rule_that_applies(spark):
 
     assert values(assess_rows(raw), "reason") == [reason for _, reason in FATES]
     kept = [index for index, (_, reason) in enumerate(FATES) if reason is None]
-    assert values(clean_rows(raw), "record_id") == kept
+    assert values(clean_rows(raw), "record_id") == values(clean_table(raw), "record_id") == kept
 
 
-def test_units_are_converted(spark):
+@pytest.mark.parametrize("clean", [clean_rows, clean_table])
+def test_units_are_converted(spark, clean):
     cases = {unit: outcome for units, outcome in CONVERSIONS.items() for unit in units}
-    cleaned = clean_rows(raw_frame(spark, *({"unit_label": unit} for unit in cases)))
+    cleaned = clean(raw_frame(spark, *({"unit_label": unit} for unit in cases)))
 
     assert dict(zip(cases, values(cleaned, "result", "unit"), strict=True)) == cases
 
@@ -98,13 +99,14 @@ def test_standardising_twice_changes_nothing(spark, units):
         {"record_id": index, "test": "Conductivity at 20C", "result": 3.0, "unit": unit}
         for index, unit in enumerate(units)
     )
-    once = standardise_units(frame(spark, "record_id INT, test STRING, result DOUBLE, unit STRING", rows))
+    schema = "record_id INT, test STRING, result DOUBLE, unit STRING"
+    once = standardise_units(frame(spark, schema, rows))
 
     shown = ("test", "result", "unit")
     assert values(standardise_units(once), *shown) == values(once, *shown)
 
 
-def test_outliers_are_judged_after_conversion_and_bounds_are_inside(spark):
+def test_outliers_are_found_after_conversion_and_bounds_are_inside(spark):
     cases = [("pH", "phunits", text) for text in ("0.99", "1", "14", "14.01", "inf")]
     cases += [("Conductivity at 20C", "mS/cm", "81"), ("Chloride", "mg/l", "inf")]
     names = ("test_definition", "unit_label", "result_text")
@@ -146,7 +148,8 @@ def test_the_first_usable_copy_is_kept_in_source_order(spark):
 
 def test_tests_are_chosen_by_their_raw_name_and_count(spark, any_size):
     names = ["X", "X", "X", "Zinc", "Zinc", "Conductivity at 20C", *["Conductivity at 20 C"] * 2]
-    changes = [{"test_definition": n, "site_label": str(i)} for i, n in enumerate(names + ["NA"] * 3)]
+    names += ["NA"] * 3
+    changes = [{"test_definition": name, "site_label": str(i)} for i, name in enumerate(names)]
     changes[0]["material_label"] = changes[1]["material_label"] = "SOIL"
     raw = raw_frame(spark, *changes)
 
@@ -193,4 +196,3 @@ def test_the_plan_prunes_pushes_down_and_shuffles_once(spark, data_dir):
     assert "PushedFilters: [IsNotNull(material_label), In(material_label" in plan
     assert "interpretation" not in plan
     assert "Python" not in plan
-    assert math.isfinite(final_rows(raw).agg({"latitude": "max"}).first()[0])

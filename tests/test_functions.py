@@ -60,8 +60,8 @@ def test_seasons(spark):
 
 
 def test_unicode_white_space(spark):
-    padded = "　\t mg  / l\xa0 \n"
-    check(spark, text.strip_space, {padded: "mg  / l", " ": "", "a ": "a", "​": "​"})
+    padded = "\u3000\t mg  / l\xa0\u2028\n"
+    check(spark, text.strip_space, {padded: "mg  / l", " ": "", "a ": "a", "\u200b": "\u200b"})
     check(spark, text.remove_space, {padded: "mg/l", None: None})
 
 
@@ -70,7 +70,7 @@ def test_fragments_are_literal_and_ignore_only_ascii_case(spark):
         return text.contains_any(column, ["Colour (1/0)", "a.k"], ["WASTE"])
 
     found = ["x COLOUR (1/0)", "A.K", "waste", "FOOD WASTE, WET"]
-    missed = [None, "Colour 1/0", "axk", "a.K", "WASTEWATER", "WASTE_1", "WASTEé"]
+    missed = [None, "Colour 1/0", "axk", "a.\u212a", "WASTEWATER", "WASTE_1", "WASTEé"]
     check(spark, search, dict.fromkeys(found, True) | dict.fromkeys(missed, False))
 
 

@@ -62,9 +62,8 @@ def test_a_keyed_table_upserts_deletes_and_compacts(spark, tmp_path):
 
 
 def test_late_rows_merge_in_any_order_and_only_once(spark, tmp_path, monkeypatch):
-    raw = raw_frame(
-        spark, *(record(site, "X", "1") for site in "ABC"), record("A", "Y", "2"), record("B", "Y", "")
-    )
+    frequent = [record(site, "X", "1") for site in "ABC"]
+    raw = raw_frame(spark, *frequent, record("A", "Y", "2"), record("B", "Y", ""))
     MaintainedDataset.create(raw, str(tmp_path), THREE_ROWS)
     late = late_frame(
         spark,

@@ -93,7 +93,7 @@ def test_models_with_next_to_no_training_data(samples, training_rows):
         (prediction.impute_features, "estimated"),
     ]:
         found = [row[column] for row in model(few).collect()]
-        assert {value is not None and math.isfinite(value) for value in found} == {training_rows > 0}
+        assert {x is not None and math.isfinite(x) for x in found} == {training_rows > 0}
     assert structure.principal_components(few).count() == 0
     assert structure.score_anomalies(few).count() == 0
     profiles = few.where("year(sampled_at) < 2020").drop("sampled_at")

@@ -85,7 +85,7 @@ def test_a_late_message_joins_two_deliveries(spark, tmp_path):
     def at(minutes):
         return START + timedelta(minutes=minutes)
 
-    changes = [{"received_at": at(minutes), "site_code": None} for minutes in (0, 60, 90.01, 30, -5)]
+    changes = [{"received_at": at(m), "site_code": None} for m in (0, 60, 90.01, 30, -5)]
     changes[1] |= {"test_definition": "pH", "result_text": "15"}
     changes[3] |= {"result_text": "lost"}
     late = late_frame(spark, *changes, {"received_at": at(75)})
