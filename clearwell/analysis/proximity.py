@@ -91,8 +91,9 @@ def linked_cells(sites: DataFrame, radius: int) -> DataFrame:
         "cell_x + dx AS cell_x", "cell_y + dy AS cell_y", "name AS a", "points AS own"
     )
     close = f"{_squared('p.easting - q.easting', 'p.northing - q.northing')} <= {radius**2}"
-    touching = probes.join(cells, _CELL).where(f"exists(own, p -> exists(points, q -> {close}))")
-    return touching.selectExpr("a", "name AS b")
+    faces_cell = f"{_gap_to_cell(side, 'p.')} <= {radius**2}"
+    touching = f"exists(own, p -> {faces_cell} AND exists(points, q -> {close}))"
+    return probes.join(cells, _CELL).where(touching).selectExpr("a", "name AS b")
 
 
 def _linking_side(radius: int) -> int:
@@ -112,13 +113,10 @@ def _squared(dx: str, dy: str) -> str:
     return f"(({dx}) * ({dx}) + ({dy}) * ({dy}))"
 
 
-def _gap_to_cell(side: int) -> str:
-    return _squared(
-        *(
-            f"greatest({cell} * {side} - {axis}, {axis} - ({cell} * {side} + {side - 1}), 0)"
-            for axis, cell in zip(_POINT, _CELL, strict=True)
-        )
-    )
+def _gap_to_cell(side: int, prefix: str = "") -> str:
+    """SQL for the squared distance from the position under ``prefix`` to the row's cell."""
+    offsets = (f"{prefix}easting - cell_x * {side}", f"{prefix}northing - cell_y * {side}")
+    return _squared(*(f"greatest(-({offset}), {offset} - {side - 1}, 0)" for offset in offsets))
 
 
 def _summarise_cells(points: DataFrame) -> DataFrame:

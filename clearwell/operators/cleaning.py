@@ -45,6 +45,7 @@ def clean_table(
     tied = counted.withColumns({name: F.expr(f"if(rows > 0, {name}, NULL)") for name in _QUANTITY})
     pairs = tests.keep(read_labels(tied, _QUANTITY, rules))
     if min_test_count > 0:
+        # By now a test has one row for each of its units, however common it is.
         totalled = pairs.withColumn("rows", F.sum("rows").over(Window.partitionBy("test")))
         pairs = totalled.where(f"test IS NOT NULL AND rows >= {min_test_count}")
     quantities = Lookup(_clean_quantities(pairs.drop("rows"), rules), _QUANTITY, nulls_equal=True)
@@ -83,5 +84,5 @@ def _clean_values(rows: DataFrame, rules: Rules) -> DataFrame:
     """The remaining steps. The type filter sees the stored text, so that it reaches the scan."""
     rows = read_labels(filters.keep_water(with_short_names(rows, _PLACE), rules), _PLACE, rules)
     rows = filters.drop_placeholders(parse_numbers(rows, rules), rules)
-    rows = parse_times(filters.drop_missing_results(rows), rules)
-    return flag_outliers(units.rescale_results(rows), rules)
+    rows = filters.drop_missing_results(units.rescale_results(rows))
+    return flag_outliers(parse_times(rows, rules), rules)

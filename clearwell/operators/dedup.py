@@ -21,11 +21,6 @@ def keep_first(
     most one row per key, however many copies there are. Unlike an aggregate over a struct, it
     leaves unused columns to be pruned.
     """
-    # Sorts compare a prefix of the first column. Names share long prefixes; hashes do not.
-    copies = Window.partitionBy("_key_hash", *keys).orderBy(*order)
-    return (
-        rows.withColumn("_key_hash", F.xxhash64(*keys))
-        .withColumn("_copy", F.row_number().over(copies))
-        .where("_copy = 1")
-        .drop("_key_hash", "_copy")
-    )
+    # With the time first, the sort seldom compares names, and each output file is in time order.
+    copies = Window.partitionBy(*sorted(keys, key=lambda key: key != "sampled_at")).orderBy(*order)
+    return rows.withColumn("_copy", F.row_number().over(copies)).where("_copy = 1").drop("_copy")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from clearwell.functions.literals import constant
 from clearwell.reports.statistics import QUANTILES
+from clearwell.scale.scratch import stored
 from clearwell.schema import SAMPLE, SERIES
 
 # A quantile's rank is off by at most one part in this many of its group.
@@ -15,6 +16,9 @@ QUANTILE_ACCURACY = 1000
 # A distinct count has a standard error of 1.04 / sqrt(2 ** SKETCH_BITS), here 0.6 percent.
 SKETCH_BITS = 15
 
+# At most one in this many hash buckets can be heavy.
+_BUCKETS_PER_HEAVY = 32
+
 _COUNTED = {"site": ("site",), "sample": SAMPLE, "series": SERIES}
 
 
@@ -62,20 +66,23 @@ def coverage_between(sketches: DataFrame, first_year: int, last_year: int) -> Da
 def busiest_series(raw: DataFrame, one_in: int = 1000) -> DataFrame:
     """The pairs of site and test that hold more than one in ``one_in`` of the coded rows.
 
-    A Misra-Gries summary names at most ``2 * one_in`` candidates, every such pair among them.
-    A second pass counts the candidates alone, so no count is kept for the long tail.
+    A first pass counts the rows in a fixed number of hash buckets. Such a pair can only lie in a
+    bucket that is just as heavy, and there are fewer than ``one_in`` of those. A second pass counts
+    the pairs of these buckets alone, so no count is kept for the long tail.
     """
     pair = ["site_code", "test_code"]
-    coded = raw.select(*pair).dropna()
-    summary = coded.select(F.struct(*pair).alias("pair")).freqItems(["pair"], 0.5 / one_in)
-    candidates = summary.selectExpr("inline(pair_freqItems)", "true AS is_candidate")
-    counts = (
-        coded.join(F.broadcast(candidates), pair, "left")
-        .groupBy(*(F.expr(f"if(is_candidate, {name}, NULL)").alias(name) for name in pair))
+    bucket = F.pmod(F.xxhash64(*pair), F.lit(_BUCKETS_PER_HEAVY * one_in))
+    coded = raw.select(*pair).dropna().withColumn("bucket", bucket)
+    buckets = stored(coded.groupBy("bucket").count())
+    total = buckets.agg(F.sum("count")).scalar()
+    heavy = buckets.where(F.col("count") * one_in > total)
+    return (
+        coded.join(F.broadcast(heavy), "bucket", "left_semi")
+        .groupBy(*pair)
         .agg(F.count("*").alias("estimated_rows"))
+        .withColumn("total_rows", total)
+        .where(f"estimated_rows * {one_in} > total_rows")
     )
-    totalled = counts.withColumn("total_rows", F.sum("estimated_rows").over(Window.partitionBy()))
-    return totalled.where(f"site_code IS NOT NULL AND estimated_rows * {one_in} > total_rows")
 
 
 def _estimate(sketch: Column) -> Column:

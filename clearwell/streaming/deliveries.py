@@ -91,6 +91,8 @@ def _nearby(deliveries: DataFrame, spans: DataFrame, gap: int) -> DataFrame:
         (F.min("started_at") - margin).alias("earliest"),
         (F.max("ended_at") + margin).alias("latest"),
     )
-    candidates = join_nulls_equal(deliveries, ranges, ["site_code"], "inner")
+    # This bound reaches the Parquet scan, which then skips the deliveries of long ago.
+    recent = deliveries.where(F.col("ended_at") >= ranges.agg(F.min("earliest")).scalar())
+    candidates = join_nulls_equal(recent, ranges, ["site_code"], "inner")
     nearby = candidates.where("ended_at >= earliest AND started_at <= latest")
     return nearby.drop("earliest", "latest")

@@ -1,20 +1,38 @@
 """Every query that SQL can state returns what its SQL returns."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from clearwell.catalog import QUERIES
 from clearwell.definitions import defined_names, definition
+from clearwell.scale.scratch import scratch_scope
 from tests.support import assert_same, plan_of, run_sql
 
 FORBIDDEN_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
 
+@pytest.fixture(scope="module")
+def runs(request, spark, data_dir):
+    """The rows and plan of each selected query. They run side by side, since each is small."""
+
+    def run(name):
+        with scratch_scope():
+            result = QUERIES[name](spark, data_dir)
+            return result.toArrow(), plan_of(result)
+
+    selected = (item for item in request.session.items if item.module is request.module)
+    names = [item.callspec.params["name"] for item in selected]
+    pool = ThreadPoolExecutor(4)
+    yield {name: pool.submit(run, name) for name in names}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", [name for name in QUERIES if name in defined_names()])
-def test_query_matches_its_sql(spark, data_dir, name):
-    result = QUERIES[name](spark, data_dir)
+def test_query_matches_its_sql(runs, data_dir, name):
     expected = run_sql(data_dir, definition(name))
+    rows, plan = runs[name].result()
 
     assert expected.num_rows > 0
-    assert_same(result, expected)
-    plan = plan_of(result)
+    assert_same(rows, expected)
     assert not [operator for operator in FORBIDDEN_OPERATORS if operator in plan]
