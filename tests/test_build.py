@@ -112,6 +112,7 @@ def test_a_table_that_cannot_be_written_fails_the_report(spark, tmp_path):
 
 def test_every_value_survives_the_csv_copy(spark, tmp_path):
     sites = ['a, "b"', "back\\", '\\"', " padded ", "Llŷn", "two\nlines", "cr\r\nlf\r", "#", None]
+    sites += ["\0", "\\N"]
     changes = [{"site_label": site} for site in sites]
     changes += [{"sample_time": t} for t in ("2020-01-01T00:00:00.000120", "0999-01-01", None)]
     changes += [{"test_definition": None, "result_text": "-inf", "unit_label": " "}]
