@@ -1,4 +1,4 @@
-"""The command line: check an archive, build a dataset, show a report, or run one query."""
+"""The command line: check an archive, build a dataset, show a report, run a query or a stream."""
 
 from __future__ import annotations
 
@@ -9,7 +9,9 @@ import logging
 import sys
 from collections.abc import Sequence
 from dataclasses import asdict
+from functools import partial
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
 from clearwell.catalog import QUERIES
@@ -20,9 +22,21 @@ from clearwell.session import get_session
 from clearwell.sinks.tables import read_report
 from clearwell.sources import checks
 from clearwell.sources.archive import DEFAULT_YEARS, Archive
+from clearwell.streaming import deliveries, jobs
+from clearwell.streaming.runner import read_feed
 
 _SHOWN_ROWS = 50
 
+# Each streaming job, with the table whose layout its feed has.
+_STREAMS = {
+    "clean": ("measurements", jobs.append_clean_rows),
+    "alerts": ("measurements", jobs.raise_alerts),
+    "latest": ("measurements", jobs.maintain_latest),
+    "panel": ("late_measurements", jobs.maintain_panel),
+    "monthly": ("late_measurements", jobs.maintain_monthly),
+    "deliveries": ("late_measurements", deliveries.maintain_deliveries),
+}
+
 
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command, and return the exit status."""
@@ -31,7 +45,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.getLogger("clearwell").setLevel(logging.INFO)
     try:
         chosen.run(chosen)
-    except (FileNotFoundError, ValueError) as error:
+    except (AnalysisException, FileNotFoundError, ValueError) as error:
         print(f"clearwell: {error}", file=sys.stderr)
         return 1
     return 0
@@ -66,8 +80,17 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("name", choices=QUERIES, metavar="name")
     query.add_argument("data_dir")
     query.add_argument("--save", metavar="PATH", help="write the whole result to a new folder")
+    query.add_argument("--output-dir", help="where a query that publishes tables keeps them")
     query.set_defaults(run=_query)
 
+    stream = commands.add_parser("stream", help="update a table from newly landed Parquet files")
+    stream.add_argument("name", choices=_STREAMS)
+    stream.add_argument("landing_dir")
+    stream.add_argument("output_dir")
+    stream.add_argument("--sites", metavar="PATH", help="the site register, which alerts need")
+    stream.add_argument("--every", metavar="INTERVAL", help="keep running, such as '1 minute'")
+    stream.set_defaults(run=_stream)
+
     commands.add_parser("queries", help="list the queries").set_defaults(run=_list_queries)
     return parser
 
@@ -95,13 +118,32 @@ def _report(chosen: argparse.Namespace) -> None:
 
 
 def _query(chosen: argparse.Namespace) -> None:
-    result = QUERIES[chosen.name](get_session(), chosen.data_dir)
+    query = QUERIES[chosen.name]
+    if chosen.output_dir:
+        if "output_dir" not in inspect.signature(query).parameters:
+            raise ValueError(f"{chosen.name} publishes nothing; use --save to keep its result")
+        query = partial(query, output_dir=chosen.output_dir)
+    result = query(get_session(), chosen.data_dir)
     if chosen.save:
         result.write.parquet(chosen.save, compression="zstd")
     else:
         _show(result)
 
 
+def _stream(chosen: argparse.Namespace) -> None:
+    table, make_job = _STREAMS[chosen.name]
+    spark = get_session()
+    if make_job is jobs.raise_alerts:
+        if not chosen.sites:
+            raise ValueError("Alerts need the site register; give its path with --sites")
+        make_job = partial(make_job, sites=spark.read.parquet(chosen.sites))
+    job = make_job(read_feed(spark, chosen.landing_dir, table), chosen.output_dir)
+    if chosen.every:
+        job.start(processingTime=chosen.every).awaitTermination()
+    else:
+        job.catch_up()
+
+
 def _list_queries(chosen: argparse.Namespace) -> None:
     width = max(map(len, QUERIES))
     for name, query in QUERIES.items():

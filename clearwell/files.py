@@ -28,6 +28,7 @@ class Files:
         self._configuration = spark._jsc.hadoopConfiguration()
 
     def exists(self, path: str) -> bool:
+        """Whether there is a file or a folder at ``path``."""
         system, location = self._resolve(path)
         return system.exists(location)
 
@@ -59,6 +60,7 @@ class Files:
         return bytes(line.copyBytes())
 
     def read_text(self, path: str) -> str:
+        """The whole of a small UTF-8 file."""
         system, location = self._resolve(path)
         stream = system.open(location)
         try:
@@ -67,6 +69,7 @@ class Files:
             stream.close()
 
     def write_text(self, path: str, text: str) -> None:
+        """Write a small UTF-8 file in place of any earlier one."""
         system, location = self._resolve(path)
         stream = system.create(location, True)
         try:

@@ -24,10 +24,12 @@ _WINDOWS_CHARACTERS = {
 
 
 def has_byte_order_mark(line: Column) -> Column:
+    """Whether ``line`` starts with the UTF-8 byte-order mark."""
     return F.startswith(line, F.lit(_BYTE_ORDER_MARK))
 
 
 def without_byte_order_mark(line: Column) -> Column:
+    """``line`` without the byte-order mark that may start it."""
     rest = F.substr(line, F.lit(len(_BYTE_ORDER_MARK) + 1))
     return F.when(has_byte_order_mark(line), rest).otherwise(line)
 
@@ -39,10 +41,12 @@ def without_carriage_return(line: Column) -> Column:
 
 
 def is_utf8(data: Column) -> Column:
+    """Whether the bytes are well-formed UTF-8."""
     return F.is_valid_utf8(data.cast("string"))
 
 
 def is_ascii(data: Column) -> Column:
+    """Whether no byte is above 127, so that each is a character of its own."""
     return is_utf8(data) & (F.length(data.cast("string")) == F.length(data))
 
 

@@ -16,6 +16,7 @@ _GUARD_LENGTH = 4
 
 def strip_space(text: Column) -> Column:
     """Remove the Unicode white space around ``text``; ``trim`` knows only the plain space."""
+    # The look-behind tries each run of spaces once, so that a long run costs only linear time.
     return F.regexp_replace(text, rf"\A{_SPACE}++|{_SPACE}(?<!{_SPACE}{{2}}){_SPACE}*+\z", "")
 
 

@@ -54,6 +54,7 @@ class Moments:
 
     @property
     def varies(self) -> np.ndarray:
+        """For each feature, whether it is more than a constant with rounding noise."""
         return self.highest - self.lowest >= _NOISE
 
     @property

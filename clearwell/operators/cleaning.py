@@ -40,10 +40,7 @@ def clean_table(
     over the two columns applies those rules once to each distinct pair. It also counts the rows,
     so a ``min_test_count`` drops the rare tests at no further cost.
     """
-    counted = raw.groupBy(*_QUANTITY).agg(F.count("*").alias("rows"))
-    # Tying the names to the count keeps Spark from pushing the rules back down to every raw row.
-    tied = counted.withColumns({name: F.expr(f"if(rows > 0, {name}, NULL)") for name in _QUANTITY})
-    pairs = tests.keep(read_labels(tied, _QUANTITY, rules))
+    pairs = tests.keep(read_labels(count_quantities(raw), _QUANTITY, rules))
     if min_test_count > 0:
         # By now a test has one row for each of its units, however common it is.
         totalled = pairs.withColumn("rows", F.sum("rows").over(Window.partitionBy("test")))
@@ -52,6 +49,13 @@ def clean_table(
     return _clean_values(quantities.join(raw), rules)
 
 
+def count_quantities(raw: DataFrame) -> DataFrame:
+    """The distinct pairs of raw test name and unit, with the ``rows`` of each."""
+    counted = raw.groupBy(*_QUANTITY).agg(F.count("*").alias("rows"))
+    # Tying the names to the count keeps Spark from pushing later filters down to every raw row.
+    return counted.withColumns({name: F.expr(f"if(rows > 0, {name}, NULL)") for name in _QUANTITY})
+
+
 def assess_rows(
     raw: DataFrame, tests: Selection = ALL_TESTS, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
@@ -84,5 +88,5 @@ def _clean_values(rows: DataFrame, rules: Rules) -> DataFrame:
     """The remaining steps. The type filter sees the stored text, so that it reaches the scan."""
     rows = read_labels(filters.keep_water(with_short_names(rows, _PLACE), rules), _PLACE, rules)
     rows = filters.drop_placeholders(parse_numbers(rows, rules), rules)
-    rows = filters.drop_missing_results(units.rescale_results(rows))
+    rows = units.rescale_results(filters.drop_missing_results(rows))
     return flag_outliers(parse_times(rows, rules), rules)

@@ -69,25 +69,27 @@ _STEPS = (
     # Back to angles, by way of the sine and cosine of the parametric latitude.
     {"_p": "sqrt(_x * _x + _y * _y)", "_h": "_z * {wgs_a} / {wgs_b}"},
     {"_su": "_h / sqrt(_p * _p + _h * _h)", "_cu": "_p / sqrt(_p * _p + _h * _h)"},
-    {
-        "latitude": """degrees(atan2(_z + {wgs_focus} / {wgs_b} * _su * _su * _su,
-                                     _p - {wgs_focus} / {wgs_a} * _cu * _cu * _cu))""",
-        "longitude": "degrees(atan2(_y, _x))",
-    },
 )
+_ANGLES = {
+    "latitude": """degrees(atan2(_z + {wgs_focus} / {wgs_b} * _su * _su * _su,
+                                 _p - {wgs_focus} / {wgs_a} * _cu * _cu * _cu))""",
+    "longitude": "degrees(atan2(_y, _x))",
+}
 
 
 def with_wgs84(rows: DataFrame) -> DataFrame:
     """Add ``latitude`` and ``longitude``; both are null if ``easting`` or ``northing`` is."""
     constants = {name: f"({value!r}D)" for name, value in _constants().items()}
+
+    def extended(frame: DataFrame, formulas: dict[str, str], template: str) -> DataFrame:
+        added = (f"{template.format(text)} AS {name}" for name, text in formulas.items())
+        return frame.selectExpr("*", *(column.format(**constants) for column in added))
+
+    # Working columns that cannot be null spare the generated code most of its branches.
     for step in _STEPS:
-        # Working columns that cannot be null spare the generated code most of its branches.
-        wrapper = "coalesce({}, 0) AS {}"
-        if step is _STEPS[-1]:
-            wrapper = "if(easting IS NULL OR northing IS NULL, NULL, {}) AS {}"
-        formulas = (wrapper.format(text.format(**constants), name) for name, text in step.items())
-        rows = rows.selectExpr("*", *formulas)
-    return rows.drop(*(name for step in _STEPS[:-1] for name in step))
+        rows = extended(rows, step, "coalesce({}, 0)")
+    located = extended(rows, _ANGLES, "if(easting IS NULL OR northing IS NULL, NULL, {})")
+    return located.drop(*(name for step in _STEPS for name in step))
 
 
 def locate(rows: DataFrame) -> DataFrame:

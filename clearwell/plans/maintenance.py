@@ -20,7 +20,9 @@ from clearwell.scale.concurrent import run_together
 from clearwell.scale.lookup import Lookup
 from clearwell.scale.scratch import measured, scratch_scope
 from clearwell.schema import MEASURED_FIELDS, RESULT_KEY, SOURCE_ORDER
+from clearwell.sinks.dataset import write_dataset
 from clearwell.sinks.keyed_table import KeyedTable
+from clearwell.sinks.layout import OutputLayout
 
 _OPTIONS_FILE = "options.json"
 _SAVED_OPTIONS = ("mode", "min_test_count", "flag_outliers")
@@ -59,7 +61,10 @@ class MaintainedDataset:
     def create(
         cls, raw: DataFrame, path: str, options: BuildOptions = DEFAULT_OPTIONS
     ) -> MaintainedDataset:
-        """Build the dataset from ``raw`` measurements, and store it at the unused ``path``."""
+        """Build the dataset from ``raw`` measurements, and store it at the unused ``path``.
+
+        Updates name records by ``record_id``, which must be a unique ``BIGINT``.
+        """
         spark = raw.sparkSession
         if cls._dataset_table(spark, path).latest_version() is not None:
             raise FileExistsError(f"There is already a dataset at {path}")
@@ -81,6 +86,10 @@ class MaintainedDataset:
         """The rows of the dataset, now or at an earlier version."""
         return self._dataset.read(as_of)
 
+    def publish(self, output_dir: str) -> None:
+        """Write the current rows as plain Parquet and CSV, where and as a build would."""
+        write_dataset(self.read(), OutputLayout(output_dir, self._options.mode))
+
     def merge_late(self, late: DataFrame) -> None:
         """Add the messages of a late feed that are not known yet.
 
@@ -142,7 +151,7 @@ class MaintainedDataset:
             ],
         )
         with scratch_scope():
-            self._dataset.create(0, dataset_columns(final_rows(raw, options)))
+            self._dataset.create(0, dataset_columns(final_rows(records, options)))
 
     def _update(self, changes: DataFrame) -> None:
         """Store new states of records; ``count_change`` is what each adds to its test's count."""

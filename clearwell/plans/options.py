@@ -46,6 +46,7 @@ class BuildOptions:
 
     @property
     def drops_rare_tests(self) -> bool:
+        """Whether the choice of tests depends on their raw counts."""
         return self.mode == FULL and self.min_test_count > 0
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clearwell.functions.literals import constant
@@ -84,19 +84,17 @@ def most_frequent(final: DataFrame, column: str, size: int | None = None) -> Dat
         .agg(F.sum("count").alias("row_count"), F.grouping(column).alias("is_total"))
         .where(f"is_total = 1 OR {column} IS NOT NULL")
     )
-    order = [F.desc("is_total"), F.desc("row_count"), column]
-    ranking = Window.orderBy(*order)
-    ranked = (
-        counts.orderBy(*order)
+    rank = F.expr(f"struct(-is_total, -row_count, {column})")
+    entries = F.sort_array(F.collect_list(F.struct(rank, column, "row_count")))
+    share = percent(F.col("entry.row_count"), F.expr("entries[0].row_count"), 1)
+    return (
+        counts.orderBy(rank)
         .limit(size + 1)
-        .select(
-            column,
-            (F.row_number().over(ranking) - 1).alias("position"),
-            "row_count",
-            percent(F.col("row_count"), F.first("row_count").over(ranking), 1).alias("pct"),
-        )
+        .agg(entries.alias("entries"))
+        .selectExpr("entries", "posexplode(entries) AS (position, entry)")
+        .where("position > 0")
+        .select(f"entry.{column}", "position", "entry.row_count", share.alias("pct"))
     )
-    return ranked.where("position > 0")
 
 
 def inconsistent_units(final: DataFrame) -> DataFrame:

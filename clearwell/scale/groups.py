@@ -44,12 +44,15 @@ class Running:
     side: Literal["before", "after"] = "before"
 
     def total(self, value: Column) -> Column:
+        """The aggregate of ``value`` over a set of rows."""
         return _RUNNING[self.function][0](value)
 
     def combine(self, first: Column, second: Column) -> Column:
+        """The aggregate of two sets of rows, from the aggregate of each."""
         return _RUNNING[self.function][1](first, second)
 
     def over(self, value: Column, keys: Sequence[str], order: str) -> Column:
+        """The aggregate of ``value`` over the rows on this side of each row."""
         # A frame that runs to the end of its group costs quadratic time, so reverse the order.
         direction = F.asc if self.side == "before" else F.desc
         window = Window.partitionBy(*keys).orderBy(direction(order))

@@ -26,9 +26,11 @@ class HotKeys:
     row_count: int
 
     def within(self, rows: DataFrame) -> DataFrame:
+        """The ``rows`` that have a hot key."""
         return join_nulls_equal(rows, F.broadcast(self.table), self.table.columns, "left_semi")
 
     def outside(self, rows: DataFrame) -> DataFrame:
+        """All other ``rows``."""
         return join_nulls_equal(rows, F.broadcast(self.table), self.table.columns, "left_anti")
 
 

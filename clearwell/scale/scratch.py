@@ -6,7 +6,6 @@ executor, and each later step reads only the columns that it needs.
 
 from __future__ import annotations
 
-import re
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -20,6 +19,7 @@ from pyspark.sql import types as T
 
 from clearwell.files import Files, escape_glob, join_path
 from clearwell.functions.literals import quoted
+from clearwell.settings import is_local
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
@@ -84,11 +84,10 @@ def measured(rows: DataFrame) -> Measured:
 
 
 def _shared_root(spark: SparkSession) -> str:
-    context = spark.sparkContext
-    root = spark.conf.get(CHECKPOINT_DIR, None) or context.getCheckpointDir()
+    root = spark.conf.get(CHECKPOINT_DIR, None) or spark.sparkContext.getCheckpointDir()
     if root:
         return root
-    if re.fullmatch(r"local(\[.*\])?", context.master):
+    if is_local(spark):
         return tempfile.gettempdir()
     raise RuntimeError(f"Set {CHECKPOINT_DIR} to a folder that all executors share")
 

@@ -6,8 +6,11 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+from clearwell.settings import is_local, unless_set
+
 _SETTINGS = {
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
     # Recording a Python call site for every column expression doubles the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # The jobs of a build share more generated code than the default cache holds.
@@ -26,18 +29,21 @@ _LOCAL_SETTINGS = {
     # On one machine, inputs are small enough that the defaults would leave most cores idle.
     "spark.sql.files.openCostInBytes": str(256 << 10),
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": str(128 << 10),
-    "spark.ui.showConsoleProgress": "false",
     **LOCAL_STREAM_SETTINGS,
 }
 
 
 def get_session(settings: Mapping[str, str] | None = None) -> SparkSession:
-    """The session of the cluster that the application was submitted to."""
+    """The session of the cluster that the application was submitted to, or else a local one."""
     values = {**_SETTINGS, **(settings or {})}
-    return SparkSession.builder.appName("clearwell").config(map=values).getOrCreate()
+    spark = SparkSession.builder.appName("clearwell").config(map=values).getOrCreate()
+    if is_local(spark):
+        sizing = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+        for key, value in unless_set(spark, {**sizing, **_LOCAL_SETTINGS}).items():
+            spark.conf.set(key, value)
+    return spark
 
 
 def local_session(cores: int, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session on this machine alone."""
-    sizing = {"spark.master": f"local[{cores}]", "spark.sql.shuffle.partitions": str(cores)}
-    return get_session({**sizing, **_LOCAL_SETTINGS, **(settings or {})})
+    return get_session({"spark.master": f"local[{cores}]", **(settings or {})})

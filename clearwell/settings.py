@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -17,6 +18,7 @@ class Setting:
     default: int
 
     def of(self, spark: SparkSession) -> int:
+        """The value in this session."""
         return int(spark.conf.get(self.key, str(self.default)))
 
 
@@ -27,6 +29,16 @@ GROUP_ROWS = Setting("spark.clearwell.groupRows", 200_000)
 BROADCAST_BYTES = Setting("spark.clearwell.broadcastBytes", 32 << 20)
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the whole application runs in one process."""
+    return bool(re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master))
+
+
+def unless_set(spark: SparkSession, values: Mapping[str, str]) -> dict[str, str]:
+    """Those of ``values`` for which the session has no choice of its own."""
+    return {key: value for key, value in values.items() if spark.conf.get(key, None) is None}
+
+
 @contextmanager
 def configured(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None]:
     """Change session settings for the length of a ``with`` block."""

@@ -51,10 +51,12 @@ class YearFile:
     encoding: str = csv_text.UTF_8
 
     def position_of(self, field: str) -> int | None:
+        """The first column that feeds the raw ``field``, if any does."""
         found = (i for i, header in enumerate(self.headers) if RAW_HEADERS.get(header) == field)
         return next(found, None)
 
     def unknown_positions(self) -> list[int]:
+        """The columns that feed no raw field."""
         return [i for i, header in enumerate(self.headers) if header not in RAW_HEADERS]
 
     def unknown_names(self) -> list[str]:

@@ -7,8 +7,10 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
 from clearwell import DEFAULT_RULES, BuildOptions, UnitRule, final_rows
-from clearwell.operators.cleaning import assess_rows, clean_rows, clean_table
+from clearwell.operators.cleaning import assess_rows, clean_rows, clean_table, count_quantities
+from clearwell.operators.columns import read_labels
 from clearwell.operators.dedup import keep_first
+from clearwell.operators.filters import drop_non_quantitative
 from clearwell.operators.outliers import flag_outliers
 from clearwell.operators.units import standardise_units
 from clearwell.plans.dataset import unique_rows
@@ -196,3 +198,11 @@ def test_the_plan_prunes_pushes_down_and_shuffles_once(spark, data_dir):
     assert "PushedFilters: [IsNotNull(material_label), In(material_label" in plan
     assert "interpretation" not in plan
     assert "Python" not in plan
+
+
+def test_label_rules_run_on_distinct_pairs_only(spark, data_dir):
+    pairs = count_quantities(spark.read.parquet(f"{data_dir}/measurements.parquet"))
+    plan = plan_of(drop_non_quantitative(read_labels(pairs, ["test_definition", "unit_label"])))
+
+    after_counting, before_counting = plan.split("Exchange hashpartitioning")
+    assert "RLIKE" in after_counting and "RLIKE" not in before_counting

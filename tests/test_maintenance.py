@@ -6,11 +6,11 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from clearwell import BuildOptions, MaintainedDataset
+from clearwell import BuildOptions, MaintainedDataset, read_dataset
 from clearwell.schema import INPUT_TABLES
 from clearwell.sinks.keyed_table import KeyedTable
 from clearwell.sources.tables import small_table
-from tests.support import START, frame, late_frame, raw_frame
+from tests.support import START, assert_same, frame, late_frame, raw_frame
 
 THREE_ROWS = BuildOptions(min_test_count=3)
 
@@ -88,6 +88,8 @@ def test_late_rows_merge_in_any_order_and_only_once(spark, tmp_path, monkeypatch
     dataset.merge_late(late)
     assert dataset.version == 2
     assert results(dataset, as_of=0) == original
+    dataset.publish(str(tmp_path / "published"))
+    assert_same(read_dataset(spark, str(tmp_path / "published"), file_format="csv"), dataset.read())
     with pytest.raises(FileExistsError):
         MaintainedDataset.create(raw, str(tmp_path))
 

@@ -4,6 +4,7 @@ import math
 from datetime import date, timedelta
 from functools import partial
 
+from clearwell.cli import main
 from clearwell.sources.tables import small_table
 from clearwell.streaming import jobs
 from clearwell.streaming.deliveries import maintain_deliveries
@@ -49,6 +50,16 @@ def test_alerts_name_the_bound_and_the_area(spark, tmp_path, any_size):
     ]
 
 
+def test_the_command_line_runs_a_stream(spark, tmp_path, data_dir):
+    raw = raw_frame(spark, {"test_definition": "pH", "result_text": "15"})
+    save_parquet(raw, tmp_path / "in" / "0.parquet")
+    command = ["stream", "alerts", str(tmp_path / "in"), str(tmp_path / "out")]
+
+    assert main(command) == 1
+    assert main([*command, "--sites", f"{data_dir}/sampling_points.parquet"]) == 0
+    assert content(spark.read.parquet(str(tmp_path / "out/table")), "direction") == [("high",)]
+
+
 def test_the_earliest_message_wins_even_if_it_comes_last(spark, tmp_path):
     undated = {"site_label": None, "sample_time": None}
     late = late_frame(spark, {}, {}, undated, undated, {"test_definition": "Not in the panel"})
