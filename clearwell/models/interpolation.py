@@ -31,7 +31,7 @@ _WITHIN_CELL = 0.52
 # At least a twentieth of the variance is left to the sites themselves.
 _MAX_SMOOTH_SHARE = 0.95
 
-_TILE_CELLS = 12
+_TILE_CELLS = 24
 # The 95th percentile of the normal distribution, for a 90 percent interval.
 _Z = 1.6449
 
@@ -66,9 +66,12 @@ def interpolate_map(
     for axis in _CELL:
         ends = (floor_divide(F.col(axis) + 2 * reach_cells * sign, _TILE_CELLS) for sign in (-1, 1))
         tiled = tiled.withColumn(f"tile_{axis}", F.explode(F.sequence(*ends)))
+    tile = [*_TEST, "tile_x", "tile_y"]
+    # Tiles are few bytes but much arithmetic, so their partitions must not be merged by size.
     predicted = (
         tiled.withColumns({"tile_size": F.lit(_TILE_CELLS), "reach": F.lit(reach_cells)})
-        .groupBy(*_TEST, "tile_x", "tile_y")
+        .repartition(readings.sparkSession.sparkContext.defaultParallelism, *tile)
+        .groupBy(*tile)
         .applyInArrow(kriging.predict_tile, kriging.PREDICTIONS)
     )
     return predicted.selectExpr(

@@ -6,7 +6,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-from clearwell.settings import is_local, unless_set
+from clearwell.settings import COMPILABLE_CODE, is_local, unless_set
 
 _SETTINGS = {
     "spark.ui.enabled": "false",
@@ -15,6 +15,7 @@ _SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # The jobs of a build share more generated code than the default cache holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    **COMPILABLE_CODE,
 }
 
 # On a local disk, the default manager starts several processes for each file that it renames.

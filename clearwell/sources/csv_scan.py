@@ -12,7 +12,7 @@ from __future__ import annotations
 import codecs
 import csv
 import itertools
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass, replace
 
 import pyarrow as pa
@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from clearwell.files import Files, escape_glob, join_path
 from clearwell.functions import csv_text
 from clearwell.functions.csv_text import BYTE_CHARSET
-from clearwell.functions.literals import look_up
+from clearwell.functions.literals import look_up, one_of
 from clearwell.operators.columns import blank_missing
 from clearwell.rules import DEFAULT_RULES, Rules
 from clearwell.scale.scratch import stored
@@ -34,6 +34,7 @@ from clearwell.schema import (
     RAW_HEADERS,
     REQUIRED_FIELDS,
 )
+from clearwell.settings import COMPILABLE_CODE, configured, unless_set
 from clearwell.sources import archive
 from clearwell.sources.checks import encoding_for
 
@@ -105,26 +106,27 @@ def scan_archive(
     schema = ", ".join(f"field_{i} STRING" for i in range(max(len(f.headers) for f in files)))
     split = _split_multiline if multiline else _split_lines
     slots = [f"unknown_{i}" for i in range(max(len(f.unknown_positions()) for f in files))]
-    landed = stored(_align(split(spark, paths, schema), files, fields, slots))
+    texts = [*fields, *slots]
+    aligned = _align(split(spark, paths, schema), files, fields, slots)
+    with configured(spark, unless_set(spark, COMPILABLE_CODE)):
+        landed = stored(blank_missing(aligned, texts, rules))
 
     # One row for each requested year that has a file.
-    profile = landed.groupBy("file_year").agg(
-        F.min("record_id").alias("header_id"),
+    per_file = landed.groupBy("file_year").agg(
+        F.min("record_id")["line"].alias("header_line"),
         encoding_for(F.count_if(~F.col("is_utf8"))).alias("encoding"),
+        F.expr("bool_or(is_multibyte) AND NOT bool_and(is_utf8)").alias("has_misread"),
     )
-    profile = profile.toArrow()
-    encodings = {row["file_year"]: row["encoding"] for row in profile.to_pylist()}
-    files = [replace(file, encoding=encodings[file.year]) for file in files]
+    profile = {row.file_year: row for row in per_file.collect()}
+    files = [replace(file, encoding=profile[file.year].encoding) for file in files]
 
-    texts = [*fields, *slots]
-    decoded = (
-        landed.join(F.broadcast(spark.createDataFrame(profile)), "file_year")
-        .where("record_id != header_id")
-        .withColumn("is_misread", F.expr(f"is_utf8 AND encoding != '{csv_text.UTF_8}'"))
-        .withColumns({name: _reread(F.col(name)) for name in texts})
-        .select("file_year", "record_id", *texts)
+    header_lines = {year: row.header_line for year, row in profile.items()}
+    is_header = F.expr("record_id.split = 0") & (
+        F.col("record_id.line") == look_up(header_lines, F.col("file_year"))
     )
-    return Scan(files, _gather_unknown(blank_missing(decoded, texts, rules), files, slots))
+    misread_years = [year for year, row in profile.items() if row.has_misread]
+    body = _decode_again(landed.where(~is_header), misread_years, texts)
+    return Scan(files, _gather_unknown(body.select("file_year", "record_id", *texts), files, slots))
 
 
 def _open(spark: SparkSession, folder: str, year: int, name: str) -> YearFile:
@@ -144,6 +146,7 @@ def _split_lines(spark: SparkSession, paths: Sequence[str], schema: str) -> Data
         .where(~line.isin(b"", b"\r"))
         .withColumn("line_bytes", csv_text.without_carriage_return(line))
         .withColumn("is_utf8", csv_text.is_utf8(line))
+        .withColumn("is_multibyte", F.col("is_utf8") & ~csv_text.is_ascii(line))
         .withColumn("record", F.from_csv(_read(line), schema, _DIALECT))
         .withColumn("cells", F.array("record.*"))
     )
@@ -155,18 +158,27 @@ def _split_multiline(spark: SparkSession, paths: Sequence[str], schema: str) ->
     return (
         reader.csv(list(map(escape_glob, paths)))
         .select(*archive.provenance(), fields.alias("bytes"))
-        .withColumn("is_utf8", ~F.forall("bytes", csv_text.is_utf8).eqNullSafe(False))
+        .withColumn("is_utf8", _all_fields(csv_text.is_utf8))
+        .withColumn("is_multibyte", F.col("is_utf8") & ~_all_fields(csv_text.is_ascii))
         .withColumn("cells", F.transform("bytes", _read))
     )
 
 
+def _all_fields(holds: Callable[[Column], Column]) -> Column:
+    return F.forall(F.array_compact("bytes"), holds)
+
+
 def _read(data: Column) -> Column:
     return F.when(F.col("is_utf8"), data.cast("string")).otherwise(csv_text.decode_windows(data))
 
 
-def _reread(text: Column) -> Column:
-    differs = F.col("is_misread") & (F.octet_length(text) != F.length(text))
-    return F.when(differs, csv_text.decode_windows(text.cast("binary"))).otherwise(text)
+def _decode_again(rows: DataFrame, years: Sequence[int], texts: Sequence[str]) -> DataFrame:
+    """Repair the few lines of these years' Windows-1252 files that passed for UTF-8."""
+    if not years:
+        return rows
+    is_misread = F.col("is_multibyte") & one_of("file_year", years)
+    repairs = {name: csv_text.decode_windows(F.col(name).cast("binary")) for name in texts}
+    return rows.where(~is_misread).union(stored(rows.where(is_misread).withColumns(repairs)))
 
 
 def _align(
@@ -184,7 +196,7 @@ def _align(
     picked = (f"get(cells, int(get(layout, {i}))) AS {name}" for i, name in enumerate(names))
     return (
         records.join(F.broadcast(records.sparkSession.createDataFrame(layouts)), "file_name")
-        .selectExpr("file_year", "record_id", "is_utf8", *picked)
+        .selectExpr("file_year", "record_id", "is_utf8", "is_multibyte", *picked)
     )
 
 

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from clearwell.files import join_path
 from clearwell.scale.scratch import scratch_scope
 from clearwell.schema import INPUT_TABLES
-from clearwell.settings import configured, unless_set
+from clearwell.settings import COMPILABLE_CODE, configured, unless_set
 from clearwell.sinks.keyed_table import KeyedTable
 
 # Results arrive years late, so no watermark may expire state, and it has to live on disk.
@@ -40,7 +40,7 @@ class StreamJob:
 
     def start(self, **trigger) -> StreamingQuery:
         """Start with the arguments of ``DataStreamWriter.trigger``, by default without pause."""
-        with configured(self.spark, unless_set(self.spark, _STATE_ON_DISK)):
+        with configured(self.spark, unless_set(self.spark, _STATE_ON_DISK | COMPILABLE_CODE)):
             return self.writer.trigger(**(trigger or {"processingTime": "0 seconds"})).start()
 
     def catch_up(self) -> None:

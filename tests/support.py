@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import io
 import math
+import re
 from collections.abc import Iterable, Mapping, Sequence
+from contextlib import redirect_stdout
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -13,6 +16,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from clearwell.schema import INPUT_TABLES
+from clearwell.settings import configured
 from clearwell.sources.tables import small_table
 
 # A made-up raw row that passes every filter.
@@ -106,6 +110,14 @@ def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def largest_method(rows: DataFrame) -> int:
+    """The size of the largest generated method. The JVM compiles none above 8000 bytes."""
+    whole_plan = configured(rows.sparkSession, {"spark.sql.adaptive.enabled": "false"})
+    with whole_plan, redirect_stdout(io.StringIO()) as shown:
+        rows.select("*").explain("codegen")
+    return max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", shown.getvalue())))
+
+
 def _layout(table: pa.Table) -> list[tuple[str, pa.DataType]]:
     return [(field.name, field.type) for field in table.schema]
 

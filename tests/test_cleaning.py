@@ -6,7 +6,7 @@ import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
-from clearwell import DEFAULT_RULES, BuildOptions, UnitRule, final_rows
+from clearwell import DEFAULT_RULES, BuildOptions, UnitRule, final_rows, scan_archive
 from clearwell.operators.cleaning import assess_rows, clean_rows, clean_table, count_quantities
 from clearwell.operators.columns import read_labels
 from clearwell.operators.dedup import keep_first
@@ -14,8 +14,9 @@ from clearwell.operators.filters import drop_non_quantitative
 from clearwell.operators.outliers import flag_outliers
 from clearwell.operators.units import standardise_units
 from clearwell.plans.dataset import unique_rows
-from clearwell.schema import DATASET_COLUMNS
-from tests.support import frame, plan_of, raw_frame, values
+from clearwell.schema import CLEAN_COLUMNS, DATASET_COLUMNS
+from tests.archives import GRID_HEADER, line, write_archive
+from tests.support import frame, largest_method, plan_of, raw_frame, values
 
 ALL_TESTS = BuildOptions(min_test_count=0)
 
@@ -206,3 +207,13 @@ def test_label_rules_run_on_distinct_pairs_only(spark, data_dir):
 
     after_counting, before_counting = plan.split("Exchange hashpartitioning")
     assert "RLIKE" in after_counting and "RLIKE" not in before_counting
+
+
+def test_the_generated_code_is_small_enough_to_be_compiled(spark, data_dir, tmp_path):
+    table = spark.read.parquet(f"{data_dir}/measurements.parquet")
+    folder = write_archive(tmp_path, {"2020.csv": [GRID_HEADER + ",lab_batch", line()]})
+    scanned = scan_archive(spark, folder).raw
+
+    assert largest_method(clean_rows(table).select(*CLEAN_COLUMNS)) < 8000
+    assert largest_method(final_rows(table).select(*DATASET_COLUMNS)) < 8000
+    assert largest_method(final_rows(scanned).select(*DATASET_COLUMNS, "extra")) < 8000
