@@ -78,6 +78,12 @@ def count_fields(line: Column) -> Column:
     return F.size(F.split(bare, ",")) - 1
 
 
+def has_odd_quotes(line: Column) -> Column:
+    """Whether a quote in ``line`` has no partner, as when a quoted field holds a line break."""
+    without = F.replace(line.cast("string"), F.lit('"'))
+    return (F.length(line) - F.octet_length(without)) % 2 == 1
+
+
 def _unquote(field: Column) -> Column:
     inner = F.replace(F.substr(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
     return F.when(field.rlike(rf"\A{_QUOTED}\z"), inner).otherwise(field)

@@ -12,6 +12,7 @@ from __future__ import annotations
 import codecs
 import csv
 import itertools
+import logging
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass, replace
 
@@ -38,6 +39,13 @@ from clearwell.settings import COMPILABLE_CODE, configured, unless_set
 from clearwell.sources import archive
 from clearwell.sources.checks import encoding_for
 
+logger = logging.getLogger(__name__)
+
+_UNCLOSED_QUOTES = (
+    "%s has %d lines with an unclosed quote. If its fields hold line breaks, those records were"
+    " cut; read it with the multiline option."
+)
+
 # A doubled quote is one quote, and a backslash is an ordinary character.
 _DIALECT = {"escape": '"'}
 
@@ -50,6 +58,7 @@ class YearFile:
     name: str
     headers: tuple[str, ...]
     encoding: str = csv_text.UTF_8
+    unclosed_quotes: int = 0
 
     def position_of(self, field: str) -> int | None:
         """The first column that feeds the raw ``field``, if any does."""
@@ -104,28 +113,17 @@ def scan_archive(
     files = [_open(spark, folder, row.file_year, row.file_name) for row in sorted(chosen.collect())]
     paths = [join_path(folder, file.name) for file in files]
     schema = ", ".join(f"field_{i} STRING" for i in range(max(len(f.headers) for f in files)))
-    split = _split_multiline if multiline else _split_lines
+    records = (_split_multiline if multiline else _split_lines)(spark, paths, schema)
+
     slots = [f"unknown_{i}" for i in range(max(len(f.unknown_positions()) for f in files))]
     texts = [*fields, *slots]
-    aligned = _align(split(spark, paths, schema), files, fields, slots)
     with configured(spark, unless_set(spark, COMPILABLE_CODE)):
-        landed = stored(blank_missing(aligned, texts, rules))
-
-    # One row for each requested year that has a file.
-    per_file = landed.groupBy("file_year").agg(
-        F.min("record_id")["line"].alias("header_line"),
-        encoding_for(F.count_if(~F.col("is_utf8"))).alias("encoding"),
-        F.expr("bool_or(is_multibyte) AND NOT bool_and(is_utf8)").alias("has_misread"),
-    )
-    profile = {row.file_year: row for row in per_file.collect()}
-    files = [replace(file, encoding=profile[file.year].encoding) for file in files]
+        landed = stored(blank_missing(_align(records, files, fields, slots), texts, rules))
 
-    header_lines = {year: row.header_line for year, row in profile.items()}
-    is_header = F.expr("record_id.split = 0") & (
-        F.col("record_id.line") == look_up(header_lines, F.col("file_year"))
-    )
-    misread_years = [year for year, row in profile.items() if row.has_misread]
-    body = _decode_again(landed.where(~is_header), misread_years, texts)
+    files, body = _settle(landed, files, texts)
+    for file in files:
+        if file.unclosed_quotes:
+            logger.warning(_UNCLOSED_QUOTES, file.name, file.unclosed_quotes)
     return Scan(files, _gather_unknown(body.select("file_year", "record_id", *texts), files, slots))
 
 
@@ -147,6 +145,7 @@ def _split_lines(spark: SparkSession, paths: Sequence[str], schema: str) -> Data
         .withColumn("line_bytes", csv_text.without_carriage_return(line))
         .withColumn("is_utf8", csv_text.is_utf8(line))
         .withColumn("is_multibyte", F.col("is_utf8") & ~csv_text.is_ascii(line))
+        .withColumn("is_unclosed", csv_text.has_odd_quotes(line))
         .withColumn("record", F.from_csv(_read(line), schema, _DIALECT))
         .withColumn("cells", F.array("record.*"))
     )
@@ -160,6 +159,7 @@ def _split_multiline(spark: SparkSession, paths: Sequence[str], schema: str) ->
         .select(*archive.provenance(), fields.alias("bytes"))
         .withColumn("is_utf8", _all_fields(csv_text.is_utf8))
         .withColumn("is_multibyte", F.col("is_utf8") & ~_all_fields(csv_text.is_ascii))
+        .withColumn("is_unclosed", F.lit(False))
         .withColumn("cells", F.transform("bytes", _read))
     )
 
@@ -172,6 +172,28 @@ def _read(data: Column) -> Column:
     return F.when(F.col("is_utf8"), data.cast("string")).otherwise(csv_text.decode_windows(data))
 
 
+def _settle(
+    landed: DataFrame, files: Sequence[YearFile], texts: Sequence[str]
+) -> tuple[list[YearFile], DataFrame]:
+    """Apply what only a whole file can tell: which row is its header, and what its encoding is."""
+    # One row for each requested year that has a file.
+    per_file = landed.groupBy("file_year").agg(
+        F.expr("min(record_id.line) FILTER (WHERE record_id.split = 0)").alias("header_line"),
+        encoding_for(F.count_if(~F.col("is_utf8"))).alias("encoding"),
+        F.expr("bool_or(is_multibyte) AND NOT bool_and(is_utf8)").alias("has_misread"),
+        F.count_if("is_unclosed").alias("unclosed"),
+    )
+    found = {row.file_year: row for row in per_file.collect()}
+    settled = [
+        replace(file, encoding=found[file.year].encoding, unclosed_quotes=found[file.year].unclosed)
+        for file in files
+    ]
+    header = look_up({year: row.header_line for year, row in found.items()}, F.col("file_year"))
+    body = landed.where((F.col("record_id.split") > 0) | (F.col("record_id.line") != header))
+    misread_years = [year for year, row in found.items() if row.has_misread]
+    return settled, _decode_again(body, misread_years, texts)
+
+
 def _decode_again(rows: DataFrame, years: Sequence[int], texts: Sequence[str]) -> DataFrame:
     """Repair the few lines of these years' Windows-1252 files that passed for UTF-8."""
     if not years:
@@ -196,7 +218,7 @@ def _align(
     picked = (f"get(cells, int(get(layout, {i}))) AS {name}" for i, name in enumerate(names))
     return (
         records.join(F.broadcast(records.sparkSession.createDataFrame(layouts)), "file_name")
-        .selectExpr("file_year", "record_id", "is_utf8", "is_multibyte", *picked)
+        .selectExpr("file_year", "record_id", "is_utf8", "is_multibyte", "is_unclosed", *picked)
     )
 
 

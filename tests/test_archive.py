@@ -76,10 +76,14 @@ def test_quotes_tokens_and_odd_lines(spark, tmp_path):
     assert read(scan, "site_label", "result_text") == whole + odd
 
 
-def test_line_breaks_in_quoted_fields(spark, tmp_path):
+def test_line_breaks_in_quoted_fields(spark, tmp_path, caplog):
     folder = write_archive(tmp_path, {"2020.csv": [HEADER, line('"two\nlines"'), line("B")]})
     scan = scan_archive(spark, folder, multiline=True)
     assert read(scan, "site_label", "result_text") == [("two\nlines", "7"), ("B", "7")]
+    assert not caplog.records
+
+    assert scan_archive(spark, folder).files[0].unclosed_quotes == 2
+    assert "multiline" in caplog.text
 
 
 def test_columns_are_aligned_by_name_and_unknown_ones_kept(spark, tmp_path):
