@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -39,7 +40,11 @@ class KeyedTable:
 
     def latest_version(self) -> int | None:
         """The highest committed version, or ``None`` if the table does not exist yet."""
-        return max(self._versions(_SNAPSHOTS) + self._versions(_CHANGES), default=None)
+        try:
+            base, pending = self._plan(None)
+        except FileNotFoundError:
+            return None
+        return base + len(pending)
 
     def read(
         self, as_of: int | None = None, narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows
@@ -64,18 +69,26 @@ class KeyedTable:
         self._save(_SNAPSHOTS, version, rows)
 
     def merge(self, version: int, changes: DataFrame, delete: Column | None = None) -> None:
-        """Insert or update each row of ``changes``, or delete its key where ``delete`` holds."""
+        """Insert or update each row of ``changes``, or delete its key where ``delete`` holds.
+
+        ``version`` is the next one, or the latest change if that is to be written again.
+        """
         delete = F.lit(False) if delete is None else delete
-        if self._versions(_SNAPSHOTS, version - 1):
-            marked = changes.withColumns({"_version": F.lit(version), "_deleted": delete})
-            self._save(_CHANGES, version, marked)
-        else:
+        try:
+            base, pending = self._plan(None)
+        except FileNotFoundError:
             self.create(version, changes.where(~delete))
-
-    def compact(self, force: bool = False) -> None:
-        """Write a new snapshot if ``max_pending`` changes are pending, or any if ``force``."""
+            return
+        following = base + len(pending) + 1
+        if version not in [*pending[-1:], following]:
+            raise ValueError(f"The next version of {self._path} is {following}, not {version}")
+        marked = changes.withColumns({"_version": F.lit(version), "_deleted": delete})
+        self._save(_CHANGES, version, marked)
+
+    def compact(self) -> None:
+        """Write a new snapshot if ``max_pending`` changes have come since the last."""
         _, pending = self._plan(None)
-        if len(pending) >= (1 if force else self._max_pending):
+        if len(pending) >= self._max_pending:
             self.create(pending[-1], self.read())
 
     def superseded_paths(self) -> list[str]:
@@ -85,11 +98,17 @@ class KeyedTable:
         return [self._folder(k, v) for k, last in older.items() for v in self._versions(k, last)]
 
     def _plan(self, as_of: int | None) -> tuple[int, list[int]]:
+        """The snapshot to start from, and the changes to merge into it."""
         snapshots = self._versions(_SNAPSHOTS, as_of)
         if not snapshots:
             raise FileNotFoundError(f"There is no table at {self._path}")
+        # Versions have no gaps, so the long list of older changes need not be read.
         base = snapshots[-1]
-        return base, [version for version in self._versions(_CHANGES, as_of) if version > base]
+        later = itertools.count(base + 1) if as_of is None else range(base + 1, as_of + 1)
+        return base, list(itertools.takewhile(self._has_change, later))
+
+    def _has_change(self, version: int) -> bool:
+        return self._files.exists(join_path(self._folder(_CHANGES, version), _COMMITTED))
 
     def _versions(self, kind: str, up_to: int | None = None) -> list[int]:
         names = self._files.folders_holding(join_path(self._path, kind), _COMMITTED)

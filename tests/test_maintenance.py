@@ -59,6 +59,9 @@ def test_a_keyed_table_upserts_deletes_and_compacts(spark, tmp_path):
     assert [Path(path).is_dir() for path in table.superseded_paths()] == [True] * 3
     merge(3, ("c", 6))
     assert content() == [("a", 5), ("c", 6), (None, 4)]
+    for out_of_turn in (0, 2, 5):
+        with pytest.raises(ValueError, match="next version"):
+            merge(out_of_turn, ("d", 7))
 
 
 def test_late_rows_merge_in_any_order_and_only_once(spark, tmp_path, monkeypatch):

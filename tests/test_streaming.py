@@ -8,7 +8,7 @@ from clearwell.cli import main
 from clearwell.sources.tables import small_table
 from clearwell.streaming import jobs
 from clearwell.streaming.deliveries import maintain_deliveries
-from clearwell.streaming.runner import read_feed
+from clearwell.streaming.runner import read_feed, upserting
 from tests.support import START, late_frame, raw_frame, save_parquet
 
 
@@ -79,6 +79,19 @@ def test_an_older_sample_never_replaces_a_newer_one(spark, tmp_path):
     assert content(table, "record_id") == [(2,)]
 
 
+def test_a_long_run_is_compacted_on_the_way(spark, tmp_path):
+    late = late_frame(spark, *({"site_code": str(index % 3)} for index in range(19)))
+    for index in range(19):
+        save_parquet(late.where(f"late_id = {index}"), tmp_path / "in" / f"{index}.parquet")
+    feed = read_feed(spark, str(tmp_path / "in"), "late_measurements", files_per_batch=1)
+
+    job = upserting(feed.select("site_code"), str(tmp_path / "out"), ["site_code"])
+    job.catch_up()
+
+    assert content(job.read(), "site_code") == [("0",), ("1",), ("2",)]
+    assert len(list((tmp_path / "out" / "table" / "snapshots").iterdir())) == 2
+
+
 def test_monthly_statistics_count_each_message_once(spark, tmp_path):
     texts = ["6", "8", "inf"]
     changes = [{"test_definition": "pH", "result_text": text} for text in texts]
