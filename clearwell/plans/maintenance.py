@@ -42,20 +42,17 @@ class MaintainedDataset:
     test that becomes frequent brings its earlier rows along. An update cleans again only the
     records that share a result key with a changed one, and writes only those keys.
 
-    The dataset is written last, and its version is the one that counts. An update that stops
-    before then has no effect, and an update that is repeated finds nothing to do.
+    An update writes the dataset last, and the dataset's version is the one that counts. An update
+    that stops before then has no effect, and one that is repeated finds nothing to do.
     """
 
-    def __init__(self, spark: SparkSession, path: str, rules: Rules = DEFAULT_RULES) -> None:
-        """Open the dataset at ``path``, under the ``rules`` that it was created with."""
-        files, options_file = Files(spark), join_path(path, _OPTIONS_FILE)
-        if not files.exists(options_file):
-            raise FileNotFoundError(f"There is no dataset at {path}")
+    def __init__(self, spark: SparkSession, path: str, options: BuildOptions) -> None:
+        """Use :meth:`create` or :meth:`open`."""
         self._spark = spark
-        self._options = BuildOptions(**json.loads(files.read_text(options_file)), rules=rules)
+        self._options = options
         self._ledger = KeyedTable(spark, join_path(path, "ledger"), ["is_late", "record_id"])
         self._counts = KeyedTable(spark, join_path(path, "test_counts"), ["test"])
-        self._dataset = self._dataset_table(spark, path)
+        self._dataset = KeyedTable(spark, join_path(path, "dataset"), RESULT_KEY)
 
     @classmethod
     def create(
@@ -65,22 +62,31 @@ class MaintainedDataset:
 
         Updates name records by ``record_id``, which must be a unique ``BIGINT``.
         """
-        spark = raw.sparkSession
-        if cls._dataset_table(spark, path).latest_version() is not None:
+        files, options_file = Files(raw.sparkSession), join_path(path, _OPTIONS_FILE)
+        if files.exists(options_file):
             raise FileExistsError(f"There is already a dataset at {path}")
-        saved = {name: getattr(options, name) for name in _SAVED_OPTIONS}
-        Files(spark).write_text(join_path(path, _OPTIONS_FILE), json.dumps(saved))
-        dataset = cls(spark, path, options.rules)
+        dataset = cls(raw.sparkSession, path, options)
         dataset._fill(raw)
+        # Written last, so that a creation which stopped midway can simply be run again.
+        saved = {name: getattr(options, name) for name in _SAVED_OPTIONS}
+        files.write_text(options_file, json.dumps(saved))
         return dataset
 
+    @classmethod
+    def open(
+        cls, spark: SparkSession, path: str, rules: Rules = DEFAULT_RULES
+    ) -> MaintainedDataset:
+        """The dataset at ``path``. Pass the ``rules`` that it was created with."""
+        files, options_file = Files(spark), join_path(path, _OPTIONS_FILE)
+        if not files.exists(options_file):
+            raise FileNotFoundError(f"There is no dataset at {path}")
+        saved = json.loads(files.read_text(options_file))
+        return cls(spark, path, BuildOptions(**saved, rules=rules))
+
     @property
     def version(self) -> int:
         """The number of updates that have changed the dataset's records."""
-        version = self._dataset.latest_version()
-        if version is None:
-            raise FileNotFoundError("The creation of the dataset did not finish")
-        return version
+        return self._dataset.latest_version()
 
     def read(self, as_of: int | None = None) -> DataFrame:
         """The rows of the dataset, now or at an earlier version."""
@@ -127,10 +133,6 @@ class MaintainedDataset:
         """The folders that only earlier versions need, for a retention job to expire."""
         return [path for table in self._tables() for path in table.superseded_paths()]
 
-    @staticmethod
-    def _dataset_table(spark: SparkSession, path: str) -> KeyedTable:
-        return KeyedTable(spark, join_path(path, "dataset"), RESULT_KEY)
-
     def _tables(self) -> tuple[KeyedTable, ...]:
         return self._ledger, self._counts, self._dataset
 
@@ -143,15 +145,15 @@ class MaintainedDataset:
         options = self._options
         origin = ("false AS is_late", "CAST(NULL AS TIMESTAMP_NTZ) AS received_at")
         records = raw.selectExpr(*SOURCE_ORDER, *origin, *MEASURED_FIELDS, *_UNREVISED)
-        run_together(
-            self._spark,
-            [
-                lambda: self._ledger.create(0, self._with_key_hash(records)),
-                lambda: self._counts.create(0, count_raw_tests(raw, options.rules)),
-            ],
-        )
         with scratch_scope():
-            self._dataset.create(0, dataset_columns(final_rows(records, options)))
+            run_together(
+                self._spark,
+                [
+                    lambda: self._ledger.create(0, self._with_key_hash(records)),
+                    lambda: self._counts.create(0, count_raw_tests(records, options.rules)),
+                    lambda: self._dataset.create(0, dataset_columns(final_rows(records, options))),
+                ],
+            )
 
     def _update(self, changes: DataFrame) -> None:
         """Store new states of records; ``count_change`` is what each adds to its test's count."""

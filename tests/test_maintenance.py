@@ -67,6 +67,12 @@ def test_a_keyed_table_upserts_deletes_and_compacts(spark, tmp_path):
 def test_late_rows_merge_in_any_order_and_only_once(spark, tmp_path, monkeypatch):
     frequent = [record(site, "X", "1") for site in "ABC"]
     raw = raw_frame(spark, *frequent, record("A", "Y", "2"), record("B", "Y", ""))
+    with monkeypatch.context() as patch:
+        patch.setattr(MaintainedDataset, "_with_key_hash", lambda *_: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            MaintainedDataset.create(raw.limit(1), str(tmp_path))
+    with pytest.raises(FileNotFoundError):
+        MaintainedDataset.open(spark, str(tmp_path))
     MaintainedDataset.create(raw, str(tmp_path), THREE_ROWS)
     late = late_frame(
         spark,
@@ -75,7 +81,7 @@ def test_late_rows_merge_in_any_order_and_only_once(spark, tmp_path, monkeypatch
         record("A", "X", "5", file_year=2000),
         record("B", "Y", "6"),
     )
-    dataset = MaintainedDataset(spark, str(tmp_path))
+    dataset = MaintainedDataset.open(spark, str(tmp_path))
     original = results(dataset)
 
     with monkeypatch.context() as patch:
