@@ -121,17 +121,20 @@ def nearest_sites(
 def group_identities(sites: DataFrame, radius: int = 50, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Group the sites that chains of equal names, or of steps up to ``radius`` metres, connect.
 
-    The graph's nodes are names and small cells, so sites that share either add no edges at all.
+    The graph's nodes are cells so small that all their sites are linked, and the nodes of a shared
+    name are tied to the first of them. Edges therefore grow only linearly, however sites crowd.
     """
     place = F.when(_is_located(rules), proximity.linking_cell(radius))
-    name = F.concat(F.lit("name:"), "site_label")
-    edges = (
-        sites.select(place.alias("a"), name.alias("b"))
-        .dropna()
-        .union(proximity.linked_cells(sites.where(_is_located(rules)), radius))
+    nodes = sites.withColumn("node", F.coalesce(place, F.concat(F.lit("site:"), "site_code")))
+    shared_names = (
+        nodes.dropna(subset=["site_label"])
+        .groupBy("site_label")
+        .agg(F.min("node").alias("hub"), F.count("*").alias("bearers"))
+        .where("bearers > 1")
     )
-    node = F.coalesce(place, name, F.concat(F.lit("site:"), "site_code"))
-    members = stored(with_component(sites.select("site_code", node.alias("node")), edges))
+    by_name = Lookup(shared_names, ["site_label"]).join(nodes).selectExpr("hub AS a", "node AS b")
+    by_place = proximity.linked_cells(sites.where(_is_located(rules)), radius)
+    members = stored(with_component(nodes.select("site_code", "node"), by_name.union(by_place)))
 
     def describe(rows: DataFrame, groups: Groups) -> DataFrame:
         return groups.attach(rows, group_code=F.min("site_code"), group_size=F.count("*"))
