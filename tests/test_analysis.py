@@ -142,7 +142,7 @@ def test_the_nearest_site_is_exact_in_a_crowd(spark, tmp_path, monkeypatch):
     assert_same(network.nearest_sites(sites), run_sql(tmp_path, definition("nearest_river_site")))
 
 
-def test_identity_groups_follow_chains_of_names_and_places(spark, tmp_path):
+def test_identity_groups_follow_chains_of_names_and_places(spark, tmp_path, any_size):
     draw = random.Random(7)
     chain = [(1000 + 30 * step, 1000 - 40 * step) for step in range(40)]
     broken = [(9000 + 51 * step, 0) for step in range(10)]
