@@ -14,12 +14,13 @@ def with_component(rows: DataFrame, edges: DataFrame) -> DataFrame:
 
     ``edges`` has the columns ``a`` and ``b``. In each pass, every node merges into whichever of
     itself and its neighbours has the least hash. The graph shrinks by a constant factor whatever
-    its shape, so even a long chain takes only logarithmically many passes.
+    its shape, so even a long chain takes only logarithmically many passes. Each hash serves two
+    passes in a row, which is enough to collapse a star of any size.
     """
     merges = []
     graph = measured(edges.where("a != b").distinct())
     while graph.row_count:
-        merged = Lookup(_choose_targets(graph.table, seed=len(merges)), ["node"])
+        merged = Lookup(_choose_targets(graph.table, seed=len(merges) // 2), ["node"])
         merges.append(merged)
         contracted = _follow(_follow(graph.table, "a", merged), "b", merged)
         ends = contracted.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
