@@ -34,9 +34,10 @@ _PUNCTUATION_TO_SPACE = bytes.maketrans(string.punctuation.encode(), b" " * len(
 # zstandard stores a very short input as it is. This tail makes it compress every window.
 _COMPRESSIBLE_TAIL = bytes(32)
 
-# A word is toxic material if it, and a run of this many of its bytes, are so many times likelier
-# in toxic documents.
-_FRAGMENT_BYTES = 4
+# A word is toxic material if one of its fragments occurs in several toxic documents, and is many
+# times likelier there than in ordinary ones.
+_FRAGMENT_BYTES = (4, 6, 8)
+_MIN_TOXIC_DOCUMENTS = 4
 _MIN_LIKELIHOOD_RATIO = 20
 
 # Savings are counted in this many bins of one byte, from zero or less upwards.
@@ -239,34 +240,43 @@ def _one_of_each_near_copy(words: Words, is_toxic: np.ndarray) -> np.ndarray:
     return np.isin(np.arange(len(is_toxic)), list(chosen.values()))
 
 
-def _fragments(vocabulary: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """Every short run of bytes in every word, as the number of the word and that of the run."""
-    padded = [(b" " + word + b" ").ljust(_FRAGMENT_BYTES) for word in vocabulary]
-    content = np.frombuffer(b"".join(padded), np.uint8).astype(np.int64)
-    owners = np.repeat(np.arange(len(padded)), [len(word) for word in padded])
-    starts = np.flatnonzero(owners[: 1 - _FRAGMENT_BYTES] == owners[_FRAGMENT_BYTES - 1 :])
-    runs = sum(content[starts + place] << 8 * place for place in range(_FRAGMENT_BYTES))
-    return owners[starts], pa.array(runs).dictionary_encode().indices.to_numpy()
+def _fragments(vocabulary: Sequence[bytes]) -> list[tuple[np.ndarray, np.ndarray]]:
+    """For each length, every fragment of every word, as the numbers of the word and the fragment."""
+    content = np.frombuffer(b" " + b"  ".join(vocabulary) + b" ", np.uint8).astype(np.int64)
+    owners = np.repeat(np.arange(len(vocabulary), dtype=np.int32), [len(w) + 2 for w in vocabulary])
+    found = []
+    for length in _FRAGMENT_BYTES:
+        starts = np.flatnonzero(owners[: 1 - length] == owners[length - 1 :])
+        runs = sum(content[starts + place] << 8 * place for place in range(length))
+        found.append((owners[starts], pa.array(runs).dictionary_encode().indices.to_numpy()))
+    return found
+
+
+def _document_counts(words: Words, texts: np.ndarray) -> np.ndarray:
+    """In how many of the chosen ``texts`` each word occurs."""
+    owners = words.owners()
+    pairs = np.sort(((owners.astype(np.int64) << 32) + words.tokens)[texts[owners]])
+    distinct = pairs[np.diff(pairs, prepend=-1) > 0]
+    return np.bincount(distinct & 0xFFFFFFFF, minlength=len(words.vocabulary))
 
 
 def _train_pair(
-    words: Words, fragments: tuple[np.ndarray, np.ndarray], toxic: np.ndarray, ordinary: np.ndarray
+    words: Words,
+    fragments: Sequence[tuple[np.ndarray, np.ndarray]],
+    toxic: np.ndarray,
+    ordinary: np.ndarray,
 ) -> DictionaryPair:
-    in_toxic, in_ordinary = toxic[words.owners()], ordinary[words.owners()]
-    toxic_counts, ordinary_counts = (
-        np.bincount(words.tokens[part], minlength=len(words.vocabulary))
-        for part in (in_toxic, in_ordinary)
-    )
-    ratio = _MIN_LIKELIHOOD_RATIO * in_toxic.sum() / in_ordinary.sum()
-    owners, runs = fragments
-    toxic_runs, ordinary_runs = (
-        np.bincount(runs, counts[owners]) for counts in (toxic_counts, ordinary_counts)
-    )
+    counts = [_document_counts(words, texts) for texts in (toxic, ordinary)]
+    ratio = _MIN_LIKELIHOOD_RATIO * toxic.sum() / ordinary.sum()
     telling = np.zeros(len(words.vocabulary), bool)
-    telling[owners[(toxic_runs > ratio * (ordinary_runs + 0.25))[runs]]] = True
-    telling &= toxic_counts > ratio * ordinary_counts
-    material = in_toxic & telling[words.tokens] if telling.any() else in_toxic
-    return DictionaryPair(_train_dictionary(words, material), _train_dictionary(words, in_ordinary))
+    for owners, runs in fragments:
+        in_toxic, in_ordinary = (np.bincount(runs, of_words[owners]) for of_words in counts)
+        enough = np.maximum(ratio * (in_ordinary + 0.5), _MIN_TOXIC_DOCUMENTS)
+        telling[owners[(in_toxic >= enough)[runs]]] = True
+
+    material = toxic[words.owners()] & (telling[words.tokens] | ~telling.any())
+    everyday = ordinary[words.owners()] & ~telling[words.tokens]
+    return DictionaryPair(_train_dictionary(words, material), _train_dictionary(words, everyday))
 
 
 def _train_dictionary(words: Words, wanted: np.ndarray) -> bytes:
