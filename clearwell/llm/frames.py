@@ -55,17 +55,13 @@ def with_rank(rows: DataFrame, group: str, order: Sequence[str]) -> tuple[DataFr
     size spans as many tasks as it needs. ``rows`` is read twice.
     """
     keys = [group, *order]
-    in_order = rows.repartitionByRange(*keys).sortWithinPartitions(*keys)
-    ranked = stored(in_order.withColumn("rank", F.monotonically_increasing_id()))
-    part = F.shiftright("rank", _ROW_BITS).cast("int")
+    return _ranked(rows.repartitionByRange(*keys).sortWithinPartitions(*keys), group)
 
-    part_sizes, group_sizes = Counter(), Counter()
-    for part_number, group_number, count in ranked.groupBy(part, group).count().collect():
-        part_sizes[part_number] += count
-        group_sizes[group_number] += count
 
-    position = _starts(part_sizes)[part] + F.col("rank") % (1 << _ROW_BITS)
-    return ranked.withColumn("rank", position - _starts(group_sizes)[F.col(group)]), group_sizes
+def with_row_number(rows: DataFrame, name: str) -> tuple[DataFrame, int]:
+    """Store ``rows`` with a gapless number from 0, without a shuffle, and count them."""
+    ranked, sizes = _ranked(rows.withColumn(name, F.lit(0)), name)
+    return ranked.withColumn(name, F.col("rank")).drop("rank"), sizes[0]
 
 
 def bounded_sample(rows: DataFrame, size: Column, max_rows: int, max_bytes: int) -> pa.Table:
@@ -82,6 +78,19 @@ def bounded_sample(rows: DataFrame, size: Column, max_rows: int, max_bytes: int)
     return pa.table(sample["row"].flatten(), names=rows.columns)
 
 
+def _ranked(in_order: DataFrame, group: str) -> tuple[DataFrame, Counter[int]]:
+    ranked = stored(in_order.withColumn("rank", F.monotonically_increasing_id()))
+    part = F.shiftright("rank", _ROW_BITS).cast("int")
+
+    part_sizes, group_sizes = Counter(), Counter()
+    for part_number, group_number, count in ranked.groupBy(part, group).count().collect():
+        part_sizes[part_number] += count
+        group_sizes[group_number] += count
+
+    position = _starts(part_sizes)[part] + F.col("rank") % (1 << _ROW_BITS)
+    return ranked.withColumn("rank", position - _starts(group_sizes)[F.col(group)]), group_sizes
+
+
 def _starts(sizes: Counter[int]) -> Column:
     ahead = accumulate((sizes[number] for number in range(max(sizes, default=0))), initial=0)
     return constant(list(ahead))

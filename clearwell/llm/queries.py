@@ -21,6 +21,7 @@ from clearwell.llm.exact_dedup import mark_exact_copies
 from clearwell.llm.frames import fold_of, text_of
 from clearwell.llm.language import learn_languages
 from clearwell.llm.mixing import Mixer, cyclic_weights, word_count
+from clearwell.llm.ngram_model import learn_ngrams
 from clearwell.llm.sharding import assign_shards
 from clearwell.llm.simhash import group_near_copies
 from clearwell.llm.toxicity import ToxicityModel, learn_toxicity
@@ -94,6 +95,18 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     return placed.withColumn("grown_shard", F.lit(None).cast("int"))
 
 
+def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log probability under a trigram model of four fifths of the corpus."""
+    docs = read_corpus_table(spark, data_dir)
+    held_out = fold_of("doc_id", 5) == 1
+    model = learn_ngrams(docs.where(~held_out), order=3)
+    train_tokens = F.lit(model.train_tokens).cast("long").alias("train_tokens")
+    counts = ("n_tokens", "n_known", train_tokens)
+    return model.score(docs).select(
+        "doc_id", held_out.alias("held_out"), *counts, "base_score", "score"
+    )
+
+
 def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of BPE tokens, with digests that show that it survives decoding."""
     docs = read_corpus_table(spark, data_dir).select("doc_id", "text")
