@@ -13,7 +13,8 @@ WINDOWS_1252 = "windows-1252"
 BYTE_CHARSET = "ISO-8859-1"
 
 _BYTE_ORDER_MARK = b"\xef\xbb\xbf"
-_QUOTED = r'"[^"]*+(?:""[^"]*+)*+"'
+_OPENED = r'"[^"]*+(?:""[^"]*+)*+'
+_QUOTED = f'{_OPENED}"'
 
 # The bytes on which Windows-1252, a character set that Spark does not offer, departs from Latin-1.
 _WINDOWS_CHARACTERS = {
@@ -78,12 +79,17 @@ def count_fields(line: Column) -> Column:
     return F.size(F.split(bare, ",")) - 1
 
 
-def has_odd_quotes(line: Column) -> Column:
-    """Whether a quote in ``line`` has no partner, as when a quoted field holds a line break."""
-    without = F.replace(line.cast("string"), F.lit('"'))
-    return (F.length(line) - F.octet_length(without)) % 2 == 1
+def ends_inside_quotes(line: Column) -> Column:
+    """Whether the last field of a line opens a quote and does not close it.
+
+    Only the first character of a field can open one, so ``5" pipe`` does not.
+    """
+    text = line.cast("string")
+    whole_field = f'(?:{_QUOTED}|(?!"))[^,]*+,'
+    return text.contains('"') & text.rlike(rf"\A(?:{whole_field})*+{_OPENED}\z")
 
 
 def _unquote(field: Column) -> Column:
     inner = F.replace(F.substr(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.rlike(rf"\A{_QUOTED}\z"), inner).otherwise(field)
+    is_quoted = field.startswith('"') & field.rlike(rf"\A{_QUOTED}\z")
+    return F.when(is_quoted, inner).otherwise(field)

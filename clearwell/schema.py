@@ -61,6 +61,11 @@ INPUT_TABLES = {
     ),
     "archive_files": "file_name STRING, header_bytes BINARY",
     "archive_lines": "line_id BIGINT, file_name STRING, line_bytes BINARY",
+    "export_lines": "line_id BIGINT, file_name STRING, line_bytes BINARY",
+    "survey_readings": (
+        "reading_id BIGINT, site STRING, sample_type STRING, test STRING, result DOUBLE, "
+        "unit STRING, easting DOUBLE, northing DOUBLE"
+    ),
     "sampling_points": (
         "site_code STRING, site_label STRING, site_kind STRING, area_name STRING, "
         "easting INT, northing INT"

@@ -6,7 +6,7 @@ from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clearwell.files import Files, escape_glob, join_path
@@ -46,10 +46,20 @@ class Archive:
         return cls(files, read_lines(spark, paths).select("file_name", "line_bytes"))
 
 
-def read_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """The ``line_bytes`` of every line, unchanged whatever their encoding, and their provenance."""
-    text = spark.read.text(list(map(escape_glob, paths)), lineSep="\n")
-    return text.select(*provenance(), F.col("value").cast("binary").alias("line_bytes"))
+def read_lines(spark: SparkSession, paths: Sequence[str], *, skip_empty: bool = False) -> DataFrame:
+    """Every line's ``file_name``, ``split``, ``line`` and ``line_bytes``, whatever its encoding.
+
+    ``split`` is the byte offset of the file split, and ``line`` rises by one within a split.
+    """
+    name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
+    lines = spark.read.text(list(map(escape_glob, paths)), lineSep="\n").select(
+        name.alias("file_name"),
+        F.col("_metadata.file_block_start").alias("split"),
+        F.col("value").cast("binary").alias("line_bytes"),
+    )
+    if skip_empty:
+        lines = lines.where(~F.col("line_bytes").isin(b"", b"\r"))
+    return lines.withColumn("line", F.monotonically_increasing_id())
 
 
 def visible_files(spark: SparkSession, folder: str) -> list[str]:
@@ -63,19 +73,6 @@ def list_folder(spark: SparkSession, folder: str) -> DataFrame:
     return spark.createDataFrame(pa.table({"file_name": names}))
 
 
-def provenance() -> list[Column]:
-    """For a file scan, each row's ``file_name`` and a ``record_id`` that sorts in line order.
-
-    The id pairs the byte offset of the file split with a counter that rises within the split.
-    """
-    name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
-    position = F.struct(
-        F.col("_metadata.file_block_start").alias("split"),
-        F.monotonically_increasing_id().alias("line"),
-    )
-    return [name.alias("file_name"), position.alias("record_id")]
-
-
 def choose_year_files(listing: DataFrame, years: Iterable[int] = DEFAULT_YEARS) -> DataFrame:
     """For each year Y, the file ``Y.csv``, or else the first ``Y*.csv`` by name.
 

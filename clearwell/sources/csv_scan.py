@@ -5,6 +5,8 @@ They are read just once all the same. Each line is decoded in the way that its o
 and its fields are aligned by name and stored as Parquet. Only then is each file's encoding known,
 and the lines of a Windows-1252 file that happened to pass for UTF-8 are decoded again. Later
 passes, such as the count of tests, read single columns of the stored table instead of CSV text.
+
+A file in which some line ends inside a quoted field is read once more, to rejoin its records.
 """
 
 from __future__ import annotations
@@ -12,20 +14,20 @@ from __future__ import annotations
 import codecs
 import csv
 import itertools
-import logging
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, replace
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from clearwell.files import Files, escape_glob, join_path
+from clearwell.files import Files, join_path
 from clearwell.functions import csv_text
 from clearwell.functions.csv_text import BYTE_CHARSET
 from clearwell.functions.literals import look_up, one_of
 from clearwell.operators.columns import blank_missing
 from clearwell.rules import DEFAULT_RULES, Rules
+from clearwell.scale.lookup import Lookup
 from clearwell.scale.scratch import stored
 from clearwell.schema import (
     EXTRA,
@@ -38,17 +40,17 @@ from clearwell.schema import (
 from clearwell.settings import COMPILABLE_CODE, configured, unless_set
 from clearwell.sources import archive
 from clearwell.sources.checks import encoding_for
+from clearwell.sources.records import rejoin_lines
 
-logger = logging.getLogger(__name__)
-
-_UNCLOSED_QUOTES = (
-    "%s has %d lines with an unclosed quote. If its fields hold line breaks, those records were"
-    " cut; read it with the multiline option."
-)
+# A record's id is its file's year times this, plus its number in the file.
+RECORDS_PER_YEAR = 10**12
 
 # A doubled quote is one quote, and a backslash is an ordinary character.
 _DIALECT = {"escape": '"'}
 
+# Characters that Spark's CSV parser takes for signals of its own.
+_RESERVED = ("\0", "\uffff", "\n")
+
 
 @dataclass(frozen=True)
 class YearFile:
@@ -58,7 +60,7 @@ class YearFile:
     name: str
     headers: tuple[str, ...]
     encoding: str = csv_text.UTF_8
-    unclosed_quotes: int = 0
+    has_line_breaks: bool = False
 
     def position_of(self, field: str) -> int | None:
         """The first column that feeds the raw ``field``, if any does."""
@@ -71,23 +73,19 @@ class YearFile:
 
     def unknown_names(self) -> list[str]:
         """Names for the unknown columns that differ from each other and from the dataset's."""
-        taken = {name.lower() for pair in PUBLISHED_NAMES.items() for name in pair}
-        names = []
-        for position in self.unknown_positions():
-            header = self.headers[position].encode(BYTE_CHARSET).decode(self.encoding, "replace")
-            header = header or f"Unnamed: {position}"
-            choices = itertools.chain([header], (f"{header}.{n}" for n in itertools.count(1)))
-            names.append(next(name for name in choices if name.lower() not in taken))
-            taken.add(names[-1].lower())
-        return names
+        headers = (
+            self.headers[i].encode(BYTE_CHARSET).decode(self.encoding, "replace") or f"Unnamed: {i}"
+            for i in self.unknown_positions()
+        )
+        return distinct_names(headers, itertools.chain(*PUBLISHED_NAMES.items()))
 
 
 @dataclass(frozen=True)
 class Scan:
     """The files that were read, and their rows.
 
-    ``raw`` has ``file_year``, ``record_id`` and the raw fields. If any file has further columns,
-    they are the fields of the struct ``extra``.
+    ``raw`` has ``file_year``, the raw fields, and a ``record_id`` that is unique and rises in line
+    order. If any file has further columns, they are the fields of the struct ``extra``.
     """
 
     files: Sequence[YearFile]
@@ -100,98 +98,115 @@ def scan_archive(
     years: Iterable[int] = archive.DEFAULT_YEARS,
     *,
     fields: Sequence[str] = RAW_FIELDS,
-    multiline: bool = False,
     rules: Rules = DEFAULT_RULES,
 ) -> Scan:
     """Read the file of each of ``years``, keeping the given raw ``fields`` and unknown columns.
 
-    Set ``multiline`` if quoted fields hold line breaks; such a file cannot be split over tasks.
+    Quoted fields may hold line breaks, and a file of any size is split over many tasks.
     Raises ``FileNotFoundError`` if no year has a file, and ``ValueError`` if a chosen file lacks
-    a required column.
+    a required column or ends inside a quoted field.
     """
     chosen = archive.choose_year_files(archive.list_folder(spark, folder), years)
     files = [_open(spark, folder, row.file_year, row.file_name) for row in sorted(chosen.collect())]
-    paths = [join_path(folder, file.name) for file in files]
-    schema = ", ".join(f"field_{i} STRING" for i in range(max(len(f.headers) for f in files)))
-    records = (_split_multiline if multiline else _split_lines)(spark, paths, schema)
-
+    paths = {file.year: join_path(folder, file.name) for file in files}
     slots = [f"unknown_{i}" for i in range(max(len(f.unknown_positions()) for f in files))]
     texts = [*fields, *slots]
-    with configured(spark, unless_set(spark, COMPILABLE_CODE)):
-        landed = stored(blank_missing(_align(records, files, fields, slots), texts, rules))
 
-    files, body = _settle(landed, files, texts)
-    for file in files:
-        if file.unclosed_quotes:
-            logger.warning(_UNCLOSED_QUOTES, file.name, file.unclosed_quotes)
+    def land(records: DataFrame) -> tuple[DataFrame, DataFrame]:
+        cells = _split_fields(records, max(len(file.headers) for file in files))
+        with configured(spark, unless_set(spark, COMPILABLE_CODE)):
+            rows = stored(blank_missing(_align(cells, files, fields, slots), texts, rules))
+        return rows, stored(_describe_splits(rows))
+
+    landed, splits = land(archive.read_lines(spark, list(paths.values()), skip_empty=True))
+    files, misread_years = _settle(splits, files)
+    if spanning := [file.year for file in files if file.has_line_breaks]:
+        rejoined = land(rejoin_lines(archive.read_lines(spark, list(map(paths.get, spanning)))))
+        landed, splits = (
+            first.where(~one_of("file_year", spanning)).unionByName(second)
+            for first, second in zip((landed, splits), rejoined, strict=True)
+        )
+
+    body = _number(_decode_again(landed, misread_years, texts), splits)
     return Scan(files, _gather_unknown(body.select("file_year", "record_id", *texts), files, slots))
 
 
+def distinct_names(wanted: Iterable[str], reserved: Iterable[str]) -> list[str]:
+    """The ``wanted`` column names, numbered where they clash with each other or a reserved one."""
+    taken, names = {name.lower() for name in reserved}, []
+    for name in wanted:
+        choices = itertools.chain([name], (f"{name}.{n}" for n in itertools.count(1)))
+        names.append(next(choice for choice in choices if choice.lower() not in taken))
+        taken.add(names[-1].lower())
+    return names
+
+
 def _open(spark: SparkSession, folder: str, year: int, name: str) -> YearFile:
     line = Files(spark).first_line(join_path(folder, name))
     text = line.removeprefix(codecs.BOM_UTF8).removesuffix(b"\r").decode(BYTE_CHARSET)
-    file = YearFile(year, name, tuple(next(csv.reader([text]), ())))
+    file = YearFile(year, name, tuple(next(csv.reader([text + "\n"]), ())))
+    if any(header.endswith("\n") for header in file.headers):
+        raise ValueError(f"The header line of {name} ends inside a quoted field")
     absent = [HEADER_OF_FIELD[f] for f in REQUIRED_FIELDS if file.position_of(f) is None]
     if absent:
         raise ValueError(f"{name} lacks the required column {', '.join(sorted(absent))}")
     return file
 
 
-def _split_lines(spark: SparkSession, paths: Sequence[str], schema: str) -> DataFrame:
-    line = F.col("line_bytes")
+def _split_fields(records: DataFrame, width: int) -> DataFrame:
+    line, text = F.col("line_bytes"), F.col("text")
+    schema = ", ".join(f"field_{i} STRING" for i in range(width))
+    is_plain = ~F.greatest(*map(text.contains, _RESERVED))
+    cells = F.when(F.col("is_plain"), F.array("record.*")).otherwise(csv_text.split_fields(text))
     return (
-        archive.read_lines(spark, paths)
-        .where(~line.isin(b"", b"\r"))
-        .withColumn("line_bytes", csv_text.without_carriage_return(line))
+        records.withColumn("line_bytes", csv_text.without_carriage_return(line))
         .withColumn("is_utf8", csv_text.is_utf8(line))
         .withColumn("is_multibyte", F.col("is_utf8") & ~csv_text.is_ascii(line))
-        .withColumn("is_unclosed", csv_text.has_odd_quotes(line))
-        .withColumn("record", F.from_csv(_read(line), schema, _DIALECT))
-        .withColumn("cells", F.array("record.*"))
+        .withColumn("is_unclosed", csv_text.ends_inside_quotes(line))
+        .withColumn("text", _read(line))
+        .withColumn("is_plain", is_plain)
+        .withColumn("record", F.from_csv(F.when(F.col("is_plain"), text), schema, _DIALECT))
+        .withColumn("cells", cells)
     )
 
 
-def _split_multiline(spark: SparkSession, paths: Sequence[str], schema: str) -> DataFrame:
-    reader = spark.read.schema(schema).options(multiLine=True, encoding=BYTE_CHARSET, **_DIALECT)
-    fields = F.transform(F.array("*"), lambda field: F.encode(field, BYTE_CHARSET))
-    return (
-        reader.csv(list(map(escape_glob, paths)))
-        .select(*archive.provenance(), fields.alias("bytes"))
-        .withColumn("is_utf8", _all_fields(csv_text.is_utf8))
-        .withColumn("is_multibyte", F.col("is_utf8") & ~_all_fields(csv_text.is_ascii))
-        .withColumn("is_unclosed", F.lit(False))
-        .withColumn("cells", F.transform("bytes", _read))
-    )
-
-
-def _all_fields(holds: Callable[[Column], Column]) -> Column:
-    return F.forall(F.array_compact("bytes"), holds)
-
-
 def _read(data: Column) -> Column:
     return F.when(F.col("is_utf8"), data.cast("string")).otherwise(csv_text.decode_windows(data))
 
 
-def _settle(
-    landed: DataFrame, files: Sequence[YearFile], texts: Sequence[str]
-) -> tuple[list[YearFile], DataFrame]:
-    """Apply what only a whole file can tell: which row is its header, and what its encoding is."""
+def _describe_splits(landed: DataFrame) -> DataFrame:
+    return landed.groupBy("file_year", "split").agg(
+        F.min("line").alias("first_line"),
+        F.count("*").alias("records"),
+        F.count_if(~F.col("is_utf8")).alias("invalid"),
+        F.bool_or("is_multibyte").alias("has_multibyte"),
+        F.bool_or("is_unclosed").alias("has_unclosed"),
+    )
+
+
+def _settle(splits: DataFrame, files: Sequence[YearFile]) -> tuple[list[YearFile], list[int]]:
+    """What only a whole file can tell, and the years that have lines in the wrong encoding."""
     # One row for each requested year that has a file.
-    per_file = landed.groupBy("file_year").agg(
-        F.expr("min(record_id.line) FILTER (WHERE record_id.split = 0)").alias("header_line"),
-        encoding_for(F.count_if(~F.col("is_utf8"))).alias("encoding"),
-        F.expr("bool_or(is_multibyte) AND NOT bool_and(is_utf8)").alias("has_misread"),
-        F.count_if("is_unclosed").alias("unclosed"),
+    per_file = splits.groupBy("file_year").agg(
+        encoding_for(F.sum("invalid")).alias("encoding"),
+        F.expr("bool_or(has_multibyte) AND sum(invalid) > 0").alias("has_misread"),
+        F.bool_or("has_unclosed").alias("breaks"),
     )
     found = {row.file_year: row for row in per_file.collect()}
     settled = [
-        replace(file, encoding=found[file.year].encoding, unclosed_quotes=found[file.year].unclosed)
+        replace(file, encoding=found[file.year].encoding, has_line_breaks=found[file.year].breaks)
         for file in files
     ]
-    header = look_up({year: row.header_line for year, row in found.items()}, F.col("file_year"))
-    body = landed.where((F.col("record_id.split") > 0) | (F.col("record_id.line") != header))
-    misread_years = [year for year, row in found.items() if row.has_misread]
-    return settled, _decode_again(body, misread_years, texts)
+    return settled, [year for year, row in found.items() if row.has_misread]
+
+
+def _number(landed: DataFrame, splits: DataFrame) -> DataFrame:
+    """Add ``record_id`` from the sizes of the earlier splits, and drop each file's header."""
+    up_to_here = F.sum("records").over(Window.partitionBy("file_year").orderBy("split"))
+    shift = up_to_here - F.col("records") - F.col("first_line")
+    shifts = Lookup(splits.select("file_year", "split", shift.alias("shift")), ["file_year", "split"])
+    record_id = F.expr(f"file_year * {RECORDS_PER_YEAR} + line + shift")
+    return shifts.join(landed).where("line + shift > 0").withColumn("record_id", record_id)
 
 
 def _decode_again(rows: DataFrame, years: Sequence[int], texts: Sequence[str]) -> DataFrame:
@@ -216,10 +231,9 @@ def _align(
     )
     names = [*fields, *slots]
     picked = (f"get(cells, int(get(layout, {i}))) AS {name}" for i, name in enumerate(names))
-    return (
-        records.join(F.broadcast(records.sparkSession.createDataFrame(layouts)), "file_name")
-        .selectExpr("file_year", "record_id", "is_utf8", "is_multibyte", "is_unclosed", *picked)
-    )
+    facts = ("file_year", "split", "line", "is_utf8", "is_multibyte", "is_unclosed")
+    with_layout = records.join(F.broadcast(records.sparkSession.createDataFrame(layouts)), "file_name")
+    return with_layout.selectExpr(*facts, *picked)
 
 
 def _gather_unknown(rows: DataFrame, files: Sequence[YearFile], slots: Sequence[str]) -> DataFrame:

@@ -1,13 +1,16 @@
 """Reading and checking folders of CSV files. The damaged files are made up for the tests."""
 
 import codecs
+import csv
+import io
+import random
 
 import pytest
 
 from clearwell import scan_archive
 from clearwell.settings import configured
 from clearwell.sources import checks
-from clearwell.sources.archive import Archive
+from clearwell.sources.archive import Archive, read_lines
 from tests.archives import GRID_HEADER, HEADER, line, write_archive
 
 
@@ -45,17 +48,18 @@ def test_unusable_folders_are_refused(spark, tmp_path):
         scan_archive(spark, folder, [2021])
 
 
-@pytest.mark.parametrize("multiline", [False, True])
-def test_one_late_byte_decides_the_encoding_of_a_file(spark, tmp_path, multiline):
-    lines = [HEADER + ",é", *[line(site="Ã©")] * 300, line(unit="µg/l"), line(unit="‰") + ",€"]
+@pytest.mark.parametrize("last_site", ["A", "A\r\nµ"])
+def test_one_late_byte_decides_the_encoding_of_a_file(spark, tmp_path, last_site):
+    last = line(f'"{last_site}"', unit="‰")
+    lines = [HEADER + ",é", *[line(site="Ã©")] * 300, line(unit="µg/l"), last + ",€"]
     text = "\r\n".join(lines)
     files = {"2020.csv": text.encode("cp1252"), "2021.csv": codecs.BOM_UTF8 + text.encode()}
 
     with configured(spark, {"spark.sql.files.maxPartitionBytes": 2000}):
-        scan = scan_archive(spark, write_archive(tmp_path, files), multiline=multiline)
+        scan = scan_archive(spark, write_archive(tmp_path, files))
 
     assert [file.encoding for file in scan.files] == ["windows-1252", "utf-8"]
-    expected = [("Ã©", "phunits", None)] * 300 + [("A", "µg/l", None), ("A", "‰", "€")]
+    expected = [("Ã©", "phunits", None)] * 300 + [("A", "µg/l", None), (last_site, "‰", "€")]
     assert read(scan, "site_label", "unit_label", "extra.é") == expected * 2
 
 
@@ -76,14 +80,40 @@ def test_quotes_tokens_and_odd_lines(spark, tmp_path):
     assert read(scan, "site_label", "result_text") == whole + odd
 
 
-def test_line_breaks_in_quoted_fields(spark, tmp_path, caplog):
-    folder = write_archive(tmp_path, {"2020.csv": [HEADER, line('"two\nlines"'), line("B")]})
-    scan = scan_archive(spark, folder, multiline=True)
-    assert read(scan, "site_label", "result_text") == [("two\nlines", "7"), ("B", "7")]
-    assert not caplog.records
+def test_line_breaks_and_unusual_characters_survive(spark, tmp_path):
+    quoted = ["two\nlines", "cr\r\n\r\nlf\n", f"\n{HEADER}\n{line()}\n", "C\uffffD", 'a\0"b']
+    plain = ['5" pipe', "A\uffffB", "\0", "a\x85b\u2028c"]
+    fields = ['"' + text.replace('"', '""') + '"' for text in quoted]
+    files = {"2020.csv": [HEADER, *map(line, fields + plain)]}
+    files["2021.csv"] = [HEADER, *map(line, fields[-2:] + plain)]
 
-    assert scan_archive(spark, folder).files[0].unclosed_quotes == 2
-    assert "multiline" in caplog.text
+    scan = scan_archive(spark, write_archive(tmp_path, files))
+
+    sites = quoted + plain + quoted[-2:] + plain
+    assert read(scan, "site_label", "result_text") == [(site, "7") for site in sites]
+    assert [file.has_line_breaks for file in scan.files] == [True, False]
+
+
+def test_records_that_cross_splits_are_those_of_a_serial_reader(spark, tmp_path, any_size):
+    draw, marks = random.Random(0), ['""', ",", "\n", "\r\n", "\n\n", "x", "yz", "é", ',""']
+
+    def field(length):
+        enclosed = '"' + "".join(draw.choices(marks, k=length)) + '"'
+        return draw.choice([enclosed, enclosed, '5" pipe', "plain", 'a""b"'])
+
+    lines = [",".join(field(draw.randint(1, 6)) for _ in range(6)) for _ in range(400)]
+    lines[200] = line('"' + "no quote for many splits\n" * 200 + '"')
+    text = HEADER + "".join(draw.choice(["\n", "\r\n", "\n\r\n"]) + record for record in lines)
+    folder = write_archive(tmp_path, {"2020.csv": text.encode()})
+
+    small = {"spark.sql.files.maxPartitionBytes": 1500}
+    with configured(spark, small | {"spark.sql.execution.arrow.maxRecordsPerBatch": 17}):
+        assert read_lines(spark, [f"{folder}/2020.csv"]).rdd.getNumPartitions() > 15
+        scan = scan_archive(spark, folder)
+
+    _, *records = filter(None, csv.reader(io.StringIO(text, newline="")))
+    expected = [(n, r[0], r[3], r[5]) for n, r in enumerate(records, 2020 * 10**12 + 1)]
+    assert read(scan, "record_id", "site_label", "test_definition", "result_text") == expected
 
 
 def test_columns_are_aligned_by_name_and_unknown_ones_kept(spark, tmp_path):
