@@ -1,12 +1,19 @@
-"""The maximum-likelihood normal distribution of partly censored values, from their summary."""
+"""The maximum-likelihood normal distribution of partly censored values, from their summary.
+
+A summary has one row with ``side`` 0 that describes the measured values. Each other row counts the
+values below (``side`` 1) or above (-1) one limit, which is its ``mean``.
+"""
 
 from __future__ import annotations
 
 import math
 import sys
+from collections.abc import Callable, Iterator, Mapping
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 
 # These functions travel with the job, so executors need not have the package installed.
@@ -14,69 +21,80 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 FIT = "test STRING, row_count BIGINT, censored_count BIGINT, mean DOUBLE, deviation DOUBLE"
 
-_MAX_STEPS = 200
-_TOLERANCE = 1e-11
+# What some limits add to the log likelihood at a point, to its gradient and to its curvature.
+TERMS = ("value", "slope_0", "slope_1", "bend_00", "bend_01", "bend_10", "bend_11")
+Terms = Callable[[np.ndarray], np.ndarray]
+
+MAX_STEPS = 200
+_TOLERANCE = 1e-10
 _LOG_ROOT_TWO_PI = math.log(2 * math.pi) / 2
 # Below this score the normal distribution function is about to underflow.
 _FAR_TAIL = -30.0
 
 
 def fit_normal(summary: pa.Table) -> pa.Table:
-    """Fit one test. The result is empty unless it has censored values and enough measured ones.
-
-    A row with ``side`` 0 describes the measured values. A row with 1 or -1 counts the values that
-    lie below or above its ``mean``.
-    """
-    side, count, mean, variance = (
-        summary[name].to_numpy() for name in ("side", "count", "mean", "variance")
-    )
-    limits = side != 0
-    usable = bool(limits.any() and summary["suffices"].to_numpy().any())
-    location = spread = math.nan
-    if usable:
-        (measured,) = np.flatnonzero(~limits)
-        centre, scale = mean[measured], math.sqrt(variance[measured])
-        scores = (mean[limits] - centre) / scale
-        precision, shift = _maximise(count[measured], scores, side[limits], count[limits])
-        location, spread = centre + scale * shift / precision, scale / precision
-    fit = {
-        "test": summary["test"][0].as_py(),
-        "row_count": count.sum(),
-        "censored_count": count[limits].sum(),
-        "mean": location,
-        "deviation": spread,
-    }
-    return pa.Table.from_pylist([fit]).slice(0, int(usable))
-
-
-def _maximise(n: int, limits: np.ndarray, sides: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """Fit one test. The result is empty unless it has censored values and enough measured ones."""
+    limits = summary.filter(pc.field("side") != 0)
+    fits = [
+        fit(measured, pc.sum(limits["count"]).as_py(), partial(limit_terms, limits, measured))
+        for measured in summary.filter(summary["suffices"]).to_pylist()
+        if limits.num_rows
+    ]
+    types = (pa.string(), pa.int64(), pa.int64(), pa.float64(), pa.float64())
+    names = [column.split()[0] for column in FIT.split(", ")]
+    return pa.table([pa.array([row[i] for row in fits], t) for i, t in enumerate(types)], names)
+
+
+def fit(measured: Mapping, censored_count: int, terms: Terms) -> tuple:
+    """A row of ``FIT``, given a way to add up the ``TERMS`` of all the test's limits."""
+    precision, shift = _maximise(measured["count"], terms, measured["test"])
+    deviation = math.sqrt(measured["variance"]) / precision
+    counts = measured["count"] + censored_count, censored_count
+    return measured["test"], *counts, measured["mean"] + shift * deviation, deviation
+
+
+def limit_terms(limits: pa.Table | pa.RecordBatch, measured: Mapping, point: np.ndarray) -> np.ndarray:
+    """The ``TERMS`` of some ``limits``, on the scale on which the measured values are standard."""
+    sides, counts, values = (limits[name].to_numpy() for name in ("side", "count", "mean"))
+    scores = (values - measured["mean"]) / math.sqrt(measured["variance"])
+    design = sides[:, None] * np.column_stack([scores, -np.ones_like(scores)])
+    z = design @ point
+    log_chance = _log_cdf(z)
+    hazard = np.exp(-z * z / 2 - _LOG_ROOT_TWO_PI - log_chance)
+    bends = (design.T * (counts * np.clip(hazard * (z + hazard), 0, 1))) @ design
+    return np.array([counts @ log_chance, *design.T @ (counts * hazard), *bends.ravel()])
+
+
+def terms_by_batch(
+    batches: Iterator[pa.RecordBatch], measured: Mapping, point: np.ndarray
+) -> Iterator[pa.RecordBatch]:
+    """One row of ``TERMS`` for each batch of limits."""
+    for limits in batches:
+        yield pa.record_batch(list(limit_terms(limits, measured, point)[:, None]), names=TERMS)
+
+
+def _maximise(n: int, terms: Terms, test: str) -> np.ndarray:
     """Newton's method, for ``n`` measured values with mean 0 and variance 1.
 
     In terms of 1 / deviation and mean / deviation the likelihood is concave (Olsen, 1978), so
-    halving any step that does not improve it guarantees convergence.
+    halving any step that does not improve it leads to the peak.
     """
-    design = sides[:, None] * np.column_stack([limits, -np.ones_like(limits)])
-
-    def likelihood(point: np.ndarray) -> float:
-        if point[0] <= 0:
-            return -math.inf
-        return n * (math.log(point[0]) - point @ point / 2) + counts @ _log_cdf(design @ point)
-
-    point = np.array([1.0, 0.0])
-    for _ in range(_MAX_STEPS):
-        z = design @ point
-        hazard = np.exp(-z * z / 2 - _LOG_ROOT_TWO_PI - _log_cdf(z))
-        gradient = n * (np.array([1 / point[0], 0]) - point) + design.T @ (counts * hazard)
-        bends = counts * np.clip(hazard * (z + hazard), 0, 1)
-        curvature = n * np.diag([1 + point[0] ** -2, 1]) + (design.T * bends) @ design
-        step = np.linalg.solve(curvature, gradient)
-        floor = likelihood(point) * (1 + _TOLERANCE)
-        while likelihood(point + step) < floor:
+    point, step, floor = np.array([1.0, 0.0]), np.zeros(2), -math.inf
+    for _ in range(MAX_STEPS):
+        while (trial := point + step)[0] <= 0:
+            step /= 2
+        value, slope, bends = np.split(terms(trial), [1, 3])
+        likelihood = n * (math.log(trial[0]) - trial @ trial / 2) + value[0]
+        if likelihood < floor:
             step /= 2
-        point = point + step
+            continue
+        point, floor = trial, likelihood * (1 + _TOLERANCE)
+        gradient = n * (np.array([1 / point[0], 0]) - point) + slope
+        curvature = n * np.diag([1 + point[0] ** -2, 1]) + bends.reshape(2, 2)
+        step = np.linalg.solve(curvature, gradient)
         if (np.abs(step) <= _TOLERANCE * np.array([point[0], 1 + abs(point[1])])).all():
-            break
-    return point
+            return point + step
+    raise ArithmeticError(f"The fit of {test} did not converge in {MAX_STEPS} steps")
 
 
 def _log_cdf(z: np.ndarray) -> np.ndarray:

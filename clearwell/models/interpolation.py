@@ -1,7 +1,7 @@
 """Maps of concentration between the monitoring sites, by kriging.
 
-A site's log concentration is taken as its test's mean, plus a smooth field with exponential
-covariance, plus an effect of its own. How much of the variance is smooth is learnt for each test.
+A site's log concentration is taken as its map's mean, plus a smooth field with exponential
+covariance, plus an effect of its own. How much of the variance is smooth is learnt for each map.
 Where neighbours say little about each other, the map stays near the mean and its range stays wide.
 """
 
@@ -11,16 +11,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clearwell.functions.literals import constant
-from clearwell.functions.numbers import floor_divide
+from clearwell.functions.numbers import floor_divide, is_finite
 from clearwell.models import kriging
 from clearwell.operators.geodesy import is_on_grid
 from clearwell.scale.groups import exact_quantiles
 from clearwell.scale.lookup import Lookup
 from clearwell.scale.scratch import stored
 
-RIVER_WATER = "RIVER / RUNNING SURFACE WATER"
+# An amount in a volume or a mass of the sample, such as mg/l, no/100ml or ug/kg.
+CONCENTRATION_UNIT = r"(?i)/\d*([mcdu]?l|m3|k?g)\b|^pp[mbt]$"
 
-_TEST = ["test", "unit"]
+_MAP = ["sample_type", "test", "unit"]
 _CELL = ["x", "y"]
 
 # Distances in cells at which covariance is measured, and the candidates for its range.
@@ -31,42 +32,49 @@ _WITHIN_CELL = 0.52
 # At least a twentieth of the variance is left to the sites themselves.
 _MAX_SMOOTH_SHARE = 0.95
 
+# A map's cells are doubled in width until there are at most about this many to a site.
+_CELLS_PER_SITE = 16
 _TILE_CELLS = 24
+# The sites of this many cells around a tile inform it too.
+_HALO_CELLS = 8
 # The 95th percentile of the normal distribution, for a 90 percent interval.
 _Z = 1.6449
 
 
 def interpolate_map(
-    readings: DataFrame,
-    sample_type: str = RIVER_WATER,
-    cell_metres: int = 5000,
-    reach_cells: int = 2,
-    min_sites: int = 5,
+    readings: DataFrame, cell_metres: int = 5000, reach_cells: int = 2, min_sites: int = 5
 ) -> DataFrame:
-    """Estimate each test at the centre of every grid cell within ``reach_cells`` of a site.
+    """Map every concentration that a sample type has at ``min_sites`` or more positions.
 
-    ``low`` and ``high`` are meant to enclose the median of nine in ten new sites at that place.
-    Sites are pooled by cell and the map is solved tile by tile, so the work of a task is bounded
-    by the area of a tile, however closely the sites crowd.
+    A map covers the whole rectangle around its sites, gaps included. Its cells are ``cell_metres``
+    wide, or wider where the sites are too few for that much detail. ``low`` and ``high`` are meant
+    to enclose the median of nine in ten new sites at a cell's centre, and ``nearby_sites`` counts
+    those within ``reach_cells``. Sites are pooled by cell and each map is solved tile by tile, so
+    the work of a task is bounded by the area of a tile, however closely the sites crowd.
     """
-    cells = stored(_pool_sites(readings.where(F.col("sample_type") == sample_type), cell_metres))
+    sites = stored(_site_levels(readings))
+    frames = Lookup(_frame_maps(sites, cell_metres, min_sites), _MAP)
+    cells = stored(_pool_sites(frames.join(sites)))
     variance = "(sum(squares) - pow(sum(total), 2) / sum(sites)) / greatest(sum(sites) - 1, 1)"
-    levels = cells.groupBy(*_TEST).agg(
+    levels = cells.groupBy(*_MAP).agg(
         F.sum("sites").alias("all_sites"),
         F.expr("sum(total) / sum(sites)").alias("level"),
         F.expr(f"greatest({variance}, 1e-12)").alias("variance"),
     )
-    centred = stored(
-        Lookup(levels.where(F.col("all_sites") >= min_sites), _TEST)
-        .join(cells)
-        .withColumn("excess", F.expr("total - sites * level"))
-    )
-    tiled = Lookup(_fit_covariance(centred), _TEST).join(centred)
-    # A cell informs every tile that has a prediction within twice the reach of it.
-    for axis in _CELL:
-        ends = (floor_divide(F.col(axis) + 2 * reach_cells * sign, _TILE_CELLS) for sign in (-1, 1))
+    levels = Lookup(levels, _MAP)
+    centred = stored(levels.join(cells).withColumn("excess", F.expr("total - sites * level")))
+    models = Lookup(frames.join(levels.join(_fit_covariance(centred), costly=True)), _MAP)
+
+    tiled, tiles = centred.select(*_MAP, *_CELL, "sites", "excess"), frames.table
+    for axis, length in zip(_CELL, ("width", "height"), strict=True):
+        ends = (floor_divide(F.col(axis) + _HALO_CELLS * sign, _TILE_CELLS) for sign in (-1, 1))
         tiled = tiled.withColumn(f"tile_{axis}", F.explode(F.sequence(*ends)))
-    tile = [*_TEST, "tile_x", "tile_y"]
+        last = floor_divide(F.col(length) - 1, _TILE_CELLS)
+        tiles = tiles.withColumn(f"tile_{axis}", F.explode(F.sequence(F.lit(0), last)))
+    tile = [*_MAP, "tile_x", "tile_y"]
+    on_map = f"tile_x * {_TILE_CELLS} < width AND tile_y * {_TILE_CELLS} < height"
+    tiled = tiled.unionByName(tiles.select(*tile), allowMissingColumns=True)
+    tiled = models.join(tiled).where(f"least(tile_x, tile_y) >= 0 AND {on_map}")
     # Tiles are few bytes but much arithmetic, so their partitions must not be merged by size.
     predicted = (
         tiled.withColumns({"tile_size": F.lit(_TILE_CELLS), "reach": F.lit(reach_cells)})
@@ -75,9 +83,10 @@ def interpolate_map(
         .applyInArrow(kriging.predict_tile, kriging.PREDICTIONS)
     )
     return predicted.selectExpr(
-        *_TEST,
-        f"(x + 0.5D) * {cell_metres} AS easting",
-        f"(y + 0.5D) * {cell_metres} AS northing",
+        *_MAP,
+        "(x + 0.5D) * cell_metres AS easting",
+        "(y + 0.5D) * cell_metres AS northing",
+        "cell_metres",
         "nearby_sites",
         "pow(10, value) AS estimate",
         f"pow(10, value - {_Z} * deviation) AS low",
@@ -85,16 +94,44 @@ def interpolate_map(
     )
 
 
-def _pool_sites(readings: DataFrame, cell_metres: int) -> DataFrame:
-    values = readings.where(is_on_grid() & (F.col("result") > 0))
-    sites = exact_quantiles(
-        values.withColumn("value", F.log10("result")),
-        [*_TEST, "easting", "northing"],
-        "value",
-        {"median": 0.5},
+def _site_levels(readings: DataFrame) -> DataFrame:
+    """The median log concentration at each position."""
+    result = F.col("result")
+    usable = is_on_grid() & (result > 0) & is_finite(result) & F.col("unit").rlike(CONCENTRATION_UNIT)
+    values = readings.dropna(subset=_MAP).where(usable).withColumn("value", F.log10(result))
+    return exact_quantiles(values, [*_MAP, "easting", "northing"], "value", {"median": 0.5})
+
+
+def _frame_maps(sites: DataFrame, finest: int, min_sites: int) -> DataFrame:
+    """Each map's size of cell, its first cell, and its width and height in cells."""
+    area = f"(east - west + {finest}) * (north - south + {finest})"
+    doublings = f"greatest(ceil(log2({area} / (sites * {_CELLS_PER_SITE * finest**2}D)) / 2), 0)"
+    return (
+        sites.groupBy(*_MAP)
+        .agg(
+            F.count("*").alias("sites"),
+            F.min("easting").alias("west"),
+            F.max("easting").alias("east"),
+            F.min("northing").alias("south"),
+            F.max("northing").alias("north"),
+        )
+        .where(F.col("sites") >= min_sites)
+        .withColumn("cell_metres", F.expr(f"shiftleft({finest}L, int({doublings}))"))
+        .selectExpr(
+            *_MAP,
+            "cell_metres",
+            "floor(west / cell_metres) AS first_x",
+            "floor(south / cell_metres) AS first_y",
+            "floor(east / cell_metres) - first_x + 1 AS width",
+            "floor(north / cell_metres) - first_y + 1 AS height",
+        )
     )
-    x, y = (F.floor(F.col(axis) / cell_metres) for axis in ("easting", "northing"))
-    return sites.groupBy(*_TEST, x.alias("x"), y.alias("y")).agg(
+
+
+def _pool_sites(framed: DataFrame) -> DataFrame:
+    x = F.expr("floor(easting / cell_metres) - first_x AS x")
+    y = F.expr("floor(northing / cell_metres) - first_y AS y")
+    return framed.groupBy(*_MAP, x, y).agg(
         F.count("*").alias("sites"),
         F.sum("median").alias("total"),
         F.expr("sum(median * median)").alias("squares"),
@@ -105,7 +142,7 @@ def _fit_covariance(cells: DataFrame) -> DataFrame:
     """For each test, the ``sill`` and ``range`` that best match the covariances at a few lags."""
     own_squares = "(squares - 2 * level * total + sites * level * level)"
     within = cells.selectExpr(
-        *_TEST,
+        *_MAP,
         "variance",
         f"{_WITHIN_CELL}D AS lag",
         "sites * (sites - 1) / 2 AS pairs",
@@ -113,23 +150,23 @@ def _fit_covariance(cells: DataFrame) -> DataFrame:
     )
     offsets = ", ".join(f"({lag}, 0), (0, {lag})" for lag in _LAGS)
     shifted = cells.selectExpr("*", f"inline(array({offsets})) AS (dx, dy)").selectExpr(
-        *_TEST, "x + dx AS x", "y + dy AS y", "dx + dy AS lag", "sites AS n", "excess AS other"
+        *_MAP, "x + dx AS x", "y + dy AS y", "dx + dy AS lag", "sites AS n", "excess AS other"
     )
-    between = cells.join(shifted, [*_TEST, *_CELL]).selectExpr(
-        *_TEST, "variance", "lag", "sites * n AS pairs", "excess * other AS products"
+    between = cells.join(shifted, [*_MAP, *_CELL]).selectExpr(
+        *_MAP, "variance", "lag", "sites * n AS pairs", "excess * other AS products"
     )
     sill = f"least(greatest(try_divide(agreement, weight), 0), {_MAX_SMOOTH_SHARE} * variance)"
     misfit = "sill * sill * weight - 2 * sill * agreement"
     return (
         within.unionByName(between)
         .withColumn("range", F.explode(constant(_RANGES)))
-        .groupBy(*_TEST, "variance", "range")
+        .groupBy(*_MAP, "variance", "range")
         .agg(
             F.expr("sum(products * exp(-lag / range))").alias("agreement"),
             F.expr("sum(pairs * exp(-2 * lag / range))").alias("weight"),
         )
         .withColumn("sill", F.expr(sill))
-        .groupBy(*_TEST)
+        .groupBy(*_MAP)
         .agg(F.expr(f"min_by((sill, range), ({misfit}, range))").alias("best"))
-        .select(*_TEST, "best.*")
+        .select(*_MAP, "best.*")
     )

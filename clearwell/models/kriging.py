@@ -12,25 +12,30 @@ from pyspark import cloudpickle
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 PREDICTIONS = (
-    "test STRING, unit STRING, x BIGINT, y BIGINT, nearby_sites BIGINT, "
-    "value DOUBLE, deviation DOUBLE"
+    "sample_type STRING, test STRING, unit STRING, cell_metres BIGINT, x BIGINT, y BIGINT, "
+    "nearby_sites BIGINT, value DOUBLE, deviation DOUBLE"
 )
+_CARRIED = ("sample_type", "test", "unit", "cell_metres")
 
 
 def predict_tile(cells: pa.Table) -> pa.Table:
-    """The expected ``value`` of a new site, and its ``deviation``, in each cell near the data."""
+    """The expected ``value`` of a new site, and its ``deviation``, in each cell of the tile.
+
+    One row without sites stands for the tile itself, so that a tile with no data is filled too.
+    """
     (model,) = cells.slice(0, 1).to_pylist()
+    cells = cells.filter(cells["sites"].is_valid())
     sill, variance = model["sill"], model["variance"]
     size, reach = model["tile_size"], model["reach"]
     sites = cells["sites"].to_numpy()
     known = np.column_stack([cells["x"].to_numpy(), cells["y"].to_numpy()])
     corner = size * np.array([model["tile_x"], model["tile_y"]])
-    wanted = corner + np.indices((size, size)).reshape(2, -1).T
+    shape = np.minimum(size, np.array([model["width"], model["height"]]) - corner)
+    wanted = corner + np.indices(shape).reshape(2, -1).T
 
-    nearby_sites = (_distances(wanted, known) <= reach) @ sites
-    wanted = wanted[nearby_sites > 0]
+    distances = _distances(known, wanted)
     between = sill * np.exp(-_distances(known, known) / model["range"])
-    towards = sill * np.exp(-_distances(known, wanted) / model["range"])
+    towards = sill * np.exp(-distances / model["range"])
     weights = np.linalg.solve(between + np.diag((variance - sill) / sites), towards)
     # The last term is the uncertainty of the test's mean, where the prediction leans on it.
     remaining = (
@@ -40,11 +45,10 @@ def predict_tile(cells: pa.Table) -> pa.Table:
     )
     return pa.table(
         {
-            "test": pa.repeat(model["test"], len(wanted)),
-            "unit": pa.repeat(model["unit"], len(wanted)),
-            "x": wanted[:, 0],
-            "y": wanted[:, 1],
-            "nearby_sites": nearby_sites[nearby_sites > 0],
+            **{name: pa.repeat(model[name], len(wanted)) for name in _CARRIED},
+            "x": wanted[:, 0] + model["first_x"],
+            "y": wanted[:, 1] + model["first_y"],
+            "nearby_sites": sites @ (distances <= reach),
             "value": model["level"] + (cells["excess"].to_numpy() / sites) @ weights,
             "deviation": np.sqrt(remaining),
         }
@@ -52,4 +56,4 @@ def predict_tile(cells: pa.Table) -> pa.Table:
 
 
 def _distances(first: np.ndarray, second: np.ndarray) -> np.ndarray:
-    return np.linalg.norm(first[:, None] - second[None, :], axis=2)
+    return np.sqrt(sum(np.subtract.outer(first[:, axis], second[:, axis]) ** 2 for axis in (0, 1)))

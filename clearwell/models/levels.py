@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import math
 from datetime import date
+from functools import partial
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,15 +14,15 @@ from clearwell.analysis import kernels
 from clearwell.functions.literals import constant
 from clearwell.models import censored
 from clearwell.rules import WATER_TEMPERATURE
+from clearwell.scale.concurrent import run_together
+from clearwell.scale.hot_keys import find_hot_keys
+from clearwell.scale.scratch import stored
 from clearwell.schema import SERIES, STATION
+from clearwell.sources.tables import small_table
 
 _RADIANS_PER_DAY = 2 * math.pi / 365.25
 _COMMON_YEAR = 2001
 
-# Detection limits that agree to one part in this many are merged at their mean. This bounds the
-# rows per test however many different limits were reported, and moves the fit by about 1e-9.
-_LIMIT_RESOLUTION = 10_000
-
 
 def year_indices(readings: DataFrame) -> DataFrame:
     """Each test's level by year, free of the effect of stations joining and leaving.
@@ -56,14 +58,16 @@ def fit_censored_lognormal(
 ) -> DataFrame:
     """The maximum-likelihood lognormal of each test that has results beyond a method's limit.
 
-    A test needs ``min_measured`` measured results that span a ratio above ``min_ratio``.
+    A test needs ``min_measured`` measured results that span a ratio above ``min_ratio``. Every
+    limit counts with its exact value. A test with too many distinct limits for one task has each
+    step of its fit added up across tasks. A fit that does not converge fails the job.
     """
     side = F.expr("CASE qualifier WHEN '<' THEN 1 WHEN '>' THEN -1 ELSE 0 END")
     # The measured results of a test shrink to one row, and the others to one row per limit.
-    summary = (
+    summary = stored(
         readings.where("result > 0")
         .select("test", side.alias("side"), "result", F.ln("result").alias("value"))
-        .groupBy("test", "side", F.expr(f"side * floor(value * {_LIMIT_RESOLUTION}) AS band"))
+        .groupBy("test", "side", F.expr("side * result AS signed_limit"))
         .agg(
             F.count("*").alias("count"),
             F.avg("value").alias("mean"),
@@ -72,7 +76,14 @@ def fit_censored_lognormal(
         )
         .withColumn("suffices", F.expr(f"side = 0 AND count >= {min_measured} AND varies"))
     )
-    fits = summary.groupBy("test").applyInArrow(censored.fit_normal, censored.FIT)
+    large = find_hot_keys(summary, ["test"])
+    ordinary = summary if large is None else large.outside(summary)
+    fits = ordinary.groupBy("test").applyInArrow(censored.fit_normal, censored.FIT)
+    if large is not None:
+        spark = readings.sparkSession
+        tests = (summary.where(F.col("test").eqNullSafe(row.test)) for row in large.table.collect())
+        found = run_together(spark, [partial(_fit_across_tasks, rows) for rows in tests])
+        fits = fits.union(small_table(spark, list(filter(None, found)), censored.FIT))
     return fits.selectExpr(
         "test",
         "row_count",
@@ -82,6 +93,20 @@ def fit_censored_lognormal(
     )
 
 
+def _fit_across_tasks(summary: DataFrame) -> tuple | None:
+    limits = stored(summary.where("side != 0").select("side", "count", "mean"))
+    measured = summary.where("suffices").first()
+    if measured is None:
+        return None
+
+    def terms(point: np.ndarray) -> np.ndarray:
+        add = partial(censored.terms_by_batch, measured=measured.asDict(), point=point)
+        parts = limits.mapInArrow(add, ", ".join(f"{name} DOUBLE" for name in censored.TERMS))
+        return np.array(parts.groupBy().sum().first())
+
+    return censored.fit(measured.asDict(), limits.agg(F.sum("count")).first()[0], terms)
+
+
 def forecast_temperatures(
     readings: DataFrame, min_rows: int = 12, min_months: int = 6
 ) -> DataFrame:

@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from clearwell.analysis.readings import load_readings
 from clearwell.models import interpolation, levels, prediction, structure
 from clearwell.models.features import CORE_TESTS, core_features
-from clearwell.rules import LINEAR_SCALE_TESTS, PANEL_TESTS, WATER_TEMPERATURE
+from clearwell.rules import WATER_TEMPERATURE
 from clearwell.schema import RESULT_KEY, SERIES
+from clearwell.sources.tables import read_table
 
 
 def site_adjusted_year_effects(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,10 +61,14 @@ def site_chemistry_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def interpolate_concentration_map(spark: SparkSession, data_dir: str) -> DataFrame:
-    """River concentrations of the panel tests on a 5 km grid, with 90 percent intervals."""
-    tests = [test for test in PANEL_TESTS if test not in LINEAR_SCALE_TESTS]
+    """A gridded map of every concentration in every kind of water, with 90 percent intervals."""
     columns = ("sample_type", "test", "unit", "result", "easting", "northing")
-    return interpolation.interpolate_map(load_readings(spark, data_dir, *columns, tests=tests))
+    return interpolation.interpolate_map(load_readings(spark, data_dir, *columns))
+
+
+def survey_concentration_map(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same maps from the regional survey, whose sites are denser than the network's."""
+    return interpolation.interpolate_map(read_table(spark, data_dir, "survey_readings"))
 
 
 def _samples(spark: SparkSession, data_dir: str) -> DataFrame:

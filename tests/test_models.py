@@ -10,9 +10,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from clearwell.analysis.readings import load_readings
-from clearwell.models import interpolation, levels, prediction, structure
+from clearwell.models import censored, interpolation, levels, prediction, structure
 from clearwell.models.features import CORE_TESTS, FEATURES, core_features
 from clearwell.schema import RESULT_KEY, SAMPLE, STATION
+from clearwell.sources.tables import read_table
 from tests.support import assert_same, reading_frame
 
 NAMES = list(FEATURES)
@@ -166,8 +167,15 @@ def test_year_indices_equal_a_regression_on_dummies(spark):
     assert indices[indices.test == "Zinc"].year_index.tolist() == [1]
 
 
+def test_a_censored_fit_that_does_not_converge_fails(spark, monkeypatch):
+    monkeypatch.setattr(censored, "MAX_STEPS", 1)
+    rows = [{"result": float(x), "qualifier": "<" if x < 5 else None} for x in range(1, 20)]
+    with pytest.raises(Exception, match="Chloride did not converge"):
+        levels.fit_censored_lognormal(reading_frame(spark, rows)).collect()
+
+
 @pytest.mark.parametrize("limits", [(0.5, 1, 2), (20, 30), (1e-40,)])
-def test_the_censored_fit_is_the_peak_of_the_likelihood(spark, limits):
+def test_the_censored_fit_is_the_peak_of_the_likelihood(spark, limits, any_size):
     draw = np.random.default_rng(2)
     rows = [{"result": limits[0], "qualifier": "<"}]
     for value in draw.lognormal(0.5, 1.5, 600):
@@ -221,7 +229,7 @@ def test_the_map_predicts_held_out_sites_with_honest_intervals(spark):
     odd += [{"test": "Flat", "result": 2.0, "easting": 9e4 * i, "northing": 0.0} for i in range(6)]
     readings = reading_frame(spark, known.to_dict("records") + odd)
 
-    grid = interpolation.interpolate_map(readings, "CANAL WATER").toPandas()
+    grid = interpolation.interpolate_map(readings).toPandas()
 
     assert not grid.duplicated(["test", "easting", "northing"]).any()
     assert grid[grid.test == "Flat"].estimate.unique() == pytest.approx(2)
@@ -231,3 +239,39 @@ def test_the_map_predicts_held_out_sites_with_honest_intervals(spark):
     error = np.log10(checked.estimate / checked.result).abs().mean()
     assert error < 0.45 * (np.log10(checked.result) - np.log10(known.result).mean()).abs().mean()
     assert 0.82 < checked.result.between(checked.low, checked.high).mean() < 0.98
+
+
+def test_every_concentration_of_every_sample_type_is_mapped_across_its_gaps(spark):
+    streets = [(dx, dy) for dx in range(0, 25, 5) for dy in range(0, 25, 5)]
+    towns = [(x + dx, dy, level) for x, level in ((0, 1.0), (300, 100.0)) for dx, dy in streets]
+    sites = [{"easting": 1e3 * x, "northing": 1e3 * y, "result": level} for x, y, level in towns]
+    kinds = [("GROUNDWATER", "Atrazine", "mg/l"), ("SEA WATER", "Coliforms", "no/100ml")]
+    unmapped = [("SEA WATER", "Turbidity", "NTU"), ("SEA WATER", "Flow", "l/s"), (None, "X", "mg/l")]
+    labels = (dict(zip(("sample_type", "test", "unit"), k, strict=True)) for k in kinds + unmapped)
+    readings = reading_frame(spark, [site | label for label in labels for site in sites])
+
+    maps = interpolation.interpolate_map(readings).toPandas().groupby(["sample_type", "test", "unit"])
+
+    assert dict(maps.size()) == dict.fromkeys(kinds, 65 * 5)
+    row = maps.get_group(kinds[0]).query("northing == 12500").set_index("easting")
+    town, gap = row.loc[12_500], row.loc[162_500]
+    assert (town.estimate, gap.estimate) == pytest.approx((1, 10), rel=0.1)
+    assert gap.nearby_sites == 0 and gap.high / gap.low > 10 * town.high / town.low
+
+
+def test_the_survey_map_predicts_held_out_sites(spark, data_root):
+    survey = read_table(spark, str(data_root / "sf0.1"), "survey_readings").where("unit = 'mg/l'")
+    is_known = F.expr("pmod(xxhash64(easting, northing), 5) > 0")
+    held_out = survey.where(~is_known & F.expr("result BETWEEN 1e-9 AND 1e9")).toPandas()
+    keys = ["sample_type", "test", "unit"]
+
+    grid = interpolation.interpolate_map(survey.where(is_known)).toPandas()
+
+    placed = held_out.merge(grid[[*keys, "cell_metres"]].drop_duplicates())
+    for axis in ("easting", "northing"):
+        placed[axis] = (placed[axis] // placed.cell_metres + 0.5) * placed.cell_metres
+    checked = placed.merge(grid).assign(value=lambda rows: np.log10(rows.result))
+    spread = (checked.value - checked.groupby(keys).value.transform("median")).abs().mean()
+    assert len(checked) > 0.95 * len(held_out)
+    assert (checked.value - np.log10(checked.estimate)).abs().mean() < 0.7 * spread
+    assert 0.8 < checked.result.between(checked.low, checked.high).mean() < 0.98
