@@ -32,6 +32,11 @@ class Files:
         system, location = self._resolve(path)
         return system.exists(location)
 
+    def size(self, path: str) -> int:
+        """The bytes of a file, or of all files beneath a folder."""
+        system, location = self._resolve(path)
+        return system.getContentSummary(location).getLength()
+
     def file_names(self, folder: str) -> list[str]:
         """The sorted names of the plain files directly inside ``folder``."""
         system, location = self._resolve(folder)

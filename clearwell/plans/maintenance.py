@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import json
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clearwell.files import Files, join_path
+from clearwell.functions.literals import one_of
 from clearwell.operators.cleaning import assess_rows
 from clearwell.operators.columns import dataset_columns
 from clearwell.operators.dedup import keep_first
@@ -18,8 +20,9 @@ from clearwell.plans.options import DEFAULT_OPTIONS, BuildOptions
 from clearwell.rules import DEFAULT_RULES, Rules
 from clearwell.scale.concurrent import run_together
 from clearwell.scale.lookup import Lookup
-from clearwell.scale.scratch import measured, scratch_scope
+from clearwell.scale.scratch import measured, scratch_scope, stored
 from clearwell.schema import MEASURED_FIELDS, RESULT_KEY, SOURCE_ORDER
+from clearwell.settings import GROUP_ROWS
 from clearwell.sinks.dataset import write_dataset
 from clearwell.sinks.keyed_table import KeyedTable
 from clearwell.sinks.layout import OutputLayout
@@ -27,6 +30,9 @@ from clearwell.sinks.layout import OutputLayout
 _OPTIONS_FILE = "options.json"
 _SAVED_OPTIONS = ("mode", "min_test_count", "flag_outliers")
 
+# The fewest and the most buckets of a ledger. The most also bounds every list in a scan's filter.
+_MIN_BUCKETS, _MAX_BUCKETS = 8, 1 << 16
+
 _UNREVISED = (
     "false AS is_withdrawn",
     "CAST(NULL AS TIMESTAMP_NTZ) AS revised_at",
@@ -42,15 +48,21 @@ class MaintainedDataset:
     test that becomes frequent brings its earlier rows along. An update cleans again only the
     records that share a result key with a changed one, and writes only those keys.
 
+    The ledger is cut into buckets by result key, and an index, in buckets by id, tells where each
+    record is. An update reads only the buckets that it touches.
+
     An update writes the dataset last, and the dataset's version is the one that counts. An update
     that stops before then has no effect, and one that is repeated finds nothing to do.
     """
 
-    def __init__(self, spark: SparkSession, path: str, options: BuildOptions) -> None:
+    def __init__(self, spark: SparkSession, path: str, options: BuildOptions, buckets: int) -> None:
         """Use :meth:`create` or :meth:`open`."""
         self._spark = spark
         self._options = options
-        self._ledger = KeyedTable(spark, join_path(path, "ledger"), ["is_late", "record_id"])
+        self._buckets = buckets
+        bucketed = partial(KeyedTable, spark, partition_by="bucket")
+        self._ledger = bucketed(join_path(path, "ledger"), ["is_late", "record_id"])
+        self._index = bucketed(join_path(path, "record_index"), ["record_id"])
         self._counts = KeyedTable(spark, join_path(path, "test_counts"), ["test"])
         self._dataset = KeyedTable(spark, join_path(path, "dataset"), RESULT_KEY)
 
@@ -65,11 +77,13 @@ class MaintainedDataset:
         files, options_file = Files(raw.sparkSession), join_path(path, _OPTIONS_FILE)
         if files.exists(options_file):
             raise FileExistsError(f"There is already a dataset at {path}")
-        dataset = cls(raw.sparkSession, path, options)
+        needed = raw.count() // GROUP_ROWS.of(raw.sparkSession)
+        buckets = min(max(needed, _MIN_BUCKETS), _MAX_BUCKETS)
+        dataset = cls(raw.sparkSession, path, options, buckets)
         dataset._fill(raw)
         # Written last, so that a creation which stopped midway can simply be run again.
         saved = {name: getattr(options, name) for name in _SAVED_OPTIONS}
-        files.write_text(options_file, json.dumps(saved))
+        files.write_text(options_file, json.dumps({**saved, "buckets": buckets}))
         return dataset
 
     @classmethod
@@ -81,7 +95,8 @@ class MaintainedDataset:
         if not files.exists(options_file):
             raise FileNotFoundError(f"There is no dataset at {path}")
         saved = json.loads(files.read_text(options_file))
-        return cls(spark, path, BuildOptions(**saved, rules=rules))
+        buckets = saved.pop("buckets")
+        return cls(spark, path, BuildOptions(**saved, rules=rules), buckets)
 
     @property
     def version(self) -> int:
@@ -100,12 +115,15 @@ class MaintainedDataset:
         """Add the messages of a late feed that are not known yet.
 
         They rank after all original measurements, and among themselves by time of arrival.
+        Messages with the same ``late_id`` must be copies of each other.
         """
         origin = ("late_id AS record_id", "file_year", "true AS is_late", "received_at")
         messages = late.selectExpr(*origin, *MEASURED_FIELDS, *_UNREVISED)
-        known = self._ledger.read(self.version).where("is_late").select("record_id")
-        fresh = messages.dropDuplicates(["record_id"]).join(known, "record_id", "left_anti")
-        self._update(self._with_key_hash(fresh).withColumn("count_change", F.lit(1)))
+        with scratch_scope():
+            arrived = stored(self._with_key_hash(messages.dropDuplicates(["record_id"])))
+            known = self._with_keys_of(arrived, self.version).where("is_late").select("record_id")
+            fresh = arrived.join(known, "record_id", "left_anti")
+            self._update(fresh.withColumn("count_change", F.lit(1)))
 
     def apply_revisions(self, revisions: DataFrame) -> None:
         """Amend or withdraw original measurements. A record's latest revision always wins."""
@@ -119,15 +137,18 @@ class MaintainedDataset:
             "record_id", F.struct(*revised).alias("new")
         )
         is_newer = "(new.revised_at, new.revision_id) > (revised_at, revision_id)"
-        changed = (
-            self._ledger.read(self.version)
-            .where("NOT is_late")
-            .join(news, "record_id")
-            .where(f"revised_at IS NULL OR {is_newer}")
-            .withColumn("count_change", F.expr("int(is_withdrawn) - int(new.is_withdrawn)"))
-            .withColumns({name: F.col(f"new.{name}") for name in revised})
-        )
-        self._update(changed.drop("new"))
+        with scratch_scope():
+            news = Lookup(news, ["record_id"])
+            wanted = self._in_buckets_of(news.table, F.xxhash64("record_id"))
+            located = stored(news.join(self._index.read().where(wanted), "left_semi"))
+            originals = self._with_keys_of(located, self.version).where("NOT is_late")
+            changed = (
+                news.join(originals, costly=True)
+                .where(f"revised_at IS NULL OR {is_newer}")
+                .withColumn("count_change", F.expr("int(is_withdrawn) - int(new.is_withdrawn)"))
+                .withColumns({name: F.col(f"new.{name}") for name in revised})
+            )
+            self._update(changed.drop("new"))
 
     def superseded_paths(self) -> list[str]:
         """The folders that only earlier versions need, for a retention job to expire."""
@@ -139,17 +160,38 @@ class MaintainedDataset:
     def _with_key_hash(self, records: DataFrame) -> DataFrame:
         """Add a hash of the result key. A collision only makes an update redo one more key."""
         assessed = assess_rows(records, rules=self._options.rules)
-        return assessed.select(*records.columns, F.xxhash64(*RESULT_KEY).alias("key_hash"))
+        hashed = assessed.select(*records.columns, F.xxhash64(*RESULT_KEY).alias("key_hash"))
+        return hashed.withColumn("bucket", self._bucket(F.col("key_hash")))
+
+    def _bucket(self, hashed: Column) -> Column:
+        return F.pmod(hashed, F.lit(self._buckets)).cast("int").alias("bucket")
+
+    def _in_buckets_of(self, rows: DataFrame, hashed: Column) -> Column:
+        """A filter that lets a scan skip the buckets that none of ``rows`` falls into."""
+        touched = rows.select(self._bucket(hashed)).distinct().collect()
+        return one_of("bucket", [row.bucket for row in touched])
+
+    def _with_keys_of(self, rows: DataFrame, version: int) -> DataFrame:
+        """The records of the ledger that share their ``key_hash`` with one of ``rows``."""
+        keys = Lookup(rows.select("key_hash").distinct(), ["key_hash"])
+        wanted = self._in_buckets_of(keys.table, F.col("key_hash"))
+        return self._ledger.read(version, lambda part: keys.join(part.where(wanted), "left_semi"))
 
     def _fill(self, raw: DataFrame) -> None:
         options = self._options
         origin = ("false AS is_late", "CAST(NULL AS TIMESTAMP_NTZ) AS received_at")
         records = raw.selectExpr(*SOURCE_ORDER, *origin, *MEASURED_FIELDS, *_UNREVISED)
+
+        def fill_ledger() -> None:
+            self._ledger.create(0, self._with_key_hash(records))
+            by_id = self._bucket(F.xxhash64("record_id"))
+            self._index.create(0, self._ledger.read().select("record_id", "key_hash", by_id))
+
         with scratch_scope():
             run_together(
                 self._spark,
                 [
-                    lambda: self._ledger.create(0, self._with_key_hash(records)),
+                    fill_ledger,
                     lambda: self._counts.create(0, count_raw_tests(records, options.rules)),
                     lambda: self._dataset.create(0, dataset_columns(final_rows(records, options))),
                 ],
@@ -158,20 +200,18 @@ class MaintainedDataset:
     def _update(self, changes: DataFrame) -> None:
         """Store new states of records; ``count_change`` is what each adds to its test's count."""
         version = self.version + 1
-        with scratch_scope():
-            changed = measured(changes)
-            if changed.row_count == 0:
-                return
-            run_together(
-                self._spark,
-                [
-                    lambda: self._ledger.merge(version, changed.table.drop("count_change")),
-                    lambda: self._counts.merge(version, self._new_counts(version, changed.table)),
-                ],
-            )
-            keys = Lookup(self._touched_keys(version, changed.table), ["key_hash"])
-            records = self._ledger.read(version, lambda rows: keys.join(rows, "left_semi"))
-            self._dataset.merge(version, self._winners(version, records), F.isnull("result"))
+        changed = measured(changes)
+        if changed.row_count == 0:
+            return
+        run_together(
+            self._spark,
+            [
+                lambda: self._ledger.merge(version, changed.table.drop("count_change")),
+                lambda: self._counts.merge(version, self._new_counts(version, changed.table)),
+            ],
+        )
+        records = self._with_keys_of(self._touched_keys(version, changed.table), version)
+        self._dataset.merge(version, self._winners(version, records), F.isnull("result"))
         for table in self._tables():
             table.compact()
 
@@ -191,9 +231,9 @@ class MaintainedDataset:
             tests = both.where(is_frequent).groupBy(F.col("test").alias("test_definition")).count()
             crossed = Lookup(tests.where("count = 1"), ["test_definition"])
             if crossed.row_count:
-                records = self._ledger.read(version, lambda rows: crossed.join(rows, "left_semi"))
+                records = self._ledger.read(version, partial(_of_tests, tests=crossed))
                 touched = touched.union(records.select("key_hash"))
-        return touched.distinct()
+        return touched
 
     def _winners(self, version: int, records: DataFrame) -> DataFrame:
         """One row for each key of ``records``; its result is null if none of them is usable."""
@@ -205,3 +245,11 @@ class MaintainedDataset:
         file_order = F.expr("if(is_late, NULL, file_year)")
         order = [F.isnull("result"), "is_late", "received_at", file_order, "record_id"]
         return dataset_columns(with_wgs84(drop_copies(assessed, options, order)))
+
+
+def _of_tests(records: DataFrame, tests: Lookup) -> DataFrame:
+    if tests.row_count > _MAX_BUCKETS:
+        return tests.join(records, "left_semi")
+    # These tests are rare, so a list lets Parquet's dictionaries rule out nearly all row groups.
+    names = [row.test_definition for row in tests.table.collect()]
+    return records.where(one_of("test_definition", names))

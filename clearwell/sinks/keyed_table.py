@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import itertools
 from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,8 +16,20 @@ from clearwell.scale.hot_keys import join_nulls_equal
 _COMMITTED = "_COMMITTED"
 _SCHEMA = "_SCHEMA"
 _SNAPSHOTS = "snapshots"
+_MERGED = "merged"
 _CHANGES = "changes"
 
+# A snapshot is rewritten only once the changes since have reached this share of its size.
+_SNAPSHOT_SHARE = 0.25
+
+
+class _Part(NamedTuple):
+    """A folder that holds the versions from ``first`` to ``last``."""
+
+    kind: str
+    first: int
+    last: int
+
 
 class KeyedTable:
     """A table with one row per key, nulls being equal, for a single writer.
@@ -25,26 +38,32 @@ class KeyedTable:
     on the size of the table. A version counts once its marker file is there. A write that stopped
     midway is thus never seen, and writing the same version again is harmless.
 
-    :meth:`compact` folds the changes into a new snapshot, which bounds the work of a reader.
-    Nothing is ever deleted here; see :meth:`superseded_paths`.
+    Snapshots have a folder for each value of ``partition_by``, which a reader's filter can skip.
+    :meth:`compact` bounds the work of a reader. Nothing is ever deleted here; see
+    :meth:`superseded_paths`.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, keys: Sequence[str], max_pending: int = 16
+        self,
+        spark: SparkSession,
+        path: str,
+        keys: Sequence[str],
+        max_pending: int = 16,
+        partition_by: str | None = None,
     ) -> None:
         self._spark = spark
         self._files = Files(spark)
         self._path = path
         self._keys = list(keys)
         self._max_pending = max_pending
+        self._partition_by = partition_by
 
     def latest_version(self) -> int | None:
         """The highest committed version, or ``None`` if the table does not exist yet."""
         try:
-            base, pending = self._plan(None)
+            return self._plan(None)[-1].last
         except FileNotFoundError:
             return None
-        return base + len(pending)
 
     def read(
         self, as_of: int | None = None, narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows
@@ -54,19 +73,19 @@ class KeyedTable:
         ``narrow`` filters the files before the changes are merged in, which keeps that join small.
         It may look only at columns that never change for a key.
         """
-        base, pending = self._plan(as_of)
-        snapshot = narrow(self._load(_SNAPSHOTS, [base]))
+        base, *pending = self._plan(as_of)
+        snapshot = narrow(self._load([base]))
         if not pending:
             return snapshot
-        changes = narrow(self._load(_CHANGES, pending))
+        changes = narrow(self._load(pending))
         untouched = join_nulls_equal(snapshot, changes.select(*self._keys), self._keys, "left_anti")
         if len(pending) > 1:
-            changes = keep_first(changes, self._keys, [F.desc("_version")])
+            changes = self._newest(changes)
         return untouched.unionByName(changes.where("NOT _deleted").drop("_version", "_deleted"))
 
     def create(self, version: int, rows: DataFrame) -> None:
         """Make ``rows`` the whole content of the table."""
-        self._save(_SNAPSHOTS, version, rows)
+        self._save(_Part(_SNAPSHOTS, version, version), rows, self._partition_by)
 
     def merge(self, version: int, changes: DataFrame, delete: Column | None = None) -> None:
         """Insert or update each row of ``changes``, or delete its key where ``delete`` holds.
@@ -75,55 +94,78 @@ class KeyedTable:
         """
         delete = F.lit(False) if delete is None else delete
         try:
-            base, pending = self._plan(None)
+            latest = self._plan(None)[-1]
         except FileNotFoundError:
             self.create(version, changes.where(~delete))
             return
-        following = base + len(pending) + 1
-        if version not in [*pending[-1:], following]:
-            raise ValueError(f"The next version of {self._path} is {following}, not {version}")
-        marked = changes.withColumns({"_version": F.lit(version), "_deleted": delete})
-        self._save(_CHANGES, version, marked)
+        part = _Part(_CHANGES, version, version)
+        if version != latest.last + 1 and part != latest:
+            raise ValueError(f"The next version of {self._path} is {latest.last + 1}, not {version}")
+        self._save(part, changes.withColumns({"_version": F.lit(version), "_deleted": delete}))
 
     def compact(self) -> None:
-        """Write a new snapshot if ``max_pending`` changes have come since the last."""
-        _, pending = self._plan(None)
-        if len(pending) >= self._max_pending:
-            self.create(pending[-1], self.read())
+        """Once ``max_pending`` single changes have come, merge them with each other.
+
+        Earlier merged changes join in if they are no larger, and the snapshot only if the changes
+        amount to a good share of it. A row is thus rewritten a logarithmic number of times, and a
+        reader meets a logarithmic number of folders.
+        """
+        base, *pending = self._plan(None)
+        singles = sum(part.kind == _CHANGES for part in pending)
+        if singles < self._max_pending:
+            return
+        sizes = [self._files.size(self._folder(part)) for part in pending]
+        if sum(sizes) >= _SNAPSHOT_SHARE * self._files.size(self._folder(base)):
+            self.create(pending[-1].last, self.read())
+            return
+        start = len(pending) - singles
+        while start > 0 and sizes[start - 1] <= sum(sizes[start:]):
+            start -= 1
+        merged = _Part(_MERGED, pending[start].first, pending[-1].last)
+        self._save(merged, self._newest(self._load(pending[start:])))
 
     def superseded_paths(self) -> list[str]:
-        """The folders that the latest snapshot replaces, for a retention job to expire."""
-        base, _ = self._plan(None)
-        older = {_SNAPSHOTS: base - 1, _CHANGES: base}
-        return [self._folder(k, v) for k, last in older.items() for v in self._versions(k, last)]
-
-    def _plan(self, as_of: int | None) -> tuple[int, list[int]]:
-        """The snapshot to start from, and the changes to merge into it."""
-        snapshots = self._versions(_SNAPSHOTS, as_of)
-        if not snapshots:
+        """The folders that the latest version does not need, for a retention job to expire."""
+        needed = self._plan(None)
+        parts = itertools.chain(*map(self._parts, (_SNAPSHOTS, _MERGED, _CHANGES)))
+        return [self._folder(p) for p in parts if p not in needed and p.last <= needed[-1].last]
+
+    def _newest(self, changes: DataFrame) -> DataFrame:
+        return keep_first(changes, self._keys, [F.desc("_version")])
+
+    def _plan(self, as_of: int | None) -> list[_Part]:
+        """The snapshot to start from, and then the fewest parts that hold all later changes."""
+        plan = self._parts(_SNAPSHOTS, as_of)[-1:]
+        if not plan:
             raise FileNotFoundError(f"There is no table at {self._path}")
+        longest = {part.first: part for part in self._parts(_MERGED, as_of)}
         # Versions have no gaps, so the long list of older changes need not be read.
-        base = snapshots[-1]
-        later = itertools.count(base + 1) if as_of is None else range(base + 1, as_of + 1)
-        return base, list(itertools.takewhile(self._has_change, later))
-
-    def _has_change(self, version: int) -> bool:
-        return self._files.exists(join_path(self._folder(_CHANGES, version), _COMMITTED))
-
-    def _versions(self, kind: str, up_to: int | None = None) -> list[int]:
+        while as_of is None or plan[-1].last < as_of:
+            version = plan[-1].last + 1
+            part = longest.get(version, _Part(_CHANGES, version, version))
+            if not self._files.exists(join_path(self._folder(part), _COMMITTED)):
+                break
+            plan.append(part)
+        return plan
+
+    def _parts(self, kind: str, up_to: int | None = None) -> list[_Part]:
         names = self._files.folders_holding(join_path(self._path, kind), _COMMITTED)
-        return [version for version in map(int, names) if up_to is None or version <= up_to]
-
-    def _folder(self, kind: str, version: int) -> str:
-        return join_path(self._path, kind, f"{version:010d}")
-
-    def _save(self, kind: str, version: int, rows: DataFrame) -> None:
-        folder = self._folder(kind, version)
-        rows.write.mode("overwrite").parquet(folder, compression="zstd")
+        parts = (_Part(kind, int(name.split("-")[0]), int(name.split("-")[-1])) for name in names)
+        return [part for part in parts if up_to is None or part.last <= up_to]
+
+    def _folder(self, part: _Part) -> str:
+        name = "-".join(f"{version:010d}" for version in sorted({part.first, part.last}))
+        return join_path(self._path, part.kind, name)
+
+    def _save(self, part: _Part, rows: DataFrame, partition_by: str | None = None) -> None:
+        folder, writer = self._folder(part), rows.write
+        if partition_by:
+            writer = rows.hint("rebalance", partition_by).write.partitionBy(partition_by)
+        writer.mode("overwrite").parquet(folder, compression="zstd")
         self._files.write_text(join_path(folder, _SCHEMA), rows.schema.toNullable().toDDL())
         self._files.write_text(join_path(folder, _COMMITTED), "")
 
-    def _load(self, kind: str, versions: Sequence[int]) -> DataFrame:
-        folders = [self._folder(kind, version) for version in versions]
+    def _load(self, parts: Sequence[_Part]) -> DataFrame:
+        folders = list(map(self._folder, parts))
         schema = self._files.read_text(join_path(folders[-1], _SCHEMA))
         return self._spark.read.schema(schema).parquet(*map(escape_glob, folders))

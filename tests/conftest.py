@@ -10,11 +10,14 @@ import pytest
 from clearwell import local_session
 from clearwell.scale.scratch import scratch_scope
 from clearwell.settings import BROADCAST_BYTES, GROUP_ROWS, configured
+from tests.events import event_log_settings
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     settings = {"spark.driver.memory": "4g", "spark.sql.shuffle.partitions": "4"}
+    settings |= event_log_settings(tmp_path_factory.mktemp("events"))
+    settings |= {"spark.sql.maxMetadataStringLength": "400", "spark.sql.ui.explainMode": "simple"}
     session = local_session(os.cpu_count(), settings)
     session.sparkContext.setLogLevel("OFF")
     return session
@@ -22,6 +25,8 @@ def spark():
 
 @pytest.fixture(scope="session")
 def data_root() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 

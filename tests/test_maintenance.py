@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 
 from clearwell import BuildOptions, MaintainedDataset, read_dataset
 from clearwell.schema import INPUT_TABLES
+from clearwell.settings import GROUP_ROWS, configured
 from clearwell.sinks.keyed_table import KeyedTable
-from clearwell.sources.tables import small_table
+from clearwell.sources.tables import read_measurements, small_table
+from tests.events import scans_of
 from tests.support import START, assert_same, frame, late_frame, raw_frame
 
 THREE_ROWS = BuildOptions(min_test_count=3)
@@ -64,6 +66,37 @@ def test_a_keyed_table_upserts_deletes_and_compacts(spark, tmp_path):
             merge(out_of_turn, ("d", 7))
 
 
+def test_tiny_changes_never_rewrite_a_large_snapshot(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ["id"], max_pending=6)
+    table.create(0, spark.range(200_000).selectExpr("id", "xxhash64(id) AS x"))
+
+    for version in range(1, 41):
+        change = small_table(spark, [(0, version), (version, None)], "id LONG, x LONG")
+        table.merge(version, change.coalesce(1), F.isnull("x"))
+        table.compact()
+
+    folders = [path.parent for path in tmp_path.glob("*/*/_COMMITTED")]
+    assert [path.name for path in (tmp_path / "snapshots").iterdir()] == ["0000000000"]
+    assert len(folders) - len(table.superseded_paths()) <= 8
+    assert table.read().where("id <= 40").collect() == [(0, 40)]
+    assert table.read().count() == 200_000 - 40
+    assert table.read(as_of=15).where("id <= 15").collect() == [(0, 15)]
+
+
+def test_a_small_update_reads_a_small_share_of_the_ledger(spark, data_dir, tmp_path):
+    raw = read_measurements(spark, data_dir)
+    with configured(spark, {GROUP_ROWS.key: raw.count() // 100}):
+        dataset = MaintainedDataset.create(raw, str(tmp_path / "store"))
+    record_id = raw.where("test_definition = 'pH'").first().record_id
+
+    with scans_of(spark, "/store/") as scans:
+        dataset.apply_revisions(revisions(spark, (record_id, 1, "withdraw", None)))
+        dataset.merge_late(late_frame(spark, record("NEW", "pH", "7")))
+
+    assert dataset.version == 2
+    assert 0 < sum(scans) < raw.count() / 4 and scans[0] < raw.count() / 25
+
+
 def test_late_rows_merge_in_any_order_and_only_once(spark, tmp_path, monkeypatch):
     frequent = [record(site, "X", "1") for site in "ABC"]
     raw = raw_frame(spark, *frequent, record("A", "Y", "2"), record("B", "Y", ""))
