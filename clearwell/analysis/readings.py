@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from clearwell.functions.literals import one_of
 from clearwell.functions.numbers import is_finite
 from clearwell.operators.columns import blank_missing
+from clearwell.operators.units import raw_spellings
 from clearwell.plans.dataset import unique_rows
 from clearwell.rules import DEFAULT_RULES, LINEAR_SCALE_TESTS, Rules
 from clearwell.scale.lookup import Lookup
@@ -59,8 +60,14 @@ def load_readings(
     spark: SparkSession, data_dir: str, *columns: str, tests: Sequence[str] | None = None
 ) -> DataFrame:
     """The named columns of a data folder's readings, for all tests or for the given ones."""
-    final = unique_rows(read_measurements(spark, data_dir))
-    return select_readings(final if tests is None else final.where(one_of("test", tests)), columns)
+    raw = read_measurements(spark, data_dir)
+    return select_readings(unique_rows(raw) if tests is None else rows_of_tests(raw, tests), columns)
+
+
+def rows_of_tests(raw: DataFrame, tests: Sequence[str]) -> DataFrame:
+    """The final rows of some ``tests``. The rows of all others are left out by the scan."""
+    candidates = raw.where(one_of("test_definition", raw_spellings(tests)))
+    return unique_rows(candidates).where(one_of("test", tests))
 
 
 def analysis_value() -> Column:

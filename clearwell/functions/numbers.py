@@ -9,12 +9,21 @@ from pyspark.sql import functions as F
 
 _GUARD_DIGITS = 4
 
+# Numbers that differ by no more than this share are one value, reached by different arithmetic.
+_SAME_VALUE = 1e-9
+
 
 def is_finite(value: Column) -> Column:
     """False for the infinities and for NaN, which Spark sorts above them."""
     return F.abs(value) < math.inf
 
 
+def agree(first: Column, second: Column) -> Column:
+    """Whether two numbers are equal but for rounding. Null and infinities equal only themselves."""
+    close = F.abs(first - second) <= _SAME_VALUE * F.least(F.abs(first), F.abs(second))
+    return first.eqNullSafe(second) | (is_finite(first - second) & close).eqNullSafe(True)
+
+
 def floor_divide(value: Column, divisor: int) -> Column:
     """Integer division towards minus infinity, exact for any ``bigint``."""
     return F.call_function("div", value - F.pmod(value, F.lit(divisor)), F.lit(divisor))

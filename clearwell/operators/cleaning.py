@@ -16,7 +16,7 @@ from clearwell.operators.selection import ALL_TESTS, Selection
 from clearwell.rules import DEFAULT_RULES, Rules
 from clearwell.scale.lookup import Lookup
 
-_QUANTITY = ("test_definition", "unit_label")
+QUANTITY = ("test_definition", "unit_label")
 _PLACE = ("site_label", "material_label")
 
 
@@ -24,36 +24,39 @@ def clean_rows(
     raw: DataFrame, tests: Selection = ALL_TESTS, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """Filter, parse, convert and flag ``raw``, which may be a stream. Copies remain."""
-    named = tests.keep(with_short_names(raw, _QUANTITY))
+    named = tests.keep(with_short_names(raw, QUANTITY))
     return _clean_values(_clean_quantities(named, rules), rules)
 
 
 def clean_table(
-    raw: DataFrame,
-    tests: Selection = ALL_TESTS,
-    rules: Rules = DEFAULT_RULES,
-    min_test_count: int = 0,
+    raw: DataFrame, rules: Rules = DEFAULT_RULES, quantities: DataFrame | None = None
 ) -> DataFrame:
     """The same rows as :func:`clean_rows`, at less cost for a large stored table.
 
     Most rules look only at the test name and the unit, and these repeat endlessly. A first pass
-    over the two columns applies those rules once to each distinct pair. It also counts the rows,
-    so a ``min_test_count`` drops the rare tests at no further cost.
+    over the two columns applies those rules once to each distinct pair. Pass ``quantities``, from
+    :func:`usable_quantities`, if that pass has been made already or rare tests are to go.
     """
-    pairs = tests.keep(read_labels(count_quantities(raw), _QUANTITY, rules))
+    if quantities is None:
+        quantities = usable_quantities(count_quantities(raw), rules)
+    return _clean_values(Lookup(quantities, QUANTITY, nulls_equal=True).join(raw), rules)
+
+
+def usable_quantities(counts: DataFrame, rules: Rules, min_test_count: int = 0) -> DataFrame:
+    """The pairs of :func:`count_quantities` that pass the rules, with their clean labels."""
+    pairs = read_labels(counts, QUANTITY, rules)
     if min_test_count > 0:
         # By now a test has one row for each of its units, however common it is.
         totalled = pairs.withColumn("rows", F.sum("rows").over(Window.partitionBy("test")))
         pairs = totalled.where(f"test IS NOT NULL AND rows >= {min_test_count}")
-    quantities = Lookup(_clean_quantities(pairs.drop("rows"), rules), _QUANTITY, nulls_equal=True)
-    return _clean_values(quantities.join(raw), rules)
+    return _clean_quantities(pairs.drop("rows"), rules)
 
 
-def count_quantities(raw: DataFrame) -> DataFrame:
-    """The distinct pairs of raw test name and unit, with the ``rows`` of each."""
-    counted = raw.groupBy(*_QUANTITY).agg(F.count("*").alias("rows"))
+def count_quantities(raw: DataFrame, weight: str | None = None) -> DataFrame:
+    """The distinct pairs of raw test name and unit, with the ``rows``, or ``weight``, of each."""
+    counted = raw.groupBy(*QUANTITY).agg((F.sum(weight) if weight else F.count("*")).alias("rows"))
     # Tying the names to the count keeps Spark from pushing later filters down to every raw row.
-    return counted.withColumns({name: F.expr(f"if(rows > 0, {name}, NULL)") for name in _QUANTITY})
+    return counted.withColumns({name: F.expr(f"if(rows > 0, {name}, NULL)") for name in QUANTITY})
 
 
 def assess_rows(
@@ -80,7 +83,7 @@ def assess_rows(
 
 def _clean_quantities(rows: DataFrame, rules: Rules) -> DataFrame:
     """The steps that need only the test name and the unit."""
-    quantitative = filters.drop_non_quantitative(read_labels(rows, _QUANTITY, rules), rules)
+    quantitative = filters.drop_non_quantitative(read_labels(rows, QUANTITY, rules), rules)
     return units.standardise_labels(quantitative, rules)
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -46,6 +48,22 @@ def rescale_results(rows: DataFrame) -> DataFrame:
     return converted.drop("multiplier", "divisor")
 
 
+def raw_spellings(tests: Iterable[str], rules: Rules = DEFAULT_RULES) -> list[str]:
+    """Raw test names that include all those which are respelled to one of ``tests``."""
+
+    def origins(text: str, old: str, new: str) -> set[str]:
+        head, found, tail = text.partition(new)
+        if not found:
+            return {text}
+        replaced = {head + old + rest for rest in origins(tail, old, new)}
+        return replaced | {head + new[0] + rest for rest in origins(new[1:] + tail, old, new)}
+
+    names = set(tests)
+    for old, new in reversed(rules.test_spellings):
+        names = {origin for name in names for origin in origins(name, old, new)}
+    return sorted(names)
+
+
 def _matching_rule(unit: Column, rules: Rules) -> Column:
     exact, any_case = {}, {}
     for index, rule in enumerate(rules.unit_rules):

@@ -6,7 +6,13 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 
-from clearwell.operators.cleaning import clean_table
+from clearwell.functions.literals import one_of
+from clearwell.operators.cleaning import (
+    clean_rows,
+    clean_table,
+    count_quantities,
+    usable_quantities,
+)
 from clearwell.operators.columns import with_calendar
 from clearwell.operators.dedup import keep_first
 from clearwell.operators.geodesy import with_wgs84
@@ -36,11 +42,27 @@ def tests_by_count(counts: DataFrame, options: BuildOptions) -> Selection:
     return ALL_TESTS
 
 
-def passing_rows(raw: DataFrame, options: BuildOptions = DEFAULT_OPTIONS) -> DataFrame:
-    """The cleaned rows that pass every filter of a build, copies included."""
-    if options.drops_rare_tests:
-        return clean_table(raw, ALL_TESTS, options.rules, options.min_test_count)
-    return clean_table(raw, select_tests(raw, options), options.rules)
+def passing_rows(
+    raw: DataFrame, options: BuildOptions = DEFAULT_OPTIONS, counts: DataFrame | None = None
+) -> DataFrame:
+    """The cleaned rows that pass every filter of a build, copies included.
+
+    ``counts`` are those of ``count_quantities``, if they are known already.
+    """
+    rules = options.rules
+    if options.mode == ELECTROCHEMISTRY:
+        # The panel is known in advance, so it needs no counting pass and is pushed to the scan.
+        return clean_rows(raw, ListedTests(rules.panel_tests), rules)
+    counts = count_quantities(raw) if counts is None else counts
+    return clean_table(raw, rules, possible_quantities(counts, options))
+
+
+def possible_quantities(counts: DataFrame, options: BuildOptions) -> DataFrame:
+    """The counted pairs of test and unit that a build may keep, with their clean labels."""
+    if options.mode == ELECTROCHEMISTRY:
+        listed = counts.where(one_of("test_definition", options.rules.panel_tests))
+        return usable_quantities(listed, options.rules)
+    return usable_quantities(counts, options.rules, options.min_test_count)
 
 
 def unique_rows(raw: DataFrame, options: BuildOptions = DEFAULT_OPTIONS) -> DataFrame:

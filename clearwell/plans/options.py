@@ -24,8 +24,7 @@ class BuildOptions:
         generate_stats: Whether to write the statistics tables.
         generate_qa_report: Whether to write the quality tables.
         save_log: Whether to write the processing log and the audit tables.
-        count_rows: Whether to return the audit counts even without a log. They take a further
-            pass over the raw rows.
+        count_rows: Whether to return the audit counts even without a log.
         rules: The cleaning rules.
     """
 

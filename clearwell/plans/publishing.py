@@ -3,18 +3,17 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from functools import reduce
+from dataclasses import dataclass
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clearwell.operators.columns import dataset_columns
 from clearwell.plans.options import MODES
 from clearwell.reports import quality, statistics
-from clearwell.reports.overview import count_flagged
+from clearwell.reports.overview import count_flagged, tally, totals_of
 from clearwell.rules import DEFAULT_RULES, Rules
 from clearwell.scale.scratch import stored
-from clearwell.schema import SOURCE_ORDER
 from clearwell.sinks.dataset import FILE_FORMATS, read_dataset
 from clearwell.sinks.layout import OutputLayout
 from clearwell.sinks.tables import write_report
@@ -39,40 +38,61 @@ QUALITY_TABLES = (
 )
 
 
-def publish_statistics(final: DataFrame, layout: OutputLayout) -> dict[str, DataFrame]:
+@dataclass(frozen=True)
+class Summary:
+    """The small tables that several reports share: weighted ``groups`` of rows, and ``totals``."""
+
+    groups: DataFrame
+    totals: DataFrame
+
+    @classmethod
+    def of(cls, final: DataFrame) -> Summary:
+        """Summarise a dataset in one pass."""
+        tallied = stored(tally(final))
+        totals = totals_of(tallied)
+        held = final.sparkSession.createDataFrame(totals.toArrow(), totals.schema)
+        return cls(tallied.where("weight IS NOT NULL"), held)
+
+
+def publish_statistics(
+    final: DataFrame, layout: OutputLayout, summary: Summary | None = None
+) -> dict[str, DataFrame]:
     """Write the statistics of a stored dataset. Without flagged rows there is no outlier table."""
+    summary = summary or Summary.of(final)
+    groups, totals = summary.groups, summary.totals
     by_season = ("season_position", "test")
     tables = {
         "Test_Statistics": lambda: statistics.describe_tests(final).sort("test", "unit"),
         "Type_Test_Stats": lambda: statistics.describe_types(final).sort("sample_type", "test"),
         "Seasonal_Stats": lambda: statistics.describe_seasons(final).sort(*by_season),
-        "Coverage": lambda: statistics.coverage(final, layout.mode).sort("position"),
+        "Coverage": lambda: statistics.coverage(totals, layout.mode).sort("position"),
         "Outliers": lambda: statistics.summarise_outliers(final).sort("test", "sample_type"),
-        "Rows_Per_Year": lambda: statistics.count_by_year(final).sort("source_year"),
-        "Multi_Unit_Tests": lambda: statistics.rank_mixed_units(final).sort("position"),
+        "Rows_Per_Year": lambda: statistics.count_by_year(groups, "weight").sort("source_year"),
+        "Multi_Unit_Tests": lambda: statistics.rank_mixed_units(groups).sort("position"),
     }
-    if "outlier_flag" not in final.columns or final.where("outlier_flag").isEmpty():
+    if not totals.first().flagged_count:
         del tables["Outliers"]
     return write_report(final.sparkSession, layout.statistics, layout.mode, tables)
 
 
-def traceable(final: DataFrame) -> DataFrame:
-    """Store final rows with what the quality report needs beyond the published columns."""
-    return stored(final.select(*dataset_columns(final).columns, *SOURCE_ORDER, "unit_rule"))
-
-
 def publish_quality(
-    final: DataFrame, layout: OutputLayout, rules: Rules = DEFAULT_RULES
+    final: DataFrame,
+    unit_usage: DataFrame,
+    layout: OutputLayout,
+    rules: Rules = DEFAULT_RULES,
+    summary: Summary | None = None,
 ) -> dict[str, DataFrame]:
-    """Write the quality report of :func:`traceable` final rows."""
+    """Write the quality report of a stored dataset and its ``UnitUsage`` table."""
+    summary = summary or Summary.of(final)
+    top = partial(quality.most_frequent, summary.groups, weight="weight")
     tables = {
-        "qa_overview": lambda: quality.overview(final),
+        "qa_overview": lambda: quality.overview(summary.totals),
         "qa_checks": lambda: quality.run_checks(final),
-        "unit_conversion_report": lambda: quality.count_conversions(final, rules),
-        "top_types": lambda: quality.most_frequent(final, "sample_type"),
-        "top_tests": lambda: quality.most_frequent(final, "test"),
-        "top_units": lambda: quality.most_frequent(final, "unit"),
-        "unit_consistency_check": lambda: quality.inconsistent_units(final).sort("test"),
+        "unit_conversion_report": lambda: quality.count_conversions(unit_usage, rules, "weight"),
+        "top_types": lambda: top("sample_type"),
+        "top_tests": lambda: top("test"),
+        "top_units": lambda: top("unit"),
+        "unit_consistency_check": lambda: quality.inconsistent_units(unit_usage).sort("test"),
     }
     return write_report(final.sparkSession, layout.qa_report, layout.mode, tables)
 

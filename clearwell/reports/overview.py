@@ -11,20 +11,45 @@ def count_flagged(final: DataFrame) -> Column:
     return F.count_if("outlier_flag" if "outlier_flag" in final.columns else F.lit(False))
 
 
-def dataset_totals(final: DataFrame) -> DataFrame:
-    """One row of sizes, distinct counts and time spans. Spark computes only those selected."""
+def tally(final: DataFrame) -> DataFrame:
+    """A small summary from which the totals, the top lists and the yearly counts all follow.
+
+    It has a row for each site, and one for each combination of sample type, test, unit and year.
+    Only the latter have a ``weight``, which is their number of rows.
+    """
     latitude = "latitude" if "latitude" in final.columns else F.lit(None)
-    return final.agg(
-        F.count("*").alias("row_count"),
-        F.count_distinct("site").alias("site_count"),
+    kinds = ["sample_type", "test", "unit", "source_year"]
+    counts = {"weight": F.count("*"), "flagged": count_flagged(final), "located": F.count(latitude)}
+    return final.groupingSets([["site"], kinds], "site", *kinds).agg(
+        *(F.when(F.grouping("site") == 1, count).alias(name) for name, count in counts.items()),
+        F.min("sampled_at").alias("first_time"),
+        F.max("sampled_at").alias("last_time"),
+    )
+
+
+def totals_of(tallied: DataFrame) -> DataFrame:
+    """One row of sizes, distinct counts and time spans, from a :func:`tally`."""
+    return tallied.agg(
+        F.zeroifnull(F.sum("weight")).alias("row_count"),
+        F.count("site").alias("site_count"),
         F.count_distinct("test").alias("test_count"),
         F.count_distinct("sample_type").alias("type_count"),
         F.count_distinct("unit").alias("unit_count"),
         F.count_distinct("source_year").alias("year_count"),
-        F.min("sampled_at").alias("first_time"),
-        F.max("sampled_at").alias("last_time"),
+        F.min("first_time").alias("first_time"),
+        F.max("last_time").alias("last_time"),
         F.min("source_year").alias("first_year"),
         F.max("source_year").alias("last_year"),
-        count_flagged(final).alias("flagged_count"),
-        F.count(latitude).alias("with_coordinates"),
+        F.zeroifnull(F.sum("flagged")).alias("flagged_count"),
+        F.zeroifnull(F.sum("located")).alias("with_coordinates"),
     )
+
+
+def dataset_totals(final: DataFrame) -> DataFrame:
+    """:func:`totals_of` the rows of a dataset. Spark computes only those that are selected."""
+    return totals_of(tally(final))
+
+
+def count_rows(weight: str | None) -> Column:
+    """The number of rows, or the sum of the column that says how many each stands for."""
+    return F.count("*") if weight is None else F.sum(weight)

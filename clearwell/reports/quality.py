@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from clearwell.functions.literals import constant
 from clearwell.functions.numbers import percent
 from clearwell.operators.filters import lacks_result
-from clearwell.reports.overview import count_flagged, dataset_totals
+from clearwell.reports.overview import count_flagged, count_rows
 from clearwell.rules import DEFAULT_RULES, Rules
 from clearwell.schema import RESULT_KEY, SOURCE_ORDER
 
@@ -19,9 +19,9 @@ TOP_SIZES = {"sample_type": 15, "test": 20, "unit": 25}
 OUTLIER_PERCENT_LIMIT = 5
 
 
-def overview(final: DataFrame) -> DataFrame:
+def overview(totals: DataFrame) -> DataFrame:
     """The dataset's size, variety and time span, and the share of rows that have a position."""
-    return dataset_totals(final).select(
+    return totals.select(
         "row_count",
         "site_count",
         "test_count",
@@ -59,10 +59,13 @@ def run_checks(final: DataFrame) -> DataFrame:
     return checks.select("check_name", "row_count", share.alias("pct"), status.alias("status"))
 
 
-def count_conversions(final: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def count_conversions(
+    final: DataFrame, rules: Rules = DEFAULT_RULES, weight: str | None = None
+) -> DataFrame:
     """Each conversion rule, used or not, with the rows that it converted. Needs ``unit_rule``."""
     reported = {index: rule for index, rule in enumerate(rules.unit_rules) if rule.reported}
-    counts = F.array(*(F.expr(f"count_if(unit_rule = {index})") for index in reported))
+    converted = (f"zeroifnull(sum(if(unit_rule = {i}, {weight or 1}, 0)))" for i in reported)
+    counts = F.array(*map(F.expr, converted))
     columns = {
         "from_unit": constant([", ".join(rule.sources) for rule in reported.values()]),
         "to_unit": constant([rule.target for rule in reported.values()]),
@@ -73,13 +76,15 @@ def count_conversions(final: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFra
     return arrays.select(F.inline(F.arrays_zip(*columns)))
 
 
-def most_frequent(final: DataFrame, column: str, size: int | None = None) -> DataFrame:
+def most_frequent(
+    final: DataFrame, column: str, size: int | None = None, weight: str | None = None
+) -> DataFrame:
     """The commonest values of ``column``, with their share of all rows; ties go by name."""
     size = TOP_SIZES[column] if size is None else size
     # The rollup's grand total sorts first, so one top-k also carries the denominator.
     counts = (
         final.groupBy(column)
-        .count()
+        .agg(count_rows(weight).alias("count"))
         .rollup(column)
         .agg(F.sum("count").alias("row_count"), F.grouping(column).alias("is_total"))
         .where(f"is_total = 1 OR {column} IS NOT NULL")

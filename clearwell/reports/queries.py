@@ -10,6 +10,7 @@ from clearwell.operators.selection import count_raw_tests
 from clearwell.plans.dataset import final_rows, passing_rows, select_tests, unique_rows
 from clearwell.plans.options import FULL
 from clearwell.reports import audit, profiling, quality, sketches, statistics
+from clearwell.reports.overview import dataset_totals
 from clearwell.scale.scratch import output_folder, stored
 from clearwell.sinks.tables import write_table
 from clearwell.sources.tables import read_measurements, read_table
@@ -32,7 +33,7 @@ def seasonal_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def coverage_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the clean dataset covers, as nine named metrics."""
-    return statistics.coverage(_final(spark, data_dir), FULL)
+    return statistics.coverage(dataset_totals(_final(spark, data_dir)), FULL)
 
 
 def outlier_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,7 +53,7 @@ def multi_unit_tests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def qa_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean dataset's size, variety, time span and share of located rows."""
-    return quality.overview(final_rows(read_measurements(spark, data_dir)))
+    return quality.overview(dataset_totals(final_rows(read_measurements(spark, data_dir))))
 
 
 def qa_checks(spark: SparkSession, data_dir: str) -> DataFrame:

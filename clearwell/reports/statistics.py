@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from clearwell.functions.literals import constant
 from clearwell.functions.numbers import rounded
-from clearwell.reports.overview import dataset_totals
+from clearwell.reports.overview import count_rows
 from clearwell.scale.groups import exact_quantiles, numbered
 from clearwell.schema import SEASONS
 
@@ -72,7 +72,7 @@ def describe_seasons(final: DataFrame, digits: int = DIGITS) -> DataFrame:
     return _present(filled, ["season", "season_position", "test"], ["mean", "median"], digits)
 
 
-def coverage(final: DataFrame, mode: str) -> DataFrame:
+def coverage(totals: DataFrame, mode: str) -> DataFrame:
     """What the dataset covers, as nine named metrics."""
     metrics = {
         "Total Rows": F.col("row_count"),
@@ -86,9 +86,7 @@ def coverage(final: DataFrame, mode: str) -> DataFrame:
         "Mode": F.lit(mode.upper()),
     }
     values = F.array(*(value.cast("string") for value in metrics.values()))
-    listed = dataset_totals(final).select(
-        F.posexplode(F.map_from_arrays(constant(list(metrics)), values))
-    )
+    listed = totals.select(F.posexplode(F.map_from_arrays(constant(list(metrics)), values)))
     return listed.selectExpr("key AS metric", "pos + 1 AS position", "value AS metric_value")
 
 
@@ -105,9 +103,9 @@ def summarise_outliers(final: DataFrame) -> DataFrame:
     )
 
 
-def count_by_year(final: DataFrame) -> DataFrame:
+def count_by_year(final: DataFrame, weight: str | None = None) -> DataFrame:
     """Rows by year of sampling, which for late results is not the year of their file."""
-    return final.groupBy("source_year").agg(F.count("*").alias("row_count"))
+    return final.groupBy("source_year").agg(count_rows(weight).alias("row_count"))
 
 
 def rank_mixed_units(final: DataFrame) -> DataFrame:

@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clearwell.files import escape_glob, join_path
+from clearwell.files import Files, escape_glob, join_path
 from clearwell.functions.literals import constant
 from clearwell.scale.concurrent import run_together
+from clearwell.sinks.layout import OutputLayout
+from clearwell.sinks.status import IncompleteOutputError, read_marker
+
+_FINISHED = "_FINISHED"
 
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:
@@ -26,6 +31,7 @@ def write_report(
 
     The report folder is itself a table of contents, which records when the report was made.
     Saving it replaces the earlier report as a whole, so no table of that report lingers.
+    A marker is written last. It names the run of the dataset beside the report, if there is one.
     """
     contents = spark.range(1, numPartitions=1).select(
         F.explode(constant(list(tables))).alias("report"),
@@ -38,11 +44,34 @@ def write_report(
         return write_table(tables[name](), join_path(folder, name))
 
     written = run_together(spark, [partial(write, name) for name in tables])
+    run_id = _dataset_status(spark, folder, mode).get("run_id")
+    marker = {"tables": list(tables), "mode": mode, "run_id": run_id}
+    Files(spark).write_text(join_path(folder, _FINISHED), json.dumps(marker))
     return dict(zip(tables, written, strict=True))
 
 
 def read_report(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
-    """The tables that a saved report lists in its table of contents."""
-    names = [row.report for row in spark.read.parquet(escape_glob(folder)).collect()]
+    """The tables of a saved report.
+
+    Raises ``IncompleteOutputError`` if the report is half written, or if the dataset beside it is
+    unfinished or has been rebuilt since.
+    """
+    marker = read_marker(spark, join_path(folder, _FINISHED))
+    if not marker:
+        raise IncompleteOutputError(f"{folder} holds no finished report")
+    status = _dataset_status(spark, folder, marker["mode"])
+    if status and not (status["complete"] and status.get("run_id") == marker["run_id"]):
+        raise IncompleteOutputError(f"{folder} does not describe the dataset that lies beside it")
+    names = marker["tables"]
     readers = [partial(spark.read.parquet, escape_glob(join_path(folder, name))) for name in names]
     return dict(zip(names, run_together(spark, readers), strict=True))
+
+
+def in_saved_order(table: DataFrame) -> DataFrame:
+    """A table that is read straight from Parquet files, in the order in which it was written."""
+    return table.sort("_metadata.file_name", "_metadata.row_index")
+
+
+def _dataset_status(spark: SparkSession, report_folder: str, mode: str) -> dict:
+    parent, slash, _ = str(report_folder).rstrip("/").rpartition("/")
+    return read_marker(spark, OutputLayout(parent if slash else ".", mode).status)

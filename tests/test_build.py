@@ -2,6 +2,7 @@
 
 import csv
 import json
+import re
 from dataclasses import replace
 from pathlib import Path
 
@@ -17,13 +18,21 @@ from clearwell import (
     read_dataset,
     read_report,
 )
+from clearwell.analysis.readings import rows_of_tests
 from clearwell.cli import main
+from clearwell.definitions import definition
+from clearwell.plans import unit_usage
+from clearwell.plans.dataset import passing_rows
 from clearwell.plans.options import DATASET_ONLY
 from clearwell.plans.publishing import QUALITY_TABLES, STATISTICS_TABLES, publish_statistics
+from clearwell.scale.observed import PassingCounts
+from clearwell.settings import configured
 from clearwell.sinks.layout import OutputLayout
 from clearwell.sinks.tables import write_report
+from clearwell.sources.tables import read_measurements
 from tests.archives import GRID_HEADER, HEADER, line, write_archive
-from tests.support import assert_same, raw_frame
+from tests.events import scans_of
+from tests.support import assert_same, plan_of, raw_frame, run_sql
 
 BARE = replace(DATASET_ONLY, min_test_count=0)
 
@@ -108,6 +117,78 @@ def test_a_table_that_cannot_be_written_fails_the_report(spark, tmp_path):
     tables = {"broken": lambda: spark.range(1).select(F.raise_error(F.lit("no room")).cast("int"))}
     with pytest.raises(Exception, match="no room"):
         write_report(spark, str(tmp_path / "report"), "full", tables)
+    with pytest.raises(IncompleteOutputError, match="no finished report"):
+        read_report(spark, str(tmp_path / "report"))
+
+
+def test_a_report_of_an_earlier_build_is_refused(spark, tmp_path):
+    raw, output = raw_frame(spark, {}), str(tmp_path)
+    audit = build_from_table(raw, output, replace(BARE, save_log=True)).outputs["audit"]
+    assert read_report(spark, audit)["run_summary"].first().final_rows == 1
+
+    build_from_table(raw, output, BARE)
+
+    with pytest.raises(IncompleteOutputError, match="does not describe"):
+        read_report(spark, audit)
+
+
+def test_a_full_build_counts_once_and_cleans_once(spark, data_dir, tmp_path):
+    with scans_of(spark, "measurements.parquet") as scans:
+        result = build_from_table(read_measurements(spark, data_dir), str(tmp_path))
+
+    total = result.summary["total_raw_rows"]
+    assert scans[:2] == [total, total] and sum(scans[2:]) < total / 4
+    tables = read_report(spark, result.outputs["qa_report"])
+    tables["run_summary"] = read_report(spark, result.outputs["audit"])["run_summary"]
+    statistics = read_report(spark, result.outputs["statistics"])
+    tables["coverage_summary"] = statistics["Coverage"]
+    tables |= {name.lower(): statistics[name] for name in ("Rows_Per_Year", "Multi_Unit_Tests")}
+    for name, table in tables.items():
+        assert_same(table, run_sql(data_dir, definition(name)))
+
+
+def test_the_choice_of_tests_reaches_the_scan(spark, data_dir):
+    raw, panel = read_measurements(spark, data_dir), replace(BARE, mode="electrochemistry")
+    with scans_of(spark, "measurements.parquet") as scans:
+        of_panel = passing_rows(raw, panel)
+
+    with configured(spark, {"spark.sql.maxMetadataStringLength": 10_000}):
+        plans = map(plan_of, (of_panel, rows_of_tests(raw, ["Conductivity at 20 C"])))
+        pushed = [re.search(r"PushedFilters: .*In\(test_definition, (.*?)\]\)", p)[1] for p in plans]
+
+    assert scans == []
+    assert ["Conductivity at 20C" in names for names in pushed] == [False, True]
+
+
+def test_units_are_traced_through_a_stored_table_if_many_are_mixed(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(unit_usage, "MAX_OBSERVED_VALUES", 1)
+    raw = raw_frame(spark, {"unit_label": "z"}, {"site_label": "B", "unit_label": "ug/l"})
+    result = build_from_table(raw, str(tmp_path), replace(BARE, generate_qa_report=True))
+
+    report = read_report(spark, result.outputs["qa_report"])
+    assert tuple(report["unit_consistency_check"].first()) == ("Chloride", "z, mg/l", 2)
+    assert report["unit_conversion_report"].where("row_count = 1").first().from_unit == "ug/l"
+
+
+@pytest.mark.parametrize("attempts", [1, 2])
+def test_passing_counts_ignore_repeated_tasks(spark, attempts):
+    counts = PassingCounts(spark.range(0, 90, 1, 3).selectExpr("id", "id % 2 AS x"), "x", [0, 1, 2])
+    # A range partitioning runs its input twice, first to sample it.
+    rows = counts.rows.repartitionByRange(2, "id") if attempts == 2 else counts.rows
+    rows.write.format("noop").mode("append").save()
+    assert counts.get() == {0: 45, 1: 45, 2: 0}
+
+
+def test_the_command_line_shows_and_exports_whole_reports_in_order(spark, tmp_path, capsys):
+    folder, expected = str(tmp_path / "report"), list(map(str, range(3000)))
+    write_report(spark, folder, "full", {"Long": lambda: spark.range(0, 3000, 1, 4)})
+
+    assert main(["report", folder]) == 0
+    assert main(["report", folder, "--export", str(tmp_path / "csv")]) == 0
+
+    assert capsys.readouterr().out.split("\n")[2:-2] == expected
+    files = sorted((tmp_path / "csv" / "Long").glob("part-*"))
+    assert [value for path in files for value in path.read_text().split()[1:]] == expected
 
 
 def test_every_value_survives_the_csv_copy(spark, tmp_path):

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from clearwell import BuildOptions, clean_rows, final_rows
 from clearwell.reports import audit, quality, sketches, statistics
 from clearwell.scale.scratch import stored
+from clearwell.reports.overview import dataset_totals
 from tests.support import raw_frame, reading_frame, values
 
 
@@ -69,12 +70,12 @@ def test_checks_find_real_faults(spark, size, status):
 def test_reports_on_an_empty_dataset(spark):
     final = dataset(spark)
 
-    assert table(quality.overview(final)) == [(0, 0, 0, 0, 0, None, None, None, None, 0, None)]
+    assert table(quality.overview(dataset_totals(final))) == [(0, 0, 0, 0, 0, None, None, None, None, 0, None)]
     assert {row[1:] for row in table(quality.run_checks(final))} == {(0, 0, "PASS"), (0, 0, "OK")}
     assert [row[3] for row in table(quality.count_conversions(final))] == [0] * 11
     assert table(quality.most_frequent(final, "test")) == []
     assert table(statistics.describe_tests(final)) == []
-    assert statistics.coverage(final, "full").count() == 9
+    assert statistics.coverage(dataset_totals(final), "full").count() == 9
 
 
 def test_conflicts_between_copies(spark, any_size):
