@@ -3,11 +3,14 @@
 from clearwell.operators.cleaning import assess_rows, clean_rows, clean_table
 from clearwell.plans.build import BuildResult, NoRowsError, build_from_folder, build_from_table
 from clearwell.plans.dataset import final_rows
+from clearwell.plans.loading import load_archive
 from clearwell.plans.maintenance import MaintainedDataset
 from clearwell.plans.options import BuildOptions
+from clearwell.reports.releases import release_differences
 from clearwell.rules import DEFAULT_RULES, Rules, UnitRule
 from clearwell.session import get_session, local_session
-from clearwell.sinks.dataset import IncompleteOutputError, read_dataset
+from clearwell.sinks.dataset import read_dataset
+from clearwell.sinks.status import IncompleteOutputError
 from clearwell.sinks.tables import read_report
 from clearwell.sources.csv_scan import scan_archive
 
@@ -27,8 +30,10 @@ __all__ = [
     "clean_table",
     "final_rows",
     "get_session",
+    "load_archive",
     "local_session",
     "read_dataset",
     "read_report",
+    "release_differences",
     "scan_archive",
 ]

@@ -1,8 +1,9 @@
-"""The command line: check an archive, build a dataset, show a report, run a query or a stream."""
+"""The command line: check or load an archive, build, compare, report, query and stream."""
 
 from __future__ import annotations
 
 import argparse
+import csv
 import inspect
 import json
 import logging
@@ -15,18 +16,21 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
 from clearwell.catalog import QUERIES
+from clearwell.files import join_path
 from clearwell.operators.selection import MIN_TEST_COUNT
 from clearwell.plans.build import build_from_folder
+from clearwell.plans.loading import load_archive
 from clearwell.plans.options import FULL, MODES
+from clearwell.reports.releases import release_differences
 from clearwell.session import get_session
-from clearwell.sinks.tables import read_report
+from clearwell.sinks.dataset import CSV_OPTIONS, read_dataset
+from clearwell.sinks.status import IncompleteOutputError
+from clearwell.sinks.tables import in_saved_order, read_report
 from clearwell.sources import checks
 from clearwell.sources.archive import DEFAULT_YEARS, Archive
 from clearwell.streaming import deliveries, jobs
 from clearwell.streaming.runner import read_feed
 
-_SHOWN_ROWS = 50
-
 # Each streaming job, with the table whose layout its feed has.
 _STREAMS = {
     "clean": ("measurements", jobs.append_clean_rows),
@@ -45,7 +49,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.getLogger("clearwell").setLevel(logging.INFO)
     try:
         chosen.run(chosen)
-    except (AnalysisException, FileNotFoundError, ValueError) as error:
+    except (AnalysisException, FileNotFoundError, IncompleteOutputError, ValueError) as error:
         print(f"clearwell: {error}", file=sys.stderr)
         return 1
     return 0
@@ -59,6 +63,12 @@ def _parser() -> argparse.ArgumentParser:
     check.add_argument("input_dir")
     check.set_defaults(run=_check)
 
+    load = commands.add_parser("load", help="load yearly CSV files into a measurements table")
+    load.add_argument("input_dir")
+    load.add_argument("data_dir", help="the folder that gets measurements.parquet")
+    load.add_argument("--years", type=_year_range, default=DEFAULT_YEARS, help="such as 2005-2022")
+    load.set_defaults(run=_load)
+
     build = commands.add_parser("build", help="build the clean dataset from yearly CSV files")
     build.add_argument("input_dir")
     build.add_argument("output_dir")
@@ -69,17 +79,25 @@ def _parser() -> argparse.ArgumentParser:
     build.add_argument("--no-stats", dest="generate_stats", action="store_false")
     build.add_argument("--no-qa-report", dest="generate_qa_report", action="store_false")
     build.add_argument("--no-log", dest="save_log", action="store_false")
-    build.add_argument("--multiline", action="store_true", help="quoted fields hold line breaks")
     build.set_defaults(run=_build)
 
-    report = commands.add_parser("report", help="show the first rows of a saved report's tables")
+    compare = commands.add_parser("compare", help="list the changes between two built datasets")
+    compare.add_argument("old_dir")
+    compare.add_argument("new_dir")
+    compare.add_argument("--mode", default=FULL, choices=MODES)
+    _add_output_choices(compare)
+    compare.set_defaults(run=_compare)
+
+    report = commands.add_parser("report", help="show or export the tables of a saved report")
     report.add_argument("report_dir")
+    report.add_argument("--limit", type=int, help="show only the first rows of each table")
+    report.add_argument("--export", metavar="PATH", help="write each table to a new CSV folder here")
     report.set_defaults(run=_report)
 
     query = commands.add_parser("query", help="run one query on a folder of Parquet tables")
     query.add_argument("name", choices=QUERIES, metavar="name")
     query.add_argument("data_dir")
-    query.add_argument("--save", metavar="PATH", help="write the whole result to a new folder")
+    _add_output_choices(query)
     query.add_argument("--output-dir", help="where a query that publishes tables keeps them")
     query.set_defaults(run=_query)
 
@@ -95,6 +113,11 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _add_output_choices(command: argparse.ArgumentParser) -> None:
+    command.add_argument("--limit", type=int, help="show only the first rows")
+    command.add_argument("--save", metavar="PATH", help="write the result to a new Parquet folder")
+
+
 def _year_range(text: str) -> range:
     first, _, last = text.partition("-")
     return range(int(first), int(last or first) + 1)
@@ -103,7 +126,13 @@ def _year_range(text: str) -> range:
 def _check(chosen: argparse.Namespace) -> None:
     archive = Archive.from_folder(get_session(), chosen.input_dir)
     findings = checks.validate_files(archive).join(checks.detect_encodings(archive), "file_name")
-    _show(findings.sort("file_name"), archive.files.count())
+    _show(findings.sort("file_name"))
+
+
+def _load(chosen: argparse.Namespace) -> None:
+    path = join_path(chosen.data_dir, "measurements.parquet")
+    table = load_archive(get_session(), chosen.input_dir, path, chosen.years)
+    print(f"Wrote {table.count()} records to {path}")
 
 
 def _build(chosen: argparse.Namespace) -> None:
@@ -111,10 +140,20 @@ def _build(chosen: argparse.Namespace) -> None:
     print(json.dumps(asdict(build_from_folder(get_session(), **choices)), indent=2, default=str))
 
 
+def _compare(chosen: argparse.Namespace) -> None:
+    folders = chosen.old_dir, chosen.new_dir
+    releases = (read_dataset(get_session(), folder, chosen.mode) for folder in folders)
+    _deliver(release_differences(*releases), chosen)
+
+
 def _report(chosen: argparse.Namespace) -> None:
     for name, table in read_report(get_session(), chosen.report_dir).items():
-        print(name)
-        _show(table)
+        if chosen.export:
+            in_saved_order(table).write.options(**CSV_OPTIONS).csv(join_path(chosen.export, name))
+        else:
+            print(f"# {name}")
+            _show(in_saved_order(table), chosen.limit)
+            print()
 
 
 def _query(chosen: argparse.Namespace) -> None:
@@ -123,11 +162,7 @@ def _query(chosen: argparse.Namespace) -> None:
         if "output_dir" not in inspect.signature(query).parameters:
             raise ValueError(f"{chosen.name} publishes nothing; use --save to keep its result")
         query = partial(query, output_dir=chosen.output_dir)
-    result = query(get_session(), chosen.data_dir)
-    if chosen.save:
-        result.write.parquet(chosen.save, compression="zstd")
-    else:
-        _show(result)
+    _deliver(query(get_session(), chosen.data_dir), chosen)
 
 
 def _stream(chosen: argparse.Namespace) -> None:
@@ -150,5 +185,15 @@ def _list_queries(chosen: argparse.Namespace) -> None:
         print(f"{name:{width}}  {inspect.getdoc(query).splitlines()[0]}")
 
 
-def _show(rows: DataFrame, count: int = _SHOWN_ROWS) -> None:
-    rows.show(count, truncate=False)
+def _deliver(result: DataFrame, chosen: argparse.Namespace) -> None:
+    if chosen.save:
+        result.write.parquet(chosen.save, compression="zstd")
+    else:
+        _show(result, chosen.limit)
+
+
+def _show(rows: DataFrame, limit: int | None = None) -> None:
+    """Print ``rows`` with tabs between the fields, fetching one partition at a time."""
+    output = csv.writer(sys.stdout, delimiter="\t", lineterminator="\n")
+    output.writerow(rows.columns)
+    output.writerows((rows if limit is None else rows.limit(limit)).toLocalIterator())

@@ -11,14 +11,17 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
+from clearwell.files import join_path
 from clearwell.operators.columns import dataset_columns
 from clearwell.plans import publishing
 from clearwell.plans.build import build_from_table
 from clearwell.plans.dataset import final_rows, select_tests, unique_rows
 from clearwell.plans.maintenance import MaintainedDataset
 from clearwell.plans.options import DATASET_ONLY, ELECTROCHEMISTRY, FULL, BuildOptions
+from clearwell.plans.unit_usage import traceable
 from clearwell.reports.audit import rejected_rows
-from clearwell.scale.scratch import output_folder, stored
+from clearwell.reports.releases import release_differences
+from clearwell.scale.scratch import output_folder, scratch_scope, stored
 from clearwell.sinks.dataset import read_dataset
 from clearwell.sinks.layout import OutputLayout
 from clearwell.sinks.tables import read_report, write_table
@@ -82,8 +85,8 @@ def publish_statistics_report(
 
 def publish_qa_report(spark: SparkSession, data_dir: str, output_dir: str = "") -> DataFrame:
     """Publish the quality tables of a full build, and list them with their sizes."""
-    final = publishing.traceable(final_rows(read_measurements(spark, data_dir)))
-    tables = publishing.publish_quality(final, _layout(spark, output_dir))
+    final = traceable(final_rows(read_measurements(spark, data_dir)))
+    tables = publishing.publish_quality(final, final, _layout(spark, output_dir))
     return publishing.list_tables(tables, publishing.QUALITY_TABLES, FULL)
 
 
@@ -110,6 +113,20 @@ def apply_result_revisions(spark: SparkSession, data_dir: str, output_dir: str =
     return dataset.read()
 
 
+def compare_releases(spark: SparkSession, data_dir: str, output_dir: str = "") -> DataFrame:
+    """Publish a release before and after the revisions and late results, and list what changed."""
+    output_dir = output_folder(spark, output_dir)
+    old, new = (join_path(output_dir, f"{age}_release") for age in ("old", "new"))
+    with scratch_scope():
+        dataset = _store(spark, data_dir, "")
+        dataset.publish(old)
+        dataset.apply_revisions(read_table(spark, data_dir, "result_revisions"))
+        dataset.merge_late(read_table(spark, data_dir, "late_measurements"))
+        dataset.publish(new)
+    differences = release_differences(read_dataset(spark, old), read_dataset(spark, new))
+    return write_table(differences, join_path(output_dir, "differences.parquet"))
+
+
 def _build(
     spark: SparkSession,
     data_dir: str,
