@@ -61,7 +61,9 @@ def load_readings(
 ) -> DataFrame:
     """The named columns of a data folder's readings, for all tests or for the given ones."""
     raw = read_measurements(spark, data_dir)
-    return select_readings(unique_rows(raw) if tests is None else rows_of_tests(raw, tests), columns)
+    return select_readings(
+        unique_rows(raw) if tests is None else rows_of_tests(raw, tests), columns
+    )
 
 
 def rows_of_tests(raw: DataFrame, tests: Sequence[str]) -> DataFrame:

@@ -91,7 +91,9 @@ def _parser() -> argparse.ArgumentParser:
     report = commands.add_parser("report", help="show or export the tables of a saved report")
     report.add_argument("report_dir")
     report.add_argument("--limit", type=int, help="show only the first rows of each table")
-    report.add_argument("--export", metavar="PATH", help="write each table to a new CSV folder here")
+    report.add_argument(
+        "--export", metavar="PATH", help="write each table to a new CSV folder here"
+    )
     report.set_defaults(run=_report)
 
     query = commands.add_parser("query", help="run one query on a folder of Parquet tables")

@@ -53,7 +53,9 @@ def fit(measured: Mapping, censored_count: int, terms: Terms) -> tuple:
     return measured["test"], *counts, measured["mean"] + shift * deviation, deviation
 
 
-def limit_terms(limits: pa.Table | pa.RecordBatch, measured: Mapping, point: np.ndarray) -> np.ndarray:
+def limit_terms(
+    limits: pa.Table | pa.RecordBatch, measured: Mapping, point: np.ndarray
+) -> np.ndarray:
     """The ``TERMS`` of some ``limits``, on the scale on which the measured values are standard."""
     sides, counts, values = (limits[name].to_numpy() for name in ("side", "count", "mean"))
     scores = (values - measured["mean"]) / math.sqrt(measured["variance"])

@@ -97,7 +97,8 @@ def interpolate_map(
 def _site_levels(readings: DataFrame) -> DataFrame:
     """The median log concentration at each position."""
     result = F.col("result")
-    usable = is_on_grid() & (result > 0) & is_finite(result) & F.col("unit").rlike(CONCENTRATION_UNIT)
+    is_concentration = F.col("unit").rlike(CONCENTRATION_UNIT)
+    usable = is_on_grid() & (result > 0) & is_finite(result) & is_concentration
     values = readings.dropna(subset=_MAP).where(usable).withColumn("value", F.log10(result))
     return exact_quantiles(values, [*_MAP, "easting", "northing"], "value", {"median": 0.5})
 

@@ -30,13 +30,14 @@ def release_differences(old: DataFrame, new: DataFrame) -> DataFrame:
         same = agree(was, now) if types[name] == "double" else was.eqNullSafe(now)
         disagreeing.append(F.when(~same, name))
     change = F.when(F.isnull("old"), "added").when(F.isnull("new"), "removed").otherwise("changed")
+    shown = ("old.result", "old.unit", "new.result", "new.unit")
     return (
         before.join(after, F.expr(same_key), "full")
         .select(
             *(F.coalesce(f"before.{name}", f"after.{name}").alias(name) for name in RESULT_KEY),
             change.alias("change"),
             F.when(change == "changed", F.concat_ws(", ", *disagreeing)).alias("changed_columns"),
-            *(F.col(f"{r}.{c}").alias(f"{r}_{c}") for r in ("old", "new") for c in ("result", "unit")),
+            *(F.col(name).alias(name.replace(".", "_")) for name in shown),
         )
         .where("changed_columns IS DISTINCT FROM ''")
     )

@@ -100,7 +100,9 @@ class KeyedTable:
             return
         part = _Part(_CHANGES, version, version)
         if version != latest.last + 1 and part != latest:
-            raise ValueError(f"The next version of {self._path} is {latest.last + 1}, not {version}")
+            raise ValueError(
+                f"The next version of {self._path} is {latest.last + 1}, not {version}"
+            )
         self._save(part, changes.withColumns({"_version": F.lit(version), "_deleted": delete}))
 
     def compact(self) -> None:

@@ -204,7 +204,8 @@ def _number(landed: DataFrame, splits: DataFrame) -> DataFrame:
     """Add ``record_id`` from the sizes of the earlier splits, and drop each file's header."""
     up_to_here = F.sum("records").over(Window.partitionBy("file_year").orderBy("split"))
     shift = up_to_here - F.col("records") - F.col("first_line")
-    shifts = Lookup(splits.select("file_year", "split", shift.alias("shift")), ["file_year", "split"])
+    keys = ["file_year", "split"]
+    shifts = Lookup(splits.select(*keys, shift.alias("shift")), keys)
     record_id = F.expr(f"file_year * {RECORDS_PER_YEAR} + line + shift")
     return shifts.join(landed).where("line + shift > 0").withColumn("record_id", record_id)
 
@@ -232,8 +233,8 @@ def _align(
     names = [*fields, *slots]
     picked = (f"get(cells, int(get(layout, {i}))) AS {name}" for i, name in enumerate(names))
     facts = ("file_year", "split", "line", "is_utf8", "is_multibyte", "is_unclosed")
-    with_layout = records.join(F.broadcast(records.sparkSession.createDataFrame(layouts)), "file_name")
-    return with_layout.selectExpr(*facts, *picked)
+    one_per_year = F.broadcast(records.sparkSession.createDataFrame(layouts))
+    return records.join(one_per_year, "file_name").selectExpr(*facts, *picked)
 
 
 def _gather_unknown(rows: DataFrame, files: Sequence[YearFile], slots: Sequence[str]) -> DataFrame:

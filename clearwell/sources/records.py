@@ -56,7 +56,7 @@ def rejoin_lines(lines: DataFrame) -> DataFrame:
         .withColumn("record", F.when(begun > 0, own_record).otherwise(F.col("carried")))
     )
     is_piece = F.col("state").bitwiseAND(_STARTS_INSIDE | _ENDS_INSIDE) > 0
-    pieces = F.sort_array(F.collect_list(F.struct("split", "line", content.cast("string").alias("text"))))
+    pieces = F.expr("sort_array(collect_list(struct(split, line, string(line_bytes) AS text)))")
     joined = F.array_join(pieces["text"], "\n").cast("binary").alias("line_bytes")
     spanning = placed.where(is_piece).groupBy("file_name", "record").agg(joined)
     single = placed.where(~is_piece & ~content.isin(b"", b"\r")).select(*spanning.columns)
@@ -80,7 +80,7 @@ def _entry_states(followed: DataFrame) -> DataFrame:
 
 
 def _follow_splits(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
-    """Where each line stands if its split starts outside a quoted field, and if it starts inside."""
+    """Where each line stands if its split starts outside a quoted field, and if inside one."""
     current, reached = None, None
     for batch in batches:
         splits, *facts = (column.to_numpy(zero_copy_only=False) for column in batch)

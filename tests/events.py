@@ -24,7 +24,9 @@ def scans_of(spark: SparkSession, name: str) -> Iterator[list[int]]:
 
     def settled_log() -> Path:
         spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
-        return next(Path(spark.conf.get("spark.eventLog.dir").removeprefix("file://")).glob("local*"))
+        return next(
+            Path(spark.conf.get("spark.eventLog.dir").removeprefix("file://")).glob("local*")
+        )
 
     def counters(node: dict) -> Iterator[int]:
         if name in node["metadata"].get("Location", ""):
@@ -39,7 +41,9 @@ def scans_of(spark: SparkSession, name: str) -> Iterator[list[int]]:
     scans, updates = set(), Counter()
     with settled_log().open("rb") as log:
         log.seek(start)
-        whole_lines = (line for line in log if line.startswith(b'{"Event"') and line.endswith(b"\n"))
+        whole_lines = (
+            line for line in log if line.startswith(b'{"Event"') and line.endswith(b"\n")
+        )
         for event in map(json.loads, whole_lines):
             if "sparkPlanInfo" in event:
                 scans.update(counters(event["sparkPlanInfo"]))

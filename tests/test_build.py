@@ -154,7 +154,9 @@ def test_the_choice_of_tests_reaches_the_scan(spark, data_dir):
 
     with configured(spark, {"spark.sql.maxMetadataStringLength": 10_000}):
         plans = map(plan_of, (of_panel, rows_of_tests(raw, ["Conductivity at 20 C"])))
-        pushed = [re.search(r"PushedFilters: .*In\(test_definition, (.*?)\]\)", p)[1] for p in plans]
+        pushed = [
+            re.search(r"PushedFilters: .*In\(test_definition, (.*?)\]\)", p)[1] for p in plans
+        ]
 
     assert scans == []
     assert ["Conductivity at 20C" in names for names in pushed] == [False, True]

@@ -22,7 +22,9 @@ RELEASE = (
 def test_records_are_numbered_by_their_own_file_alone(spark, tmp_path):
     files = {
         "2020.csv": [HEADER, line("A")],
-        "2021.csv": [HEADER + ",record_id", "", line('"B\n\nb"') + ",own", "", line("C"), line("C")],
+        "2021.csv": [
+            HEADER + ",record_id", "", line('"B\n\nb"') + ",own", "", line("C"), line("C")
+        ],
         "2022.csv": [HEADER, line('"open')],
     }
     folder, path = write_archive(tmp_path / "raw", files), str(tmp_path / "table")

@@ -246,11 +246,15 @@ def test_every_concentration_of_every_sample_type_is_mapped_across_its_gaps(spar
     towns = [(x + dx, dy, level) for x, level in ((0, 1.0), (300, 100.0)) for dx, dy in streets]
     sites = [{"easting": 1e3 * x, "northing": 1e3 * y, "result": level} for x, y, level in towns]
     kinds = [("GROUNDWATER", "Atrazine", "mg/l"), ("SEA WATER", "Coliforms", "no/100ml")]
-    unmapped = [("SEA WATER", "Turbidity", "NTU"), ("SEA WATER", "Flow", "l/s"), (None, "X", "mg/l")]
+    unmapped = [
+        ("SEA WATER", "Turbidity", "NTU"), ("SEA WATER", "Flow", "l/s"), (None, "X", "mg/l")
+    ]
     labels = (dict(zip(("sample_type", "test", "unit"), k, strict=True)) for k in kinds + unmapped)
     readings = reading_frame(spark, [site | label for label in labels for site in sites])
 
-    maps = interpolation.interpolate_map(readings).toPandas().groupby(["sample_type", "test", "unit"])
+    maps = interpolation.interpolate_map(readings).toPandas().groupby(
+        ["sample_type", "test", "unit"]
+    )
 
     assert dict(maps.size()) == dict.fromkeys(kinds, 65 * 5)
     row = maps.get_group(kinds[0]).query("northing == 12500").set_index("easting")

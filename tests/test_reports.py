@@ -70,12 +70,13 @@ def test_checks_find_real_faults(spark, size, status):
 def test_reports_on_an_empty_dataset(spark):
     final = dataset(spark)
 
-    assert table(quality.overview(dataset_totals(final))) == [(0, 0, 0, 0, 0, None, None, None, None, 0, None)]
+    totals = dataset_totals(final)
+    assert table(quality.overview(totals)) == [(0, 0, 0, 0, 0, None, None, None, None, 0, None)]
     assert {row[1:] for row in table(quality.run_checks(final))} == {(0, 0, "PASS"), (0, 0, "OK")}
     assert [row[3] for row in table(quality.count_conversions(final))] == [0] * 11
     assert table(quality.most_frequent(final, "test")) == []
     assert table(statistics.describe_tests(final)) == []
-    assert statistics.coverage(dataset_totals(final), "full").count() == 9
+    assert statistics.coverage(totals, "full").count() == 9
 
 
 def test_conflicts_between_copies(spark, any_size):

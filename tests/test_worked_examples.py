@@ -47,13 +47,17 @@ def register(spark, columns, rows, table="sampling_points"):
 def check(found, *expected):
     def comparable(rows):
         rounded = (tuple(round(v, 9) if isinstance(v, float) else v for v in row) for row in rows)
-        return sorted(rounded, key=lambda row: [f"{v:g}" if type(v) is float else str(v) for v in row])
+        return sorted(
+            rounded, key=lambda row: [f"{v:g}" if type(v) is float else str(v) for v in row]
+        )
 
     assert comparable(found.collect()) == comparable(expected)
 
 
 def test_statistics_by_type_pool_units(spark):
-    rows = [("A", "x", 1.0), ("A", None, 2.0), ("A", "y", 3.0), ("A", "x", 10.0), ("B", "x", 0.00025)]
+    rows = [
+        ("A", "x", 1.0), ("A", None, 2.0), ("A", "y", 3.0), ("A", "x", 10.0), ("B", "x", 0.00025)
+    ]
     check(
         statistics.describe_types(readings(spark, "sample_type unit result", rows)),
         ("A", "Chloride", 4, 4, 2.5, 4.0825),
@@ -78,8 +82,12 @@ def test_outliers_lie_strictly_beyond_their_bounds(spark):
 
 
 def test_conversions_count_neither_copies_nor_respellings(spark):
-    rows = [("A", "µg/l"), ("A", "ng/l"), ("B", " UG/L"), ("C", "ntu"), ("D", "us/cm"), ("E", "PSU")]
-    report = quality.count_conversions(unique_rows(raw(spark, "site_label unit_label", rows), ALL_TESTS))
+    rows = [
+        ("A", "µg/l"), ("A", "ng/l"), ("B", " UG/L"), ("C", "ntu"), ("D", "us/cm"), ("E", "PSU")
+    ]
+    report = quality.count_conversions(
+        unique_rows(raw(spark, "site_label unit_label", rows), ALL_TESTS)
+    )
     check(report.where("row_count > 0"), ("ug/l", "mg/l", 0.001, 2), ("g/kg, psu, ‰", "ppt", 1, 1))
 
 
@@ -113,7 +121,9 @@ def test_the_profile_tells_missing_from_unparsable(spark):
 
 def test_register_mismatches(spark):
     rows = [(2001, "S", "NA", "1"), (2003, "S", "one", "1"), (2002, "S", None, "9")]
-    table = raw(spark, "file_year site_code site_label test_code", [*rows, (2004, None, "One", "2")])
+    table = raw(
+        spark, "file_year site_code site_label test_code", [*rows, (2004, None, "One", "2")]
+    )
     sites = register(spark, "site_code site_label", [("S", "One")])
     tests = [("1", "Chloride"), ("2", "chloride")]
     tests = register(spark, "test_code test_definition", tests, "determinands")
@@ -158,7 +168,9 @@ def test_a_temperature_holds_for_exactly_72_hours(spark):
 
 
 def test_only_an_unflagged_row_ends_an_episode(spark):
-    rows = [(day(0), 20.0, True), (day(900), 15.0, True), (day(901), 7.0, False), (day(902), 0.0, True)]
+    rows = [
+        (day(0), 20.0, True), (day(900), 15.0, True), (day(901), 7.0, False), (day(902), 0.0, True)
+    ]
     check(
         series.find_episodes(readings(spark, "sampled_at result outlier_flag", rows)).drop(*SERIES),
         (day(0), day(900), 2, 15, 20, day(901)),
@@ -245,7 +257,9 @@ def test_each_site_of_a_square_counts_equally(spark):
 
 def test_subtotals_count_each_site_once(spark):
     rows = [("S", "A", "pH", "15"), ("S", "B", "pH", "7"), ("?", "A", "Chloride", "7")]
-    final = unique_rows(raw(spark, "site_code site_label test_definition result_text", rows), ALL_TESTS)
+    final = unique_rows(
+        raw(spark, "site_code site_label test_definition result_text", rows), ALL_TESTS
+    )
     sites = register(spark, "site_code area_name", [("S", "North")])
     tests = register(spark, "test_code test_group", [("0001", None)], "determinands")
     check(
@@ -269,7 +283,11 @@ def test_a_river_site_at_exactly_5000_metres_is_a_candidate(spark):
 
 
 def test_sites_exactly_50_metres_apart_are_one(spark):
-    rows = [("a", None, 0, 0), ("b", "Weir", 30, 40), ("c", "Weir", None, None), ("d", None, 80, 41)]
+    rows = [
+        ("a", None, 0, 0), ("b", "Weir", 30, 40), ("c", "Weir", None, None), ("d", None, 80, 41)
+    ]
     rows += [("e", "weir", 500_000, 1), ("f", None, 500_000, 2)]
-    groups = network.group_identities(register(spark, "site_code site_label easting northing", rows))
+    groups = network.group_identities(
+        register(spark, "site_code site_label easting northing", rows)
+    )
     check(groups, *((code, "a", 3) for code in "abc"), *((code, code, 1) for code in "def"))
