@@ -160,7 +160,9 @@ def _halves(interval: slice) -> list[slice]:
     return [slice(interval.start, middle), slice(middle, interval.stop)]
 
 
-def _self_join(vectors: DataFrame, min_cosine: float, dimensions: int, block_rows: int) -> DataFrame:
+def _self_join(
+    vectors: DataFrame, min_cosine: float, dimensions: int, block_rows: int
+) -> DataFrame:
     sample = bounded_sample(
         vectors.select("vector"), F.size("vector") * 8, _AXES_SAMPLE_ROWS, _AXES_SAMPLE_BYTES
     )

@@ -160,7 +160,9 @@ def _cutoffs(ranked: DataFrame) -> DataFrame:
     for shift in reversed(range(0, _RANK_BITS, _DIGIT_BITS)):
         crossing = _by_source(
             candidates.groupBy("source", "remainder", F.shiftright("rank", shift))
-            .agg(F.sum("size").alias("step"), F.min("rank").alias("low"), F.max("rank").alias("high"))
+            .agg(
+                F.sum("size").alias("step"), F.min("rank").alias("low"), F.max("rank").alias("high")
+            )
             .withColumn("missing", F.col("remainder") - F.zeroifnull(F.sum("step").over(earlier)))
             .where("missing BETWEEN 1 AND step")
             .selectExpr("source", "missing AS remainder", "step", "low", "high")

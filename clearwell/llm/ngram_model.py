@@ -61,7 +61,7 @@ class Sizing(NamedTuple):
 
 
 class Lexicon(NamedTuple):
-    """Short ``codes`` for the sorted ``hashes`` of common words. Any other word's code is its hash."""
+    """Short ``codes`` for the sorted ``hashes`` of common words. Others go by their hash."""
 
     hashes: np.ndarray
     codes: np.ndarray
@@ -75,7 +75,7 @@ class Lexicon(NamedTuple):
 
 
 class BusyContexts(NamedTuple):
-    """The contexts that are spread over many shards: sorted keys, those of their prefixes, counts."""
+    """Contexts that span many shards: their sorted keys, their prefixes' keys and their counts."""
 
     keys: np.ndarray
     prefixes: np.ndarray
@@ -151,7 +151,8 @@ class Shards:
     def ask(self, batches: Batches) -> Batches:
         """Send the n-gram at each place of each block to its shard."""
         for batch in batches:
-            for block, tokens in zip(batch["block"].to_pylist(), _token_blocks([batch]), strict=True):
+            numbers = batch["block"].to_pylist()
+            for block, tokens in zip(numbers, _token_blocks([batch]), strict=True):
                 ngrams = _ngrams(tokens, self.order)
                 keys, _ = self.busy.follow(ngrams)
                 # The lowest bit of a place tells whether a text starts there.
@@ -343,8 +344,9 @@ def _find_busy(
             yield pa.record_batch(_totals(columns, ["key", "prefix"]), names=["key", "prefix", "n"])
 
     for length in range(2, order):
+        count_candidates = partial(count, busy=busy, length=length)
         found = (
-            blocks.mapInArrow(partial(count, busy=busy, length=length), "key long, prefix long, n long")
+            blocks.mapInArrow(count_candidates, "key long, prefix long, n long")
             .groupBy("key", "prefix")
             .agg(F.sum("n").alias("n"))
             .where(F.col("n") > limit)
@@ -393,7 +395,7 @@ def _extend(keys: np.ndarray | int, words: np.ndarray) -> np.ndarray:
 
 
 def _find(table: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The positions of those ``values`` that the sorted ``table`` holds, and where it holds them."""
+    """The positions of those ``values`` that the sorted ``table`` holds, and theirs in it."""
     places = np.searchsorted(table, values)
     found = np.flatnonzero(places < len(table))
     found = found[table[places[found]] == values[found]]

@@ -125,7 +125,8 @@ def build_trie(
     for depth in range(1, len(ngrams)):
         longer = ngrams[depth, rows] != NO_WORD
         rows, contexts = rows[longer], nodes[longer]
-        keys, nodes = np.unique(contexts * len(alphabet) + symbols[depth, rows], return_inverse=True)
+        paths = contexts * len(alphabet) + symbols[depth, rows]
+        keys, nodes = np.unique(paths, return_inverse=True)
         parents, words = np.divmod(keys, max(len(alphabet), 1))
         seen = np.bincount(nodes, counts[rows])
         fan_outs, totals = (np.bincount(parents, weights, node_count) for weights in (None, seen))
@@ -143,12 +144,13 @@ def open_trie(location: str) -> Trie:
     """Map a saved trie into memory. From an object store, which cannot map, it is read."""
     system, path = _file_system(location)
     with system.open_input_file(path) as source:
-        arrays = [column.values.to_numpy() for column in pa.ipc.open_file(source).get_batch(0)]
+        arrays = (column.values.to_numpy() for column in pa.ipc.open_file(source).get_batch(0))
+    alphabet, totals, *pairs = zip(arrays, arrays, strict=True)
     levels = [
-        Level(EliasFano(*arrays[i : i + 2]), EliasFano(*arrays[i + 2 : i + 4]), *arrays[i + 4 : i + 6])
-        for i in range(4, len(arrays), 6)
+        Level(EliasFano(*pointers), EliasFano(*words), *values)
+        for pointers, words, values in zip(pairs[::3], pairs[1::3], pairs[2::3], strict=True)
     ]
-    return Trie(EliasFano(*arrays[:2]), EliasFano(*arrays[2:4]), levels)
+    return Trie(EliasFano(*alphabet), EliasFano(*totals), levels)
 
 
 def _file_system(location: str) -> tuple[FileSystem, str]:

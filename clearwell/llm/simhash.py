@@ -130,7 +130,9 @@ def link_fingerprints(nodes: DataFrame, max_distance: int, bucket_limit: int) ->
 def _chain_starts(width: int, segments: int) -> Column:
     """For each segment of ``ring``: its bucket, and the other bits from the next segment on."""
     size = width // segments
-    parts = [f"(shiftrightunsigned(ring, {i * size}) & {(1 << size) - 1}L)" for i in range(segments)]
+    parts = [
+        f"(shiftrightunsigned(ring, {i * size}) & {(1 << size) - 1}L)" for i in range(segments)
+    ]
     spare = [f"shiftrightunsigned(ring, {segments * size})"] if width % segments else []
     starts = []
     for start, key in enumerate(parts):

@@ -241,7 +241,7 @@ def _one_of_each_near_copy(words: Words, is_toxic: np.ndarray) -> np.ndarray:
 
 
 def _fragments(vocabulary: Sequence[bytes]) -> list[tuple[np.ndarray, np.ndarray]]:
-    """For each length, every fragment of every word, as the numbers of the word and the fragment."""
+    """For each length, every fragment of every word, as the word's number and its own."""
     content = np.frombuffer(b" " + b"  ".join(vocabulary) + b" ", np.uint8).astype(np.int64)
     owners = np.repeat(np.arange(len(vocabulary), dtype=np.int32), [len(w) + 2 for w in vocabulary])
     found = []

@@ -51,7 +51,9 @@ def odd_documents(spark: SparkSession) -> DataFrame:
     return with_clashes(small_table(spark, ODD_ROWS, DOCUMENTS).coalesce(2))
 
 
-def prose(draw: random.Random, words: int, syllables: str = "ta ro mi en sul ka ti no le ver") -> str:
+def prose(
+    draw: random.Random, words: int, syllables: str = "ta ro mi en sul ka ti no le ver"
+) -> str:
     """Random words of one to three ``syllables``."""
     parts = syllables.split()
     return " ".join("".join(draw.choices(parts, k=draw.randint(1, 3))) for _ in range(words))
@@ -59,7 +61,9 @@ def prose(draw: random.Random, words: int, syllables: str = "ta ro mi en sul ka
 
 def tally(rows: DataFrame, *columns: str) -> Counter:
     """How often each combination of ``columns`` occurs; single values for one column."""
-    return Counter(row[0] if len(row) == 1 else tuple(row) for row in rows.select(*columns).collect())
+    return Counter(
+        row[0] if len(row) == 1 else tuple(row) for row in rows.select(*columns).collect()
+    )
 
 
 def least_reachable(count: int, links: Sequence[tuple[int, int]]) -> list[int]:

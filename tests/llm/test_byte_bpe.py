@@ -24,7 +24,9 @@ def codec():
 
 def assert_like_tiktoken(codec, encoded):
     ranks = {piece: rank for rank, piece in enumerate(codec.pieces) if piece}
-    library = tiktoken.Encoding("t", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    library = tiktoken.Encoding(
+        "t", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
+    )
     rows = codec.decode(encoded).collect()
     for row in rows:
         assert row.token_ids == library.encode_ordinary(row.text or "")

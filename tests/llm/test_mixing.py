@@ -16,7 +16,9 @@ def weights(spark, **given):
 def test_what_a_source_cannot_supply_is_shared_again(spark):
     sizes = {"a": 10, "b": 80, "c": 400, "d": 410, "unlisted": 100}
     rows = [(source,) for source, size in sizes.items() for _ in range(size // 10)]
-    docs = small_table(spark, [(i, *row) for i, row in enumerate(rows)], "doc_id INT, source STRING")
+    docs = small_table(
+        spark, [(i, *row) for i, row in enumerate(rows)], "doc_id INT, source STRING"
+    )
 
     mixed = Mixer().allocate(docs, weights(spark, a=4, b=2, c=1, d=3), F.lit(10))
 

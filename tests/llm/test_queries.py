@@ -94,13 +94,16 @@ def test_each_source_comes_near_its_target(run):
     found = run(queries.source_mix)
     sources = found.groupby("source")
     assert sources.target.max().sum() == pytest.approx(found["size"].sum())
-    assert ((sources.taken.sum() - sources.target.max()).abs() <= sources["size"].max() / 2 + 1).all()
+    misses = (sources.taken.sum() - sources.target.max()).abs()
+    assert (misses <= sources["size"].max() / 2 + 1).all()
     assert (found.taken <= 3 * found["size"]).all()
 
 
 def test_held_out_toxicity_is_recognised(run, docs):
     found = run(queries.document_toxicity)
-    outcomes = Counter(zip(docs.toxic[found.held_out], found.predicted[found.held_out], strict=True))
+    outcomes = Counter(
+        zip(docs.toxic[found.held_out], found.predicted[found.held_out], strict=True)
+    )
     assert found.held_out.equals(docs.checksum % 4 == 2)
     assert outcomes[1, 1] > 2 * outcomes[1, 0] and outcomes[0, 0] > 20 * outcomes[0, 1]
 

@@ -7,7 +7,12 @@ from itertools import combinations
 import pytest
 import xxhash
 
-from clearwell.llm.simhash import drop_near_copies, fingerprint, group_near_copies, link_fingerprints
+from clearwell.llm.simhash import (
+    drop_near_copies,
+    fingerprint,
+    group_near_copies,
+    link_fingerprints,
+)
 from clearwell.settings import configured
 from clearwell.sources.tables import small_table
 from tests.llm.corpora import LONG_TEXT, documents, least_reachable, odd_documents, prose, tally
@@ -21,7 +26,9 @@ def close_pairs(values, distance):
 
 
 @pytest.mark.parametrize(
-    "text", ["", " \n", "One", "two\x0bWords", "a b c d", "É\u00a0x y\x1cz " * 5, LONG_TEXT], ids=len
+    "text",
+    ["", " \n", "One", "two\x0bWords", "a b c d", "É\u00a0x y\x1cz " * 5, LONG_TEXT],
+    ids=len,
 )
 def test_a_bit_is_set_where_most_shingles_set_it(text):
     words = text.encode().lower().split()
@@ -32,7 +39,9 @@ def test_a_bit_is_set_where_most_shingles_set_it(text):
     assert fingerprint(text.encode()) & ALL_BITS == sum(on << bit for bit, on in enumerate(bits))
 
 
-@pytest.mark.parametrize(("distance", "bucket_limit"), [(0, 9), (1, 9), (2, 500), (2, 25), (5, 500)])
+@pytest.mark.parametrize(
+    ("distance", "bucket_limit"), [(0, 9), (1, 9), (2, 500), (2, 25), (5, 500)]
+)
 def test_the_search_connects_what_all_pairs_connect(spark, distance, bucket_limit):
     draw, values = random.Random(distance), set()
     for centre in (0, -1, draw.getrandbits(63)):

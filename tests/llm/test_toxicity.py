@@ -25,7 +25,9 @@ def test_unseen_and_odd_texts_are_scored(spark):
     truth = [int(number % 5 == 0) for number in range(700)]
     docs = documents(spark, [text(draw, toxic) for toxic in truth])
     known = [*enumerate(truth[:500]), (0, 1), (None, 1), (1, None), (9999, 0)]
-    model = learn_toxicity(with_clashes(docs), small_table(spark, known, LABELS), sample_documents=200)
+    model = learn_toxicity(
+        with_clashes(docs), small_table(spark, known, LABELS), sample_documents=200
+    )
 
     kept = model.drop_toxic(docs.where("doc_id >= 500"), 0.3)
     odd = model.score(odd_documents(spark)).collect()

@@ -6,7 +6,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from clearwell.llm.queries import URL_RULES
-from clearwell.llm.url_filter import ALLOW, BLOCK, UrlRule, apply_rules, learn_urls, lexical_features
+from clearwell.llm.url_filter import (
+    ALLOW,
+    BLOCK,
+    UrlRule,
+    apply_rules,
+    learn_urls,
+    lexical_features,
+)
 from clearwell.sources.tables import small_table
 from tests.llm.corpora import prose, tally, with_clashes
 
@@ -53,10 +60,16 @@ def test_unseen_and_odd_urls_are_judged(spark):
     draw, rows = random.Random(4), []
     for number in range(300):
         name = prose(draw, 1)
-        rows.append((number, f"https://{name}.{draw.choice(['test', 'example'])}/{name}.html", ALLOW))
+        rows.append(
+            (number, f"https://{name}.{draw.choice(['test', 'example'])}/{name}.html", ALLOW)
+        )
         tracking = "&".join(f"p={draw.getrandbits(30)}" for _ in range(draw.randint(0, 3)))
-        rows.append((number, f"http://{name}-{number}.{draw.choice(['test', 'bad'])}/?{tracking}", BLOCK))
-    labelled = small_table(spark, [*rows, (0, None, None)], "number INT, url STRING, verdict STRING")
+        rows.append(
+            (number, f"http://{name}-{number}.{draw.choice(['test', 'bad'])}/?{tracking}", BLOCK)
+        )
+    labelled = small_table(
+        spark, [*rows, (0, None, None)], "number INT, url STRING, verdict STRING"
+    )
     classifier = learn_urls(with_clashes(labelled.where("number < 200")), trees=3, sample_urls=300)
 
     judged = classifier.judge(labelled.where("number >= 200").withColumnRenamed("verdict", "truth"))
