@@ -3,7 +3,8 @@
 Unit vectors with cosine ``c`` or more lie within ``epsilon = sqrt(2 - 2c)`` of each other, and so
 do their projections. The vectors are sorted by their cells in a grid of that width over the
 leading principal axes. Two intervals of this sequence are joined by splitting them and joining the
-parts, unless their bounding boxes are further apart than epsilon.
+parts, unless their bounding boxes are further apart than epsilon. Intervals whose bounding balls
+lie wholly within epsilon of each other, as in a crowd of near copies, are linked without a search.
 
 Spark does the upper levels of that recursion as joins between tables of boxes, down to blocks of a
 fixed size. Each surviving pair of blocks is a unit of work, in which the recursion goes on. The
@@ -14,7 +15,7 @@ directions leave little to skip, and then the work is quadratic, though still ev
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -34,6 +35,10 @@ _AXES_SAMPLE_ROWS = 8192
 _AXES_SAMPLE_BYTES = 64 << 20
 _ROUNDING_MARGIN = 1e-7
 _LINKS = "node long, root long, links long"
+_BOUNDS = (
+    "`interval` long, root long, copies long, low array<double>, high array<double>, "
+    "centre array<double>, radius double"
+)
 
 
 @dataclass(frozen=True)
@@ -64,6 +69,21 @@ class Grid:
                 if first.start <= second.start:
                     yield from self.near_intervals(points, first, second)
 
+    def bound_block(self, rows: pa.Table) -> pa.Table:
+        """One row with a block's first node, its number of vectors, its box and its ball."""
+        units = _unit_vectors(rows["vector"].combine_chunks())
+        points, centre = units @ self.axes, units.mean(axis=0)
+        bounds = {
+            "interval": rows["block"][0].as_py(),
+            "root": rows["node"].to_numpy().min(),
+            "copies": rows["copies"].to_numpy().sum(),
+            "low": points.min(axis=0),
+            "high": points.max(axis=0),
+            "centre": centre,
+            "radius": np.linalg.norm(units - centre, axis=1).max(),
+        }
+        return pa.Table.from_pylist([bounds])
+
     def join_blocks(self, rows: pa.Table) -> pa.Table:
         """Join one block with itself, or two with each other.
 
@@ -170,46 +190,94 @@ def _self_join(
     principal = np.linalg.svd(units - units.mean(axis=0), full_matrices=False).Vh[:dimensions]
     grid = Grid(principal.T, min_cosine)
 
-    @F.arrow_udf("array<double>")
-    def project(batch: pa.Array) -> pa.Array:
-        points = _unit_vectors(batch) @ grid.axes
-        offsets = np.arange(len(points) + 1, dtype=np.int32) * len(principal)
-        return pa.ListArray.from_arrays(offsets, points.ravel())
+    @F.arrow_udf("array<long>")
+    def cell_of(batch: pa.Array) -> pa.Array:
+        cells = np.floor(_unit_vectors(batch) @ grid.axes / grid.epsilon).astype(np.int64)
+        offsets = np.arange(len(cells) + 1, dtype=np.int32) * len(principal)
+        return pa.ListArray.from_arrays(offsets, cells.ravel())
 
-    cell = F.transform("point", lambda coordinate: F.floor(coordinate / grid.epsilon))
-    located = vectors.withColumn("point", project("vector"))
-    located = located.withColumns({"cell": cell, "sequence": F.lit(0)})
+    located = vectors.withColumns({"cell": cell_of("vector"), "sequence": F.lit(0)})
     ordered, sizes = with_rank(located, "sequence", ["cell", "node"])
-    blocks = ordered.withColumn("block", F.expr(f"rank DIV {block_rows}"))
+    blocks = ordered.selectExpr(f"rank DIV {block_rows} AS block", "rank", *vectors.columns)
+    block_count = math.ceil(sizes[0] / block_rows)
+
+    bounds = blocks.groupBy("block").applyInArrow(lambda rows: grid.bound_block(rows), _BOUNDS)
+    undecided, enclosed = _join_intervals(_nest(bounds, block_count), grid)
+    uses = undecided.selectExpr("a", "b", "explode(array_distinct(array(a, b))) AS block")
+    work = blocks.join(uses, "block").groupBy("a", "b")
+    searched = work.applyInArrow(lambda rows: grid.join_blocks(rows), _LINKS)
+    return searched.unionByName(_link_enclosed(enclosed, blocks, block_count))
+
+
+def _nest(bounds: DataFrame, count: int) -> list[DataFrame]:
+    """The bounds of the blocks, and of ever longer intervals up to the whole sequence."""
+    levels = [stored(bounds)]
+    while count > 1:
+        parents = levels[-1].groupBy(F.expr(f"`interval` DIV {_FAN_OUT} AS `interval`"))
+        parts = parents.agg(F.sort_array(F.collect_list(F.struct(*bounds.columns))).alias("parts"))
+        reach = f"{_distance('part.centre', 'parts[0].centre')} + part.radius"
+        merged = parts.selectExpr(
+            "`interval`",
+            "parts[0].root AS root",
+            "aggregate(parts.copies, 0L, (total, copies) -> total + copies) AS copies",
+            *(
+                f"aggregate(parts.{side}, parts[0].{side}, "
+                f"(bound, other) -> zip_with(bound, other, (x, y) -> {pick}(x, y))) AS {side}"
+                for side, pick in (("low", "least"), ("high", "greatest"))
+            ),
+            "parts[0].centre AS centre",
+            f"array_max(transform(parts, part -> {reach})) AS radius",
+        )
+        levels.append(stored(merged))
+        count = math.ceil(count / _FAN_OUT)
+    return levels
 
-    pairs = _near_blocks(blocks, math.ceil(sizes[0] / block_rows), grid)
-    uses = pairs.selectExpr("a", "b", "explode(array_distinct(array(a, b))) AS block")
-    work = blocks.select("block", "rank", "node", "copies", "vector").join(uses, "block")
-    return work.groupBy("a", "b").applyInArrow(lambda rows: grid.join_blocks(rows), _LINKS)
 
+def _join_intervals(levels: Sequence[DataFrame], grid: Grid) -> tuple[DataFrame, DataFrame]:
+    """Join the sequence with itself from the top down, dropping the pairs that are too far apart.
 
-def _near_blocks(blocks: DataFrame, block_count: int, grid: Grid) -> DataFrame:
-    """The pairs of blocks ``a <= b`` whose boxes are within epsilon, found from the top down."""
-    dimensions = range(grid.axes.shape[1])
-    bounds = (
-        F.array(*(F.min(F.col("low")[axis]) for axis in dimensions)).alias("low"),
-        F.array(*(F.max(F.col("high")[axis]) for axis in dimensions)).alias("high"),
+    Gives the pairs of blocks ``a <= b`` that need a search, and the pairs of intervals, each of
+    ``span`` blocks, in which every vector links with every other.
+    """
+    gaps = (
+        f"pow(greatest(l.low[{axis}] - r.high[{axis}], r.low[{axis}] - l.high[{axis}], 0), 2)"
+        for axis in range(grid.axes.shape[1])
     )
-    levels, boxes = [], blocks.selectExpr("block AS parent", "point AS low", "point AS high")
-    while block_count > 1:
-        merged = boxes.groupBy(F.col("parent").alias("interval")).agg(*bounds)
-        boxes = stored(merged.withColumn("parent", F.expr(f"`interval` DIV {_FAN_OUT}")))
-        levels.append(boxes)
-        block_count = math.ceil(block_count / _FAN_OUT)
-
-    gaps = (f"greatest(l.low[{i}] - r.high[{i}], r.low[{i}] - l.high[{i}], 0)" for i in dimensions)
-    near = F.expr(" + ".join(f"pow({gap}, 2)" for gap in gaps)) <= grid.epsilon**2
-    pairs = blocks.sparkSession.range(1).selectExpr("id AS a", "id AS b")
-    for boxes in reversed(levels):
+    is_near = F.expr(" + ".join(gaps)) <= grid.epsilon**2
+    furthest = F.expr(f"{_distance('l.centre', 'r.centre')} + l.radius + r.radius")
+    is_enclosed = furthest <= grid.epsilon - 2 * _ROUNDING_MARGIN
+    sides = [f"struct({side}.interval, {side}.root, {side}.copies) AS {side}" for side in "lr"]
+
+    enclosed, undecided = [], levels[-1].selectExpr("`interval` AS a", "`interval` AS b")
+    for height, bounds in reversed(list(enumerate(levels))):
+        children = bounds.selectExpr(f"`interval` DIV {_FAN_OUT}", "struct(*)")
         pairs = (
-            pairs.join(boxes.selectExpr("parent AS a", "struct(*) AS l"), "a")
-            .join(boxes.selectExpr("parent AS b", "struct(*) AS r"), "b")
-            .where(near & F.expr("l.interval <= r.interval"))
-            .selectExpr("l.interval AS a", "r.interval AS b")
+            undecided.join(children.toDF("a", "l"), "a")
+            .join(children.toDF("b", "r"), "b")
+            .where(F.expr("l.interval <= r.interval") & is_near)
+            .select(*map(F.expr, sides), is_enclosed.alias("is_enclosed"))
         )
-    return pairs
+        pairs = stored(pairs).withColumn("span", F.lit(_FAN_OUT**height).cast("long"))
+        enclosed.append(pairs.where("is_enclosed"))
+        undecided = pairs.where("NOT is_enclosed").selectExpr("l.interval AS a", "r.interval AS b")
+    return undecided, union_all(enclosed)
+
+
+def _link_enclosed(pairs: DataFrame, blocks: DataFrame, block_count: int) -> DataFrame:
+    """Credit each vector with all those of the other interval, and tie it to its own one's root."""
+    both_ways = "inline(array_distinct(array(struct(l, r), struct(r AS l, l AS r))))"
+    covered = f"sequence(l.interval * span, least((l.interval + 1) * span, {block_count}) - 1)"
+    credits = (
+        pairs.selectExpr("span", both_ways)
+        .groupBy("span", "l")
+        .agg(F.sum("r.copies").alias("others"), F.count_if(F.expr("l = r")).alias("with_itself"))
+        .withColumn("block", F.explode(F.expr(covered)))
+    )
+    links = "others - with_itself * copies AS links"
+    members = blocks.join(credits, "block").selectExpr("node", "l.root", links)
+    return members.unionByName(pairs.selectExpr("r.root AS node", "l.root", "0L AS links"))
+
+
+def _distance(first: str, second: str) -> str:
+    squares = f"zip_with({first}, {second}, (x, y) -> pow(x - y, 2))"
+    return f"sqrt(aggregate({squares}, 0D, (total, square) -> total + square))"

@@ -29,6 +29,17 @@ def test_every_link_is_found(spark, dimensions, cosine, block_rows):
     assert sorted(map(tuple, found.collect())) == expected
 
 
+def test_crowds_of_near_copies_are_linked_without_a_search(spark, monkeypatch):
+    draw = np.random.default_rng(0)
+    crowds = np.repeat([[1.0] * 8, [-1.0] * 8], [400, 200], axis=0) + draw.normal(0, 0.02, (600, 8))
+    table = small_table(spark, list(enumerate([*crowds.tolist(), crowds[0].tolist()])), VECTORS)
+    monkeypatch.setattr(Grid, "near_intervals", None)
+
+    found = group_near_vectors(table, block_rows=10)
+
+    assert tally(found, "component_id", "n_links") == {(0, 400): 401, (400, 199): 200}
+
+
 def test_distant_intervals_are_skipped():
     points, everything = np.linspace(-1, 1, 64 * 256)[:, None], slice(0, 64 * 256)
     assert len(list(Grid(np.eye(1), 0.9999).near_intervals(points, everything, everything))) == 127
