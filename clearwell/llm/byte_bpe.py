@@ -12,8 +12,9 @@ hash of the key chooses from.
 from __future__ import annotations
 
 import base64
+import heapq
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 from itertools import pairwise
@@ -31,8 +32,14 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 _PAIR_HASH_FACTOR = 40503
 
-# From this many pieces on, a step merges every occurrence of the best pair rather than the first.
-_LONG_WORD = 48
+# The lowest ranks make up half of all merges in prose, and are cheapest as plain replacements.
+_EARLY_MERGES = 48
+
+# A word shorter than this is folded as cells. From the top down, a cell holds the rank of a
+# piece's merge with the next one, the place at which the piece ends, and the piece's id.
+_LONG_WORD = 63
+_RANK_SHIFT, _PLACE_SHIFT = 32, 24
+_NO_MERGE = 1 << 62
 
 
 @dataclass(frozen=True)
@@ -47,7 +54,8 @@ class ByteBpe:
     def from_rank_file(cls, path: str | Path, pattern: str = SPLIT_PATTERN) -> ByteBpe:
         """Read a local file in which each line has a piece in base 64 and its rank."""
         lines = (line.rpartition(b" ") for line in Path(path).read_bytes().splitlines() if line)
-        return cls.from_ranks({base64.b64decode(code): int(rank) for code, _, rank in lines}, pattern)
+        ranks = {base64.b64decode(code): int(rank) for code, _, rank in lines}
+        return cls.from_ranks(ranks, pattern)
 
     @classmethod
     def from_ranks(cls, ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN) -> ByteBpe:
@@ -77,9 +85,11 @@ class ByteBpe:
         words = F.regexp_extract_all(text_of(text_column), F.lit(f"(?U){self.pattern}"), 0)
         slots = 1 << common_words.bit_length() >> 1 or 1
         with ExitStack() as literals:
-            byte_ids = literals.enter_context(_literal(self._byte_table(spark)))
+            symbols = literals.enter_context(
+                _literal(_one_value(spark, self._symbols(), pa.int32()))
+            )
             merges = literals.enter_context(_literal(self._merge_table(spark)))
-            fold = self._fold("word", byte_ids, merges)
+            fold = self._fold(symbols, merges)
             common = _common_words(docs, words, common_words, survey_documents)
             folded = common.selectExpr("word", f"{fold} AS ids")
             known = literals.enter_context(_literal(_word_table(folded, slots)))
@@ -103,42 +113,95 @@ class ByteBpe:
     def _slot_mask(self) -> int:
         return (1 << len(self.pieces).bit_length()) - 1
 
-    def _byte_table(self, spark: SparkSession) -> DataFrame:
+    def _early_merges(self) -> list[tuple[int, int]]:
+        return heapq.nsmallest(_EARLY_MERGES, self.merges, key=self.merges.get)
+
+    def _symbols(self) -> list[int]:
+        """The id that each code point stands for: first the bytes, and then the early merges."""
         ids = {piece: rank for rank, piece in enumerate(self.pieces)}
-        return _one_value(spark, [ids[bytes([byte])] for byte in range(256)], pa.int32())
+        of_bytes = [ids[bytes([byte])] for byte in range(256)]
+        return of_bytes + [self.merges[pair] for pair in self._early_merges()]
 
     def _merge_table(self, spark: SparkSession) -> DataFrame:
         """Ranks in the upper half of a long. A slot and a left id together fix the right id."""
         slots = [[] for _ in range(self._slot_mask + 1)]
         for (left, right), rank in self.merges.items():
-            slots[(left * _PAIR_HASH_FACTOR + right) & self._slot_mask].append((left, rank << 32))
+            slot = (left * _PAIR_HASH_FACTOR + right) & self._slot_mask
+            slots[slot].append((left, rank << _RANK_SHIFT))
         return _one_value(spark, slots, pa.map_(pa.int32(), pa.int64()))
 
-    def _fold(self, word: str, byte_ids: str, merges: str) -> str:
-        """SQL for the ids of ``word``. ``best`` holds the least rank and where it first applies."""
-        characters = f"split(decode(CAST({word} AS BINARY), 'ISO-8859-1'), '')"
-        slot = f"(piece * {_PAIR_HASH_FACTOR}L + get(state.ids, place + 1)) & {self._slot_mask}"
-        best = f"array_min(transform(state.ids, (piece, place) -> {merges}[{slot}][piece] + place))"
-        rank, place = "int(shiftright(best, 32))", f"int(best & {(1 << 32) - 1})"
-        merge_first = f"""concat(
-            slice(state.ids, 1, {place}),
-            array({rank}),
-            slice(state.ids, {place} + 3, size(state.ids)))"""
-        merge_all = f"""CAST(split(trim(replace(
-            concat(' ', array_join(CAST(state.ids AS ARRAY<STRING>), '  '), ' '),
-            format_string(' %s  %s ', state.ids[{place}], state.ids[{place} + 1]),
-            format_string(' %s ', {rank}))), '  ') AS ARRAY<INT>)"""
-        step = f"""transform(array({best}), best -> named_struct(
-            'ids', CASE WHEN best IS NULL THEN state.ids
-                        WHEN size(state.ids) < {_LONG_WORD} THEN {merge_first}
-                        ELSE {merge_all} END,
-            'done', best IS NULL))[0]"""
-        return f"""aggregate(
-            array_repeat(0, octet_length({word}) - 1),
-            named_struct(
-                'ids', transform({characters}, byte -> {byte_ids}[ascii(byte)]), 'done', false),
-            (state, turn) -> if(state.done, state, {step}),
-            state -> state.ids)"""
+    def _fold(self, symbols: str, merges: str) -> str:
+        """SQL for the ids of ``word``."""
+
+        def rank_of(left: str, right: str) -> str:
+            slot = f"({left} * {_PAIR_HASH_FACTOR}L + {right}) & {self._slot_mask}"
+            return f"coalesce({merges}[{slot}][{left}], {_NO_MERGE})"
+
+        symbol_of = {piece: chr(code) for code, piece in enumerate(self._symbols())}
+
+        def spelled(*ids: int) -> str:
+            return f"string(X'{''.join(map(symbol_of.get, ids)).encode().hex()}')"
+
+        text = "decode(CAST(word AS BINARY), 'ISO-8859-1')"
+        for pair in self._early_merges():
+            text = f"replace({text}, {spelled(*pair)}, {spelled(self.merges[pair])})"
+        pieces = f"transform(split({text}, ''), symbol -> {symbols}[ascii(symbol)])"
+        folded = f"if(size(pieces) < {_LONG_WORD}, {_fold_cells(rank_of)}, {_fold_runs(rank_of)})"
+        return _let("pieces", pieces, folded)
+
+
+def _fold_cells(rank_of: Callable[[str, str], str]) -> str:
+    """Merge one pair per step, and look up only the two pairs that the merge makes.
+
+    The least cell is the leftmost pair of least rank. ``ends`` has a bit for the place of each
+    cell, so the bits below a cell's place count the cells before it.
+    """
+    id_bits, below_rank = (1 << _PLACE_SHIFT) - 1, (1 << _RANK_SHIFT) - 1
+    first_rank = rank_of("id", "get(pieces, place + 1)")
+    first_cell = f"{first_rank} + (shiftleft(place, {_PLACE_SHIFT}) + id)"
+    merged = f"int(shiftright(best, {_RANK_SHIFT}))"
+    before = f"""{rank_of(f"int(state.cells[ahead - 1] & {id_bits})", merged)}
+        | (state.cells[ahead - 1] & {below_rank})"""
+    own = f"""{rank_of(merged, "get(state.cells, ahead + 2)")}
+        | (state.cells[ahead + 1] & {below_rank - id_bits}) | shiftright(best, {_RANK_SHIFT})"""
+    rest = f"slice(state.cells, ahead + 3, {_LONG_WORD})"
+    cells = f"""if(ahead = 0,
+        concat(array({own}), {rest}),
+        concat(slice(state.cells, 1, ahead - 1), array({before}, {own}), {rest}))"""
+    end = f"shiftleft(1L, int(shiftright(best & {below_rank}, {_PLACE_SHIFT})))"
+    merge = _let("ahead", f"bit_count(state.ends & ({end} - 1))", cells)
+    step = f"""if(best >= {_NO_MERGE},
+        named_struct('cells', state.cells, 'ends', 0L),
+        named_struct('cells', {merge}, 'ends', state.ends ^ {end}))"""
+    return f"""aggregate(
+        pieces,
+        named_struct('cells', transform(pieces, (id, place) -> {first_cell}), 'ends', -1L),
+        (state, turn) -> if(state.ends = 0, state, {_let("best", "array_min(state.cells)", step)}),
+        state -> transform(state.cells, cell -> int(cell & {id_bits})))"""
+
+
+def _fold_runs(rank_of: Callable[[str, str], str]) -> str:
+    """Merge every occurrence of the best pair in one step, so that long runs take few steps."""
+    rank = rank_of("id", "get(state.ids, place + 1)")
+    ranked = f"transform(state.ids, (id, place) -> {rank} + place)"
+    place = f"int(best & {(1 << _RANK_SHIFT) - 1})"
+    merge = f"""CAST(split(trim(replace(
+        concat(' ', array_join(CAST(state.ids AS ARRAY<STRING>), '  '), ' '),
+        format_string(' %s  %s ', state.ids[{place}], state.ids[{place} + 1]),
+        format_string(' %s ', shiftright(best, {_RANK_SHIFT})))), '  ') AS ARRAY<INT>)"""
+    step = f"""if(best >= {_NO_MERGE},
+        named_struct('ids', state.ids, 'done', true),
+        named_struct('ids', {merge}, 'done', false))"""
+    return f"""aggregate(
+        pieces,
+        named_struct('ids', pieces, 'done', false),
+        (state, turn) -> if(state.done, state, {_let("best", f"array_min({ranked})", step)}),
+        state -> state.ids)"""
+
+
+def _let(name: str, value: str, body: str) -> str:
+    """SQL for ``body``, in which ``name`` stands for a ``value`` that is computed once."""
+    return f"aggregate(array(), {value}, (kept, unused) -> kept, {name} -> {body})"
 
 
 def _last_merge(piece: bytes, ranks: Mapping[bytes, int]) -> tuple[int, int]:
@@ -164,7 +227,7 @@ def _common_words(docs: DataFrame, words: Column, limit: int, survey_documents:
         .where("count > 1")
         .orderBy(F.desc("count"), F.octet_length("word"), "word")
         .limit(limit)
-        .repartition("word")
+        .repartition(docs.sparkSession.sparkContext.defaultParallelism, "word")
     )
 
 
