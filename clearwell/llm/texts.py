@@ -13,6 +13,9 @@ import pyarrow.compute as pc
 # A word is a run of anything but ASCII white space.
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 
+# Splitting takes over ten times the memory of the text, so it is done on this much at a time.
+_SPLIT_BYTES = 3 << 20
+
 
 class Words(NamedTuple):
     """Consecutive texts as one stream of ``tokens``, which index their distinct ``vocabulary``."""
@@ -34,14 +37,26 @@ def spans(texts: pa.Array, byte_limit: int) -> Iterator[slice]:
     return (slice(start, stop) for start, stop in pairwise([*starts, len(texts)]))
 
 
-def split_words(texts: pa.Array) -> Words:
-    """The words of non-null ``texts``, with A to Z in lower case."""
-    pieces = pc.ascii_split_whitespace(pc.ascii_lower(texts))
-    filled = pc.not_equal(pc.binary_length(pieces.flatten()), 0)
-    encoded = pieces.flatten().filter(filled).cast(pa.large_binary()).dictionary_encode()
-    owners = pc.list_parent_indices(pieces).filter(filled).to_numpy()
-    lengths = np.bincount(owners, minlength=len(texts))
-    return Words(encoded.dictionary.to_pylist(), encoded.indices.to_numpy(), lengths)
+def split_words(texts: pa.Array, separators: bytes = b"") -> Words:
+    """The words of non-null ``texts``, with A to Z in lower case.
+
+    Words end at ASCII white space, and at any of the further ASCII ``separators``.
+    """
+    to_space = bytes.maketrans(separators, b" " * len(separators))
+    parts, lengths = [], [np.empty(0, np.int64)]
+    for span in spans(texts, _SPLIT_BYTES):
+        part = texts[span]
+        if separators:
+            part = pa.array([text.translate(to_space) for text in as_bytes(part)]).view(pa.string())
+        pieces = pc.ascii_split_whitespace(pc.ascii_lower(part))
+        filled = pc.not_equal(pc.binary_length(pieces.flatten()), 0)
+        parts.append(pieces.flatten().filter(filled).cast(pa.binary()).dictionary_encode())
+        owners = pc.list_parent_indices(pieces).filter(filled).to_numpy()
+        lengths.append(np.bincount(owners, minlength=len(pieces)))
+    coded = pa.dictionary(pa.int32(), pa.binary())
+    whole = pa.chunked_array(parts, coded).unify_dictionaries().combine_chunks()
+    vocabulary = whole.dictionary.to_numpy(zero_copy_only=False).tolist()
+    return Words(vocabulary, whole.indices.to_numpy(), np.concatenate(lengths))
 
 
 def as_bytes(texts: pa.Array) -> Iterator[bytes]:

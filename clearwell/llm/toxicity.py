@@ -15,6 +15,7 @@ import string
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import lru_cache
+from itertools import chain, compress
 
 import numpy as np
 import pyarrow as pa
@@ -24,12 +25,12 @@ from pyspark.sql import functions as F
 
 from clearwell.functions.literals import quoted
 from clearwell.llm.frames import bounded_sample, pack, text_of, union_all, unpack
-from clearwell.llm.texts import Words, as_bytes, scramble, spans, split_words
+from clearwell.llm.texts import Words, scramble, spans, split_words
 from clearwell.scale.scratch import stored
 
 _LEVEL = 3
 _DICTIONARY_BYTES = 32 << 10
-_PUNCTUATION_TO_SPACE = bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuation))
+_PUNCTUATION = string.punctuation.encode()
 
 # zstandard stores a very short input as it is. This tail makes it compress every window.
 _COMPRESSIBLE_TAIL = bytes(32)
@@ -46,7 +47,8 @@ _THRESHOLDS = 3
 _SHORT_TEXT_WINDOWS = 50
 _RIDGE = 0.05
 
-_BYTES_AT_ONCE = 4 << 20
+_BYTES_AT_ONCE = 3 << 20
+_FRAGMENT_PORTIONS = 16
 _REMEMBERED_WINDOWS = 1 << 18
 
 
@@ -103,7 +105,7 @@ class ToxicityModel:
             return bytes(_bin(measure(window)) for measure in measures)
 
         def score(texts: pa.Array) -> np.ndarray:
-            windows = _windows(_words(texts), self.window_words)
+            windows = _windows(split_words(texts, _PUNCTUATION), self.window_words)
             if not self.judges:
                 return np.where(windows.lengths > 0, self.prior, 0.0)
             table = np.frombuffer(b"".join(map(bins, windows.vocabulary)), np.uint8)
@@ -182,20 +184,24 @@ def fit_toxicity(
     toxic: pa.Array, ordinary: pa.Array, prior: float, window_words: int, folds: int
 ) -> ToxicityModel:
     """A model from sampled texts, for a corpus in which the share ``prior`` is toxic."""
-    words = _words(pa.concat_arrays([toxic, ordinary]))
+    words = split_words(pa.chunked_array([toxic, ordinary]), _PUNCTUATION)
     windows = _windows(words, window_words)
     is_toxic = np.arange(len(words.lengths)) < len(toxic)
     usable = _one_of_each_near_copy(words, is_toxic)
     fold_numbers = np.cumsum(usable) % folds
-    fragments = _fragments(words.vocabulary)
+    splits = [(usable & (fold_numbers != k), usable & (fold_numbers == k)) for k in range(folds)]
+    splits = [both for both in splits if all(len(set(is_toxic[part])) == 2 for part in both)]
+    tellings = _telling_words(words, is_toxic, [training for training, _ in splits])
 
     judges = []
-    for fold in range(folds):
-        training, held_out = usable & (fold_numbers != fold), usable & (fold_numbers == fold)
-        if any(len(np.unique(is_toxic[part])) < 2 for part in (training, held_out)):
-            continue
-        pair = _train_pair(words, fragments, training & is_toxic, training & ~is_toxic)
-        needed = np.unique(windows.tokens[held_out[windows.owners()]])
+    for (training, held_out), telling in zip(splits, tellings, strict=True):
+        abuse = np.repeat(training & is_toxic, words.lengths)
+        everyday = np.repeat(training & ~is_toxic, words.lengths)
+        pair = DictionaryPair(
+            _train_dictionary(words, abuse & telling[words.tokens] if telling.any() else abuse),
+            _train_dictionary(words, everyday & ~telling[words.tokens]),
+        )
+        needed = np.unique(windows.tokens[np.repeat(held_out, windows.lengths)])
         bins, measure = np.zeros(len(windows.vocabulary), np.uint8), pair.saving()
         bins[needed] = [_bin(measure(windows.vocabulary[index])) for index in needed.tolist()]
         histograms = _histograms(windows, bins)[held_out]
@@ -203,11 +209,6 @@ def fit_toxicity(
     return ToxicityModel(tuple(judges), window_words, prior)
 
 
-def _words(texts: pa.Array) -> Words:
-    plain = [text.translate(_PUNCTUATION_TO_SPACE) for text in as_bytes(texts)]
-    return split_words(pa.array(plain, pa.binary()).view(pa.string()))
-
-
 def _windows(words: Words, length: int) -> Words:
     """Each text as consecutive windows of ``length`` words, the last of which may be shorter."""
     if length == 1:
@@ -240,43 +241,43 @@ def _one_of_each_near_copy(words: Words, is_toxic: np.ndarray) -> np.ndarray:
     return np.isin(np.arange(len(is_toxic)), list(chosen.values()))
 
 
-def _fragments(vocabulary: Sequence[bytes]) -> list[tuple[np.ndarray, np.ndarray]]:
-    """For each length, every fragment of every word, as the word's number and its own."""
-    content = np.frombuffer(b" " + b"  ".join(vocabulary) + b" ", np.uint8).astype(np.int64)
+def _fragments(vocabulary: Sequence[bytes], length: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Every run of ``length`` bytes in every word, as the word's number and the run's own.
+
+    They come in portions, and equal runs are in the same one.
+    """
+    content = b" " + b"  ".join(vocabulary) + b" " * 8
     owners = np.repeat(np.arange(len(vocabulary), dtype=np.int32), [len(w) + 2 for w in vocabulary])
-    found = []
-    for length in _FRAGMENT_BYTES:
-        starts = np.flatnonzero(owners[: 1 - length] == owners[length - 1 :])
-        runs = sum(content[starts + place] << 8 * place for place in range(length))
-        found.append((owners[starts], pa.array(runs).dictionary_encode().indices.to_numpy()))
-    return found
+    within_word = owners[: 1 - length] == owners[length - 1 :]
+    portions = np.frombuffer(content, np.uint8, len(within_word)) % _FRAGMENT_PORTIONS
+    from_each_byte = np.ndarray(len(within_word), "<u8", content, strides=1)
+    for portion in range(_FRAGMENT_PORTIONS):
+        starts = np.flatnonzero(within_word & (portions == portion))
+        runs = from_each_byte[starts] << np.uint64(64 - 8 * length)
+        yield owners[starts], np.unique(runs, return_inverse=True)[1]
 
 
 def _document_counts(words: Words, texts: np.ndarray) -> np.ndarray:
     """In how many of the chosen ``texts`` each word occurs."""
-    owners = words.owners()
-    pairs = np.sort(((owners.astype(np.int64) << 32) + words.tokens)[texts[owners]])
-    distinct = pairs[np.diff(pairs, prepend=-1) > 0]
-    return np.bincount(distinct & 0xFFFFFFFF, minlength=len(words.vocabulary))
-
-
-def _train_pair(
-    words: Words,
-    fragments: Sequence[tuple[np.ndarray, np.ndarray]],
-    toxic: np.ndarray,
-    ordinary: np.ndarray,
-) -> DictionaryPair:
-    counts = [_document_counts(words, texts) for texts in (toxic, ordinary)]
-    ratio = _MIN_LIKELIHOOD_RATIO * toxic.sum() / ordinary.sum()
-    telling = np.zeros(len(words.vocabulary), bool)
-    for owners, runs in fragments:
-        in_toxic, in_ordinary = (np.bincount(runs, of_words[owners]) for of_words in counts)
-        enough = np.maximum(ratio * (in_ordinary + 0.5), _MIN_TOXIC_DOCUMENTS)
-        telling[owners[(in_toxic >= enough)[runs]]] = True
-
-    material = toxic[words.owners()] & (telling[words.tokens] | ~telling.any())
-    everyday = ordinary[words.owners()] & ~telling[words.tokens]
-    return DictionaryPair(_train_dictionary(words, material), _train_dictionary(words, everyday))
+    counts = np.zeros(len(words.vocabulary), np.int32)
+    for tokens in compress(np.split(words.tokens, np.cumsum(words.lengths)), texts):
+        # An index that is repeated is still raised only once.
+        counts[tokens] += 1
+    return counts
+
+
+def _telling_words(words: Words, is_toxic: np.ndarray, subsets: Sequence[np.ndarray]) -> np.ndarray:
+    """For each subset of the texts, the words with a fragment that marks its toxic ones."""
+    classes = [(subset & is_toxic, subset & ~is_toxic) for subset in subsets]
+    counts = [[_document_counts(words, texts) for texts in both] for both in classes]
+    ratios = [_MIN_LIKELIHOOD_RATIO * toxic.sum() / ordinary.sum() for toxic, ordinary in classes]
+    telling = np.zeros((len(subsets), len(words.vocabulary)), bool)
+    for owners, runs in chain(*(_fragments(words.vocabulary, n) for n in _FRAGMENT_BYTES)):
+        for found, of_words, ratio in zip(telling, counts, ratios, strict=True):
+            in_toxic, in_ordinary = (np.bincount(runs, count[owners]) for count in of_words)
+            enough = np.maximum(ratio * (in_ordinary + 0.5), _MIN_TOXIC_DOCUMENTS)
+            found[owners[(in_toxic >= enough)[runs]]] = True
+    return telling
 
 
 def _train_dictionary(words: Words, wanted: np.ndarray) -> bytes:
@@ -294,9 +295,12 @@ def _bin(saving: int) -> int:
 
 
 def _histograms(windows: Words, bins: np.ndarray) -> np.ndarray:
-    cells = windows.owners() * _SAVING_BINS + bins[windows.tokens]
-    counts = np.bincount(cells, minlength=len(windows.lengths) * _SAVING_BINS)
-    return counts.reshape(-1, _SAVING_BINS)
+    saving = np.flatnonzero(bins[windows.tokens])
+    owners = np.searchsorted(np.cumsum(windows.lengths), saving, side="right")
+    counts = np.zeros((len(windows.lengths), _SAVING_BINS), np.int64)
+    np.add.at(counts, (owners, bins[windows.tokens[saving]]), 1)
+    counts[:, 0] = windows.lengths - counts.sum(axis=1)
+    return counts
 
 
 def _features(histograms: np.ndarray, threshold: int) -> np.ndarray:
