@@ -15,12 +15,18 @@ from clearwell.llm import queries
 from clearwell.llm.definitions import EXACT_COPIES
 from clearwell.llm.simhash import fingerprint
 from clearwell.scale.scratch import stored
-from tests.llm.corpora import odd_documents
+from tests.llm.corpora import least_reachable, odd_documents
 from tests.support import assert_same, plan_of, save_parquet
 
 FORBIDDEN_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
 
+@pytest.fixture(scope="module")
+def data_dir(data_root):
+    """The smaller folders hold only a couple of toxic documents in some languages."""
+    return str(data_root / "sf0.1")
+
+
 @pytest.fixture(scope="module")
 def docs(data_dir):
     table = pd.read_parquet(f"{data_dir}/documents.parquet").set_index("doc_id").sort_index()
@@ -39,6 +45,11 @@ def run(spark, data_dir):
     return rows_of
 
 
+def close_pairs(fingerprints):
+    near = (np.flatnonzero(np.bitwise_count(fingerprints ^ value) <= 2) for value in fingerprints)
+    return [(a, b) for a, others in enumerate(near) for b in others.tolist() if a < b]
+
+
 def digest(content):
     return hashlib.sha256(content).hexdigest()
 
@@ -49,10 +60,12 @@ def test_exact_copies_match_their_sql(spark, data_dir):
         assert_same(queries.exact_copies(spark, data_dir), pa.table(database.sql(EXACT_COPIES)))
 
 
-def test_fingerprints_are_shown_in_hexadecimal(run, docs):
+def test_near_copy_groups_are_those_of_all_pairs(run, docs):
     groups = run(queries.simhash_groups)
-    assert list(groups.fingerprint) == [f"{fingerprint(c) % (1 << 64):016x}" for c in docs.content]
-    assert groups.component_id.nunique() < groups.fingerprint.nunique()
+    values = np.array(list(map(fingerprint, docs.content))).view(np.uint64)
+    links = close_pairs(values)
+    assert list(groups.fingerprint) == [f"{value:016x}" for value in values.tolist()]
+    assert list(groups.component_id) == list(docs.index[least_reachable(len(docs), links)])
 
 
 def test_held_out_languages_are_recognised(run, docs):
@@ -105,7 +118,7 @@ def test_held_out_toxicity_is_recognised(run, docs):
         zip(docs.toxic[found.held_out], found.predicted[found.held_out], strict=True)
     )
     assert found.held_out.equals(docs.checksum % 4 == 2)
-    assert outcomes[1, 1] > 2 * outcomes[1, 0] and outcomes[0, 0] > 20 * outcomes[0, 1]
+    assert outcomes[1, 1] > 5 * outcomes[1, 0] and outcomes[0, 0] > 100 * outcomes[0, 1]
 
 
 def test_the_pipeline_leaves_clean_distinct_texts_that_decode_again(run, docs):
@@ -114,7 +127,7 @@ def test_the_pipeline_leaves_clean_distinct_texts_that_decode_again(run, docs):
     fingerprints = np.array(list(map(fingerprint, taken.content))).view(np.uint64)
 
     assert list(mix.decoded_sha256) == list(map(digest, docs.content[mix.index]))
-    assert (np.bitwise_count(fingerprints[:, None] ^ fingerprints) <= 2).sum() == len(taken)
+    assert close_pairs(fingerprints) == []
     assert taken.toxic.mean() < docs.toxic.mean() / 4
     assert 1 < mix.index.value_counts().max() <= 3
 
