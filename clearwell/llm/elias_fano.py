@@ -8,6 +8,7 @@ search skip to the one that holds its answer, so only the pages that are asked f
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -26,31 +27,33 @@ class EliasFano(NamedTuple):
     pages: np.ndarray
 
     def take(self, positions: np.ndarray) -> np.ndarray:
-        """The values at ``positions``."""
+        """The values at ascending ``positions``."""
         found = np.empty(len(positions), np.int64)
-        for page, asking in grouped(positions >> _PAGE_BITS):
-            found[asking] = self._decode(page)[positions[asking] & (_PAGE - 1)]
+        page_ends = np.arange(_PAGE - 1, len(self.directory) // 6 * _PAGE, _PAGE)
+        for page, asking in _by_page(positions, page_ends):
+            found[asking] = self._decode(page, positions[asking] & (_PAGE - 1))
         return found
 
     def successor(self, targets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The position and value of the first entry at or above each target, or -1 for both."""
-        lasts = self.directory.reshape(-1, 6)[:, 1]
+        """For ascending ``targets``, the position and value of the first entry that is no less.
+
+        Both are -1 where there is none.
+        """
         positions, values = np.full((2, len(targets)), -1, np.int64)
-        for page, asking in grouped(np.searchsorted(lasts, targets)):
-            if page < len(lasts):
-                entries = self._decode(page)
-                within = np.searchsorted(entries, targets[asking])
-                positions[asking], values[asking] = page * _PAGE + within, entries[within]
+        for page, asking in _by_page(targets, self.directory.reshape(-1, 6)[:, 1]):
+            entries = self._decode(page)
+            within = entries.searchsorted(targets[asking])
+            positions[asking], values[asking] = page * _PAGE + within, entries[within]
         return positions, values
 
-    def _decode(self, page: int) -> np.ndarray:
+    def _decode(self, page: int, index: np.ndarray | None = None) -> np.ndarray:
         first, _, size, width, start, stop = self.directory.reshape(-1, 6)[page].tolist()
-        low_bytes, index = (size * width + 7) // 8, np.arange(size)
-        unary = np.unpackbits(self.pages[start + low_bytes : stop]).view(bool)
+        low_bytes, index = (size * width + 7) // 8, np.arange(size) if index is None else index
+        (marks,) = np.unpackbits(self.pages[start + low_bytes : stop]).view(bool).nonzero()
         loads = np.ndarray(low_bytes + 1, "<i8", self.pages, start, strides=1)
         offsets = index * width
         low = (loads[offsets >> 3] >> (offsets & 7)) & ((1 << width) - 1)
-        return first + ((np.flatnonzero(unary) - index) << width) + low
+        return first + ((marks[index] - index) << width) + low
 
 
 def elias_fano(values: np.ndarray) -> EliasFano:
@@ -72,10 +75,7 @@ def elias_fano(values: np.ndarray) -> EliasFano:
     return EliasFano(np.array(directory, np.int64), np.frombuffer(pages + bytes(8), np.uint8))
 
 
-def grouped(keys: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-    """Each distinct key, with the positions that hold it in ascending order."""
-    if len(keys):
-        offsets = keys - keys.min()
-        order = np.argsort(offsets.astype(np.min_scalar_type(offsets.max())), kind="stable")
-        for positions in np.split(order, np.flatnonzero(np.diff(keys[order])) + 1):
-            yield int(keys[positions[0]]), positions
+def _by_page(ascending: np.ndarray, page_ends: np.ndarray) -> Iterator[tuple[int, slice]]:
+    """Each page that any of ``ascending`` falls into, with those that do."""
+    cuts = pairwise([0, *ascending.searchsorted(page_ends, "right").tolist()])
+    return ((page, slice(*cut)) for page, cut in enumerate(cuts) if cut[0] < cut[1])

@@ -12,10 +12,10 @@ reach every task: short codes for the common words, and the statistics of the bu
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass, replace
 from functools import partial, reduce
-from itertools import groupby
+from itertools import groupby, starmap
 from operator import itemgetter
 from typing import NamedTuple
 
@@ -34,6 +34,7 @@ from clearwell.scale.scratch import new_folder, scratch_scope, stored
 from clearwell.settings import configured
 
 Batches = Iterator[pa.RecordBatch]
+Portions = Iterator[tuple[int, np.ndarray]]
 
 # The token that ends each text, and is the context of the next one's first word.
 END = 0
@@ -46,7 +47,7 @@ _SCORES = "block long, n_tokens array<long>, n_known array<long>, "
 _SCORES += "base_score array<double>, score array<double>"
 
 # A large input is scored in this many waves, each of which frees its shuffle files for the next.
-_WAVES = 4
+_WAVES = 3
 _MIN_WAVE_BLOCKS = 48
 _FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
@@ -124,88 +125,102 @@ class Shards:
 
     def count(self, batches: Batches) -> Batches:
         """Send each block's distinct n-grams, with their counts, to their shards."""
-        names = [str(place) for place in range(self.order)]
-        for tokens in _token_blocks(batches):
-            *ngrams, counts = _totals([*_ngrams(tokens, self.order), np.ones_like(tokens)], names)
-            keys, _ = self.busy.follow(np.stack(ngrams))
-            yield self.route.send(keys % self.route.destinations, [*ngrams, counts])
+        return _in_turn(self._count_block, zip(_token_blocks(batches)))
 
     def build(self, batches: Batches) -> Batches:
         """Save each shard, and report how many distinct words follow each busy context in it."""
-        names = [str(place) for place in range(self.order)]
-        for shard, portions in groupby(receive(batches), itemgetter(0)):
-            parts = map(itemgetter(1), portions)
-            columns = reduce(lambda *two: np.stack(_totals(np.hstack(two), names)), parts)
-            ngrams, counts = columns[:-1], columns[-1]
-            keys, matches = self.busy.follow(ngrams)
-            context_counts = np.zeros((self.order - 1, len(counts)), np.int64)
-            longest_busy = np.full(len(counts), -1)
-            for depth, (rows, entries) in enumerate(matches):
-                context_counts[depth, rows], longest_busy[rows] = self.busy.counts[entries], entries
-            build_trie(ngrams, counts, context_counts, self.smoothing).save(self._path(shard))
-
-            _, one_of_each = np.unique(keys, return_index=True)
-            entries, fan_outs = np.unique(longest_busy[one_of_each], return_counts=True)
-            yield pa.record_batch({"shard": [shard], "entry": [entries], "fan_out": [fan_outs]})
+        return _in_turn(self._build_shard, groupby(receive(batches), itemgetter(0)))
 
     def ask(self, batches: Batches) -> Batches:
         """Send the n-gram at each place of each block to its shard."""
         for batch in batches:
-            numbers = batch["block"].to_pylist()
-            for block, tokens in zip(numbers, _token_blocks([batch]), strict=True):
-                ngrams = _ngrams(tokens, self.order)
-                keys, _ = self.busy.follow(ngrams)
-                # The lowest bit of a place tells whether a text starts there.
-                places = 2 * np.arange(len(tokens)) + (tokens == END)
-                sender = np.broadcast_to(block, len(tokens))
-                yield self.route.send(keys % self.route.destinations, [sender, places, *ngrams])
+            blocks = zip(batch["block"].to_pylist(), _token_blocks([batch]), strict=True)
+            yield from _in_turn(self._ask_block, blocks)
 
     def answer(self, batches: Batches, home: Route) -> Batches:
         """Look n-grams up, and send what is known of them back to their blocks."""
-        busy_backoffs = self.smoothing.backoffs(self.busy_fan_outs, self.busy.counts)
+        backoffs = self.smoothing.backoffs(self.busy_fan_outs, self.busy.counts)
         longer, prefixes = _find(self.busy.keys, self.busy.prefixes)
-        busy_shares = np.zeros(len(self.busy.keys), np.uint8)
-        busy_shares[longer] = self.smoothing.shares(*map(self.busy.counts.take, (longer, prefixes)))
-        nothing = np.empty((self.order, 0), np.int64)
-        empty = build_trie(nothing, nothing[0], nothing, self.smoothing)
-
-        for shard, columns in receive(batches):
-            trie = open_trie(self._path(shard)) if self.filled[shard] else empty
-            counts, backoffs, shares = trie.look_up(columns[2:])
-            for depth, (rows, entries) in enumerate(self.busy.follow(columns[2:])[1]):
-                backoffs[depth, rows] = busy_backoffs[entries]
-                if depth:
-                    shares[depth - 1, rows] = busy_shares[entries]
-                else:
-                    counts[rows] = self.busy.counts[entries]
-            yield home.send(columns[0], [columns[1], counts, *backoffs, *shares])
+        shares = np.zeros(len(self.busy.keys), np.uint8)
+        shares[longer] = self.smoothing.shares(self.busy.counts[longer], self.busy.counts[prefixes])
+        return _in_turn(partial(self._answer_shard, home, backoffs, shares), receive(batches))
 
     def add_up(self, batches: Batches) -> Batches:
         """Turn each block's answers into the scores of its texts."""
-        for block, portions in groupby(receive(batches), itemgetter(0)):
-            arrived = np.hstack([columns for _, columns in portions])
-            in_order = np.empty(arrived.shape[1], np.int64)
-            in_order[arrived[0] >> 1] = np.arange(len(in_order))
-            places, counts = arrived[:2, in_order]
-            backoffs, shares = np.split(arrived[2:].astype(np.uint8)[:, in_order], 2)
-
-            # Place i predicts the token at i + 1, and the last place predicts the END at place 0.
-            counts = np.roll(counts, -1)
-            base = (counts + 0.5) / (self.train_tokens + 0.5 * (self.distinct_tokens + 1))
-            chance = base
-            for back, pair in enumerate(zip(backoffs, shares, strict=True)):
-                backoff, share = (PROBABILITIES[np.roll(codes, back)] for codes in pair)
-                chance = share + backoff * chance
-
-            starts = np.flatnonzero(places & 1)
-            terms = {
-                "n_tokens": np.ones_like(counts),
-                "n_known": np.sign(counts),
-                "base_score": np.log10(base),
-                "score": np.log10(np.minimum(chance, 1)),
-            }
-            sums = {name: [np.add.reduceat(values, starts)] for name, values in terms.items()}
-            yield pa.record_batch({"block": [block], **sums})
+        return _in_turn(self._score_block, groupby(receive(batches), itemgetter(0)))
+
+    def _count_block(self, tokens: np.ndarray) -> pa.RecordBatch:
+        columns = _totals([*_ngrams(tokens, self.order), np.ones_like(tokens)])
+        keys, _ = self.busy.follow(columns[:-1])
+        return self.route.send(keys % self.route.destinations, columns)
+
+    def _build_shard(self, shard: int, portions: Portions) -> pa.RecordBatch:
+        columns = reduce(lambda *two: _totals(np.hstack(two)), map(itemgetter(1), portions))
+        ngrams, counts = columns[:-1], columns[-1]
+        keys, matches = self.busy.follow(ngrams)
+        context_counts = np.zeros((self.order - 1, len(counts)), np.int64)
+        longest_busy = np.full(len(counts), -1, np.int32)
+        for depth, (rows, entries) in enumerate(matches):
+            context_counts[depth, rows], longest_busy[rows] = self.busy.counts[entries], entries
+        spread = longest_busy >= 0
+        branches = _totals([longest_busy[spread], keys[spread], counts[spread]])
+        entries, fan_outs = np.unique(branches[0], return_counts=True)
+
+        build_trie(ngrams, counts, context_counts, self.smoothing).save(self._path(shard))
+        return pa.record_batch({"shard": [shard], "entry": [entries], "fan_out": [fan_outs]})
+
+    def _ask_block(self, block: int, tokens: np.ndarray) -> pa.RecordBatch:
+        ngrams = _ngrams(tokens, self.order)
+        keys, _ = self.busy.follow(ngrams)
+        # The lowest bit of a place tells whether a text starts there.
+        places = 2 * np.arange(len(tokens)) + (tokens == END)
+        sender = np.broadcast_to(block, len(tokens))
+        return self.route.send(keys % self.route.destinations, [sender, places, *ngrams])
+
+    def _answer_shard(
+        self,
+        home: Route,
+        busy_backoffs: np.ndarray,
+        busy_shares: np.ndarray,
+        shard: int,
+        columns: np.ndarray,
+    ) -> pa.RecordBatch:
+        senders, places, ngrams = columns[0], columns[1], columns[2:]
+        if self.filled[shard]:
+            trie = open_trie(self._path(shard))
+        else:
+            trie = build_trie(ngrams[:, :0], places[:0], ngrams[:, :0], self.smoothing)
+        counts, backoffs, shares = trie.look_up(ngrams)
+        for depth, (rows, entries) in enumerate(self.busy.follow(ngrams)[1]):
+            backoffs[depth, rows] = busy_backoffs[entries]
+            if depth:
+                shares[depth - 1, rows] = busy_shares[entries]
+            else:
+                counts[rows] = self.busy.counts[entries]
+        return home.send(senders, [places, counts, *backoffs, *shares])
+
+    def _score_block(self, block: int, portions: Portions) -> pa.RecordBatch:
+        arrived = reduce(lambda *two: np.hstack(two), map(itemgetter(1), portions))
+        in_order = np.empty(arrived.shape[1], np.int64)
+        in_order[arrived[0] >> 1] = np.arange(len(in_order))
+        backoffs, shares = np.split(arrived[2:].astype(np.uint8).take(in_order, axis=1), 2)
+
+        # Place i predicts the token at i + 1, and the last place predicts the END at place 0.
+        counts = np.roll(arrived[1, in_order], -1)
+        chance = base = (counts + 0.5) / (self.train_tokens + 0.5 * (self.distinct_tokens + 1))
+        for back, pair in enumerate(zip(backoffs, shares, strict=True)):
+            backoff, share = (PROBABILITIES[np.roll(codes, back)] for codes in pair)
+            chance = share + backoff * chance
+
+        starts = np.sort(arrived[0, arrived[0] & 1 == 1] >> 1)
+        terms = {
+            "n_tokens": np.ones_like(counts),
+            "n_known": np.sign(counts),
+            "base_score": np.log10(base),
+            "score": np.log10(np.minimum(chance, 1)),
+        }
+        sums = {name: [np.add.reduceat(values, starts)] for name, values in terms.items()}
+        return pa.record_batch({"block": [block], **sums})
 
 
 @dataclass(frozen=True)
@@ -234,18 +249,20 @@ class NgramModel:
         identified = docs.select(F.col(quoted(id_column)).alias("id"), text_of(text_column))
         encoded = _encode(identified.toDF("id", "text"), self.lexicon, shards.sizing)
         blocks, block_count = with_row_number(encoded, "block")
-        home = Route(block_count, shards.sizing.hop_bits)
         wave = max(math.ceil(block_count / _WAVES), _MIN_WAVE_BLOCKS)
+        home = Route(max(min(wave, block_count), 1), shards.sizing.hop_bits)
 
         scores = []
         for first in range(0, max(block_count, 1), wave):
             asking = blocks.where(F.col("block").between(first, first + wave - 1))
-            queries = asking.select("block", "tokens").mapInArrow(shards.ask, PARCELS)
+            asking = asking.selectExpr(f"block - {first} AS block", "tokens")
+            queries = asking.mapInArrow(shards.ask, PARCELS)
             at_shards = shards.route.deliver(queries, whole=False)
             answers = at_shards.mapInArrow(partial(shards.answer, home=home), PARCELS)
             at_blocks = home.deliver(answers, whole=True)
             with configured(docs.sparkSession, _FREE_SHUFFLE_FILES):
-                scores.append(stored(at_blocks.mapInArrow(shards.add_up, _SCORES)))
+                of_wave = stored(at_blocks.mapInArrow(shards.add_up, _SCORES))
+            scores.append(of_wave.withColumn("block", F.col("block") + first))
         per_text = F.arrays_zip("id", "n_tokens", "n_known", "base_score", "score")
         joined = blocks.select("block", "id").join(union_all(scores), "block")
         return joined.select(F.inline(per_text)).withColumnRenamed("id", id_column)
@@ -341,7 +358,7 @@ def _find_busy(
             likely, _ = _find(busy.keys, _extend(0, ngrams[-1, rows]))
             likely = likely[ngrams[-1, rows[likely]] != END]
             columns = [keys[rows[likely]], busy.keys[entries[likely]], np.ones_like(likely)]
-            yield pa.record_batch(_totals(columns, ["key", "prefix"]), names=["key", "prefix", "n"])
+            yield pa.record_batch(list(_totals(columns)), names=["key", "prefix", "n"])
 
     for length in range(2, order):
         count_candidates = partial(count, busy=busy, length=length)
@@ -364,6 +381,13 @@ def _fan_outs(built: DataFrame, busy: BusyContexts) -> np.ndarray:
     return fan_outs
 
 
+def _in_turn(step: Callable[..., pa.RecordBatch], arguments: Iterable[tuple]) -> Batches:
+    """Run ``step`` on each of ``arguments``, and hand Arrow's spare memory back in between."""
+    for result in starmap(step, arguments):
+        pa.default_memory_pool().release_unused()
+        yield result
+
+
 def _token_blocks(batches: Batches) -> Iterator[np.ndarray]:
     return (expand(tokens.as_py())[0] for batch in batches for tokens in batch["tokens"])
 
@@ -376,16 +400,17 @@ def _ngrams(tokens: np.ndarray, order: int) -> np.ndarray:
     return ngrams
 
 
-def _totals(columns: list[np.ndarray] | np.ndarray, keys: list[str]) -> list[np.ndarray]:
-    """Add up the last of ``columns`` over equal values of the others, which ``keys`` names."""
+def _totals(columns: Sequence[np.ndarray]) -> np.ndarray:
+    """Add up the last of ``columns`` over equal values of the others."""
+    keys = [str(number) for number in range(len(columns) - 1)]
     table = pa.table(list(columns), names=[*keys, "n"])
     sums = table.group_by(keys, use_threads=False).aggregate([("n", "sum")])
-    return [sums[name].to_numpy() for name in (*keys, "n_sum")]
+    return np.stack([sums[name].to_numpy() for name in (*keys, "n_sum")])
 
 
 def _hashes(words: list[bytes]) -> np.ndarray:
     """A hash of each word that is above all short codes."""
-    digests = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
+    digests = np.frombuffer(b"".join(map(xxhash.xxh3_64_digest, words)), "<u8")
     return (digests >> np.uint64(64 - _HASH_BITS)).astype(np.int64) | 1 << _HASH_BITS
 
 

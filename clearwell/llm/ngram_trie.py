@@ -58,10 +58,15 @@ class Level(NamedTuple):
 
     def children(self, contexts: np.ndarray, symbols: np.ndarray) -> np.ndarray:
         """The node that each symbol leads to from its context, or -1."""
-        starts, stops = np.split(self.pointers.take(np.concatenate([contexts, contexts + 1])), 2)
-        targets = self.words.take(starts) + symbols + 1
-        positions, values = self.words.successor(targets)
-        return np.where((values == targets) & (positions <= stops), positions - 1, -1)
+        contexts, symbols, uses = _distinct_pairs(contexts, symbols)
+        is_first = np.diff(contexts, prepend=-1) > 0
+        parents, siblings = contexts[is_first], np.cumsum(is_first) - 1
+        starts, stops = self.pointers.take(np.add.outer(parents, [0, 1]).ravel()).reshape(-1, 2).T
+        targets = self.words.take(starts)[siblings] + symbols + 1
+        # Only a word that is no child can overtake a later target, so lowering it does no harm.
+        positions, values = self.words.successor(np.minimum.accumulate(targets[::-1])[::-1].copy())
+        is_child = (values == targets) & (positions <= stops[siblings])
+        return np.where(is_child, positions - 1, -1)[uses]
 
 
 class Trie(NamedTuple):
@@ -119,15 +124,13 @@ def build_trie(
     them, with one row per length of context. Elsewhere it has zero.
     """
     alphabet, symbols = _distinct(ngrams)
-    rows, nodes, node_count = np.arange(len(counts)), symbols[0].astype(np.int64), len(alphabet)
+    rows, nodes, node_count = np.arange(len(counts)), symbols[0], len(alphabet)
     word_counts = np.bincount(nodes, counts, node_count)
     levels = []
     for depth in range(1, len(ngrams)):
         longer = ngrams[depth, rows] != NO_WORD
         rows, contexts = rows[longer], nodes[longer]
-        paths = contexts * len(alphabet) + symbols[depth, rows]
-        keys, nodes = np.unique(paths, return_inverse=True)
-        parents, words = np.divmod(keys, max(len(alphabet), 1))
+        parents, words, nodes = _distinct_pairs(contexts, symbols[depth, rows])
         seen = np.bincount(nodes, counts[rows])
         fan_outs, totals = (np.bincount(parents, weights, node_count) for weights in (None, seen))
         split = context_counts[depth - 1, rows] > 0
@@ -136,7 +139,7 @@ def build_trie(
         steps = np.where(np.diff(parents, prepend=-1) > 0, words + 1, np.diff(words, prepend=0))
         values = smoothing.backoffs(fan_outs, totals), smoothing.shares(seen, totals[parents])
         levels.append(Level(_running_total(fan_outs), _running_total(steps), *values))
-        node_count = len(keys)
+        node_count = len(words)
     return Trie(elias_fano(alphabet), _running_total(word_counts), levels)
 
 
@@ -166,6 +169,26 @@ def _distinct(ngrams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return codes, places.astype(np.int32)[encoded.indices.to_numpy()].reshape(ngrams.shape)
 
 
+def _distinct_pairs(first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The two halves of the sorted distinct pairs, and each given pair's position among them."""
+    width = int(second.max(initial=0)).bit_length()
+    pairs, places = _unique(first.astype(np.int64) << width | second)
+    return pairs >> width, pairs & ((1 << width) - 1), places
+
+
+def _unique(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """``np.unique`` with the inverse. Sorting each value with its index is thrice as fast."""
+    width = len(values).bit_length()
+    if int(values.max(initial=0)).bit_length() + width > 63:
+        return np.unique(values, return_inverse=True)
+    tagged = values.astype(np.int64) << width | np.arange(len(values))
+    tagged.sort()
+    is_new = np.diff(tagged >> width, prepend=-1) > 0
+    places = np.empty(len(values), np.int32)
+    places[tagged & ((1 << width) - 1)] = np.cumsum(is_new, dtype=np.int32) - 1
+    return tagged[is_new] >> width, places
+
+
 def _running_total(steps: np.ndarray) -> EliasFano:
     return elias_fano(np.append(0, np.cumsum(steps.astype(np.int64))))
 

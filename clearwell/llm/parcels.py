@@ -10,14 +10,13 @@ from __future__ import annotations
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
 
-from clearwell.llm.elias_fano import grouped
-
 PARCELS = "address long, parcel binary"
 
 _ROWS_AT_ONCE = 1 << 20
@@ -35,15 +34,15 @@ class Route:
         return _wrap([addresses, *columns], self._shifts()[0])
 
     def deliver(self, parcels: DataFrame, *, whole: bool) -> DataFrame:
-        """Bring ``parcels`` to their addresses, sorted for :func:`receive`.
+        """Bring ``parcels`` to their addresses, grouped for :func:`receive`.
 
-        With ``whole``, one task gets all that an address is sent. Otherwise Spark shares a busy
+        With ``whole``, each address has a task of its own. Otherwise Spark shares a busy
         address among several tasks.
         """
         for shift in self._shifts()[1:]:
             parcels = _rebalanced(parcels).mapInArrow(partial(_forward, shift=shift), PARCELS)
         if whole:
-            return parcels.repartition("address").sortWithinPartitions("address")
+            return parcels.repartitionById(self.destinations, parcels["address"].cast("int"))
         return _rebalanced(parcels)
 
     def _shifts(self) -> range:
@@ -65,7 +64,7 @@ def squeeze(columns: Sequence[np.ndarray]) -> bytes:
         width = max((int(values.max(initial=0)).bit_length() + 7) // 8, 1)
         header += [rising, width]
         for plane in values.view(np.uint8).reshape(-1, 8).T[:width]:
-            frames.append(stream.compress(plane.tobytes()))
+            frames.append(stream.compress(plane.copy()))
             frames.append(stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK))
     return bytes(header) + b"".join(frames) + stream.flush()
 
@@ -90,9 +89,14 @@ def _rebalanced(parcels: DataFrame) -> DataFrame:
 
 
 def _wrap(columns: Sequence[np.ndarray], shift: int) -> pa.RecordBatch:
+    addresses = columns[0] >> shift
+    branches = addresses - addresses.min()
+    order = np.argsort(branches.astype(np.min_scalar_type(branches.max())), kind="stable")
+    cuts = pairwise(np.append(0, np.cumsum(np.bincount(branches))).tolist())
     parcels = {
-        address: squeeze([column[rows] for column in columns])
-        for address, rows in grouped(columns[0] >> shift)
+        int(addresses[order[start]]): squeeze([column[order[start:stop]] for column in columns])
+        for start, stop in cuts
+        if start < stop
     }
     arrays = [pa.array(parcels, pa.int64()), pa.array(parcels.values(), pa.binary())]
     return pa.record_batch(arrays, names=["address", "parcel"])

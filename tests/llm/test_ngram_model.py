@@ -51,13 +51,14 @@ def expected_scores(training, texts, order):
 @given(st.integers(0, 9000), st.integers(1, 62), st.integers(0, 99))
 def test_a_sequence_gives_back_its_values_and_their_successors(count, bits, seed):
     draw = np.random.default_rng(seed)
-    values, targets = np.sort(draw.integers(0, 1 << bits, count)), draw.integers(0, 1 << bits, 200)
+    values, targets = (np.sort(draw.integers(0, 1 << bits, size)) for size in (count, 200))
     coded = elias_fano(values)
 
     positions, found = coded.successor(targets)
 
     expected = np.searchsorted(values, targets)
-    assert (coded.take(np.arange(count)[::-1]) == values[::-1]).all()
+    assert (coded.take(np.arange(count)) == values).all()
+    assert (coded.take(expected[expected < count]) == found[expected < count]).all()
     assert (positions == np.where(expected < count, expected, -1)).all()
     assert (found == np.append(values, -1)[expected]).all()
     assert (expand(squeeze([values, values[::-1]])) == [values, values[::-1]]).all()
