@@ -47,6 +47,9 @@ _THRESHOLDS = 3
 _SHORT_TEXT_WINDOWS = 50
 _RIDGE = 0.05
 
+_PASSAGE_WINDOWS = 200
+_CHANCE_ALLOWANCE = 2
+
 _BYTES_AT_ONCE = 3 << 20
 _FRAGMENT_PORTIONS = 16
 _REMEMBERED_WINDOWS = 1 << 18
@@ -76,7 +79,7 @@ class DictionaryPair:
 
 
 @dataclass(frozen=True)
-class Judge:
+class Voter:
     """A pair of dictionaries with its calibration."""
 
     dictionaries: DictionaryPair
@@ -90,15 +93,15 @@ class Judge:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Judges that were calibrated on different folds. Without any, all texts score ``prior``."""
+    """Voters that were calibrated on different folds. Without any, all texts score ``prior``."""
 
-    judges: tuple[Judge, ...]
+    voters: tuple[Voter, ...]
     window_words: int
     prior: float
 
     def scorer(self) -> Callable[[pa.Array], np.ndarray]:
         """A function from non-null texts to their scores, which remembers recent windows."""
-        measures = [judge.dictionaries.saving() for judge in self.judges]
+        measures = [voter.dictionaries.saving() for voter in self.voters]
 
         @lru_cache(_REMEMBERED_WINDOWS)
         def bins(window: bytes) -> bytes:
@@ -106,18 +109,27 @@ class ToxicityModel:
 
         def score(texts: pa.Array) -> np.ndarray:
             windows = _windows(split_words(texts, _PUNCTUATION), self.window_words)
-            if not self.judges:
+            if not self.voters:
                 return np.where(windows.lengths > 0, self.prior, 0.0)
             table = np.frombuffer(b"".join(map(bins, windows.vocabulary)), np.uint8)
-            columns = zip(self.judges, table.reshape(-1, len(measures)).T, strict=True)
-            votes = [judge.log_odds(_histograms(windows, column)) for judge, column in columns]
-            return np.where(windows.lengths > 0, _logistic(np.mean(votes, axis=0)), 0.0)
+            columns = zip(self.voters, table.reshape(-1, len(measures)).T, strict=True)
+            passages, firsts = _passages(windows)
+            whole = local = 0
+            for voter, column in columns:
+                histograms = _histograms(passages, column)
+                whole += voter.log_odds(np.add.reduceat(histograms, firsts)) / len(measures)
+                local += voter.log_odds(histograms) / len(measures)
+            # The more passages a text has, the likelier it is that one looks toxic by chance.
+            allowance = _CHANCE_ALLOWANCE * np.log(np.diff(firsts, append=len(local)))
+            log_odds = np.maximum(whole, np.maximum.reduceat(local, firsts) - allowance)
+            return np.where(windows.lengths > 0, _logistic(log_odds), 0.0)
 
         return score
 
     def score(self, docs: DataFrame, text_column: str = "text") -> DataFrame:
         """Add ``score``, the probability that the text is toxic. Nothing is shuffled.
 
+        Each passage is scored too, so that a long clean text cannot hide an abusive paragraph.
         A text that is null or has no word scores 0. Equal texts get equal scores.
         """
 
@@ -193,7 +205,7 @@ def fit_toxicity(
     splits = [both for both in splits if all(len(set(is_toxic[part])) == 2 for part in both)]
     tellings = _telling_words(words, is_toxic, [training for training, _ in splits])
 
-    judges = []
+    voters = []
     for (training, held_out), telling in zip(splits, tellings, strict=True):
         abuse = np.repeat(training & is_toxic, words.lengths)
         everyday = np.repeat(training & ~is_toxic, words.lengths)
@@ -205,8 +217,8 @@ def fit_toxicity(
         bins, measure = np.zeros(len(windows.vocabulary), np.uint8), pair.saving()
         bins[needed] = [_bin(measure(windows.vocabulary[index])) for index in needed.tolist()]
         histograms = _histograms(windows, bins)[held_out]
-        judges.append(_calibrate(pair, histograms, is_toxic[held_out], prior))
-    return ToxicityModel(tuple(judges), window_words, prior)
+        voters.append(_calibrate(pair, histograms, is_toxic[held_out], prior))
+    return ToxicityModel(tuple(voters), window_words, prior)
 
 
 def _windows(words: Words, length: int) -> Words:
@@ -222,6 +234,15 @@ def _windows(words: Words, length: int) -> Words:
     return Words(list(numbers), np.array(tokens, np.int32), -(-words.lengths // length))
 
 
+def _passages(windows: Words) -> tuple[Words, np.ndarray]:
+    """Each text cut into passages of about equal length, and the number of its first one."""
+    counts = np.maximum(windows.lengths // _PASSAGE_WINDOWS, 1)
+    firsts = np.cumsum(counts) - counts
+    lengths = np.repeat(windows.lengths // counts, counts)
+    lengths[firsts] += windows.lengths % counts
+    return windows._replace(lengths=lengths), firsts
+
+
 def _spelled(words: Words, wanted: np.ndarray) -> Iterator[list[bytes]]:
     """The ``wanted`` tokens of each text that has any."""
     breaks = np.flatnonzero(np.diff(words.owners()[wanted])) + 1
@@ -313,15 +334,15 @@ def _features(histograms: np.ndarray, threshold: int) -> np.ndarray:
 
 def _calibrate(
     pair: DictionaryPair, histograms: np.ndarray, is_toxic: np.ndarray, prior: float
-) -> Judge:
+) -> Voter:
     """The threshold and coefficients with the least log loss, with classes in their true shares."""
     weights = np.where(is_toxic, prior / is_toxic.mean(), (1 - prior) / (1 - is_toxic.mean()))
 
-    def loss(judge: Judge) -> float:
-        return weights @ np.logaddexp(0, np.where(is_toxic, -1, 1) * judge.log_odds(histograms))
+    def loss(voter: Voter) -> float:
+        return weights @ np.logaddexp(0, np.where(is_toxic, -1, 1) * voter.log_odds(histograms))
 
     candidates = (
-        Judge(pair, threshold, _fit_logistic(_features(histograms, threshold), is_toxic, weights))
+        Voter(pair, threshold, _fit_logistic(_features(histograms, threshold), is_toxic, weights))
         for threshold in range(1, _SAVING_BINS - _THRESHOLDS + 1)
     )
     return min(candidates, key=loss)

@@ -45,10 +45,11 @@ def test_abuse_at_the_end_of_a_long_text_counts(window_words):
     toxic, ordinary = (pa.array([text(draw, kind) for _ in range(150)]) for kind in (1, 0))
     score = fit_toxicity(toxic, ordinary, 0.2, window_words, 3).scorer()
     opening = text(draw, 0, 5000)
+    endings = ["", text(draw, 1, 5000), " ".join(INSULTS * 5)]
 
-    clean, abusive = score(pa.array([opening, f"{opening} {text(draw, 1, 5000)}"]))
+    clean, *abusive = score(pa.array([f"{opening} {ending}" for ending in endings]))
 
-    assert clean < 0.05 and abusive > 0.9
+    assert clean < 0.05 and min(abusive) > 0.9
 
 
 @pytest.mark.parametrize(("labels", "expected"), [([], 0), ([(0, 1)], 1), ([(0, 1), (1, 0)], 0.5)])
