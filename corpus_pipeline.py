@@ -12,11 +12,12 @@ import argparse
 
 from pyspark.sql import DataFrame, SparkSession
 
+from clearwell.files import escape_glob
 from clearwell.llm import queries
 from clearwell.llm.exact_dedup import drop_exact_copies
 from clearwell.llm.mixing import cyclic_weights, word_count
 from clearwell.llm.simhash import drop_near_copies
-from clearwell.scale.scratch import scratch_scope, stored
+from clearwell.scale.scratch import new_folder, scratch_scope
 from clearwell.session import get_session
 
 
@@ -67,8 +68,12 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``, passing Parquet in the shared folder between them."""
     docs = queries.read_corpus_table(spark, sf_dir)
     *earlier, (_, last) = STAGES
-    for _, stage in earlier:
-        docs = stored(stage(spark, docs, sf_dir))
+    for name, stage in earlier:
+        folder = new_folder(spark, name)
+        # A stage's working tables are removed as soon as its result is written.
+        with scratch_scope():
+            stage(spark, docs, sf_dir).write.mode("append").parquet(folder)
+        docs = spark.read.schema(docs.schema).parquet(escape_glob(folder))
     return last(spark, docs, sf_dir)
 
 
