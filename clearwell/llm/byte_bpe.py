@@ -2,8 +2,8 @@
 
 A text is split into words. A word starts as the array of its bytes' ids, and ``aggregate`` folds
 the ranked merges over it, looking pairs up in a literal map. The common distinct words of a corpus
-are folded once, into a second literal map; only the rare ones are folded where they stand. No text
-is shuffled, and no Python runs on the executors.
+are folded once, into further literals; only the rare ones are folded where they stand. No text is
+shuffled, and no Python runs on the executors.
 
 Spark searches a map from its first entry on, so each literal map is an array of small maps that a
 hash of the key chooses from.
@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from clearwell.functions.literals import quoted
 from clearwell.llm.frames import pack, text_of, unpack
+from clearwell.scale.scratch import stored
 
 # Contractions, letters, digits and other symbols, each with a leading space, and white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -71,29 +72,30 @@ class ByteBpe:
         docs: DataFrame,
         *,
         text_column: str = "text",
-        common_words: int = 1 << 18,
-        survey_documents: int = 30_000,
+        common_words: int = 1 << 19,
+        sample_documents: int = 30_000,
     ) -> DataFrame:
         """Add ``token_ids`` to every row. A null or empty text has none. There are no special ids.
 
         At most ``common_words`` words are folded ahead, chosen by their counts in about
-        ``survey_documents`` random documents. These two change the cost and never the ids.
+        ``sample_documents`` random documents. These two change the cost and never the ids.
         A word takes one pass over its pieces for each distinct merge in it. What counts as a letter
         or a digit follows the Unicode version of the JVM.
         """
         spark = docs.sparkSession
         words = F.regexp_extract_all(text_of(text_column), F.lit(f"(?U){self.pattern}"), 0)
-        slots = 1 << common_words.bit_length() >> 1 or 1
         with ExitStack() as literals:
             symbols = literals.enter_context(
-                _literal(_one_value(spark, self._symbols(), pa.int32()))
+                _literal(_one_value(spark, self._symbols(), pa.int64()))
             )
             merges = literals.enter_context(_literal(self._merge_table(spark)))
             fold = self._fold(symbols, merges)
-            common = _common_words(docs, words, common_words, survey_documents)
-            folded = common.selectExpr("word", f"{fold} AS ids")
-            known = literals.enter_context(_literal(_word_table(folded, slots)))
-            ids = f"coalesce({known}[hash(word) & {slots - 1}][word], {fold})"
+            common = _common_words(docs, words, common_words, sample_documents)
+            folded = stored(common.selectExpr("word", "count", f"{fold} AS ids"))
+            # Maps are quicker to search, and strings take a third of the space.
+            quick = literals.enter_context(_as_maps(folded, common_words // 8))
+            compact = literals.enter_context(_as_strings(folded, common_words // 4))
+            ids = f"coalesce({quick}, {compact}, {fold})"
             token_ids = F.expr(f"flatten(transform(words, word -> {ids}))")
             return unpack(pack(docs, words=words), token_ids=token_ids)
 
@@ -128,7 +130,7 @@ class ByteBpe:
         for (left, right), rank in self.merges.items():
             slot = (left * _PAIR_HASH_FACTOR + right) & self._slot_mask
             slots[slot].append((left, rank << _RANK_SHIFT))
-        return _one_value(spark, slots, pa.map_(pa.int32(), pa.int64()))
+        return _one_value(spark, slots, pa.map_(pa.int64(), pa.int64()))
 
     def _fold(self, symbols: str, merges: str) -> str:
         """SQL for the ids of ``word``."""
@@ -159,11 +161,11 @@ def _fold_cells(rank_of: Callable[[str, str], str]) -> str:
     id_bits, below_rank = (1 << _PLACE_SHIFT) - 1, (1 << _RANK_SHIFT) - 1
     first_rank = rank_of("id", "get(pieces, place + 1)")
     first_cell = f"{first_rank} + (shiftleft(place, {_PLACE_SHIFT}) + id)"
-    merged = f"int(shiftright(best, {_RANK_SHIFT}))"
-    before = f"""{rank_of(f"int(state.cells[ahead - 1] & {id_bits})", merged)}
+    merged = f"shiftright(best, {_RANK_SHIFT})"
+    before = f"""{rank_of(f"(state.cells[ahead - 1] & {id_bits})", merged)}
         | (state.cells[ahead - 1] & {below_rank})"""
     own = f"""{rank_of(merged, "get(state.cells, ahead + 2)")}
-        | (state.cells[ahead + 1] & {below_rank - id_bits}) | shiftright(best, {_RANK_SHIFT})"""
+        | (state.cells[ahead + 1] & {below_rank - id_bits}) | {merged}"""
     rest = f"slice(state.cells, ahead + 3, {_LONG_WORD})"
     cells = f"""if(ahead = 0,
         concat(array({own}), {rest}),
@@ -188,7 +190,7 @@ def _fold_runs(rank_of: Callable[[str, str], str]) -> str:
     merge = f"""CAST(split(trim(replace(
         concat(' ', array_join(CAST(state.ids AS ARRAY<STRING>), '  '), ' '),
         format_string(' %s  %s ', state.ids[{place}], state.ids[{place} + 1]),
-        format_string(' %s ', shiftright(best, {_RANK_SHIFT})))), '  ') AS ARRAY<INT>)"""
+        format_string(' %s ', shiftright(best, {_RANK_SHIFT})))), '  ') AS ARRAY<BIGINT>)"""
     step = f"""if(best >= {_NO_MERGE},
         named_struct('ids', state.ids, 'done', true),
         named_struct('ids', {merge}, 'done', false))"""
@@ -196,7 +198,7 @@ def _fold_runs(rank_of: Callable[[str, str], str]) -> str:
         pieces,
         named_struct('ids', pieces, 'done', false),
         (state, turn) -> if(state.done, state, {_let("best", f"array_min({ranked})", step)}),
-        state -> state.ids)"""
+        state -> CAST(state.ids AS ARRAY<INT>))"""
 
 
 def _let(name: str, value: str, body: str) -> str:
@@ -217,31 +219,54 @@ def _last_merge(piece: bytes, ranks: Mapping[bytes, int]) -> tuple[int, int]:
     return ranks[parts[0]], ranks[parts[1]]
 
 
-def _common_words(docs: DataFrame, words: Column, limit: int, survey_documents: int) -> DataFrame:
-    surveyed = docs.sample(min(1.0, survey_documents / max(docs.count(), 1)), seed=0)
+def _common_words(docs: DataFrame, words: Column, limit: int, sample_documents: int) -> DataFrame:
+    sampled = docs.sample(min(1.0, sample_documents / max(docs.count(), 1)), seed=0)
     return (
-        surveyed.select(F.explode(words).alias("word"))
+        sampled.select(F.explode(words).alias("word"))
         .where(F.octet_length("word") < _LONG_WORD)
         .groupBy("word")
         .count()
-        .where("count > 1")
         .orderBy(F.desc("count"), F.octet_length("word"), "word")
         .limit(limit)
         .repartition(docs.sparkSession.sparkContext.defaultParallelism, "word")
     )
 
 
-def _word_table(folded: DataFrame, slots: int) -> DataFrame:
-    """One row with an array of ``slots`` maps from word to ids."""
-    entries = folded.selectExpr(f"hash(word) & {slots - 1} AS slot", "struct(word, ids) AS entry")
-    every_slot = folded.sparkSession.range(slots).selectExpr("int(id) AS slot")
-    in_order = "sort_array(collect_list(struct(slot, entries)))"
-    return (
+@contextmanager
+def _as_maps(folded: DataFrame, size: int) -> Iterator[str]:
+    """SQL for the ids of ``word`` if it is among the ``size`` commonest ``folded`` ones."""
+    commonest = folded.orderBy(F.desc("count"), "word").limit(size)
+    with _by_hash(commonest, size, "map_from_arrays(entries.word, entries.ids)") as slot:
+        yield f"{slot}[word]"
+
+
+@contextmanager
+def _as_strings(folded: DataFrame, slots: int) -> Iterator[str]:
+    """SQL for the ids of ``word`` if it is among the ``folded`` ones."""
+    # These two bytes never occur in UTF-8.
+    before, after = "string(X'FF')", "string(X'FE')"
+    entry = f"concat({before}, entry.word, {after}, array_join(entry.ids::ARRAY<STRING>, ' '))"
+    with _by_hash(folded, slots, f"array_join(transform(entries, entry -> {entry}), '')") as slot:
+        rest = f"substring_index({slot}, concat({before}, word, {after}), -1)"
+        ids = "if(listed = '', NULL, split(listed, ' ')::ARRAY<INT>)"
+        yield _let("listed", f"substring_index({rest}, {before}, 1)", ids)
+
+
+@contextmanager
+def _by_hash(folded: DataFrame, slots: int, content: str) -> Iterator[str]:
+    """SQL for the ``content`` of the ``entries`` in the slot of ``word``, commonest first."""
+    mask = (1 << max(slots - 1, 0).bit_length()) - 1
+    entries = folded.selectExpr(f"hash(word) & {mask} AS slot", "struct(count, word, ids) AS entry")
+    every_slot = folded.sparkSession.range(mask + 1).selectExpr("int(id) AS slot")
+    table = (
         entries.unionByName(every_slot, allowMissingColumns=True)
         .groupBy("slot")
-        .agg(F.collect_list("entry").alias("entries"))
-        .selectExpr(f"transform({in_order}, filled -> map_from_entries(filled.entries)) AS value")
+        .agg(F.sort_array(F.collect_list("entry"), asc=False).alias("entries"))
+        .selectExpr(f"collect_list(struct(slot, {content} AS value)) AS slots")
+        .selectExpr("array_sort(slots, (a, b) -> a.slot - b.slot).value AS value")
     )
+    with _literal(table) as name:
+        yield f"{name}[hash(word) & {mask}]"
 
 
 def _one_value(spark: SparkSession, items: list | tuple, item_type: pa.DataType) -> DataFrame:
