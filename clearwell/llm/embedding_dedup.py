@@ -186,7 +186,7 @@ def _self_join(
     sample = bounded_sample(
         vectors.select("vector"), F.size("vector") * 8, _AXES_SAMPLE_ROWS, _AXES_SAMPLE_BYTES
     )
-    units = _unit_vectors(sample["vector"].combine_chunks())
+    units = _unit_vectors(sample.toArrow()["vector"].combine_chunks())
     principal = np.linalg.svd(units - units.mean(axis=0), full_matrices=False).Vh[:dimensions]
     grid = Grid(principal.T, min_cosine)
 

@@ -8,7 +8,6 @@ from functools import reduce
 from itertools import accumulate
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -64,18 +63,18 @@ def with_row_number(rows: DataFrame, name: str) -> tuple[DataFrame, int]:
     return ranked.withColumn(name, F.col("rank")).drop("rank"), sizes[0]
 
 
-def bounded_sample(rows: DataFrame, size: Column, max_rows: int, max_bytes: int) -> pa.Table:
+def bounded_sample(rows: DataFrame, size: Column, max_rows: int, max_bytes: int) -> DataFrame:
     """A repeatable random sample of the distinct ``rows``, to fit a model on.
 
-    It has at most ``max_rows`` rows, whose ``size`` adds up to at most ``max_bytes``.
-    ``rows`` is read twice.
+    It has at most ``max_rows`` rows, whose ``size`` adds up to at most ``max_bytes``, in one
+    partition and a repeatable order. ``rows`` is read twice.
     """
     drawn = pack(rows, draw=F.xxhash64("*"), size=size).where(F.col("size") <= max_bytes)
     first = drawn.select("draw", "size").distinct().orderBy("draw").limit(max_rows).toArrow()
     fitting = first["draw"].to_numpy()[np.cumsum(first["size"].to_numpy()) <= max_bytes]
     chosen = drawn.where(F.col("draw") <= int(fitting[-1])) if len(fitting) else drawn.limit(0)
-    sample = chosen.select("row", "draw").distinct().toArrow().sort_by("draw")
-    return pa.table(sample["row"].flatten(), names=rows.columns)
+    distinct = chosen.select("row", "draw").distinct()
+    return unpack(distinct.repartition(1).sortWithinPartitions("draw"))
 
 
 def _ranked(in_order: DataFrame, group: str) -> tuple[DataFrame, Counter[int]]:

@@ -179,17 +179,32 @@ def learn_toxicity(
         known.where(wanted).orderBy(F.xxhash64("id")).limit(sample_documents) for wanted in classes
     )
     texts = docs.select(key, text_of(text_column).alias("text"))
-    examples = stored(texts.join(F.broadcast(chosen), "id"))
-    ordinary, toxic = (
+    examples = stored(texts.join(F.broadcast(chosen), "id").drop("id"))
+    sample = union_all(
         bounded_sample(
-            examples.where(wanted).select("text"),
-            F.octet_length("text"),
-            sample_documents,
-            sample_bytes,
-        )["text"].combine_chunks()
+            examples.where(wanted), F.octet_length("text"), sample_documents, sample_bytes
+        )
         for wanted in classes
     )
-    return fit_toxicity(toxic, ordinary, prior, window_words, folds)
+
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = [(batch["text"].cast(pa.string()), batch["label"].to_numpy()) for batch in batches]
+        ordinary, toxic = (
+            pa.chunked_array([text.filter(of == label) for text, of in parts], pa.string())
+            for label in (0, 1)
+        )
+        parts.clear()
+        toxic, ordinary = toxic.combine_chunks(), ordinary.combine_chunks()
+        for voter in fit_toxicity(toxic, ordinary, prior, window_words, folds).voters:
+            calibration = {"threshold": voter.threshold, "coefficients": voter.coefficients}
+            yield pa.RecordBatch.from_pylist([vars(voter.dictionaries) | calibration])
+
+    layout = "toxic binary, ordinary binary, threshold long, coefficients array<double>"
+    voters = (
+        Voter(DictionaryPair(row.toxic, row.ordinary), row.threshold, np.array(row.coefficients))
+        for row in sample.coalesce(1).mapInArrow(fit, layout).collect()
+    )
+    return ToxicityModel(tuple(voters), window_words, prior)
 
 
 def fit_toxicity(
