@@ -40,26 +40,24 @@ QUALITY_TABLES = (
 
 @dataclass(frozen=True)
 class Summary:
-    """The small tables that several reports share: weighted ``groups`` of rows, and ``totals``."""
+    """The stored ``rows`` of a dataset, and the small tables that its reports share."""
 
+    rows: DataFrame
     groups: DataFrame
     totals: DataFrame
 
     @classmethod
     def of(cls, final: DataFrame) -> Summary:
-        """Summarise a dataset in one pass."""
+        """Summarise a stored dataset in one pass."""
         tallied = stored(tally(final))
         totals = totals_of(tallied)
         held = final.sparkSession.createDataFrame(totals.toArrow(), totals.schema)
-        return cls(tallied.where("weight IS NOT NULL"), held)
+        return cls(final, tallied.where("weight IS NOT NULL"), held)
 
 
-def publish_statistics(
-    final: DataFrame, layout: OutputLayout, summary: Summary | None = None
-) -> dict[str, DataFrame]:
+def publish_statistics(summary: Summary, layout: OutputLayout) -> dict[str, DataFrame]:
     """Write the statistics of a stored dataset. Without flagged rows there is no outlier table."""
-    summary = summary or Summary.of(final)
-    groups, totals = summary.groups, summary.totals
+    final, groups, totals = summary.rows, summary.groups, summary.totals
     by_season = ("season_position", "test")
     tables = {
         "Test_Statistics": lambda: statistics.describe_tests(final).sort("test", "unit"),
@@ -76,25 +74,20 @@ def publish_statistics(
 
 
 def publish_quality(
-    final: DataFrame,
-    unit_usage: DataFrame,
-    layout: OutputLayout,
-    rules: Rules = DEFAULT_RULES,
-    summary: Summary | None = None,
+    summary: Summary, unit_usage: DataFrame, layout: OutputLayout, rules: Rules = DEFAULT_RULES
 ) -> dict[str, DataFrame]:
     """Write the quality report of a stored dataset and its ``UnitUsage`` table."""
-    summary = summary or Summary.of(final)
     top = partial(quality.most_frequent, summary.groups, weight="weight")
     tables = {
         "qa_overview": lambda: quality.overview(summary.totals),
-        "qa_checks": lambda: quality.run_checks(final),
+        "qa_checks": lambda: quality.run_checks(summary.rows),
         "unit_conversion_report": lambda: quality.count_conversions(unit_usage, rules, "weight"),
         "top_types": lambda: top("sample_type"),
         "top_tests": lambda: top("test"),
         "top_units": lambda: top("unit"),
         "unit_consistency_check": lambda: quality.inconsistent_units(unit_usage).sort("test"),
     }
-    return write_report(final.sparkSession, layout.qa_report, layout.mode, tables)
+    return write_report(unit_usage.sparkSession, layout.qa_report, layout.mode, tables)
 
 
 def list_tables(tables: Mapping[str, DataFrame], order: Sequence[str], mode: str) -> DataFrame:

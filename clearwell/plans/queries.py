@@ -18,6 +18,7 @@ from clearwell.plans.build import build_from_table
 from clearwell.plans.dataset import final_rows, select_tests, unique_rows
 from clearwell.plans.maintenance import MaintainedDataset
 from clearwell.plans.options import DATASET_ONLY, ELECTROCHEMISTRY, FULL, BuildOptions
+from clearwell.plans.publishing import Summary
 from clearwell.plans.unit_usage import traceable
 from clearwell.reports.audit import rejected_rows
 from clearwell.reports.releases import release_differences
@@ -79,14 +80,14 @@ def publish_statistics_report(
 ) -> DataFrame:
     """Publish the statistics tables of a full build, and list them with their sizes."""
     final = stored(dataset_columns(unique_rows(read_measurements(spark, data_dir))))
-    tables = publishing.publish_statistics(final, _layout(spark, output_dir))
+    tables = publishing.publish_statistics(Summary.of(final), _layout(spark, output_dir))
     return publishing.list_tables(tables, publishing.STATISTICS_TABLES, FULL)
 
 
 def publish_qa_report(spark: SparkSession, data_dir: str, output_dir: str = "") -> DataFrame:
     """Publish the quality tables of a full build, and list them with their sizes."""
     final = traceable(final_rows(read_measurements(spark, data_dir)))
-    tables = publishing.publish_quality(final, final, _layout(spark, output_dir))
+    tables = publishing.publish_quality(Summary.of(final), final, _layout(spark, output_dir))
     return publishing.list_tables(tables, publishing.QUALITY_TABLES, FULL)
 
 

@@ -24,7 +24,12 @@ from clearwell.definitions import definition
 from clearwell.plans import unit_usage
 from clearwell.plans.dataset import passing_rows
 from clearwell.plans.options import DATASET_ONLY
-from clearwell.plans.publishing import QUALITY_TABLES, STATISTICS_TABLES, publish_statistics
+from clearwell.plans.publishing import (
+    QUALITY_TABLES,
+    STATISTICS_TABLES,
+    Summary,
+    publish_statistics,
+)
 from clearwell.scale.observed import PassingCounts
 from clearwell.settings import configured
 from clearwell.sinks.layout import OutputLayout
@@ -107,7 +112,8 @@ def test_a_new_report_leaves_no_stale_table(spark, built, tmp_path):
     layout = OutputLayout(str(tmp_path), "full")
     write_report(spark, layout.statistics, "full", {"Outliers": lambda: spark.range(1)})
 
-    tables = publish_statistics(read_dataset(spark, built[0]).where("NOT outlier_flag"), layout)
+    unflagged = read_dataset(spark, built[0]).where("NOT outlier_flag")
+    tables = publish_statistics(Summary.of(unflagged), layout)
 
     assert "Outliers" not in tables and not Path(layout.statistics, "Outliers").exists()
     assert tables["Multi_Unit_Tests"].count() == 0
