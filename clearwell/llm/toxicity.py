@@ -53,6 +53,7 @@ _CHANCE_ALLOWANCE = 2
 _BYTES_AT_ONCE = 3 << 20
 _FRAGMENT_PORTIONS = 16
 _REMEMBERED_WINDOWS = 1 << 18
+_LONG_WINDOW_BYTES = 64
 
 
 @dataclass(frozen=True)
@@ -112,6 +113,9 @@ class ToxicityModel:
             if not self.voters:
                 return np.where(windows.lengths > 0, self.prior, 0.0)
             table = np.frombuffer(b"".join(map(bins, windows.vocabulary)), np.uint8)
+            # Scripts without spaces have long windows, which never recur and would fill memory.
+            if sum(map(len, windows.vocabulary)) > _LONG_WINDOW_BYTES * len(windows.vocabulary):
+                bins.cache_clear()
             columns = zip(self.voters, table.reshape(-1, len(measures)).T, strict=True)
             passages, firsts = _passages(windows)
             whole = local = 0
