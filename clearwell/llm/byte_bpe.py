@@ -79,22 +79,20 @@ class ByteBpe:
 
         At most ``common_words`` words are folded ahead, chosen by their counts in about
         ``sample_documents`` random documents. These two change the cost and never the ids.
-        A word takes one pass over its pieces for each distinct merge in it. What counts as a letter
-        or a digit follows the Unicode version of the JVM.
+        What counts as a letter or a digit follows the Unicode version of the JVM.
         """
         spark = docs.sparkSession
         words = F.regexp_extract_all(text_of(text_column), F.lit(f"(?U){self.pattern}"), 0)
         with ExitStack() as literals:
-            symbols = literals.enter_context(
-                _literal(_one_value(spark, self._symbols(), pa.int64()))
-            )
-            merges = literals.enter_context(_literal(self._merge_table(spark)))
-            fold = self._fold(symbols, merges)
+            tables = self._symbol_table(spark), self._seam_table(spark), self._merge_table(spark)
+            fold = self._fold(*(literals.enter_context(_literal(table)) for table in tables))
             common = _common_words(docs, words, common_words, sample_documents)
             folded = stored(common.selectExpr("word", "count", f"{fold} AS ids"))
             # Maps are quicker to search, and strings take a third of the space.
-            quick = literals.enter_context(_as_maps(folded, common_words // 8))
-            compact = literals.enter_context(_as_strings(folded, common_words // 4))
+            in_order, head = folded.orderBy(F.desc("count"), "word"), common_words // 4
+            quick = literals.enter_context(_as_maps(in_order.limit(head), head // 2))
+            tail = in_order.limit(common_words).offset(head)
+            compact = literals.enter_context(_as_strings(tail, head))
             ids = f"coalesce({quick}, {compact}, {fold})"
             token_ids = F.expr(f"flatten(transform(words, word -> {ids}))")
             return unpack(pack(docs, words=words), token_ids=token_ids)
@@ -124,6 +122,16 @@ class ByteBpe:
         of_bytes = [ids[bytes([byte])] for byte in range(256)]
         return of_bytes + [self.merges[pair] for pair in self._early_merges()]
 
+    def _symbol_table(self, spark: SparkSession) -> DataFrame:
+        return _one_value(spark, self._symbols(), pa.int64())
+
+    def _seam_table(self, spark: SparkSession) -> DataFrame:
+        """For each two symbols, whether no piece holds the bytes at which they would meet."""
+        joined = {pair for piece in filter(None, self.pieces) for pair in pairwise(piece)}
+        spelled = [self.pieces[symbol] for symbol in self._symbols()]
+        seams = [[(left[-1], right[0]) not in joined for right in spelled] for left in spelled]
+        return _one_value(spark, seams, pa.list_(pa.bool_()))
+
     def _merge_table(self, spark: SparkSession) -> DataFrame:
         """Ranks in the upper half of a long. A slot and a left id together fix the right id."""
         slots = [[] for _ in range(self._slot_mask + 1)]
@@ -132,8 +140,8 @@ class ByteBpe:
             slots[slot].append((left, rank << _RANK_SHIFT))
         return _one_value(spark, slots, pa.map_(pa.int64(), pa.int64()))
 
-    def _fold(self, symbols: str, merges: str) -> str:
-        """SQL for the ids of ``word``."""
+    def _fold(self, symbols: str, seams: str, merges: str) -> str:
+        """SQL for the ids of ``word``. A long word is first cut where no merge can cross."""
 
         def rank_of(left: str, right: str) -> str:
             slot = f"({left} * {_PAIR_HASH_FACTOR}L + {right}) & {self._slot_mask}"
@@ -147,9 +155,19 @@ class ByteBpe:
         text = "decode(CAST(word AS BINARY), 'ISO-8859-1')"
         for pair in self._early_merges():
             text = f"replace({text}, {spelled(*pair)}, {spelled(self.merges[pair])})"
-        pieces = f"transform(split({text}, ''), symbol -> {symbols}[ascii(symbol)])"
-        folded = f"if(size(pieces) < {_LONG_WORD}, {_fold_cells(rank_of)}, {_fold_runs(rank_of)})"
-        return _let("pieces", pieces, folded)
+
+        def folded(letters: str, fold: str) -> str:
+            return _let("pieces", f"transform({letters}, x -> {symbols}[ascii(x)])", fold)
+
+        cuts = f"""filter(sequence(0, size(letters)), cut -> cut IN (0, size(letters))
+            OR {seams}[ascii(letters[cut - 1])][ascii(letters[cut])])"""
+        short = _fold_cells(rank_of)
+        any_length = f"if(size(pieces) < {_LONG_WORD}, {short}, {_fold_runs(rank_of)})"
+        part = folded("slice(letters, cuts[part] + 1, stop - cuts[part])", any_length)
+        parts = f"flatten(transform(slice(cuts, 2, size(cuts)), (stop, part) -> {part}))"
+        whole, in_parts = folded("letters", short), _let("cuts", cuts, parts)
+        either = f"if(size(letters) < {_LONG_WORD}, {whole}, {in_parts})"
+        return _let("letters", f"split({text}, '')", either)
 
 
 def _fold_cells(rank_of: Callable[[str, str], str]) -> str:
@@ -233,16 +251,15 @@ def _common_words(docs: DataFrame, words: Column, limit: int, sample_documents:
 
 
 @contextmanager
-def _as_maps(folded: DataFrame, size: int) -> Iterator[str]:
-    """SQL for the ids of ``word`` if it is among the ``size`` commonest ``folded`` ones."""
-    commonest = folded.orderBy(F.desc("count"), "word").limit(size)
-    with _by_hash(commonest, size, "map_from_arrays(entries.word, entries.ids)") as slot:
+def _as_maps(folded: DataFrame, slots: int) -> Iterator[str]:
+    """SQL for the ids of ``word`` if it is among the ``folded`` ones, which are held in maps."""
+    with _by_hash(folded, slots, "map_from_arrays(entries.word, entries.ids)") as slot:
         yield f"{slot}[word]"
 
 
 @contextmanager
 def _as_strings(folded: DataFrame, slots: int) -> Iterator[str]:
-    """SQL for the ids of ``word`` if it is among the ``folded`` ones."""
+    """SQL for the ids of ``word`` if it is among the ``folded`` ones, which are held as text."""
     # These two bytes never occur in UTF-8.
     before, after = "string(X'FF')", "string(X'FE')"
     entry = f"concat({before}, entry.word, {after}, array_join(entry.ids::ARRAY<STRING>, ' '))"

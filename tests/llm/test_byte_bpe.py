@@ -3,6 +3,7 @@
 import os
 import random
 from pathlib import Path
+from string import ascii_lowercase
 
 import pytest
 import tiktoken
@@ -42,6 +43,7 @@ def test_awkward_texts_are_encoded_as_the_library_does(spark, codec):
     texts += ["".join(draw.choices("qzxjkv", k=length)) for length in range(58, 70)]
     texts += [mark * length for mark in "a=! 0" for length in (2, 3, 5, 31, 62, 63, 64, 3001)]
     texts += ["<|endoftext|>", "I'M we're", prose(draw, 150).replace(" ", "")]
+    texts += ["".join(draw.choices(letters, k=50_000)) for letters in (ascii_lowercase, "文字の語")]
 
     encoded = codec.encode(documents(spark, texts), common_words=200)
 
