@@ -168,8 +168,9 @@ def test_the_choice_of_tests_reaches_the_scan(spark, data_dir):
     assert ["Conductivity at 20C" in names for names in pushed] == [False, True]
 
 
-def test_units_are_traced_through_a_stored_table_if_many_are_mixed(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(unit_usage, "MAX_OBSERVED_VALUES", 1)
+@pytest.mark.parametrize("followed", [1, 2])
+def test_mixed_units_are_traced_in_passing_or_from_a_table(spark, tmp_path, monkeypatch, followed):
+    monkeypatch.setattr(unit_usage, "MAX_FOLLOWED_PAIRS", followed)
     raw = raw_frame(spark, {"unit_label": "z"}, {"site_label": "B", "unit_label": "ug/l"})
     result = build_from_table(raw, str(tmp_path), replace(BARE, generate_qa_report=True))
 
