@@ -143,6 +143,7 @@ class ToxicityModel:
             for texts in batches:
                 parts = [score(texts[span]) for span in spans(texts, _BYTES_AT_ONCE)]
                 yield pa.array(np.concatenate([np.empty(0), *parts]))
+            pa.default_memory_pool().release_unused()
 
         return unpack(pack(docs, score=scores(text_of(text_column))), score=F.col("score"))
 
@@ -202,6 +203,9 @@ def learn_toxicity(
         for voter in fit_toxicity(toxic, ordinary, prior, window_words, folds).voters:
             calibration = {"threshold": voter.threshold, "coefficients": voter.coefficients}
             yield pa.RecordBatch.from_pylist([vars(voter.dictionaries) | calibration])
+        # The worker outlives this task, and would keep its memory through later stages.
+        del toxic, ordinary
+        pa.default_memory_pool().release_unused()
 
     layout = "toxic binary, ordinary binary, threshold long, coefficients array<double>"
     voters = (
