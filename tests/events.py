@@ -19,8 +19,8 @@ def event_log_settings(folder: Path) -> dict[str, str]:
 
 
 @contextmanager
-def scans_of(spark: SparkSession, name: str) -> Iterator[list[int]]:
-    """After the block: the rows that each scan gave whose path contains ``name``, largest first."""
+def events_of(spark: SparkSession) -> Iterator[list[dict]]:
+    """After the block: the events that Spark logged during it."""
 
     def settled_log() -> Path:
         spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
@@ -28,6 +28,21 @@ def scans_of(spark: SparkSession, name: str) -> Iterator[list[int]]:
             Path(spark.conf.get("spark.eventLog.dir").removeprefix("file://")).glob("local*")
         )
 
+    start, events = settled_log().stat().st_size, []
+    yield events
+    spark.range(1).collect()
+    with settled_log().open("rb") as log:
+        log.seek(start)
+        whole_lines = (
+            line for line in log if line.startswith(b'{"Event"') and line.endswith(b"\n")
+        )
+        events.extend(map(json.loads, whole_lines))
+
+
+@contextmanager
+def scans_of(spark: SparkSession, name: str) -> Iterator[list[int]]:
+    """After the block: the rows that each scan gave whose path contains ``name``, largest first."""
+
     def counters(node: dict) -> Iterator[int]:
         if name in node["metadata"].get("Location", ""):
             metrics = {metric["name"]: metric["accumulatorId"] for metric in node["metrics"]}
@@ -35,20 +50,24 @@ def scans_of(spark: SparkSession, name: str) -> Iterator[list[int]]:
         for child in node["children"]:
             yield from counters(child)
 
-    start, found = settled_log().stat().st_size, []
-    yield found
-    spark.range(1).collect()
-    scans, updates = set(), Counter()
-    with settled_log().open("rb") as log:
-        log.seek(start)
-        whole_lines = (
-            line for line in log if line.startswith(b'{"Event"') and line.endswith(b"\n")
-        )
-        for event in map(json.loads, whole_lines):
-            if "sparkPlanInfo" in event:
-                scans.update(counters(event["sparkPlanInfo"]))
-            elif event["Event"] == "SparkListenerTaskEnd":
-                for counter in event["Task Info"]["Accumulables"]:
-                    if counter["ID"] in scans:
-                        updates[counter["ID"]] += int(counter["Update"])
+    found, scans, updates = [], set(), Counter()
+    with events_of(spark) as events:
+        yield found
+    for event in events:
+        if "sparkPlanInfo" in event:
+            scans.update(counters(event["sparkPlanInfo"]))
+        elif event["Event"] == "SparkListenerTaskEnd":
+            for counter in event["Task Info"]["Accumulables"]:
+                if counter["ID"] in scans:
+                    updates[counter["ID"]] += int(counter["Update"])
     found.extend(sorted(updates.values(), reverse=True))
+
+
+@contextmanager
+def shuffled_bytes(spark: SparkSession) -> Iterator[list[int]]:
+    """After the block: the bytes that each of its tasks wrote to a shuffle."""
+    found = []
+    with events_of(spark) as events:
+        yield found
+    tasks = (event["Task Metrics"] for event in events if "Task Metrics" in event)
+    found.extend(task["Shuffle Write Metrics"]["Shuffle Bytes Written"] for task in tasks)
