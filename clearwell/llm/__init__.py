@@ -5,9 +5,9 @@ whole. An empty table gives an empty result. An operator that adds columns keeps
 columns, and replaces those that have the name of a result.
 """
 
-from pyspark import cloudpickle
+import sys
 
-import clearwell
+from pyspark import cloudpickle
 
-# Task code travels with its job, so executors do not need the library installed.
-cloudpickle.register_pickle_by_value(clearwell)
+# This subpackage's task code travels with its job, so executors need not have it installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -15,7 +15,10 @@ from clearwell.functions.literals import constant, quoted
 from clearwell.scale.scratch import stored
 
 # monotonically_increasing_id keeps the partition above this many bits of row number.
-_ROW_BITS = 33
+ROW_BITS = 33
+
+# With this setting, a query's shuffle files are removed as soon as it has run.
+FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 def pack(rows: DataFrame, /, **working: Column) -> DataFrame:
@@ -47,6 +50,11 @@ def fold_of(column: str, folds: int) -> Column:
     return F.crc32(F.col(quoted(column)).cast("string").cast("binary")) % folds
 
 
+def longs(values: Sequence[int]) -> Column:
+    """A constant array that is a single node of the plan, however long it is."""
+    return F.split(F.lit(",".join(map(str, values))), ",").cast("array<long>")
+
+
 def with_rank(rows: DataFrame, group: str, order: Sequence[str]) -> tuple[DataFrame, Counter[int]]:
     """Add ``rank``, gapless from 0 along ``order`` in each group, and count the groups' rows.
 
@@ -79,14 +87,14 @@ def bounded_sample(rows: DataFrame, size: Column, max_rows: int, max_bytes: int)
 
 def _ranked(in_order: DataFrame, group: str) -> tuple[DataFrame, Counter[int]]:
     ranked = stored(in_order.withColumn("rank", F.monotonically_increasing_id()))
-    part = F.shiftright("rank", _ROW_BITS).cast("int")
+    part = F.shiftright("rank", ROW_BITS).cast("int")
 
     part_sizes, group_sizes = Counter(), Counter()
     for part_number, group_number, count in ranked.groupBy(part, group).count().collect():
         part_sizes[part_number] += count
         group_sizes[group_number] += count
 
-    position = _starts(part_sizes)[part] + F.col("rank") % (1 << _ROW_BITS)
+    position = _starts(part_sizes)[part] + F.col("rank") % (1 << ROW_BITS)
     return ranked.withColumn("rank", position - _starts(group_sizes)[F.col(group)]), group_sizes
 
 

@@ -20,10 +20,12 @@ from clearwell.llm.embedding_dedup import group_near_vectors
 from clearwell.llm.exact_dedup import mark_exact_copies
 from clearwell.llm.frames import fold_of, text_of
 from clearwell.llm.language import learn_languages
+from clearwell.llm.merkle import build_manifest
 from clearwell.llm.mixing import Mixer, cyclic_weights, word_count
 from clearwell.llm.ngram_model import learn_ngrams
 from clearwell.llm.sharding import assign_shards
 from clearwell.llm.simhash import group_near_copies
+from clearwell.llm.suffix_dedup import remove_repeats
 from clearwell.llm.toxicity import ToxicityModel, learn_toxicity
 from clearwell.llm.url_filter import ALLOW, BLOCK, UrlRule, apply_rules, learn_urls
 
@@ -31,6 +33,8 @@ NEAR_COPY_OPTIONS = {"shingle_words": 3, "max_distance": 2}
 TOXIC_SCORE = 0.3
 SOURCE_WEIGHTS = (1, 2, 3)
 MIXER = Mixer(share=1.0, max_copies=3)
+REPEAT_BYTES = 200
+MANIFEST_COLUMNS = ("doc_id", "source", "lang", "n_chars", "text")
 RANK_FILE = "byte_bpe_50k.tiktoken"
 URL_RULES = (
     UrlRule(BLOCK, "net", "/"),
@@ -65,6 +69,16 @@ def tokenise(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     return codec.decode(codec.encode(docs)).withColumns(summary).drop("decoded")
 
 
+def verify_documents(docs: DataFrame, copy: DataFrame) -> DataFrame:
+    """Each document's place in the manifest of ``docs``, and whether ``copy`` has it unaltered.
+
+    ``proof_sha256`` is the digest of the siblings in its proof, from the leaf up.
+    """
+    checked = build_manifest(docs, MANIFEST_COLUMNS).verify(copy)
+    proof = F.sha2(F.array_join(F.flatten("proof.siblings"), ""), 256).alias("proof_sha256")
+    return checked.select("doc_id", "leaf", "subroot", "root", proof, "folded_root", "verified")
+
+
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SimHash, and the first document of its group of near copies."""
     groups = group_near_copies(read_corpus_table(spark, data_dir), **NEAR_COPY_OPTIONS)
@@ -145,3 +159,16 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_corpus_table(spark, data_dir).select("doc_id", held_out, "text")
     scored = train_toxicity(spark, data_dir).score(docs).drop("text")
     return scored.withColumn("predicted", (F.col("score") >= TOXIC_SCORE).cast("int"))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document lies in passages of 200 bytes that occur twice in the corpus."""
+    docs = read_corpus_table(spark, data_dir).select("doc_id", "text")
+    n_bytes = F.octet_length(text_of("text")).cast("long")
+    return remove_repeats(docs, REPEAT_BYTES).select(
+        "doc_id",
+        n_bytes.alias("n_bytes"),
+        (n_bytes - F.octet_length("remaining")).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("remaining", 256).alias("kept_sha256"),
+    )

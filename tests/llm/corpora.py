@@ -18,6 +18,7 @@ CLASHING_NAMES = (
     *("row", "id", "group", "digit", "length", "keep_id", "kept", "node", "component_id", "rank"),
     *("point", "shard", "slot", "size", "copies", "target", "weight", "score", "words", "word"),
     *("ids", "token_ids", "decoded", "features", "label", "probability", "count", "Block", "a.b`c"),
+    *("number", "home", "found", "content", "pieces", "fault", "slice", "rows", "digest", "tree"),
 )
 
 LONG_TEXT = " ".join(f"w{number % 977}x{number % 13}" for number in range(70_000))
