@@ -4,25 +4,29 @@ Documents start in groups of equal length. Each pass splits every group by the n
 and a document is settled once it is alone or has no bytes left. Texts are compared byte for byte,
 so there is no digest that could collide.
 
-Groups are only ever counted, with map-side partial aggregates, and never gathered in a task. The
-first pass settles nearly all unique documents on a few bytes. Each run is longer than the last,
-so the number of passes is logarithmic in the length of the longest copy.
+The rows stay where they were read. A pass shuffles only row numbers and each place's distinct
+digits, so a group of any size costs its task one row per place. The first pass settles nearly all
+unique documents on a few bytes. Each run is longer than the last, so the number of passes is
+logarithmic in the length of the longest copy.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clearwell.functions.literals import quoted
 from clearwell.functions.text import ascii_lower
-from clearwell.llm.frames import pack, text_of, union_all, unpack
-from clearwell.scale.lookup import Lookup
-from clearwell.scale.scratch import measured
+from clearwell.llm.frames import pack, union_all, unpack
+from clearwell.llm.pinned import pin
+from clearwell.scale.scratch import stored
 
 _FIRST_DIGIT_BYTES = 64
+_MAX_DIGIT_BYTES = 1 << 28
 _DIGIT_GROWTH = 16
 
+# Equal digits are first listed together among this many rows that lie side by side.
+_NEIGHBOURHOOD_ROWS = 1 << 16
+
 
 def mark_exact_copies(
     docs: DataFrame,
@@ -34,16 +38,18 @@ def mark_exact_copies(
     """Add ``keep_id``, ``group_size`` and ``kept`` to every row.
 
     Of equal texts, the one with the largest id is kept. ``fold_case`` ignores the case of A to Z,
-    and of no other letter. Null and empty texts are copies of each other. A null id loses to any
-    other. Repeated rows all count in ``group_size``, and rows that tie for the largest id are all
-    marked as kept.
+    and of no other letter. Null and empty texts are copies of each other, and long ones are
+    compared to their last byte. A null id loses to any other. Repeated rows all count in
+    ``group_size``, and rows that tie for the largest id are all marked as kept. An empty table
+    gives no rows. Other columns are kept, unless they have the name of a result.
     """
-    alone, copies = _partition(docs, fold_case, id_column, text_column)
+    own_id = F.col("row")[id_column]
+    keep_id = F.coalesce("keeper.id", own_id)
     return unpack(
-        alone.unionByName(copies),
-        keep_id=F.coalesce("keep_id", "id"),
+        _partition(docs, fold_case, id_column, text_column),
+        keep_id=keep_id,
         group_size=F.coalesce("group_size", F.lit(1)),
-        kept=F.col("id").eqNullSafe(F.coalesce("keep_id", "id")),
+        kept=own_id.eqNullSafe(keep_id),
     )
 
 
@@ -58,49 +64,65 @@ def drop_exact_copies(
 
     Of rows that tie for the largest id, the same one stays in every run.
     """
-    alone, copies = _partition(docs, fold_case, id_column, text_column)
-    winners = copies.where("id <=> keep_id").groupBy("group")
-    chosen = winners.agg(F.max_by("row", F.xxhash64(F.col("row").cast("string"))).alias("row"))
-    return unpack(alone.select("row").unionByName(chosen.select("row")))
-
-
-def _partition(
-    docs: DataFrame, fold_case: bool, id_column: str, text_column: str
-) -> tuple[DataFrame, DataFrame]:
-    """The packed rows that ended alone, and those that ended in a group."""
-    length = F.octet_length(text_of(text_column)).cast("long")
-    pending = pack(docs, id=F.col(quoted(id_column)), length=length, group=length)
-    text = F.coalesce(F.col("row")[text_column].cast("string"), F.lit(""))
-    alone, copies = [], []
-    offset, width = 0, _FIRST_DIGIT_BYTES
+    marked = _partition(docs, fold_case, id_column, text_column)
+    return unpack(marked.where("keeper IS NULL OR keeper.number = number"))
+
+
+def _partition(docs: DataFrame, fold_case: bool, id_column: str, text_column: str) -> DataFrame:
+    """The packed rows. Those that have copies get their group's ``keeper`` and ``group_size``."""
+    pinned = pin(pack(docs))
+    row = F.col("row")
+    content = F.coalesce(row[text_column].cast("string"), F.lit("")).cast("binary")
+    # The greatest claim wins. The hash only parts rows whose ids tie, alike in every run.
+    tie_break = F.xxhash64(row.cast("string")).alias("tie_break")
+    claim = F.struct(row[id_column].alias("id"), tie_break, "number")
+    pending = pinned.viewed(claim=claim, unread=content, group=F.length(content))
+
+    ended, width = [], _FIRST_DIGIT_BYTES
     while True:
-        keyed = pending.withColumn("digit", _digit(text, offset, width, fold_case))
-        split = _split(keyed)
-        offset, width = offset + width, min(width * _DIGIT_GROWTH, 1 << 28)
-
-        shared = F.col("group").isNotNull()
-        alone.append(split.where(~shared))
-        copies.append(split.where(shared & (F.col("length") <= offset)))
-        unread = split.where(shared & (F.col("length") > offset))
-        remaining = measured(unread.select(*pending.columns))
-        if not remaining.row_count:
-            return union_all(alone), union_all(copies)
-        pending = remaining.table
-
-
-def _split(keyed: DataFrame) -> DataFrame:
-    """Give the rows that share their group and digit a new group, and all others none."""
-    subgroups = (
-        keyed.groupBy("group", "digit")
-        .agg(F.max("id").alias("keep_id"), F.count("*").alias("group_size"))
-        .where("group_size > 1")
-        .withColumn("subgroup", F.monotonically_increasing_id())
+        members = stored(_split(pending.rows, width, fold_case))
+        ended.append(members.where("is_last").select("origin", "keeper", "group_size"))
+        continuing = members.where("NOT is_last").select("number", "subgroup")
+        if continuing.isEmpty():
+            return pinned.with_findings(union_all(ended).withColumnRenamed("origin", "number"))
+        pending = pin(
+            pending.with_findings(continuing)
+            .where("subgroup IS NOT NULL")
+            .selectExpr("claim", f"substr(unread, {width + 1}) AS unread", "subgroup AS group")
+        )
+        width = min(width * _DIGIT_GROWTH, _MAX_DIGIT_BYTES)
+
+
+def _split(rows: DataFrame, width: int, fold_case: bool) -> DataFrame:
+    """The ``subgroup`` of each row that shares its group and next ``width`` bytes with another."""
+    unread = F.col("unread")
+    neighbourhood = F.expr(f"number DIV {_NEIGHBOURHOOD_ROWS} AS neighbourhood")
+    # Rows are already partitioned by their home, so this grouping needs no shuffle.
+    local = stored(
+        rows.groupBy("home", neighbourhood, "group", _digit(unread, width, fold_case)).agg(
+            F.min("number").alias("leader"),
+            F.max("claim").alias("claim"),
+            F.count("*").alias("copies"),
+            F.first(F.length(unread) <= width).alias("is_last"),
+            F.expr("collect_list(struct(number, claim.number AS origin)) AS members"),
+        )
+    )
+    alike = Window.partitionBy("group", "digit")
+    subgroups = local.select(
+        "leader",
+        "is_last",
+        F.expr("array(struct(leader AS number, claim.number AS origin)) AS if_single"),
+        F.min("leader").over(alike).alias("subgroup"),
+        F.max("claim").over(alike).alias("keeper"),
+        F.sum("copies").over(alike).alias("group_size"),
     )
-    joined = Lookup(subgroups, ["group", "digit"]).join(keyed, "left")
-    return joined.drop("group", "digit").withColumnRenamed("subgroup", "group")
+    lists = local.where("copies > 1").select("leader", "members").hint("merge")
+    shared = subgroups.where("group_size > 1").join(lists, "leader", "left")
+    each_member = F.inline(F.coalesce("members", "if_single"))
+    return shared.select(each_member, "subgroup", "keeper", "group_size", "is_last")
 
 
-def _digit(text: Column, offset: int, width: int, fold_case: bool) -> Column:
-    digit = F.substring(text.cast("binary"), offset + 1, width)
+def _digit(unread: Column, width: int, fold_case: bool) -> Column:
+    digit = F.substring(unread, 1, width)
     # Read as Latin-1, each byte is a character, even where the cut falls inside a UTF-8 sequence.
-    return ascii_lower(F.decode(digit, "ISO-8859-1")) if fold_case else digit
+    return (ascii_lower(F.decode(digit, "ISO-8859-1")) if fold_case else digit).alias("digit")

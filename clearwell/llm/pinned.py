@@ -7,6 +7,7 @@ writes its own rows as a bucket of a bucketed table, and the findings are later
 from __future__ import annotations
 
 import uuid
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -18,22 +19,21 @@ from clearwell.scale.scratch import new_folder
 _KEYS_TRIED = 24
 
 
+@dataclass(frozen=True)
 class PinnedRows:
-    """Stored ``rows``, each with a unique ``number`` that findings can name."""
-
-    def __init__(self, rows: DataFrame) -> None:
-        spark, name = rows.sparkSession, f"clearwell_{uuid.uuid4().hex}"
-        limits = ("spark.sql.shuffle.partitions", "spark.sql.sources.bucketing.maxBuckets")
-        self._buckets = min(int(spark.conf.get(limit)) for limit in limits)
-        self._home = _bucket_key(spark, self._buckets)
-
-        numbered = rows.withColumn("number", F.monotonically_increasing_id())
-        writer = numbered.withColumn("home", self._home).write.bucketBy(self._buckets, "home")
-        writer.saveAsTable(name, "parquet", path=new_folder(spark, "pinned"))
-        self._table = spark.table(name)
-        # The frame has read the layout of the buckets, and has no more need of the catalog.
-        spark.sql(f"DROP TABLE {name}")
-        self.rows = self._table.drop("home")
+    """Stored ``rows``, each with a unique ``number`` that findings can name.
+
+    They are partitioned by ``home``, so a grouping that includes it needs no shuffle.
+    """
+
+    rows: DataFrame
+    buckets: int
+    home: Column
+
+    def viewed(self, **columns: Column) -> PinnedRows:
+        """The same rows, with these ``columns`` in place of their own."""
+        named = (column.alias(name) for name, column in columns.items())
+        return replace(self, rows=self.rows.select(*named, "number", "home"))
 
     def with_findings(self, findings: DataFrame) -> DataFrame:
         """All rows, with the columns of ``findings``, which has at most one row per ``number``.
@@ -41,16 +41,31 @@ class PinnedRows:
         They are null for a row that has no finding.
         """
         names = [name for name in findings.columns if name != "number"]
-        sent = findings.select("number", self._home.alias("home"), F.struct(*names).alias("found"))
+        sent = findings.select("number", self.home.alias("home"), F.struct(*names).alias("found"))
         # A union keeps the partitioning that its two sides share, where a join would discard it.
-        both = sent.repartition(self._buckets, "home").unionByName(
-            self._table, allowMissingColumns=True
-        )
+        at_home = sent.repartition(self.buckets, "home")
+        both = at_home.unionByName(self.rows, allowMissingColumns=True)
         in_pairs = Window.partitionBy("home", "number").orderBy(F.isnull("found"))
         paired = both.withColumn("finding", F.lag("found").over(in_pairs)).where("found IS NULL")
         return paired.select(*self.rows.columns, "finding.*")
 
 
+def pin(rows: DataFrame) -> PinnedRows:
+    """Number ``rows`` and store them in the shared folder, without a shuffle."""
+    spark, name = rows.sparkSession, f"clearwell_{uuid.uuid4().hex}"
+    limits = ("spark.sql.shuffle.partitions", "spark.sql.sources.bucketing.maxBuckets")
+    buckets = min(int(spark.conf.get(limit)) for limit in limits)
+    home = _bucket_key(spark, buckets)
+
+    numbered = rows.withColumn("number", F.monotonically_increasing_id()).withColumn("home", home)
+    writer = numbered.write.bucketBy(buckets, "home")
+    writer.saveAsTable(name, "parquet", path=new_folder(spark, "pinned"))
+    table = spark.table(name)
+    # The frame has read the layout of the buckets, and has no more need of the catalog.
+    spark.sql(f"DROP TABLE {name}")
+    return PinnedRows(table, buckets, home)
+
+
 def _bucket_key(spark: SparkSession, buckets: int) -> Column:
     """A key for each ``number``, such that the tasks that wrote them take the buckets in turn."""
     tried = spark.range(_KEYS_TRIED * buckets, numPartitions=1)

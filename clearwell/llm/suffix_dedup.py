@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clearwell.llm.frames import FREE_SHUFFLE_FILES, pack, union_all, unpack
-from clearwell.llm.pinned import PinnedRows
+from clearwell.llm.pinned import pin
 from clearwell.llm.suffix_sort import HashedText, Suffixes
 from clearwell.scale.lookup import Lookup
 from clearwell.scale.scratch import stored
@@ -61,7 +61,7 @@ def remove_repeats(
     """
     if min_bytes < 1 or bucket_pieces < 1:
         raise ValueError("min_bytes and bucket_pieces must be positive")
-    pinned = PinnedRows(pack(docs))
+    pinned = pin(pack(docs))
     content = F.coalesce(F.col("row")[text_column].cast("string"), F.lit("")).cast("binary")
     anchoring = Anchoring(min_bytes, slack=2 * min_bytes // 3)
 

@@ -1,9 +1,12 @@
 """Radix partitioning against a dictionary of whole texts."""
 
+import random
 from collections import Counter, defaultdict
 
 from clearwell.llm.exact_dedup import drop_exact_copies, mark_exact_copies
-from tests.llm.corpora import LONG_TEXT, documents, odd_documents, tally
+from clearwell.sources.tables import small_table
+from tests.events import shuffled_bytes
+from tests.llm.corpora import DOCUMENTS, LONG_TEXT, documents, odd_documents, tally
 
 
 def test_texts_that_differ_in_any_one_byte_stay_apart(spark, any_size):
@@ -27,6 +30,22 @@ def test_long_texts_are_compared_to_their_last_byte(spark):
     assert tally(kept, "doc_id") == Counter([1, 2, 3])
 
 
+def test_texts_are_not_shuffled_even_without_broadcasts(spark, oversized):
+    draw = random.Random(0)
+    texts = [draw.randbytes(1500).hex() for _ in range(900)]
+    with shuffled_bytes(spark) as moved:
+        kept = drop_exact_copies(documents(spark, texts + texts[:100])).collect()
+    assert sorted(row.doc_id for row in kept) == list(range(100, 1000))
+    assert sum(moved) < 1000 * 3000 / 3
+
+
+def test_of_tied_rows_the_same_one_stays_in_any_order(spark):
+    rows = [(1, "Same", "en", "a"), (1, "same", "en", "b"), (1, "SAME", None, "c")]
+    tables = (small_table(spark, order, DOCUMENTS) for order in (rows, rows[::-1]))
+    forwards, backwards = (drop_exact_copies(table).collect() for table in tables)
+    assert len(forwards) == 1 and forwards == backwards
+
+
 def test_odd_rows(spark):
     docs = odd_documents(spark)
 
