@@ -7,9 +7,12 @@ parts, unless their bounding boxes are further apart than epsilon. Intervals who
 lie wholly within epsilon of each other, as in a crowd of near copies, are linked without a search.
 
 Spark does the upper levels of that recursion as joins between tables of boxes, down to blocks of a
-fixed size. Each surviving pair of blocks is a unit of work, in which the recursion goes on. The
-join is exact. How much it can skip depends on the data: vectors that spread evenly in all
-directions leave little to skip, and then the work is quadratic, though still evenly shared.
+fixed size. The surviving pairs of blocks are dealt out as square tiles, in which the recursion goes
+on. A vector is sent once to each tile that needs it, which is about as often as the square root of
+the number of tasks.
+
+How much an exact join can skip depends on the data. Vectors that spread evenly in all directions
+leave little to skip, unless the caller gives up a little recall for narrower cells.
 """
 
 from __future__ import annotations
@@ -17,9 +20,12 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import pairwise
+from statistics import NormalDist
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -34,6 +40,10 @@ _LEAF_ROWS = 256
 _AXES_SAMPLE_ROWS = 8192
 _AXES_SAMPLE_BYTES = 64 << 20
 _ROUNDING_MARGIN = 1e-7
+# The most numbers in the vectors along one side of a tile.
+_TILE_SIDE_NUMBERS = 1 << 23
+# A vector's first coordinate is its length times this, which is more than any epsilon.
+_LENGTH_SPACING = 3
 _LINKS = "node long, root long, links long"
 _BOUNDS = (
     "`interval` long, root long, copies long, low array<double>, high array<double>, "
@@ -43,23 +53,46 @@ _BOUNDS = (
 
 @dataclass(frozen=True)
 class Grid:
-    """Cells of width ``epsilon`` along orthonormal ``axes``, one to a column."""
+    """Cells along orthonormal ``axes``, one to a column.
+
+    Linked vectors are taken to differ along any axis by at most ``axis_share`` of epsilon.
+    """
 
     axes: np.ndarray
     min_cosine: float
+    axis_share: float = 1.0
 
     @property
     def epsilon(self) -> float:
         """The furthest that linked unit vectors can be apart."""
         return math.sqrt(2 - 2 * self.min_cosine) + _ROUNDING_MARGIN
 
+    @property
+    def cell_width(self) -> float:
+        """The furthest that they are searched for along one axis."""
+        return self.epsilon * self.axis_share
+
+    def project(self, units: np.ndarray) -> np.ndarray:
+        """The coordinates of equally long unit vectors, which need not be as long as the axes."""
+        shared = min(units.shape[1], len(self.axes))
+        along_axes = units[:, :shared] @ self.axes[:shared]
+        return np.insert(along_axes, 0, _LENGTH_SPACING * units.shape[1], axis=1)
+
+    def cells(self, vectors: pa.Array) -> pa.Array:
+        """The cell of each vector."""
+        cells = np.empty((len(vectors), self.axes.shape[1] + 1), np.int64)
+        for rows, units in _units_by_length(vectors).values():
+            cells[rows] = np.floor(self.project(units) / self.cell_width)
+        offsets = np.arange(len(cells) + 1, dtype=np.int32) * cells.shape[1]
+        return pa.ListArray.from_arrays(offsets, cells.ravel())
+
     def near_intervals(
         self, points: np.ndarray, left: slice, right: slice
     ) -> Iterator[tuple[slice, slice]]:
         """The pairs of short intervals, within two equal or disjoint ones, that may hold a link."""
         a, b = points[left], points[right]
         gaps = np.maximum(a.min(axis=0) - b.max(axis=0), b.min(axis=0) - a.max(axis=0))
-        if np.linalg.norm(np.maximum(gaps, 0)) > self.epsilon:
+        if gaps.max() > self.cell_width or np.linalg.norm(np.maximum(gaps, 0)) > self.epsilon:
             return
         if max(len(a), len(b)) <= _LEAF_ROWS:
             yield left, right
@@ -71,8 +104,8 @@ class Grid:
 
     def bound_block(self, rows: pa.Table) -> pa.Table:
         """One row with a block's first node, its number of vectors, its box and its ball."""
-        units = _unit_vectors(rows["vector"].combine_chunks())
-        points, centre = units @ self.axes, units.mean(axis=0)
+        parts = [units for _, units in _units_by_length(rows["vector"].combine_chunks()).values()]
+        points, centre = np.vstack(list(map(self.project, parts))), parts[0].mean(axis=0)
         bounds = {
             "interval": rows["block"][0].as_py(),
             "root": rows["node"].to_numpy().min(),
@@ -80,23 +113,40 @@ class Grid:
             "low": points.min(axis=0),
             "high": points.max(axis=0),
             "centre": centre,
-            "radius": np.linalg.norm(units - centre, axis=1).max(),
+            "radius": np.linalg.norm(parts[0] - centre, axis=1).max(),
         }
         return pa.Table.from_pylist([bounds])
 
-    def join_blocks(self, rows: pa.Table) -> pa.Table:
-        """Join one block with itself, or two with each other.
+    def join_tile(self, pairs: pa.Table, rows: pa.Table) -> pa.Table:
+        """Join each of the ``pairs`` of blocks, whose vectors are among the ``rows``.
 
         Each linked vector gives one row, with its number of links and a vector that it reaches.
         """
         rows = rows.sort_by("rank")
-        blocks, nodes, copies = (rows[name].to_numpy() for name in ("block", "node", "copies"))
-        units = _unit_vectors(rows["vector"].combine_chunks())
-        first = slice(0, int((blocks == blocks[0]).sum()))
-        second = slice(first.stop, len(blocks)) if first.stop < len(blocks) else first
-
+        numbers, nodes, copies = (rows[name].to_numpy() for name in ("block", "node", "copies"))
+        limits = [*np.flatnonzero(np.diff(numbers, prepend=-1)).tolist(), len(numbers)]
+        blocks = {
+            numbers[start]: _units_by_length(rows["vector"][start:stop].combine_chunks(), start)
+            for start, stop in pairwise(limits)
+        }
         links, roots = np.zeros(len(nodes), np.int64), np.arange(len(nodes))
-        for left, right in self.near_intervals(units @ self.axes, first, second):
+        for a, b in zip(pairs["a"].to_pylist(), pairs["b"].to_pylist(), strict=True):
+            for length in blocks[a].keys() & blocks[b].keys():
+                sides = [blocks[block][length] for block in sorted({a, b})]
+                places, units = map(np.concatenate, zip(*sides, strict=True))
+                counts, reached = self._join_blocks(units, copies[places], len(sides[0][0]))
+                links[places] += counts
+                roots = merge_roots(roots, places, places[reached])
+        return pa.table({"node": nodes, "root": nodes[roots], "links": links}).filter(links > 0)
+
+    def _join_blocks(
+        self, units: np.ndarray, copies: np.ndarray, split: int
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Join the ``units`` before ``split`` with those after it, or else with themselves."""
+        first = slice(0, split)
+        second = slice(split, len(units)) if split < len(units) else first
+        links, roots = np.zeros(len(units), np.int64), np.arange(len(units))
+        for left, right in self.near_intervals(self.project(units), first, second):
             close = units[left] @ units[right].T >= self.min_cosine
             close = np.triu(close, 1) if left == right else close
             if close.any():
@@ -104,13 +154,14 @@ class Grid:
                 links[right] += copies[left] @ close
                 a, b = np.nonzero(close)
                 roots = merge_roots(roots, a + left.start, b + right.start)
-        return pa.table({"node": nodes, "root": nodes[roots], "links": links}).filter(links > 0)
+        return links, roots
 
 
 def group_near_vectors(
     vectors: DataFrame,
     min_cosine: float = 0.95,
     *,
+    recall: float = 1.0,
     grid_dimensions: int = 16,
     block_rows: int = 4096,
     id_column: str = "vec_id",
@@ -123,12 +174,16 @@ def group_near_vectors(
     empty or zero, or holds a null or non-finite number, links with nothing; others link only with
     vectors of their own length. Equal vectors, repeated rows included, link with each other and are
     searched for once. A row without an id links like any other, but cannot name its component.
+    Other columns are ignored, and an empty table gives no rows.
 
-    The axes are fitted on a sample of at most 8192 vectors. Like ``grid_dimensions`` and
-    ``block_rows``, they affect the cost and never the result.
+    By default every link is found. The axes, which are fitted on a sample of at most 8192 vectors,
+    ``grid_dimensions`` and ``block_rows`` then affect only the cost. A lower ``recall`` narrows the
+    cells as far as still finds that share of the weakest links, if they favour no direction.
     """
-    if not -1 <= min_cosine <= 1 or grid_dimensions < 1 or block_rows < 1:
-        raise ValueError("min_cosine must be from -1 to 1, and the grid and blocks not empty")
+    if not -1 <= min_cosine <= 1 or not 0 < recall <= 1:
+        raise ValueError("min_cosine must be from -1 to 1, and recall above 0 and at most 1")
+    if grid_dimensions < 1 or block_rows < 1:
+        raise ValueError("grid_dimensions and block_rows must be positive")
     rows = stored(
         vectors.select(
             F.col(quoted(id_column)).alias("id"),
@@ -139,15 +194,14 @@ def group_near_vectors(
     totals = F.min("row_number").alias("node"), F.count("*").alias("copies")
     distinct = stored(rows.dropna(subset="vector").groupBy("vector").agg(*totals))
 
-    lengths = distinct.groupBy(F.size("vector")).count().where("count > 1").collect()
-    joined = [
-        _self_join(distinct.where(F.size("vector") == n), min_cosine, grid_dimensions, block_rows)
-        for n, _ in lengths
-    ]
     repeated = distinct.where("copies > 1")
-    found = stored(
-        union_all([repeated.selectExpr("node", "node AS root", "copies - 1 AS links"), *joined])
-    )
+    found = repeated.selectExpr("node", "node AS root", "copies - 1 AS links")
+    shortest, longest = distinct.agg(F.min(F.size("vector")), F.max(F.size("vector"))).first()
+    if longest:
+        axes = _principal_axes(distinct, grid_dimensions)
+        grid = Grid(axes, min_cosine, axis_share(recall, axes.shape[1], shortest))
+        found = found.unionByName(_self_join(distinct, grid, block_rows, longest))
+    found = stored(found)
 
     members = Lookup(repeated.select("vector", "node"), ["vector"]).join(rows, "left")
     members = members.select("id", F.coalesce("node", "row_number").alias("node"))
@@ -161,16 +215,28 @@ def group_near_vectors(
     )
 
 
+def axis_share(recall: float, axes: int, length: int) -> float:
+    """The share of its norm that a random direction stays within on all axes, with that chance."""
+    if recall == 1:
+        return 1.0
+    return min(NormalDist().inv_cdf((1 + recall ** (1 / axes)) / 2) / math.sqrt(length), 1.0)
+
+
 def _if_usable(vector: Column) -> Column:
     finite = F.forall(vector, lambda number: F.abs(number) < math.inf)
     return F.when(finite & F.exists(vector, lambda number: number != 0), vector)
 
 
-def _unit_vectors(vectors: pa.Array) -> np.ndarray:
-    matrix = vectors.flatten().to_numpy().astype(np.float64).reshape(len(vectors), -1)
-    # Scaling by a power of two is exact, and keeps the squares from overflowing.
-    matrix = np.ldexp(matrix, -np.frexp(np.abs(matrix).max(axis=1, keepdims=True))[1])
-    return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
+def _units_by_length(vectors: pa.Array, first: int = 0) -> dict[int, tuple[np.ndarray, np.ndarray]]:
+    """For each length: its vectors' places, counted from ``first``, and their unit vectors."""
+    lengths, parts = pc.list_value_length(vectors).to_numpy(), {}
+    for length in np.unique(lengths).tolist():
+        rows = np.flatnonzero(lengths == length)
+        matrix = vectors.take(rows).flatten().to_numpy().astype(np.float64).reshape(-1, length)
+        # Scaling by a power of two is exact, and keeps the squares from overflowing.
+        matrix = np.ldexp(matrix, -np.frexp(np.abs(matrix).max(axis=1, keepdims=True))[1])
+        parts[length] = rows + first, matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
+    return parts
 
 
 def _halves(interval: slice) -> list[slice]:
@@ -180,21 +246,20 @@ def _halves(interval: slice) -> list[slice]:
     return [slice(interval.start, middle), slice(middle, interval.stop)]
 
 
-def _self_join(
-    vectors: DataFrame, min_cosine: float, dimensions: int, block_rows: int
-) -> DataFrame:
+def _principal_axes(vectors: DataFrame, count: int) -> np.ndarray:
+    """The leading axes of the sampled vectors of the commonest length."""
     sample = bounded_sample(
         vectors.select("vector"), F.size("vector") * 8, _AXES_SAMPLE_ROWS, _AXES_SAMPLE_BYTES
     )
-    units = _unit_vectors(sample.toArrow()["vector"].combine_chunks())
-    principal = np.linalg.svd(units - units.mean(axis=0), full_matrices=False).Vh[:dimensions]
-    grid = Grid(principal.T, min_cosine)
+    parts = _units_by_length(sample.toArrow()["vector"].combine_chunks()).values()
+    units = max((units for _, units in parts), key=len, default=np.ones((1, 1)))
+    return np.linalg.svd(units - units.mean(axis=0), full_matrices=False).Vh[:count].T
+
 
+def _self_join(vectors: DataFrame, grid: Grid, block_rows: int, longest: int) -> DataFrame:
     @F.arrow_udf("array<long>")
     def cell_of(batch: pa.Array) -> pa.Array:
-        cells = np.floor(_unit_vectors(batch) @ grid.axes / grid.epsilon).astype(np.int64)
-        offsets = np.arange(len(cells) + 1, dtype=np.int32) * len(principal)
-        return pa.ListArray.from_arrays(offsets, cells.ravel())
+        return grid.cells(batch)
 
     located = vectors.withColumns({"cell": cell_of("vector"), "sequence": F.lit(0)})
     ordered, sizes = with_rank(located, "sequence", ["cell", "node"])
@@ -203,12 +268,25 @@ def _self_join(
 
     bounds = blocks.groupBy("block").applyInArrow(lambda rows: grid.bound_block(rows), _BOUNDS)
     undecided, enclosed = _join_intervals(_nest(bounds, block_count), grid)
-    uses = undecided.selectExpr("a", "b", "explode(array_distinct(array(a, b))) AS block")
-    work = blocks.join(uses, "block").groupBy("a", "b")
-    searched = work.applyInArrow(lambda rows: grid.join_blocks(rows), _LINKS)
+    tasks = int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    fitting = max(_TILE_SIDE_NUMBERS // (block_rows * longest), 1)
+    side = min(math.ceil(block_count / math.sqrt(2 * tasks)), fitting)
+    searched = _search_tiles(undecided, blocks, grid, side, tasks)
     return searched.unionByName(_link_enclosed(enclosed, blocks, block_count))
 
 
+def _search_tiles(
+    pairs: DataFrame, blocks: DataFrame, grid: Grid, side: int, tasks: int
+) -> DataFrame:
+    """Search the ``pairs`` of blocks in tiles of ``side`` by ``side`` blocks."""
+    tiled = pairs.selectExpr("a", "b", f"struct(a DIV {side} AS row, b DIV {side} AS column) tile")
+    uses = stored(tiled.selectExpr("tile", "explode(array(a, b)) AS block").distinct())
+    # Tiles are much arithmetic for their bytes, so their partitions must not be merged by size.
+    needed = blocks.join(uses, "block").repartition(tasks, "tile").groupBy("tile")
+    work = tiled.repartition(tasks, "tile").groupBy("tile").cogroup(needed)
+    return work.applyInArrow(lambda pairs, rows: grid.join_tile(pairs, rows), _LINKS)
+
+
 def _nest(bounds: DataFrame, count: int) -> list[DataFrame]:
     """The bounds of the blocks, and of ever longer intervals up to the whole sequence."""
     levels = [stored(bounds)]
@@ -239,13 +317,16 @@ def _join_intervals(levels: Sequence[DataFrame], grid: Grid) -> tuple[DataFrame,
     Gives the pairs of blocks ``a <= b`` that need a search, and the pairs of intervals, each of
     ``span`` blocks, in which every vector links with every other.
     """
-    gaps = (
-        f"pow(greatest(l.low[{axis}] - r.high[{axis}], r.low[{axis}] - l.high[{axis}], 0), 2)"
-        for axis in range(grid.axes.shape[1])
-    )
-    is_near = F.expr(" + ".join(gaps)) <= grid.epsilon**2
+    gaps = [
+        f"greatest(l.low[{axis}] - r.high[{axis}], r.low[{axis}] - l.high[{axis}], 0)"
+        for axis in range(grid.axes.shape[1] + 1)
+    ]
+    is_near = F.expr(" + ".join(f"pow({gap}, 2)" for gap in gaps)) <= grid.epsilon**2
+    is_near &= F.expr(f"greatest({', '.join(gaps)})") <= grid.cell_width
+    # A ball means nothing where an interval holds vectors of several lengths.
+    one_length = F.expr("least(l.low[0], r.low[0]) = greatest(l.high[0], r.high[0])")
     furthest = F.expr(f"{_distance('l.centre', 'r.centre')} + l.radius + r.radius")
-    is_enclosed = furthest <= grid.epsilon - 2 * _ROUNDING_MARGIN
+    is_enclosed = one_length & (furthest <= grid.epsilon - 2 * _ROUNDING_MARGIN)
     sides = [f"struct({side}.interval, {side}.root, {side}.copies) AS {side}" for side in "lr"]
 
     enclosed, undecided = [], levels[-1].selectExpr("`interval` AS a", "`interval` AS b")

@@ -45,6 +45,28 @@ def test_distant_intervals_are_skipped():
     assert len(list(Grid(np.eye(1), 0.9999).near_intervals(points, everything, everything))) == 127
 
 
+def test_narrower_cells_reach_the_recall_asked_for(spark):
+    draw = np.random.default_rng(1)
+    originals = draw.normal(size=(4000, 64))
+    vectors = np.vstack([originals, originals + draw.normal(0, 0.3, originals.shape)])
+    units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    expected = np.array([(units @ unit >= 0.95).sum() - 1 for unit in units])
+    table = small_table(spark, list(enumerate(vectors.tolist())), VECTORS)
+
+    found = group_near_vectors(table, recall=0.9, grid_dimensions=3, block_rows=100)
+
+    links = found.toPandas().sort_values("vec_id").n_links.to_numpy()
+    assert (links <= expected).all() and links.sum() >= 0.9 * expected.sum() > 4000
+
+
+def test_a_cosine_on_the_threshold_links_in_any_mix_of_lengths(spark):
+    padded = ([*start, *[0.0] * extra] for extra in range(12) for start in ([1.0, 0.0], [3.0, 4.0]))
+    table = small_table(spark, list(enumerate(padded)), VECTORS)
+    at, above = (group_near_vectors(table, c, block_rows=3) for c in (0.6, math.nextafter(0.6, 1)))
+    assert tally(at, "component_id", "n_links") == {(first, 1): 2 for first in range(0, 24, 2)}
+    assert tally(above, "n_links") == {0: 24}
+
+
 def test_odd_rows(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [math.inf, 0.0]] * 2
     rows = [(1, [1.0, 0.0]), (1, [1.0, 0.0]), (None, [1e300, 1e298]), (2, [1.0, 0.0, 0.0])]
