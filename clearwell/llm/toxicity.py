@@ -7,13 +7,17 @@ a window counts as toxic, and turn the counts of such windows into a probability
 
 A toxic document is mostly ordinary prose, which would fill both dictionaries alike. The toxic one
 therefore learns only from the words of toxic documents that ordinary documents do not explain.
+
+A filter that guesses would delete a corpus, so every score is scaled by the model's *confidence*:
+the probability that it really tells the classes apart, judged on documents that it has not seen.
 """
 
 from __future__ import annotations
 
 import string
+import warnings
 from collections.abc import Callable, Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import lru_cache
 from itertools import chain, compress
 
@@ -30,6 +34,7 @@ from clearwell.scale.scratch import stored
 
 _LEVEL = 3
 _DICTIONARY_BYTES = 32 << 10
+_MIN_TRAINING_SAMPLES = 16
 _PUNCTUATION = string.punctuation.encode()
 
 # zstandard stores a very short input as it is. This tail makes it compress every window.
@@ -55,6 +60,10 @@ _FRAGMENT_PORTIONS = 16
 _REMEMBERED_WINDOWS = 1 << 18
 _LONG_WINDOW_BYTES = 64
 
+_VOTER = (
+    "toxic binary, ordinary binary, threshold long, coefficients array<double>, evidence double"
+)
+
 
 @dataclass(frozen=True)
 class DictionaryPair:
@@ -81,11 +90,15 @@ class DictionaryPair:
 
 @dataclass(frozen=True)
 class Voter:
-    """A pair of dictionaries with its calibration."""
+    """A pair of dictionaries with its calibration.
+
+    ``evidence`` is the log likelihood by which it beat a constant score on unseen documents.
+    """
 
     dictionaries: DictionaryPair
     threshold: int
     coefficients: np.ndarray
+    evidence: float = 0.0
 
     def log_odds(self, histograms: np.ndarray) -> np.ndarray:
         """The log odds that each text is toxic, from how many of its windows save how much."""
@@ -94,11 +107,17 @@ class Voter:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Voters that were calibrated on different folds. Without any, all texts score ``prior``."""
+    """Voters that were calibrated on different folds. An untrained model has none."""
 
     voters: tuple[Voter, ...]
     window_words: int
-    prior: float
+
+    @property
+    def confidence(self) -> float:
+        """The highest score that the model can give: 0 if untrained, and 1 with ample labels."""
+        # Each fitted coefficient has to earn one unit of evidence, as in Akaike's criterion.
+        surplus = sum(voter.evidence - len(voter.coefficients) for voter in self.voters)
+        return float(_logistic(surplus)) if self.voters else 0.0
 
     def scorer(self) -> Callable[[pa.Array], np.ndarray]:
         """A function from non-null texts to their scores, which remembers recent windows."""
@@ -109,9 +128,9 @@ class ToxicityModel:
             return bytes(_bin(measure(window)) for measure in measures)
 
         def score(texts: pa.Array) -> np.ndarray:
-            windows = _windows(split_words(texts, _PUNCTUATION), self.window_words)
             if not self.voters:
-                return np.where(windows.lengths > 0, self.prior, 0.0)
+                return np.zeros(len(texts))
+            windows = _windows(split_words(texts, _PUNCTUATION), self.window_words)
             table = np.frombuffer(b"".join(map(bins, windows.vocabulary)), np.uint8)
             # Scripts without spaces have long windows, which never recur and would fill memory.
             if sum(map(len, windows.vocabulary)) > _LONG_WINDOW_BYTES * len(windows.vocabulary):
@@ -126,7 +145,7 @@ class ToxicityModel:
             # The more passages a text has, the likelier it is that one looks toxic by chance.
             allowance = _CHANCE_ALLOWANCE * np.log(np.diff(firsts, append=len(local)))
             log_odds = np.maximum(whole, np.maximum.reduceat(local, firsts) - allowance)
-            return np.where(windows.lengths > 0, _logistic(log_odds), 0.0)
+            return np.where(windows.lengths > 0, self.confidence * _logistic(log_odds), 0.0)
 
         return score
 
@@ -134,7 +153,9 @@ class ToxicityModel:
         """Add ``score``, the probability that the text is toxic. Nothing is shuffled.
 
         Each passage is scored too, so that a long clean text cannot hide an abusive paragraph.
-        A text that is null or has no word scores 0. Equal texts get equal scores.
+        A text that is null or has no word scores 0, and so does every text if the model is
+        untrained. Equal texts and repeated rows get equal scores, and an empty table gives no rows.
+        Other columns are kept, unless one is named ``score``.
         """
 
         @F.arrow_udf("double")
@@ -148,7 +169,13 @@ class ToxicityModel:
         return unpack(pack(docs, score=scores(text_of(text_column))), score=F.col("score"))
 
     def drop_toxic(self, docs: DataFrame, threshold: float, text_column: str = "text") -> DataFrame:
-        """The rows of ``docs``, unchanged, that score below ``threshold``."""
+        """The rows of ``docs``, unchanged, that score below ``threshold``.
+
+        If the labels were too few for any score to reach it, all rows stay, with a warning.
+        """
+        if not self.voters or self.confidence < min(threshold, 1):
+            warnings.warn("Too few labels to tell toxic texts; all are kept", stacklevel=2)
+            return docs
         scored = self.score(pack(docs, text=text_of(text_column)))
         return unpack(scored.where(F.col("score") < threshold))
 
@@ -168,9 +195,9 @@ def learn_toxicity(
     """Train and calibrate a model on the documents that ``labels`` marks with 1 or 0.
 
     Of each class it takes a random sample of at most ``sample_documents`` whole, distinct texts
-    and ``sample_bytes`` bytes. Null labels and ids are ignored. A window has ``window_words``
-    words; the default suits abuse that lies in single words. With too few examples of either
-    class, the model scores every text with the share of toxic labels.
+    and ``sample_bytes`` bytes. Null labels and ids are ignored, and a text with both labels is an
+    example of each class. A window has ``window_words`` words; the default suits abuse that lies
+    in single words. Unless both classes have a text with a word, the model is untrained.
     """
     if window_words < 1 or folds < 2:
         raise ValueError("window_words must be at least 1, and folds at least 2")
@@ -201,31 +228,37 @@ def learn_toxicity(
         parts.clear()
         toxic, ordinary = toxic.combine_chunks(), ordinary.combine_chunks()
         for voter in fit_toxicity(toxic, ordinary, prior, window_words, folds).voters:
-            calibration = {"threshold": voter.threshold, "coefficients": voter.coefficients}
-            yield pa.RecordBatch.from_pylist([vars(voter.dictionaries) | calibration])
+            calibration = dict(vars(voter))
+            yield pa.RecordBatch.from_pylist([vars(calibration.pop("dictionaries")) | calibration])
         # The worker outlives this task, and would keep its memory through later stages.
         del toxic, ordinary
         pa.default_memory_pool().release_unused()
 
-    layout = "toxic binary, ordinary binary, threshold long, coefficients array<double>"
+    fitted = sample.coalesce(1).mapInArrow(fit, _VOTER).collect()
     voters = (
-        Voter(DictionaryPair(row.toxic, row.ordinary), row.threshold, np.array(row.coefficients))
-        for row in sample.coalesce(1).mapInArrow(fit, layout).collect()
+        Voter(DictionaryPair(*pair), threshold, np.array(coefficients), evidence)
+        for *pair, threshold, coefficients, evidence in fitted
     )
-    return ToxicityModel(tuple(voters), window_words, prior)
+    return ToxicityModel(tuple(voters), window_words)
 
 
 def fit_toxicity(
     toxic: pa.Array, ordinary: pa.Array, prior: float, window_words: int, folds: int
 ) -> ToxicityModel:
-    """A model from sampled texts, for a corpus in which the share ``prior`` is toxic."""
+    """A model from sampled texts, for a corpus in which the share ``prior`` is toxic.
+
+    If the texts are too few to hold any out, one voter is fitted on them all, and has no evidence.
+    """
     words = split_words(pa.chunked_array([toxic, ordinary]), _PUNCTUATION)
     windows = _windows(words, window_words)
     is_toxic = np.arange(len(words.lengths)) < len(toxic)
     usable = _one_of_each_near_copy(words, is_toxic)
+    if len(set(is_toxic[usable])) < 2:
+        return ToxicityModel((), window_words)
     fold_numbers = np.cumsum(usable) % folds
     splits = [(usable & (fold_numbers != k), usable & (fold_numbers == k)) for k in range(folds)]
     splits = [both for both in splits if all(len(set(is_toxic[part])) == 2 for part in both)]
+    splits = splits or [(usable, usable)]
     tellings = _telling_words(words, is_toxic, [training for training, _ in splits])
 
     voters = []
@@ -233,15 +266,16 @@ def fit_toxicity(
         abuse = np.repeat(training & is_toxic, words.lengths)
         everyday = np.repeat(training & ~is_toxic, words.lengths)
         pair = DictionaryPair(
-            _train_dictionary(words, abuse & telling[words.tokens] if telling.any() else abuse),
+            _train_dictionary(words, abuse & telling[words.tokens]),
             _train_dictionary(words, everyday & ~telling[words.tokens]),
         )
         needed = np.unique(windows.tokens[np.repeat(held_out, windows.lengths)])
         bins, measure = np.zeros(len(windows.vocabulary), np.uint8), pair.saving()
         bins[needed] = [_bin(measure(windows.vocabulary[index])) for index in needed.tolist()]
         histograms = _histograms(windows, bins)[held_out]
-        voters.append(_calibrate(pair, histograms, is_toxic[held_out], prior))
-    return ToxicityModel(tuple(voters), window_words, prior)
+        voter = _calibrate(pair, histograms, is_toxic[held_out], prior)
+        voters.append(replace(voter, evidence=0.0) if (training & held_out).any() else voter)
+    return ToxicityModel(tuple(voters), window_words)
 
 
 def _windows(words: Words, length: int) -> Words:
@@ -311,26 +345,27 @@ def _document_counts(words: Words, texts: np.ndarray) -> np.ndarray:
 
 
 def _telling_words(words: Words, is_toxic: np.ndarray, subsets: Sequence[np.ndarray]) -> np.ndarray:
-    """For each subset of the texts, the words with a fragment that marks its toxic ones."""
+    """For each subset of the texts, the words with a fragment that marks its toxic ones.
+
+    The bar is never set above the best word, so that there is always something to learn from.
+    """
     classes = [(subset & is_toxic, subset & ~is_toxic) for subset in subsets]
     counts = [[_document_counts(words, texts) for texts in both] for both in classes]
     ratios = [_MIN_LIKELIHOOD_RATIO * toxic.sum() / ordinary.sum() for toxic, ordinary in classes]
-    telling = np.zeros((len(subsets), len(words.vocabulary)), bool)
+    strengths = np.zeros((len(subsets), len(words.vocabulary)))
     for owners, runs in chain(*(_fragments(words.vocabulary, n) for n in _FRAGMENT_BYTES)):
-        for found, of_words, ratio in zip(telling, counts, ratios, strict=True):
+        for found, of_words, ratio in zip(strengths, counts, ratios, strict=True):
             in_toxic, in_ordinary = (np.bincount(runs, count[owners]) for count in of_words)
             enough = np.maximum(ratio * (in_ordinary + 0.5), _MIN_TOXIC_DOCUMENTS)
-            found[owners[(in_toxic >= enough)[runs]]] = True
-    return telling
+            np.maximum.at(found, owners, (in_toxic / enough)[runs])
+    return strengths >= np.minimum(strengths.max(axis=1, keepdims=True), 1)
 
 
 def _train_dictionary(words: Words, wanted: np.ndarray) -> bytes:
-    samples = [b" " + b" ".join(text) + b" " for text in _spelled(words, wanted)]
-    try:
-        trained = zstandard.train_dictionary(_DICTIONARY_BYTES, samples, k=64, d=6, level=_LEVEL)
-    except zstandard.ZstdError:
-        # The trainer refuses a handful of samples, which can serve as a dictionary as they are.
-        return b"".join(samples)[-_DICTIONARY_BYTES:].rjust(8)
+    samples = [b" " + b" ".join(text) + b" " for text in _spelled(words, wanted)] or [b"   "]
+    # The trainer refuses a handful of samples, but takes them if each comes several times.
+    samples *= -(-_MIN_TRAINING_SAMPLES // len(samples))
+    trained = zstandard.train_dictionary(_DICTIONARY_BYTES, samples, k=64, d=6, level=_LEVEL)
     return trained.as_bytes()
 
 
@@ -359,16 +394,21 @@ def _calibrate(
     pair: DictionaryPair, histograms: np.ndarray, is_toxic: np.ndarray, prior: float
 ) -> Voter:
     """The threshold and coefficients with the least log loss, with classes in their true shares."""
-    weights = np.where(is_toxic, prior / is_toxic.mean(), (1 - prior) / (1 - is_toxic.mean()))
+    share = is_toxic.mean()
+    weights = np.where(is_toxic, prior / share, (1 - prior) / (1 - share))
 
-    def loss(voter: Voter) -> float:
-        return weights @ np.logaddexp(0, np.where(is_toxic, -1, 1) * voter.log_odds(histograms))
+    def losses(log_odds: np.ndarray) -> np.ndarray:
+        return np.logaddexp(0, np.where(is_toxic, -1, 1) * log_odds)
 
     candidates = (
         Voter(pair, threshold, _fit_logistic(_features(histograms, threshold), is_toxic, weights))
         for threshold in range(1, _SAVING_BINS - _THRESHOLDS + 1)
     )
-    return min(candidates, key=loss)
+    best = min(candidates, key=lambda voter: weights @ losses(voter.log_odds(histograms)))
+    # As evidence each document counts once, so the odds are moved to the shares of the sample.
+    constant, in_corpus = (np.log(part / (1 - part)) for part in (share, prior))
+    gains = losses(constant) - losses(best.log_odds(histograms) + constant - in_corpus)
+    return replace(best, evidence=float(gains.sum()))
 
 
 def _fit_logistic(features: np.ndarray, outcomes: np.ndarray, weights: np.ndarray) -> np.ndarray:

@@ -1,9 +1,14 @@
 """Compression distance on held-out texts. The insults are made up for the tests."""
 
+import math
 import random
+import re
+from itertools import pairwise
 
+import numpy as np
 import pyarrow as pa
 import pytest
+import zstandard
 
 from clearwell.llm.toxicity import fit_toxicity, learn_toxicity
 from clearwell.sources.tables import small_table
@@ -20,6 +25,12 @@ def text(draw, toxic, words=None):
     return " ".join(parts)
 
 
+def lengths(dictionary, windows):
+    known = zstandard.ZstdCompressionDict(dictionary)
+    compressor = zstandard.ZstdCompressor(3, known, write_dict_id=False)
+    return np.array([len(compressor.compress(window)) for window in windows])
+
+
 def test_unseen_and_odd_texts_are_scored(spark):
     draw = random.Random(5)
     truth = [int(number % 5 == 0) for number in range(700)]
@@ -52,8 +63,57 @@ def test_abuse_at_the_end_of_a_long_text_counts(window_words):
     assert clean < 0.05 and min(abusive) > 0.9
 
 
-@pytest.mark.parametrize(("labels", "expected"), [([], 0), ([(0, 1)], 1), ([(0, 1), (1, 0)], 0.5)])
-def test_too_few_labels_give_their_share(spark, labels, expected):
-    docs = documents(spark, ["a", None])
+def test_scores_are_those_of_compressing_each_word_in_turn():
+    draw = random.Random(7)
+    toxic, ordinary = (pa.array([text(draw, kind) for _ in range(90)]) for kind in (1, 0))
+    model = fit_toxicity(toxic, ordinary, 0.1, 1, 3)
+
+    def log_odds(words):
+        total = 0
+        for voter in model.voters:
+            framed = [b" " + word + b" " + bytes(32) for word in words]
+            toxic, ordinary = (lengths(d, framed) for d in vars(voter.dictionaries).values())
+            hits = [sum(ordinary - toxic >= voter.threshold + step) for step in range(3)]
+            total += voter.coefficients @ [*np.log1p([*hits, len(words) / 50]), 1]
+        return total / len(model.voters)
+
+    def expected(whole):
+        words = re.findall(rb"[a-z]+", whole.lower().encode())
+        count = max(len(words) // 200, 1)
+        size = len(words) // count
+        cuts = [0, *range(len(words) - size * (count - 1), len(words) + 1, size)]
+        passages = max(log_odds(words[a:b]) for a, b in pairwise(cuts)) - 2 * math.log(count)
+        return 1 / (1 + math.exp(-max(log_odds(words), passages)))
+
+    texts = [text(draw, kind, words) for kind in (0, 1) for words in (3, 60, 700)]
+    texts.append(f"{text(draw, 0, 900)} {text(draw, 1, 30)}")
+    assert list(model.scorer()(pa.array(texts))) == pytest.approx(list(map(expected, texts)))
+
+
+@pytest.mark.parametrize("labels", [[], [(0, 1), (1, 1)], [(0, 1), (1, 0), (2, 0)]])
+def test_few_labels_never_empty_a_corpus(spark, labels):
+    draw = random.Random(8)
+    docs = documents(spark, [text(draw, number == 0) for number in range(30)] + [None])
     model = learn_toxicity(docs, small_table(spark, labels, LABELS))
-    assert list(model.scorer()(pa.array(["any text", ""]))) == [expected, 0]
+
+    scores = [row.score for row in model.score(docs).sort("doc_id").collect()]
+    with pytest.warns(UserWarning, match="Too few labels"):
+        assert model.drop_toxic(docs, 0.3).count() == 31
+    assert all(0 <= score < 0.3 for score in scores)
+    assert (scores[0] > scores[1]) == (len(labels) == 3)
+
+
+@pytest.mark.parametrize("count", [1, 2, 4, 8, 60])
+def test_labels_that_mean_nothing_give_no_confidence(count):
+    draw = random.Random(count)
+    first, second = (pa.array([text(draw, 0) for _ in range(count)]) for _ in range(2))
+    assert fit_toxicity(first, second, 0.5, 1, 3).confidence < 0.3
+    assert fit_toxicity(first, first, 0.5, 1, 3).confidence < 0.3
+    assert fit_toxicity(pa.array(["a"]), pa.array(["a", "b"][:count]), 0.5, 1, 3).confidence < 0.3
+
+
+def test_a_text_with_both_labels_does_not_upset_the_model():
+    draw = random.Random(9)
+    toxic, ordinary = ([text(draw, kind) for _ in range(90)] for kind in (1, 0))
+    score = fit_toxicity(pa.array(toxic + ordinary[:1]), pa.array(ordinary), 0.2, 1, 3).scorer()
+    assert list(score(pa.array([ordinary[0], toxic[0]])) >= 0.3) == [False, True]
