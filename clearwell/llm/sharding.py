@@ -5,7 +5,8 @@ the first node clockwise from its own hash whose shard still has room. Balance i
 guaranteed, and adding a shard or some rows moves few of the others.
 
 All waiting rows apply at once. A shard admits its applicants in a fixed pseudo-random order, and
-only the overflow applies again, on the ring without the full shards.
+only the overflow applies again, on the ring without the full shards. Groups are placed before any
+single row applies, so that they find the most room.
 """
 
 from __future__ import annotations
@@ -18,10 +19,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clearwell.functions.literals import quoted
-from clearwell.llm.frames import pack, union_all, unpack, with_rank
+from clearwell.llm.frames import longs, pack, union_all, unpack, with_rank
 from clearwell.scale.lookup import Lookup
 from clearwell.scale.scratch import measured
 
+_QUEUE_ORDER = ("priority", "turn", "own_point")
+
 
 def assign_shards(
     rows: DataFrame,
@@ -37,33 +40,34 @@ def assign_shards(
     No shard exceeds the mean number of rows by more than the share ``slack``, rounded up. Without
     slack the counts are at most one apart; with it, fewer rows move when the input changes.
 
-    Rows with equal values in ``group_column``, null included, share a point on the ring and are
-    admitted ahead of single rows, so that they stay together as far as the balance allows. A group
-    that would fill over half a shard is spread out instead. Rows with equal or null ids each get a
-    slot of their own.
+    Rows with equal values in ``group_column``, null included, share a point on the ring, and the
+    larger groups are admitted first. A group is parted only where it fills a shard, and its
+    overflow goes on clockwise together. Rows with equal or null ids, repeated rows included, each
+    get a slot of their own. An empty table gives no rows. Other columns are kept, however long,
+    unless they have the name of a result.
     """
     if shards < 1 or virtual_nodes < 1 or slack < 0:
         raise ValueError("shards and virtual_nodes must be positive, and slack not negative")
     own_point, group_point = (F.xxhash64(quoted(c)) for c in (id_column, group_column or id_column))
     table = measured(pack(rows, own_point=own_point, point=group_point))
     capacities = _capacities(table.row_count, shards, slack)
-    if group_column is None:
-        waiting = table.table.withColumn("single", F.lit(True))
-    else:
-        waiting = _place_groups(table.table, largest=min(capacities) // 2)
-    waiting = waiting.withColumn("turn", F.xxhash64("point"))
+    applicants = table.table.withColumns({"turn": F.xxhash64("point"), "priority": F.lit(0)})
+    queues = [(applicants, table.row_count)]
+    if group_column is not None:
+        queues = _groups_first(applicants, table.row_count)
 
     loads = [0] * shards
-    placed = [waiting.limit(0).selectExpr("row", "0 AS shard", "0L AS slot")]
-    while sum(loads) < table.row_count:
-        with_room = [shard for shard in range(shards) if loads[shard] < capacities[shard]]
-        applying = waiting.withColumn("shard", _clockwise(F.col("point"), with_room, virtual_nodes))
-        queued, arrivals = with_rank(applying, "shard", ["single", "turn", "own_point"])
-        queued = queued.withColumn("slot", F.col("rank") + _longs(loads)[F.col("shard")])
-        admitted = F.col("slot") < _longs(capacities)[F.col("shard")]
-        placed.append(queued.where(admitted).select("row", "shard", "slot"))
-        waiting = queued.where(~admitted).select(*waiting.columns)
-        loads = [min(loads[shard] + arrivals[shard], capacities[shard]) for shard in range(shards)]
+    placed = [applicants.limit(0).selectExpr("row", "0 AS shard", "0L AS slot")]
+    for waiting, placed_by_then in queues:
+        while sum(loads) < placed_by_then:
+            with_room = [shard for shard in range(shards) if loads[shard] < capacities[shard]]
+            choice = _clockwise(F.col("point"), with_room, virtual_nodes)
+            queued, arrivals = with_rank(waiting.withColumn("shard", choice), "shard", _QUEUE_ORDER)
+            queued = queued.withColumn("slot", F.col("rank") + longs(loads)[F.col("shard")])
+            admitted = F.col("slot") < longs(capacities)[F.col("shard")]
+            placed.append(queued.where(admitted).select("row", "shard", "slot"))
+            waiting = queued.where(~admitted).select(*waiting.columns)
+            loads = [min(loads[s] + arrivals[s], capacities[s]) for s in range(shards)]
     return unpack(union_all(placed), shard=F.col("shard"), slot=F.col("slot"))
 
 
@@ -90,16 +94,12 @@ def _capacities(row_count: int, shards: int, slack: float) -> list[int]:
     return [each + (shard < spare) for shard in range(shards)]
 
 
-def _place_groups(rows: DataFrame, largest: int) -> DataFrame:
-    sizes = rows.groupBy("point").count().where("count > 1")
-    sized = Lookup(sizes, ["point"]).join(rows, "left")
-    too_large = F.coalesce(F.col("count") > largest, F.lit(False))
-    return sized.select(
-        "row",
-        "own_point",
-        F.when(too_large, F.col("own_point")).otherwise(F.col("point")).alias("point"),
-        (F.isnull("count") | too_large).alias("single"),
-    )
+def _groups_first(rows: DataFrame, row_count: int) -> list[tuple[DataFrame, int]]:
+    """The rows of groups and then the single ones, each with the number placed by their end."""
+    sizes = Lookup(rows.groupBy("point").count().where("count > 1"), ["point"])
+    grouped = sizes.join(rows).withColumn("priority", -F.col("count")).drop("count")
+    grouped_count = sizes.table.agg(F.sum("count")).first()[0] or 0
+    return [(grouped, grouped_count), (sizes.join(rows, "left_anti"), row_count)]
 
 
 def _clockwise(point: Column, shards: Sequence[int], virtual_nodes: int) -> Column:
@@ -108,13 +108,8 @@ def _clockwise(point: Column, shards: Sequence[int], virtual_nodes: int) -> Colu
     strides = [1 << bit for bit in reversed(range(len(positions).bit_length()))]
 
     def advance(passed: Column, stride: Column) -> Column:
-        behind = F.get(_longs(positions), (passed + stride - 1).cast("int")) < point
+        behind = F.get(longs(positions), (passed + stride - 1).cast("int")) < point
         return F.when(behind, passed + stride).otherwise(passed)
 
-    passed = F.aggregate(_longs(strides), F.lit(0).cast("long"), advance)
-    return _longs(owners)[(passed % len(owners)).cast("int")].cast("int")
-
-
-def _longs(values: Sequence[int]) -> Column:
-    """A constant array that is a single node of the plan, however long it is."""
-    return F.split(F.lit(",".join(map(str, values))), ",").cast("array<long>")
+    passed = F.aggregate(longs(strides), F.lit(0).cast("long"), advance)
+    return longs(owners)[(passed % len(owners)).cast("int")].cast("int")

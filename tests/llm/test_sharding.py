@@ -2,12 +2,13 @@
 
 from bisect import bisect_left
 from collections import Counter
+from itertools import groupby
 
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from clearwell.llm.sharding import assign_shards, ring_nodes, write_shards
-from tests.llm.corpora import documents, odd_documents, tally
+from tests.llm.corpora import documents, odd_documents
 
 
 def numbers(spark, count):
@@ -43,16 +44,43 @@ def test_one_more_shard_moves_few_rows_and_keeps_exact_balance(spark):
     assert sum(before[key] != after[key] for key in before) < 0.27 * 3001
 
 
-def test_groups_stay_together_unless_they_are_too_large(spark, tmp_path):
-    texts = ["hot"] * 200 + [f"group {i % 20}" for i in range(100)] + list(map(str, range(300)))
-    placed = assign_shards(documents(spark, texts), 4, group_column="text")
+def serial_ring(rows, shards):
+    """Each id's shard and slot, by walking the ring node by node for one row after another."""
+    nodes, sizes = ring_nodes(range(shards), 256), Counter(row.point for row in rows)
+    room = [len(range(shard, len(rows), shards)) for shard in range(shards)]
+    places, loads = {}, Counter()
+    in_turn = sorted(rows, key=lambda row: (-sizes[row.point], row.turn, row.own_point))
+    for _, queue in groupby(in_turn, lambda row: sizes[row.point] == 1):
+        waiting = list(queue)
+        while waiting := [row for row in waiting if row.doc_id not in places]:
+            ring = [node for node in nodes if loads[node[1]] < room[node[1]]]
+            for row in waiting:
+                shard = next((s for position, s in ring if position >= row.point), ring[0][1])
+                if loads[shard] < room[shard]:
+                    places[row.doc_id] = shard, loads[shard]
+                    loads[shard] += 1
+    return places
+
+
+def test_groups_stay_together_and_overflow_clockwise(spark, tmp_path):
+    texts = ["hot"] * 260 + ["large"] * 51 + [f"group {i % 10}" for i in range(40)]
+    docs = documents(spark, texts + list(map(str, range(800 - len(texts)))))
+    placed = assign_shards(docs, 8, group_column="text")
     write_shards(placed, str(tmp_path / "shards"))
 
-    spread = Counter(text for text, _ in tally(placed, "text", "shard"))
-    assert spread.pop("hot") == 4 and set(spread.values()) == {1}
-    for shard in range(4):
+    hashes = "xxhash64(text) point", "xxhash64(xxhash64(text)) turn", "xxhash64(doc_id) own_point"
+    rows = placed.selectExpr("*", *hashes).collect()
+    assert {row.doc_id: (row.shard, row.slot) for row in rows} == serial_ring(rows, 8)
+
+    hot = [row for row in rows if row.text == "hot"]
+    positions, owners = zip(*ring_nodes(range(8), 256), strict=True)
+    clockwise = list(dict.fromkeys((owners * 2)[bisect_left(positions, hot[0].point) :]))
+    filled = {row.shard for row in hot}
+    assert len(filled) in (3, 4) and filled == set(clockwise[: len(filled)])
+    assert len({row.shard for row in rows if row.text == "large"}) == 1
+    for shard in range(8):
         files = sorted((tmp_path / "shards" / f"shard={shard}").glob("part-*"))
-        assert pq.read_table(files)["slot"].to_pylist() == list(range(150))
+        assert pq.read_table(files)["slot"].to_pylist() == list(range(100))
 
 
 def test_odd_rows(spark):
