@@ -2,12 +2,16 @@
 
 The trees see only the spelling of a URL, so nothing has to be fetched: its length, depth, share of
 digits, entropy and parameters, and how often labelled URLs with the same suffixes were blocked.
+
+In training, those statistics leave out the URL's own fold, or the trees would read its label off
+them. Half of the URLs go by folds of URLs, and teach the trees what a known domain's record is
+worth. The others go by folds of whole domains, and teach them to judge a new one by its spelling.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -22,8 +26,9 @@ from clearwell.scale.scratch import stored
 
 ALLOW, BLOCK = "allow", "block"
 
-# A suffix's block rate starts from this many imagined URLs with the overall rate.
+# A suffix's block rate starts from this many imagined URLs, half of which are blocked.
 _SUFFIX_PRIOR_URLS = 20
+_FOLDS = 5
 
 
 @dataclass(frozen=True)
@@ -96,7 +101,9 @@ class UrlClassifier:
     ) -> DataFrame:
         """:func:`apply_rules` and :meth:`score`, with a verdict for every row.
 
-        Where no rule fits, a score of ``threshold`` or more blocks.
+        Where no rule fits, a score of ``threshold`` or more blocks. URLs of any length are read
+        whole, repeated rows get the same verdict, and an empty table gives no rows. Other columns
+        are kept, unless they have the name of a result.
         """
         scored = apply_rules(self.score(pages, url_column), rules, url_column)
         by_score = F.when(F.col("block_score") >= threshold, BLOCK).otherwise(ALLOW)
@@ -104,15 +111,10 @@ class UrlClassifier:
 
     def with_features(self, rows: DataFrame) -> DataFrame:
         """Add the vector ``features`` of the non-null column ``url``."""
-        features = list(lexical_features(F.col("url")).values())
         joined = rows.withColumns(_suffixes(F.col("url")))
-        for name, statistics in self.suffixes.items():
+        for statistics in self.suffixes.values():
             joined = statistics.join(joined, "left")
-            urls, blocked = F.zeroifnull(f"{name}_urls"), F.zeroifnull(f"{name}_blocked")
-            rate = (blocked + _SUFFIX_PRIOR_URLS * self.block_rate) / (urls + _SUFFIX_PRIOR_URLS)
-            features += [F.length(name), F.log1p(urls), rate]
-        vector = array_to_vector(F.array(*(feature.cast("double") for feature in features)))
-        return joined.select(*rows.columns, vector.alias("features"))
+        return joined.select(*rows.columns, _feature_vector())
 
 
 def learn_urls(
@@ -139,14 +141,32 @@ def learn_urls(
     if block_rate in (0.0, 1.0):
         return UrlClassifier(block_rate, {})
 
-    suffixes = {}
-    for name, suffix in _suffixes(F.col("url")).items():
-        counts = F.count("*").alias(f"{name}_urls"), F.sum("label").alias(f"{name}_blocked")
-        suffixes[name] = Lookup(examples.groupBy(suffix.alias(name)).agg(*counts), [name])
-    classifier = UrlClassifier(block_rate, suffixes)
-    sample = examples.orderBy(F.xxhash64("url", "label")).limit(sample_urls)
+    suffixes = {
+        name: Lookup(examples.groupBy(suffix.alias(name)).agg(*_record(name)), [name])
+        for name, suffix in _suffixes(F.col("url")).items()
+    }
     booster = GBTClassifier(maxIter=trees, maxDepth=depth, stepSize=0.3, seed=0)
-    return replace(classifier, trees=booster.fit(stored(classifier.with_features(sample))))
+    fitted = booster.fit(stored(training_rows(examples, sample_urls)))
+    return UrlClassifier(block_rate, suffixes, fitted)
+
+
+def training_rows(examples: DataFrame, sample_urls: int) -> DataFrame:
+    """At most ``sample_urls`` of the ``examples`` (url, label), with ``features``.
+
+    A row's suffix statistics count all examples outside its fold, so its label plays no part.
+    """
+    suffixes = _suffixes(F.col("url"))
+    by_url, by_domain = (F.pmod(F.xxhash64(name), _FOLDS) for name in ("url", "domain"))
+    folded = examples.withColumns(suffixes).withColumn("folds", F.array(by_url, by_domain + _FOLDS))
+    drawn = folded.orderBy(F.xxhash64("url"), "url", "label").limit(sample_urls)
+    sample = joined = stored(drawn.withColumn("fold", F.col("folds")[F.pmod(F.hash("url"), 2)]))
+    # Both tables that are broadcast here have at most one row for each sampled URL.
+    for name in suffixes:
+        asked = F.broadcast(sample.select(name, "fold").distinct())
+        others = folded.join(asked, name).where("NOT array_contains(folds, fold)")
+        records = others.groupBy(name, "fold").agg(*_record(name))
+        joined = joined.join(F.broadcast(records), [name, "fold"], "left")
+    return joined.select("url", "label", _feature_vector())
 
 
 def lexical_features(url: Column) -> dict[str, Column]:
@@ -168,6 +188,20 @@ def lexical_features(url: Column) -> dict[str, Column]:
     }
 
 
+def _record(suffix: str) -> tuple[Column, Column]:
+    return F.count("*").alias(f"{suffix}_urls"), F.sum("label").alias(f"{suffix}_blocked")
+
+
+def _feature_vector() -> Column:
+    """The features of a row that has a ``url``, its suffixes and their records."""
+    features = list(lexical_features(F.col("url")).values())
+    for name in _suffixes(F.col("url")):
+        urls, blocked = F.zeroifnull(f"{name}_urls"), F.zeroifnull(f"{name}_blocked")
+        rate = (blocked + _SUFFIX_PRIOR_URLS / 2) / (urls + _SUFFIX_PRIOR_URLS)
+        features += [F.length(name), F.log1p(urls), rate]
+    return array_to_vector(F.array(*(f.cast("double") for f in features))).alias("features")
+
+
 def _host(url: Column) -> Column:
     return ascii_lower(F.regexp_extract(url, "://([^/?#]*+)", 1))
 

@@ -1,11 +1,14 @@
 """Rules, features and the classifier. All addresses are made up for the tests."""
 
+import math
 import random
+from collections import Counter
+from urllib.parse import urlsplit
 
 import pytest
 from pyspark.sql import functions as F
 
-from clearwell.llm.queries import URL_RULES
+from clearwell.llm.queries import URL_RULES, read_corpus_table
 from clearwell.llm.url_filter import (
     ALLOW,
     BLOCK,
@@ -13,6 +16,7 @@ from clearwell.llm.url_filter import (
     apply_rules,
     learn_urls,
     lexical_features,
+    training_rows,
 )
 from clearwell.sources.tables import small_table
 from tests.llm.corpora import prose, tally, with_clashes
@@ -82,6 +86,56 @@ def test_unseen_and_odd_urls_are_judged(spark):
     assert all(row.verdict and 0 <= row.block_score <= 1 and row.features == "mine" for row in odd)
 
 
+def noisy_urls(count):
+    """URLs of distinct domains, whose spelling gives the label nine times in ten."""
+    draw = random.Random(5)
+    for number in range(count):
+        name, spammy = f"{prose(draw, 1)}{number:x}", draw.random() < 0.5
+        path = f"{draw.getrandbits(40)}?id={number}&ref=1" if spammy else prose(draw, 1)
+        yield f"https://{name}.test/{path}", int(spammy != (draw.random() < 0.1))
+
+
+def test_unseen_domains_are_judged_by_their_spelling(spark):
+    rows = [(url, BLOCK if label else ALLOW) for url, label in noisy_urls(3000)]
+    known = small_table(spark, rows[:2000], "url STRING, verdict STRING")
+    unseen = small_table(spark, rows[2000:], "url STRING, truth STRING")
+    assert learn_urls(known, trees=4).judge(unseen).where("verdict = truth").count() >= 850
+
+
+def test_no_training_row_sees_its_own_label(spark):
+    rows = [(f"https://site{n % 7}.test/{n}.html", n % 3 // 2) for n in range(60)]
+
+    def features(flipped):
+        labelled = [(url, label ^ (url == flipped)) for url, label in rows]
+        found = training_rows(small_table(spark, labelled, "url STRING, label INT"), 100)
+        return {row.url: row.features for row in found.collect()}
+
+    before = features(None)
+    for url, _ in rows[:2]:
+        after = features(url)
+        assert after[url] == before[url] and after != before
+
+
+def test_all_pages_get_the_rules_and_features_of_a_serial_reader(spark, data_dir):
+    def entropy(text):
+        return -sum(n / len(text) * math.log2(n / len(text)) for n in Counter(text).values())
+
+    pages = apply_rules(read_corpus_table(spark, data_dir, "pages").select("url"), URL_RULES)
+    for url, *found in pages.withColumns(lexical_features(F.col("url"))).collect():
+        parts = urlsplit(url)
+        host, path, query = parts.netloc.lower(), parts.path, parts.query
+        fitting = (r for r in URL_RULES if f".{host}".endswith(f".{r.host}"))
+        fitting = [(r.name, r.verdict) for r in fitting if path.startswith(r.path)]
+        rule = max(fitting, key=lambda pair: len(pair[0]), default=(None, None))
+        labels, depth, parameters = (
+            sum(map(bool, text.split(mark))) for text, mark in zip((host, path, query), "./&")
+        )
+        shape = [len(url), len(host), len(path), labels, host.count("-"), depth]
+        content = [sum(map(str.isdigit, url)) / len(url), entropy(url), entropy(host)]
+        assert found[:4] == [host, path, *rule]
+        assert found[4:] == pytest.approx([*shape, *content, parameters, len(query)])
+
+
 def test_labels_of_one_class_or_none(spark):
     pages = urls(spark, ["x://a/"])
     blocked = pages.withColumn("verdict", F.lit(BLOCK))
