@@ -26,9 +26,6 @@ from clearwell.llm.texts import as_bytes, scramble, spans
 
 UNDETERMINED = "und"
 
-# Bounds the prototypes, which every task receives.
-MAX_LANGUAGES = 1000
-
 _GAP = ord(" ")
 _BYTES_AT_ONCE = 1 << 20
 _NGRAMS_AT_ONCE = 4096
@@ -94,7 +91,9 @@ class LanguageProfiles:
         """Add ``lang_pred`` and its ``score``, from 0 to 1, to every row. Nothing is shuffled.
 
         A text that is null or has no letter gets ``und`` and 0, as does every text if no language
-        was learned. A tie goes to the language that sorts first.
+        was learned. A tie goes to the language that sorts first. Texts of any length are read
+        whole, and an empty table gives no rows. Other columns are kept, unless they have the name
+        of a result.
         """
         layout = pa.struct([("language", pa.string()), ("score", pa.float64())])
 
@@ -110,13 +109,15 @@ def learn_languages(
     docs: DataFrame,
     encoder: Encoder = Encoder(),
     *,
+    max_languages: int = 1000,
     text_column: str = "text",
     language_column: str = "lang",
 ) -> LanguageProfiles:
     """Bundle all of ``docs`` into one prototype per language.
 
     Rows without a language or without a letter teach nothing, and repeated rows count each time.
-    Only partial sums are shuffled. More than ``MAX_LANGUAGES`` languages raise ``ValueError``.
+    Only partial sums are shuffled. Every task receives the prototypes, so more than
+    ``max_languages`` of them raise ``ValueError``.
     """
 
     def bundle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -135,12 +136,12 @@ def learn_languages(
         .select("language", F.posexplode("profile").alias("dimension", "value"))
         .groupBy("language", "dimension")
         .agg(F.sum("value").cast("double").alias("value"))
-        .limit(MAX_LANGUAGES * encoder.dimensions + 1)
+        .limit(max_languages * encoder.dimensions + 1)
         .toArrow()
         .sort_by([("language", "ascending"), ("dimension", "ascending")])
     )
-    if sums.num_rows > MAX_LANGUAGES * encoder.dimensions:
-        raise ValueError(f"{language_column} holds more than {MAX_LANGUAGES} languages")
+    if sums.num_rows > max_languages * encoder.dimensions:
+        raise ValueError(f"{language_column} holds more than {max_languages} languages")
     prototypes = sums["value"].to_numpy().reshape(-1, encoder.dimensions)
     prototypes = prototypes / np.linalg.norm(prototypes, axis=1, keepdims=True)
     return LanguageProfiles(encoder, tuple(sums["language"].unique().to_pylist()), prototypes)

@@ -1,6 +1,7 @@
 """Hyperdimensional profiles against their definition, and on held-out texts."""
 
 import random
+from functools import cache
 
 import numpy as np
 import pytest
@@ -13,19 +14,48 @@ from tests.llm.corpora import DOCUMENTS, documents, odd_documents, prose, tally
 SYLLABLES = {"aa": "ta ro mi en sul ka", "bb": "at or im ne lus ak", "cc": "жи ло ва 文 字 μα"}
 
 
-@pytest.mark.parametrize("letters", [1, 3, 40])
-def test_a_profile_bundles_the_bound_vectors_of_all_ngrams(letters):
-    encoder, spelled = Encoder(128, letters), " abc äbc abc " + "xy" * 30 + " "
+def bundle(encoder, spelled):
+    """The profile of a text in lower case with single gaps, one n-gram at a time."""
+    letters = encoder.letters
 
+    @cache
     def vector(letter, place):
         bits = np.unpackbits(encoder._letter_vectors(np.array([ord(letter)]))[0])
         return np.roll(1 - 2 * bits.astype(int), 8 * place)
 
     ngrams = (spelled[start : start + letters] for start in range(len(spelled) - letters + 1))
-    expected = sum(np.prod(list(map(vector, ngram, range(letters))), axis=0) for ngram in ngrams)
+    return sum(np.prod(list(map(vector, ngram, range(letters))), axis=0) for ngram in ngrams)
+
+
+@pytest.mark.parametrize("letters", [1, 3, 40])
+def test_a_profile_bundles_the_bound_vectors_of_all_ngrams(letters):
+    encoder = Encoder(128, letters)
+    expected = bundle(encoder, " abc äbc abc " + "xy" * 30 + " ")
     assert (encoder.profile([("Abc, 42 Äbc\nabc_" + "xy" * 30).encode()]) == expected).all()
 
 
+def test_prototypes_and_predictions_are_those_of_a_serial_version(spark):
+    draw, encoder = random.Random(1), Encoder(256)
+    rows = [(i, prose(draw, 4, SYLLABLES[n]), n, None) for i, n in enumerate(list(SYLLABLES) * 15)]
+    # A language with the very texts of another ties with it, and sorts later.
+    rows += [(100 + number, text, "zz", None) for number, text, name, _ in rows if name == "aa"]
+    docs = small_table(spark, rows, DOCUMENTS)
+    profiles = np.array([bundle(encoder, f" {text} ") for _, text, _, _ in rows])
+    names = [*SYLLABLES, "zz"]
+    sums = np.array([profiles[[row[2] == name for row in rows]].sum(axis=0) for name in names])
+    prototypes, units = (m / np.linalg.norm(m, axis=1, keepdims=True) for m in (sums, profiles))
+    cosines = units @ prototypes[:3].T
+
+    model = learn_languages(docs, encoder)
+    found = model.predict(docs).sort("doc_id").collect()
+
+    assert model.prototypes == pytest.approx(prototypes)
+    assert [row.lang_pred for row in found] == [names[best] for best in cosines.argmax(axis=1)]
+    assert [row.score for row in found] == pytest.approx(cosines.max(axis=1))
+    with pytest.raises(ValueError, match="more than 3"):
+        learn_languages(docs, encoder, max_languages=3)
+
+
 def test_counts_beyond_sixteen_bits_add_up():
     assert np.abs(Encoder(64).profile([b"a" * 200_000])).min() >= 199_996
 
