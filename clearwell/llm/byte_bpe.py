@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from clearwell.functions.literals import quoted
 from clearwell.llm.frames import pack, text_of, unpack
+from clearwell.llm.unicode_classes import for_jvm
 from clearwell.scale.scratch import stored
 
 # Contractions, letters, digits and other symbols, each with a leading space, and white space.
@@ -42,6 +43,11 @@ _LONG_WORD = 63
 _RANK_SHIFT, _PLACE_SHIFT = 32, 24
 _NO_MERGE = 1 << 62
 
+# Of a window of a long run, this many last tokens are folded again with the next window.
+_HELD_TOKENS = 8
+_WINDOW_GROWTH = 4
+_SHORT_LIST_BYTES = 1 << 14
+
 
 @dataclass(frozen=True)
 class ByteBpe:
@@ -79,13 +85,15 @@ class ByteBpe:
 
         At most ``common_words`` words are folded ahead, chosen by their counts in about
         ``sample_documents`` random documents. These two change the cost and never the ids.
-        What counts as a letter or a digit follows the Unicode version of the JVM.
+        Letters and digits are those of Unicode 16. A text or word of any length is encoded whole.
+        Repeated rows get the same ids, and an empty table gives no rows. Other columns are kept,
+        unless one is named ``token_ids``.
         """
         spark = docs.sparkSession
-        words = F.regexp_extract_all(text_of(text_column), F.lit(f"(?U){self.pattern}"), 0)
+        words = F.regexp_extract_all(text_of(text_column), F.lit(for_jvm(self.pattern)), 0)
         with ExitStack() as literals:
-            tables = self._symbol_table(spark), self._seam_table(spark), self._merge_table(spark)
-            fold = self._fold(*(literals.enter_context(_literal(table)) for table in tables))
+            tables = self._symbol_table, self._seam_table, self._merge_table, self._width_table
+            fold = self._fold(*(literals.enter_context(_literal(of(spark))) for of in tables))
             common = _common_words(docs, words, common_words, sample_documents)
             folded = stored(common.selectExpr("word", "count", f"{fold} AS ids"))
             # Maps are quicker to search, and strings take a third of the space.
@@ -140,7 +148,14 @@ class ByteBpe:
             slots[slot].append((left, rank << _RANK_SHIFT))
         return _one_value(spark, slots, pa.map_(pa.int64(), pa.int64()))
 
-    def _fold(self, symbols: str, seams: str, merges: str) -> str:
+    def _width_table(self, spark: SparkSession) -> DataFrame:
+        """The number of symbols that each id is merged from."""
+        widths = [1] * len(self.pieces)
+        for left, right in sorted(self.merges, key=self.merges.get)[_EARLY_MERGES:]:
+            widths[self.merges[left, right]] = widths[left] + widths[right]
+        return _one_value(spark, widths, pa.int32())
+
+    def _fold(self, symbols: str, seams: str, merges: str, widths: str) -> str:
         """SQL for the ids of ``word``. A long word is first cut where no merge can cross."""
 
         def rank_of(left: str, right: str) -> str:
@@ -163,11 +178,13 @@ class ByteBpe:
             OR {seams}[ascii(letters[cut - 1])][ascii(letters[cut])])"""
         short = _fold_cells(rank_of)
         any_length = f"if(size(pieces) < {_LONG_WORD}, {short}, {_fold_runs(rank_of)})"
-        part = folded("slice(letters, cuts[part] + 1, stop - cuts[part])", any_length)
+        long = f"coalesce({_fold_windows(any_length, widths)}, {_fold_runs(rank_of)})"
+        either = f"if(size(pieces) < {_LONG_WORD}, {short}, {long})"
+        part = folded(_between("letters", "cuts[part]", "stop"), either)
         parts = f"flatten(transform(slice(cuts, 2, size(cuts)), (stop, part) -> {part}))"
         whole, in_parts = folded("letters", short), _let("cuts", cuts, parts)
-        either = f"if(size(letters) < {_LONG_WORD}, {whole}, {in_parts})"
-        return _let("letters", f"split({text}, '')", either)
+        word = f"if(size(letters) < {_LONG_WORD}, {whole}, {in_parts})"
+        return _let("letters", f"split({text}, '')", word)
 
 
 def _fold_cells(rank_of: Callable[[str, str], str]) -> str:
@@ -201,22 +218,75 @@ def _fold_cells(rank_of: Callable[[str, str], str]) -> str:
 
 
 def _fold_runs(rank_of: Callable[[str, str], str]) -> str:
-    """Merge every occurrence of the best pair in one step, so that long runs take few steps."""
-    rank = rank_of("id", "get(state.ids, place + 1)")
-    ranked = f"transform(state.ids, (id, place) -> {rank} + place)"
+    """Merge every occurrence of the best pair in one step, so that periodic runs take few steps."""
+    rank = rank_of("id", "get(ids, place + 1)")
+    ranked = f"transform(ids, (id, place) -> {rank} + place)"
     place = f"int(best & {(1 << _RANK_SHIFT) - 1})"
-    merge = f"""CAST(split(trim(replace(
-        concat(' ', array_join(CAST(state.ids AS ARRAY<STRING>), '  '), ' '),
-        format_string(' %s  %s ', state.ids[{place}], state.ids[{place} + 1]),
-        format_string(' %s ', shiftright(best, {_RANK_SHIFT})))), '  ') AS ARRAY<BIGINT>)"""
+    merge = f"""binary(replace(
+        string(state.listed),
+        format_string(' %s  %s ', ids[{place}], ids[{place} + 1]),
+        format_string(' %s ', shiftright(best, {_RANK_SHIFT}))))"""
     step = f"""if(best >= {_NO_MERGE},
-        named_struct('ids', state.ids, 'done', true),
-        named_struct('ids', {merge}, 'done', false))"""
+        named_struct('listed', state.listed, 'done', true),
+        named_struct('listed', {merge}, 'done', false))"""
+    turn = _let("ids", _as_ids("state.listed"), _let("best", f"array_min({ranked})", step))
     return f"""aggregate(
         pieces,
-        named_struct('ids', pieces, 'done', false),
-        (state, turn) -> if(state.done, state, {_let("best", f"array_min({ranked})", step)}),
-        state -> CAST(state.ids AS ARRAY<INT>))"""
+        named_struct('listed', {_as_list("pieces")}, 'done', false),
+        (state, turn) -> if(state.done, state, {turn}),
+        state -> {_as_ids("state.listed")})"""
+
+
+def _fold_windows(fold: str, widths: str) -> str:
+    """Fold a long run a window at a time, in linear time. Null if two windows disagree.
+
+    A list of tokens is right if each two neighbours are what their own bytes fold into. Each window
+    starts at a token that the one before held back, so if it finds that same token first, every two
+    neighbours come from one window. A window that holds too few tokens is tried again, wider.
+    """
+    start = {"older": "X''", "newer": "X''", "at": 0, "width": _LONG_WORD - 1, "first": "int(NULL)"}
+
+    def walk(**changes: str | int) -> str:
+        fields = (f"'{name}', {changes.get(name, f'walk.{name}')}" for name in start)
+        return f"named_struct({', '.join(fields)})"
+
+    passed = f"slice(ids, 1, size(ids) - {_HELD_TOKENS})"
+    # Appending copies, so tokens gather in a short list before they join the long one.
+    is_full = f"length(walk.newer) > {_SHORT_LIST_BYTES}"
+    advance = walk(
+        older=f"if({is_full}, walk.older || walk.newer, walk.older)",
+        newer=f"if({is_full}, X'', walk.newer) || {_as_list(passed)}",
+        at=f"aggregate({passed}, walk.at, (at, id) -> at + {widths}[id])",
+        width=start["width"],
+        first=f"element_at(ids, -{_HELD_TOKENS})",
+    )
+    finish = walk(newer=f"walk.newer || {_as_list('ids')}", width=0)
+    step = f"""CASE
+        WHEN ids[0] != walk.first THEN {walk(newer="binary(NULL)", width=0)}
+        WHEN walk.at + walk.width >= size(pieces) THEN {finish}
+        WHEN size(ids) <= {_HELD_TOKENS} THEN {walk(width=f"walk.width * {_WINDOW_GROWTH}")}
+        ELSE {advance} END"""
+    window = _between("pieces", "walk.at", "least(walk.at + walk.width, size(pieces))")
+    turn = _let("ids", _let("pieces", window, fold), step)
+    return f"""aggregate(
+        pieces,
+        {walk(**start)},
+        (walk, turn) -> if(walk.width = 0, walk, {turn}),
+        walk -> if(walk.width = 0, {_as_ids("walk.older || walk.newer")}, NULL))"""
+
+
+def _as_list(ids: str) -> str:
+    """``ids`` as bytes of text. At every turn, ``aggregate`` copies any state but bytes."""
+    return f"binary(' ' || array_join(CAST({ids} AS ARRAY<STRING>), '  ') || ' ')"
+
+
+def _as_ids(listed: str) -> str:
+    return f"CAST(split(trim(string({listed})), '  ') AS ARRAY<INT>)"
+
+
+def _between(items: str, start: str, stop: str) -> str:
+    """A non-empty part of an array. ``slice`` would first copy the whole of it."""
+    return f"transform(sequence({start}, {stop} - 1), place -> {items}[place])"
 
 
 def _let(name: str, value: str, body: str) -> str:

@@ -18,7 +18,7 @@ from clearwell.functions.text import ascii_lower
 from clearwell.llm.byte_bpe import ByteBpe
 from clearwell.llm.embedding_dedup import group_near_vectors
 from clearwell.llm.exact_dedup import mark_exact_copies
-from clearwell.llm.frames import fold_of, text_of
+from clearwell.llm.frames import fold_of, pack, text_of, unpack
 from clearwell.llm.language import learn_languages
 from clearwell.llm.merkle import build_manifest
 from clearwell.llm.mixing import Mixer, cyclic_weights, word_count
@@ -66,7 +66,7 @@ def tokenise(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
         "ids_sha256": F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), " "), 256),
         "decoded_sha256": F.sha2("decoded", 256),
     }
-    return codec.decode(codec.encode(docs)).withColumns(summary).drop("decoded")
+    return unpack(codec.decode(pack(codec.encode(docs), token_ids=F.col("token_ids"))), **summary)
 
 
 def verify_documents(docs: DataFrame, copy: DataFrame) -> DataFrame:
@@ -95,7 +95,7 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's place in eight shards whose counts are at most one apart.
 
-    Equal texts share a shard as far as that balance allows.
+    Equal texts share a shard until it is full, and then go on together to the next on the ring.
     """
     content = text_of("text").cast("binary")
     docs = read_corpus_table(spark, data_dir).select(

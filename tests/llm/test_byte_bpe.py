@@ -3,13 +3,15 @@
 import os
 import random
 from pathlib import Path
-from string import ascii_lowercase
+from string import ascii_lowercase, digits
 
 import pytest
 import tiktoken
+from pyspark.sql import functions as F
 
 from clearwell.llm.byte_bpe import SPLIT_PATTERN, ByteBpe
 from clearwell.llm.queries import RANK_FILE
+from clearwell.llm.unicode_classes import for_jvm
 from clearwell.sources.tables import small_table
 from tests.llm.corpora import documents, odd_documents, prose
 from tests.support import plan_of
@@ -51,6 +53,36 @@ def test_awkward_texts_are_encoded_as_the_library_does(spark, codec):
     assert "Exchange" not in plan_of(encoded) and "Python" not in plan_of(encoded)
 
 
+def test_long_runs_without_seams_are_encoded_as_the_library_does(spark, codec):
+    draw = random.Random(4)
+
+    def in_bursts(marks):
+        return "".join(draw.choice(marks) * draw.choice([1, 1, 1, 2, 9, 150]) for _ in range(400))
+
+    texts = ["".join(draw.choices(marks, k=100_000)) for marks in (digits, "acgt")]
+    texts += [in_bursts(marks) for marks in (digits, "acgt", "-=_*.#")] + ["ÃÂ" * 3000, "ab" * 999]
+    texts += [f"{letter}'s 1{letter}" for letter in "\u9fff\u0870\ua7c0\u2c5f\U00031350\U0001e4f0"]
+    assert_like_tiktoken(codec, codec.encode(documents(spark, texts, 8), common_words=0))
+
+
+def test_a_run_is_folded_whole_if_its_windows_disagree(spark):
+    # Each pair outranks the one to its left, so the last letter decides where every token starts.
+    letters = bytes(range(1, 128))
+    pairs = {letters[place : place + 2]: 400 - place for place in range(len(letters) - 1)}
+    codec = ByteBpe.from_ranks(BYTES | pairs, "(?s).+")
+    row = codec.encode(documents(spark, [letters.decode()]), common_words=0).first()
+    assert row.token_ids == [1, *(pairs[letters[at : at + 2]] for at in range(1, len(letters), 2))]
+
+
+def test_every_code_point_is_classed_as_the_library_does(spark):
+    everything = "".join(map(chr, [*range(0xD800), *range(0xE000, 0x110000)]))
+    for pattern in (r"\p{L}", r"\p{N}", r"\s"):
+        library = tiktoken.Encoding("t", pat_str=pattern, mergeable_ranks=BYTES, special_tokens={})
+        others_removed = F.regexp_replace("text", for_jvm(f"[^{pattern}]"), "")
+        found = documents(spark, [everything]).select(others_removed).first()[0]
+        assert found.encode() == bytes(library.encode_ordinary(everything))
+
+
 def test_odd_rows(spark, codec):
     rows = assert_like_tiktoken(codec, codec.encode(odd_documents(spark), common_words=2000))
     assert [row.word for row in rows] == ["mine"] * 9

@@ -1,21 +1,27 @@
 """The ready-made queries and the pipeline on a data folder."""
 
+import base64
 import hashlib
+import os
 import zlib
 from collections import Counter
+from pathlib import Path
 
 import duckdb
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pytest
+import tiktoken
 
 import corpus_pipeline
 from clearwell.llm import queries
+from clearwell.llm.byte_bpe import SPLIT_PATTERN
 from clearwell.llm.definitions import EXACT_COPIES
 from clearwell.llm.simhash import fingerprint
 from clearwell.scale.scratch import stored
 from tests.llm.corpora import least_reachable, odd_documents
+from tests.llm.serial import repeated_runs
 from tests.support import assert_same, plan_of, save_parquet
 
 FORBIDDEN_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
@@ -90,6 +96,33 @@ def test_trigrams_beat_single_words_on_held_out_texts(run, docs):
     assert held_out.base_score.sum() < held_out.score.sum() < 0
 
 
+def test_token_counts_and_digests_are_those_of_tiktoken(spark, data_root):
+    folder = str(data_root / "sf0.001")
+    lines = Path(os.environ["TOKENIZER_DIR"], queries.RANK_FILE).read_bytes().splitlines()
+    ranks = {base64.b64decode(piece): int(rank) for piece, rank in map(bytes.split, lines)}
+    library = tiktoken.Encoding("", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+
+    expected = []
+    for doc_id, text in pd.read_parquet(f"{folder}/documents.parquet")[["doc_id", "text"]].values:
+        ids = library.encode_ordinary(text)
+        listed = " ".join(map(str, ids)).encode()
+        expected.append((doc_id, len(ids), digest(listed), digest(text.encode())))
+    assert sorted(map(tuple, queries.document_tokens(spark, folder).collect())) == sorted(expected)
+
+
+def test_repeated_passages_are_those_of_a_count_of_all_substrings(spark, data_root):
+    folder = str(data_root / "sf0.01")
+    table = pd.read_parquet(f"{folder}/documents.parquet").sort_values("doc_id")
+    texts = list(table.text.str.encode("utf-8"))
+
+    found = sorted(map(tuple, queries.repeated_passages(spark, folder).collect()))
+
+    assert found == [
+        (doc_id, len(text), len(text) - len(kept), len(runs), digest(kept))
+        for doc_id, text, (runs, kept) in zip(table.doc_id, texts, repeated_runs(texts, 200))
+    ]
+
+
 def test_every_page_gets_a_verdict(run, data_dir):
     found = run(queries.url_verdicts)
     assert len(found) == len(pd.read_parquet(f"{data_dir}/pages.parquet"))
@@ -132,14 +165,17 @@ def test_the_pipeline_leaves_clean_distinct_texts_that_decode_again(run, docs):
     assert 1 < mix.index.value_counts().max() <= 3
 
 
+@pytest.mark.filterwarnings("ignore:Too few labels")
 @pytest.mark.parametrize(("rows", "expected"), [(9, {2: 3, 7: 3, None: 3, 6: 1}), (0, {})])
 def test_the_stages_take_odd_rows_and_empty_tables(spark, tmp_path, rows, expected):
     save_parquet(odd_documents(spark).limit(rows), tmp_path / "documents.parquet")
-    save_parquet(spark.sql("SELECT 1L AS doc_id, 0 AS toxic"), tmp_path / "labels.parquet")
+    save_parquet(spark.sql("SELECT 1L AS doc_id, 1 AS toxic"), tmp_path / "labels.parquet")
     docs = original = queries.read_corpus_table(spark, str(tmp_path))
 
     for _, stage in corpus_pipeline.STAGES:
         assert docs.dtypes == original.dtypes
         docs = stored(stage(spark, docs, str(tmp_path)))
 
-    assert Counter(row.doc_id for row in docs.collect()) == expected
+    results = ["token_ids", "n_tokens", "ids_sha256", "decoded_sha256"]
+    assert docs.columns == [*original.drop("text", *results).columns, *results]
+    assert Counter(row.doc_id for row in docs.where("decoded = 'mine'").collect()) == expected
