@@ -27,7 +27,7 @@ FEATURES = tuple(map(column_name, CORE_TESTS))
 FIRST_TEST_YEAR = 2020
 
 # Moments are collected, so they are for columns with few values, such as the kind of water.
-_MAX_CLASSES = 1000
+MAX_CLASSES = 1000
 
 # Values that span less than this are constant.
 _NOISE = 1e-9
@@ -86,7 +86,9 @@ def split_by_time(samples: DataFrame, first_test_year: int) -> tuple[DataFrame,
     return samples.where(is_training), samples.where(~is_training)
 
 
-def moments_by(samples: DataFrame, label: Column) -> dict[Hashable, Moments]:
+def moments_by(
+    samples: DataFrame, label: Column, max_classes: int = MAX_CLASSES
+) -> dict[Hashable, Moments]:
     """The moments of the features for each value of ``label``, in one pass over ``samples``."""
 
     def each(function: str) -> Column:
@@ -97,9 +99,9 @@ def moments_by(samples: DataFrame, label: Column) -> dict[Hashable, Moments]:
     summary = samples.groupBy(label.alias("label")).agg(
         F.count("*"), each("avg"), F.expr(f"array({', '.join(pairs)})"), each("min"), each("max")
     )
-    classes = summary.orderBy("label").limit(_MAX_CLASSES + 1).collect()
-    if len(classes) > _MAX_CLASSES:
-        raise ValueError(f"Cannot model more than {_MAX_CLASSES} classes of sample")
+    classes = summary.orderBy("label").limit(max_classes + 1).collect()
+    if len(classes) > max_classes:
+        raise ValueError(f"Cannot model more than {max_classes} classes of sample")
     shape = (len(FEATURES), len(FEATURES))
     return {
         name: Moments(n, np.array(mean), n * np.reshape(spread, shape), *np.array(extremes))

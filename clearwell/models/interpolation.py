@@ -32,8 +32,6 @@ _WITHIN_CELL = 0.52
 # At least a twentieth of the variance is left to the sites themselves.
 _MAX_SMOOTH_SHARE = 0.95
 
-# A map's cells are doubled in width until there are at most about this many to a site.
-_CELLS_PER_SITE = 16
 _TILE_CELLS = 24
 # The sites of this many cells around a tile inform it too.
 _HALO_CELLS = 8
@@ -42,18 +40,28 @@ _Z = 1.6449
 
 
 def interpolate_map(
-    readings: DataFrame, cell_metres: int = 5000, reach_cells: int = 2, min_sites: int = 5
+    readings: DataFrame,
+    cell_metres: int = 5000,
+    reach_cells: int = 2,
+    min_sites: int = 5,
+    *,
+    max_cells_per_site: float | None = None,
 ) -> DataFrame:
     """Map every concentration that a sample type has at ``min_sites`` or more positions.
 
-    A map covers the whole rectangle around its sites, gaps included. Its cells are ``cell_metres``
-    wide, or wider where the sites are too few for that much detail. ``low`` and ``high`` are meant
-    to enclose the median of nine in ten new sites at a cell's centre, and ``nearby_sites`` counts
-    those within ``reach_cells``. Sites are pooled by cell and each map is solved tile by tile, so
-    the work of a task is bounded by the area of a tile, however closely the sites crowd.
+    A map covers the whole rectangle around its sites, gaps included, with the squares of the grid
+    that are ``cell_metres`` wide. All maps can thus be laid over each other. For a smaller result,
+    ``max_cells_per_site`` doubles the width of a sparse map's cells until it has no more than that.
+
+    ``low`` and ``high`` are meant to enclose the median of nine in ten new sites at a cell's
+    centre, and ``nearby_sites`` counts those within ``reach_cells``. Sites are pooled by cell and
+    each map is solved tile by tile, so the work of a task is bounded by the area of a tile, however
+    closely the sites crowd.
     """
+    if cell_metres < 1 or not (max_cells_per_site is None or max_cells_per_site > 0):
+        raise ValueError("cell_metres and max_cells_per_site must be positive")
     sites = stored(_site_levels(readings))
-    frames = Lookup(_frame_maps(sites, cell_metres, min_sites), _MAP)
+    frames = Lookup(_frame_maps(sites, cell_metres, min_sites, max_cells_per_site), _MAP)
     cells = stored(_pool_sites(frames.join(sites)))
     variance = "(sum(squares) - pow(sum(total), 2) / sum(sites)) / greatest(sum(sites) - 1, 1)"
     levels = cells.groupBy(*_MAP).agg(
@@ -103,10 +111,14 @@ def _site_levels(readings: DataFrame) -> DataFrame:
     return exact_quantiles(values, [*_MAP, "easting", "northing"], "value", {"median": 0.5})
 
 
-def _frame_maps(sites: DataFrame, finest: int, min_sites: int) -> DataFrame:
+def _frame_maps(
+    sites: DataFrame, finest: int, min_sites: int, cells_per_site: float | None
+) -> DataFrame:
     """Each map's size of cell, its first cell, and its width and height in cells."""
-    area = f"(east - west + {finest}) * (north - south + {finest})"
-    doublings = f"greatest(ceil(log2({area} / (sites * {_CELLS_PER_SITE * finest**2}D)) / 2), 0)"
+    doublings = "0"
+    if cells_per_site:
+        area = f"(east - west + {finest}) * (north - south + {finest})"
+        doublings = f"greatest(ceil(log2({area} / (sites * {cells_per_site * finest**2}D)) / 2), 0)"
     return (
         sites.groupBy(*_MAP)
         .agg(

@@ -18,6 +18,7 @@ from clearwell.functions.literals import constant
 from clearwell.models.features import (
     FEATURES,
     FIRST_TEST_YEAR,
+    MAX_CLASSES,
     Moments,
     complete,
     moments_by,
@@ -40,8 +41,6 @@ _REWEIGHTINGS = 2
 # Keeps a system solvable when a feature is constant or repeats another.
 _RIDGE = 1e-6
 
-_MIN_REGRESSION_ROWS = 20
-
 
 def predict_chloride(samples: DataFrame, first_test_year: int = FIRST_TEST_YEAR) -> DataFrame:
     """Estimate the logarithm of chloride from what a probe measures, for the held-out samples.
@@ -68,10 +67,12 @@ def predict_chloride(samples: DataFrame, first_test_year: int = FIRST_TEST_YEAR)
     return model.transform(held_out).select(*SAMPLE, "actual", "predicted")
 
 
-def classify_water(samples: DataFrame, first_test_year: int = FIRST_TEST_YEAR) -> DataFrame:
+def classify_water(
+    samples: DataFrame, first_test_year: int = FIRST_TEST_YEAR, max_kinds: int = MAX_CLASSES
+) -> DataFrame:
     """Recognise the kind of water of each held-out sample, by linear discriminant analysis."""
     training, held_out = split_by_time(complete(samples), first_test_year)
-    kinds = moments_by(training, F.col("sample_type"))
+    kinds = moments_by(training, F.col("sample_type"), max_kinds)
     if not kinds:
         unknown = ("string(NULL) AS predicted_type", "double(NULL) AS confidence")
         return held_out.selectExpr(*SAMPLE, *unknown)
@@ -94,12 +95,16 @@ def classify_water(samples: DataFrame, first_test_year: int = FIRST_TEST_YEAR) -
 
 
 def impute_features(
-    samples: DataFrame, min_features: int = 4, first_test_year: int = FIRST_TEST_YEAR
+    samples: DataFrame,
+    min_features: int = 4,
+    first_test_year: int = FIRST_TEST_YEAR,
+    min_rows: int = 20,
 ) -> DataFrame:
     """Estimate every feature, present or not, from the sample's other features.
 
     Each combination of known features has its own regression. All of them come from one pass,
-    which gathers the moments of the training samples by the features that they have.
+    which gathers the moments of the training samples by the features that they have. A regression
+    leaves out as few features as it must to have ``min_rows`` training samples.
     """
     bits = (f"if({name} IS NULL, 0, {1 << index})" for index, name in enumerate(FEATURES))
     marked = samples.withColumn("pattern", F.expr(" + ".join(bits)))
@@ -109,7 +114,7 @@ def impute_features(
     # The join expands each sample into one row per feature, and drops the too sparse samples.
     models = small_table(
         samples.sparkSession,
-        list(_imputation_models(by_pattern, min_features)),
+        list(_imputation_models(by_pattern, min_features, max(min_rows, 1))),
         "pattern INT, target INT, feature STRING, weights ARRAY<DOUBLE>",
     )
     estimate = weighted_sum("weights", [*(f"coalesce({name}, 0)" for name in FEATURES), "1"])
@@ -121,22 +126,27 @@ def impute_features(
     )
 
 
-def _imputation_models(by_pattern: Mapping[int, Moments], min_features: int) -> Iterator[tuple]:
+def _imputation_models(
+    by_pattern: Mapping[int, Moments], min_features: int, min_rows: int
+) -> Iterator[tuple]:
     indices = range(len(FEATURES))
     for size in range(min_features, len(FEATURES) + 1):
         for present in itertools.combinations(indices, size):
             for target, name in enumerate(FEATURES):
                 known = [index for index in present if index != target]
-                yield _pattern_of(present), target, name, _regress(by_pattern, target, known)
+                weights = _regress(by_pattern, target, known, min_rows)
+                yield _pattern_of(present), target, name, weights
 
 
-def _regress(by_pattern: Mapping[int, Moments], target: int, known: list[int]) -> list | None:
+def _regress(
+    by_pattern: Mapping[int, Moments], target: int, known: list[int], min_rows: int
+) -> list | None:
     """Weights and intercept for ``target``, on as many ``known`` features as the data allows."""
     for size in range(len(known), -1, -1):
         for used in map(list, itertools.combinations(known, size)):
             needed = _pattern_of([target, *used])
             parts = [part for pattern, part in by_pattern.items() if pattern & needed == needed]
-            if sum(part.count for part in parts) < (_MIN_REGRESSION_ROWS if used else 1):
+            if sum(part.count for part in parts) < (min_rows if used else 1):
                 continue
             seen = Moments.pooled(parts)
             system = seen.covariance[np.ix_(used, used)] + _RIDGE * np.eye(size)

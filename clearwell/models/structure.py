@@ -13,6 +13,7 @@ from clearwell.functions.literals import one_of
 from clearwell.models.features import (
     CORE_TESTS,
     FEATURES,
+    MAX_CLASSES,
     complete,
     moments_by,
     moments_of,
@@ -54,13 +55,16 @@ def principal_components(samples: DataFrame) -> DataFrame:
 
 
 def score_anomalies(
-    samples: DataFrame, min_samples: int = 30, limit: float = ANOMALY_LIMIT
+    samples: DataFrame,
+    min_samples: int = 30,
+    limit: float = ANOMALY_LIMIT,
+    max_kinds: int = MAX_CLASSES,
 ) -> DataFrame:
     """Each complete sample's squared Mahalanobis distance from the mean of its kind of water."""
     usable = complete(samples)
     models = [
         (kind, found.mean.tolist(), np.linalg.inv(np.linalg.cholesky(found.covariance)).tolist())
-        for kind, found in moments_by(usable, F.col("sample_type")).items()
+        for kind, found in moments_by(usable, F.col("sample_type"), max_kinds).items()
         if found.count >= min_samples
         and found.varies.all()
         and np.linalg.det(found.correlation) >= _SINGULAR

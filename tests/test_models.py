@@ -263,6 +263,19 @@ def test_every_concentration_of_every_sample_type_is_mapped_across_its_gaps(spar
     assert gap.nearby_sites == 0 and gap.high / gap.low > 10 * town.high / town.low
 
 
+def test_a_sparse_map_has_the_cells_asked_for_unless_it_may_be_coarser(spark):
+    sites = [{"easting": 5e4 * i, "northing": 2.5e4 * i, "result": 2.0**i} for i in range(5)]
+    readings = reading_frame(spark, sites)
+
+    exact = interpolation.interpolate_map(readings, 2000).toPandas()
+    coarse = interpolation.interpolate_map(readings, 2000, max_cells_per_site=16).toPandas()
+
+    centres = [(x, y) for x in range(1000, 202_000, 2000) for y in range(1000, 102_000, 2000)]
+    assert sorted(zip(exact.easting, exact.northing, strict=True)) == centres
+    assert (set(exact.cell_metres), set(coarse.cell_metres)) == ({2000}, {32_000})
+    assert exact.estimate.between(exact.low, exact.high).all()
+
+
 def test_the_survey_map_predicts_held_out_sites(spark, data_root):
     survey = read_table(spark, str(data_root / "sf0.1"), "survey_readings").where("unit = 'mg/l'")
     is_known = F.expr("pmod(xxhash64(easting, northing), 5) > 0")
