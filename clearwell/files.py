@@ -7,7 +7,7 @@ from collections.abc import Callable
 
 from pyspark.sql import SparkSession
 
-_MAX_FIRST_LINE_BYTES = 1 << 20
+from clearwell.settings import RECORD_BYTES
 
 
 def join_path(folder: str, *names: str) -> str:
@@ -24,6 +24,7 @@ class Files:
     """The Hadoop file system calls that DataFrame readers and writers do not offer."""
 
     def __init__(self, spark: SparkSession) -> None:
+        self._spark = spark
         self._jvm = spark._jvm
         self._configuration = spark._jsc.hadoopConfiguration()
 
@@ -37,6 +38,12 @@ class Files:
         system, location = self._resolve(path)
         return system.getContentSummary(location).getLength()
 
+    def stamp(self, path: str) -> tuple[int, int]:
+        """The bytes of a file, and when it was last written, in milliseconds."""
+        system, location = self._resolve(path)
+        status = system.getFileStatus(location)
+        return status.getLen(), status.getModificationTime()
+
     def file_names(self, folder: str) -> list[str]:
         """The sorted names of the plain files directly inside ``folder``."""
         system, location = self._resolve(folder)
@@ -55,12 +62,12 @@ class Files:
         """The bytes before the first line feed."""
         system, location = self._resolve(path)
         reader = self._hadoop("util.LineReader")(system.open(location), b"\n")
-        line = self._hadoop("io.Text")()
+        line, limit = self._hadoop("io.Text")(), RECORD_BYTES.of(self._spark)
         try:
-            consumed = reader.readLine(line, _MAX_FIRST_LINE_BYTES, _MAX_FIRST_LINE_BYTES)
+            consumed = reader.readLine(line, limit, limit)
         finally:
             reader.close()
-        if consumed >= _MAX_FIRST_LINE_BYTES:
+        if consumed >= limit:
             raise ValueError(f"The first line of {path} is too long to be a header")
         return bytes(line.copyBytes())
 

@@ -28,6 +28,9 @@ GROUP_ROWS = Setting("spark.clearwell.groupRows", 200_000)
 # A table is broadcast only if its measured, uncompressed size is at most this.
 BROADCAST_BYTES = Setting("spark.clearwell.broadcastBytes", 32 << 20)
 
+# A header, or a CSV record that spans lines, is refused beyond this size.
+RECORD_BYTES = Setting("spark.clearwell.recordBytes", 32 << 20)
+
 # The JVM only interprets a method of more than 8000 bytes, which is several times slower.
 # With this setting, Spark splits a stage instead of fusing it into such a method.
 COMPILABLE_CODE = {"spark.sql.codegen.hugeMethodLimit": "8000"}

@@ -1,12 +1,9 @@
 """Read a folder of yearly CSV files into one raw table.
 
 Spark's CSV source wants one encoding and one column order for all files, and these have neither.
-They are read just once all the same. Each line is decoded in the way that its own bytes allow,
-and its fields are aligned by name and stored as Parquet. Only then is each file's encoding known,
-and the lines of a Windows-1252 file that happened to pass for UTF-8 are decoded again. Later
-passes, such as the count of tests, read single columns of the stored table instead of CSV text.
-
-A file in which some line ends inside a quoted field is read once more, to rejoin its records.
+A first look at the bytes, which parses and stores nothing, tells each file's encoding and whether
+its records span lines. Each record is then parsed once, and its fields are aligned by name and
+stored as Parquet. Later passes, such as the count of tests, read single columns of that table.
 """
 
 from __future__ import annotations
@@ -14,17 +11,18 @@ from __future__ import annotations
 import codecs
 import csv
 import itertools
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
+from functools import reduce
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clearwell.files import Files, join_path
 from clearwell.functions import csv_text
 from clearwell.functions.csv_text import BYTE_CHARSET
-from clearwell.functions.literals import look_up, one_of
+from clearwell.functions.literals import look_up
 from clearwell.operators.columns import blank_missing
 from clearwell.rules import DEFAULT_RULES, Rules
 from clearwell.scale.lookup import Lookup
@@ -104,31 +102,51 @@ def scan_archive(
 
     Quoted fields may hold line breaks, and a file of any size is split over many tasks.
     Raises ``FileNotFoundError`` if no year has a file, and ``ValueError`` if a chosen file lacks
-    a required column or ends inside a quoted field.
+    a required column or leaves a quoted field open.
     """
+    return assemble(*land_files(spark, folder, year_files(spark, folder, years), fields, rules))
+
+
+def year_files(spark: SparkSession, folder: str, years: Iterable[int]) -> dict[int, str]:
+    """The name of the file to read for each of ``years`` that has one, in the order of years."""
     chosen = archive.choose_year_files(archive.list_folder(spark, folder), years)
-    files = [_open(spark, folder, row.file_year, row.file_name) for row in sorted(chosen.collect())]
-    paths = {file.year: join_path(folder, file.name) for file in files}
-    slots = [f"unknown_{i}" for i in range(max(len(f.unknown_positions()) for f in files))]
-    texts = [*fields, *slots]
-
-    def land(records: DataFrame) -> tuple[DataFrame, DataFrame]:
-        cells = _split_fields(records, max(len(file.headers) for file in files))
-        with configured(spark, unless_set(spark, COMPILABLE_CODE)):
-            rows = stored(blank_missing(_align(cells, files, fields, slots), texts, rules))
-        return rows, stored(_describe_splits(rows))
-
-    landed, splits = land(archive.read_lines(spark, list(paths.values()), skip_empty=True))
-    files, misread_years = _settle(splits, files)
-    if spanning := [file.year for file in files if file.has_line_breaks]:
-        rejoined = land(rejoin_lines(archive.read_lines(spark, list(map(paths.get, spanning)))))
-        landed, splits = (
-            first.where(~one_of("file_year", spanning)).unionByName(second)
-            for first, second in zip((landed, splits), rejoined, strict=True)
-        )
+    return {row.file_year: row.file_name for row in sorted(chosen.collect())}
 
-    body = _number(_decode_again(landed, misread_years, texts), splits)
-    return Scan(files, _gather_unknown(body.select("file_year", "record_id", *texts), files, slots))
+
+def land_files(
+    spark: SparkSession,
+    folder: str,
+    names: Mapping[int, str],
+    fields: Sequence[str],
+    rules: Rules,
+    save: Callable[[DataFrame], DataFrame] = stored,
+) -> tuple[list[YearFile], DataFrame]:
+    """Parse the named file of each year, and ``save`` the records. No file depends on another."""
+
+    def lines_of(files: Iterable[YearFile], skip_empty: bool = False) -> DataFrame:
+        paths = [join_path(folder, file.name) for file in files]
+        return archive.read_lines(spark, paths, skip_empty=skip_empty)
+
+    files = [_open(spark, folder, year, name) for year, name in names.items()]
+    files = _survey(lines_of(files), files)
+    records = []
+    if plain := [file for file in files if not file.has_line_breaks]:
+        records.append(lines_of(plain, skip_empty=True))
+    if spanning := [file for file in files if file.has_line_breaks]:
+        records.append(rejoin_lines(lines_of(spanning)))
+
+    texts = [*fields, *_slots(files)]
+    aligned = _align(reduce(DataFrame.unionByName, records), files, fields, texts)
+    with configured(spark, unless_set(spark, COMPILABLE_CODE)):
+        return files, save(blank_missing(aligned, texts, rules))
+
+
+def assemble(files: Sequence[YearFile], landed: DataFrame) -> Scan:
+    """Number the records that :func:`land_files` gave, and name their unknown columns."""
+    slots = _slots(files)
+    fields = [name for name in landed.columns if name in RAW_FIELDS]
+    body = _number(landed).select("file_year", "record_id", *fields, *slots)
+    return Scan(files, _gather_unknown(body, files, slots))
 
 
 def distinct_names(wanted: Iterable[str], reserved: Iterable[str]) -> list[str]:
@@ -153,88 +171,66 @@ def _open(spark: SparkSession, folder: str, year: int, name: str) -> YearFile:
     return file
 
 
+def _slots(files: Sequence[YearFile]) -> list[str]:
+    return [f"unknown_{i}" for i in range(max(len(file.unknown_positions()) for file in files))]
+
+
+def _survey(lines: DataFrame, files: Sequence[YearFile]) -> list[YearFile]:
+    """The ``files`` with what only all their bytes can tell."""
+    line = F.col("line_bytes")
+    # One row for each requested year that has a file.
+    per_file = lines.groupBy("file_name").agg(
+        encoding_for(F.count_if(~csv_text.is_utf8(line))).alias("encoding"),
+        F.bool_or(csv_text.ends_inside_quotes(line)).alias("has_line_breaks"),
+    )
+    found = {facts.pop("file_name"): facts for facts in map(Row.asDict, per_file.collect())}
+    return [replace(file, **found[file.name]) for file in files]
+
+
 def _split_fields(records: DataFrame, width: int) -> DataFrame:
     line, text = F.col("line_bytes"), F.col("text")
     schema = ", ".join(f"field_{i} STRING" for i in range(width))
+    needs_decoding = (F.col("encoding") != csv_text.UTF_8) & ~csv_text.is_ascii(line)
+    decoded = F.when(needs_decoding, csv_text.decode_windows(line)).otherwise(line.cast("string"))
     is_plain = ~F.greatest(*map(text.contains, _RESERVED))
     cells = F.when(F.col("is_plain"), F.array("record.*")).otherwise(csv_text.split_fields(text))
     return (
         records.withColumn("line_bytes", csv_text.without_carriage_return(line))
-        .withColumn("is_utf8", csv_text.is_utf8(line))
-        .withColumn("is_multibyte", F.col("is_utf8") & ~csv_text.is_ascii(line))
-        .withColumn("is_unclosed", csv_text.ends_inside_quotes(line))
-        .withColumn("text", _read(line))
+        .withColumn("text", decoded)
         .withColumn("is_plain", is_plain)
         .withColumn("record", F.from_csv(F.when(F.col("is_plain"), text), schema, _DIALECT))
         .withColumn("cells", cells)
     )
 
 
-def _read(data: Column) -> Column:
-    return F.when(F.col("is_utf8"), data.cast("string")).otherwise(csv_text.decode_windows(data))
-
-
-def _describe_splits(landed: DataFrame) -> DataFrame:
-    return landed.groupBy("file_year", "split").agg(
-        F.min("line").alias("first_line"),
-        F.count("*").alias("records"),
-        F.count_if(~F.col("is_utf8")).alias("invalid"),
-        F.bool_or("is_multibyte").alias("has_multibyte"),
-        F.bool_or("is_unclosed").alias("has_unclosed"),
-    )
-
-
-def _settle(splits: DataFrame, files: Sequence[YearFile]) -> tuple[list[YearFile], list[int]]:
-    """What only a whole file can tell, and the years that have lines in the wrong encoding."""
-    # One row for each requested year that has a file.
-    per_file = splits.groupBy("file_year").agg(
-        encoding_for(F.sum("invalid")).alias("encoding"),
-        F.expr("bool_or(has_multibyte) AND sum(invalid) > 0").alias("has_misread"),
-        F.bool_or("has_unclosed").alias("breaks"),
-    )
-    found = {row.file_year: row for row in per_file.collect()}
-    settled = [
-        replace(file, encoding=found[file.year].encoding, has_line_breaks=found[file.year].breaks)
-        for file in files
-    ]
-    return settled, [year for year, row in found.items() if row.has_misread]
-
-
-def _number(landed: DataFrame, splits: DataFrame) -> DataFrame:
+def _number(landed: DataFrame) -> DataFrame:
     """Add ``record_id`` from the sizes of the earlier splits, and drop each file's header."""
-    up_to_here = F.sum("records").over(Window.partitionBy("file_year").orderBy("split"))
-    shift = up_to_here - F.col("records") - F.col("first_line")
     keys = ["file_year", "split"]
+    splits = landed.groupBy(*keys).agg(F.min("line").alias("first"), F.count("*").alias("records"))
+    up_to_here = F.sum("records").over(Window.partitionBy("file_year").orderBy("split"))
+    shift = up_to_here - F.col("records") - F.col("first")
     shifts = Lookup(splits.select(*keys, shift.alias("shift")), keys)
     record_id = F.expr(f"file_year * {RECORDS_PER_YEAR} + line + shift")
     return shifts.join(landed).where("line + shift > 0").withColumn("record_id", record_id)
 
 
-def _decode_again(rows: DataFrame, years: Sequence[int], texts: Sequence[str]) -> DataFrame:
-    """Repair the few lines of these years' Windows-1252 files that passed for UTF-8."""
-    if not years:
-        return rows
-    is_misread = F.col("is_multibyte") & one_of("file_year", years)
-    repairs = {name: csv_text.decode_windows(F.col(name).cast("binary")) for name in texts}
-    return rows.where(~is_misread).union(stored(rows.where(is_misread).withColumns(repairs)))
-
-
 def _align(
-    records: DataFrame, files: Sequence[YearFile], fields: Sequence[str], slots: Sequence[str]
+    records: DataFrame, files: Sequence[YearFile], fields: Sequence[str], names: Sequence[str]
 ) -> DataFrame:
-    """Each field, taken from where the header of the row's own file puts it."""
+    """The ``fields`` and then the unknown ones, from where each file's own header puts them."""
     layouts = pa.table(
         {
             "file_name": [file.name for file in files],
             "file_year": pa.array([file.year for file in files], pa.int32()),
+            "encoding": [file.encoding for file in files],
             "layout": [[*map(f.position_of, fields), *f.unknown_positions()] for f in files],
         }
     )
-    names = [*fields, *slots]
-    picked = (f"get(cells, int(get(layout, {i}))) AS {name}" for i, name in enumerate(names))
-    facts = ("file_year", "split", "line", "is_utf8", "is_multibyte", "is_unclosed")
     one_per_year = F.broadcast(records.sparkSession.createDataFrame(layouts))
-    return records.join(one_per_year, "file_name").selectExpr(*facts, *picked)
+    width = max(len(file.headers) for file in files)
+    cells = _split_fields(records.join(one_per_year, "file_name"), width)
+    picked = (f"get(cells, int(get(layout, {i}))) AS {name}" for i, name in enumerate(names))
+    return cells.selectExpr("file_year", "split", "line", *picked)
 
 
 def _gather_unknown(rows: DataFrame, files: Sequence[YearFile], slots: Sequence[str]) -> DataFrame:

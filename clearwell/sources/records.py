@@ -10,6 +10,8 @@ from __future__ import annotations
 
 import sys
 from collections.abc import Iterator
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +22,7 @@ from pyspark.sql import functions as F
 from clearwell.functions.csv_text import ends_inside_quotes
 from clearwell.scale.lookup import Lookup
 from clearwell.scale.scratch import stored
+from clearwell.settings import RECORD_BYTES
 from clearwell.sources.tables import small_table
 
 # The task function travels with the job, so executors need not have the package installed.
@@ -30,20 +33,25 @@ SPLIT = ["file_name", "split"]
 # Where a line stands under one guess: the records begun so far, above these two bits.
 _ENDS_INSIDE, _STARTS_INSIDE, _STATE_BITS = 1, 2, 2
 
+# Gathering a line takes at least this much memory, however short it is.
+_MIN_LINE_BYTES = 32
+
 
 def rejoin_lines(lines: DataFrame) -> DataFrame:
     """Turn the rows of ``read_lines`` into one row per record, with the same columns.
 
     A record keeps the line breaks inside it, and belongs to the split where it starts. Empty lines
-    between records go. Raises ``ValueError`` if a file ends inside a quoted field.
+    between records go. Raises ``ValueError``, before any record is gathered, if a file ends inside
+    a quoted field or one runs on for more than ``spark.clearwell.recordBytes``.
     """
     content = F.col("line_bytes")
-    follow = F.arrow_udf(_follow_splits, "array<long>").asNondeterministic()
-    guesses = follow(
+    follow = F.arrow_udf(_follow_splits, "struct<states: array<long>, sizes: array<long>>")
+    guesses = follow.asNondeterministic()(
         F.xxhash64(*SPLIT),
         ends_inside_quotes(content),
         ends_inside_quotes(F.concat(F.lit(b'"'), content)),
         content.isin(b"", b"\r"),
+        F.greatest(F.length(content) + 1, F.lit(_MIN_LINE_BYTES)),
     )
     followed = stored(lines.withColumn("guesses", guesses))
 
@@ -52,7 +60,7 @@ def rejoin_lines(lines: DataFrame) -> DataFrame:
     placed = (
         Lookup(_entry_states(followed), SPLIT)
         .join(followed)
-        .withColumn("state", F.expr("guesses[entry]"))
+        .withColumn("state", F.expr("guesses.states[entry]"))
         .withColumn("record", F.when(begun > 0, own_record).otherwise(F.col("carried")))
     )
     is_piece = F.col("state").bitwiseAND(_STARTS_INSIDE | _ENDS_INSIDE) > 0
@@ -65,33 +73,66 @@ def rejoin_lines(lines: DataFrame) -> DataFrame:
 
 def _entry_states(followed: DataFrame) -> DataFrame:
     """For each split, whether it starts inside a field, and the record that is then under way."""
+    limit = RECORD_BYTES.of(followed.sparkSession)
+
+    def outcome(guess: int) -> str:
+        state, size = f"guesses.states[{guess}]", f"guesses.sizes[{guess}]"
+        begun, continues = f"shiftright({state}, {_STATE_BITS})", f"{state} & {_STARTS_INSIDE} > 0"
+        return f"""array(
+            max_by({state}, line),
+            max_by({size}, line),
+            max(if({begun} = 0 AND {continues}, {size}, 0)),
+            min(if({size} > {limit} AND {continues}, {begun}, NULL)))"""
+
     # One row per file split, of which the planner of the scan already held a list.
-    outcomes = followed.groupBy(*SPLIT).agg(F.max_by("guesses", "line").alias("last")).toArrow()
-    entries, progress = [], {}
-    for name, split, last in sorted(zip(*outcomes.to_pydict().values(), strict=True)):
-        inside, record = progress.get(name, (0, (0, 0)))
-        entries.append((name, split, inside, record))
-        begun = last[inside] >> _STATE_BITS
-        progress[name] = last[inside] & _ENDS_INSIDE, (split, begun) if begun else record
-    if unclosed := [name for name, (inside, _) in progress.items() if inside]:
-        raise ValueError(f"{', '.join(unclosed)} ends inside a quoted field")
+    outcomes = followed.groupBy(*SPLIT).agg(F.expr(f"array({outcome(0)}, {outcome(1)})")).toArrow()
+    in_order, entries = sorted(zip(*outcomes.to_pydict().values(), strict=True)), []
+    for name, splits in groupby(in_order, itemgetter(0)):
+        inside, record, number, size = 0, (0, 0), -1, 0
+        for _, split, by_guess in splits:
+            entries.append((name, split, inside, record))
+            last, last_size, carried_size, too_long = by_guess[inside]
+            if inside and size + carried_size > limit:
+                raise _runaway(name, number, record[0], limit)
+            if too_long:
+                raise _runaway(name, number + too_long, split, limit)
+            inside, begun = last & _ENDS_INSIDE, last >> _STATE_BITS
+            record, size = ((split, begun), last_size) if begun else (record, size + carried_size)
+            number += begun
+        if inside:
+            raise ValueError(f"{name} ends inside a quoted field, which record {number} opens")
     layout = "file_name STRING, split LONG, entry INT, carried STRUCT<split: LONG, line: LONG>"
     return small_table(followed.sparkSession, entries, layout)
 
 
+def _runaway(name: str, number: int, split: int, limit: int) -> ValueError:
+    return ValueError(
+        f"Record {number} of {name}, from byte {split} or later, has a quoted field that runs on "
+        f"for more than {limit} bytes. Close the quote, or raise {RECORD_BYTES.key}"
+    )
+
+
 def _follow_splits(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
-    """Where each line stands if its split starts outside a quoted field, and if inside one."""
+    """Where each line stands if its split starts outside a quoted field, and if inside one.
+
+    Each state comes with the size that the line's record has reached within the split.
+    """
     current, reached = None, None
     for batch in batches:
-        splits, *facts = (column.to_numpy(zero_copy_only=False) for column in batch)
-        states = np.empty((len(splits), 2), np.int64)
+        splits, *facts, lengths = (column.to_numpy(zero_copy_only=False) for column in batch)
+        states, sizes = found = np.empty((2, len(splits), 2), np.int64)
         for rows in np.split(np.arange(len(splits)), np.flatnonzero(np.diff(splits)) + 1):
             if splits[rows[0]] != current:
-                current, reached = splits[rows[0]], (0, _ENDS_INSIDE)
-            for guess, state in enumerate(reached):
+                current, reached = splits[rows[0]], [(0, 0), (_ENDS_INSIDE, 0)]
+            for guess, (state, size) in enumerate(reached):
                 states[rows, guess] = _follow(state, *(fact[rows] for fact in facts))
-            reached = states[rows[-1]]
-        yield pa.FixedSizeListArray.from_arrays(states.ravel(), 2).cast(pa.list_(pa.int64()))
+                totals = size + np.cumsum(lengths[rows])
+                restarts = np.where(states[rows, guess] & _STARTS_INSIDE, 0, totals - lengths[rows])
+                sizes[rows, guess] = totals - np.maximum.accumulate(restarts)
+            reached = found[:, rows[-1]].T
+        pairs = (pa.FixedSizeListArray.from_arrays(part.ravel(), 2) for part in found)
+        lists = [pair.cast(pa.list_(pa.int64())) for pair in pairs]
+        yield pa.StructArray.from_arrays(lists, ["states", "sizes"])
 
 
 def _follow(state: int, opens: np.ndarray, stays_open: np.ndarray, empty: np.ndarray) -> np.ndarray:

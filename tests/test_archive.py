@@ -8,10 +8,11 @@ import random
 import pytest
 
 from clearwell import scan_archive
-from clearwell.settings import configured
+from clearwell.settings import RECORD_BYTES, configured
 from clearwell.sources import checks
 from clearwell.sources.archive import Archive, read_lines
 from tests.archives import GRID_HEADER, HEADER, line, write_archive
+from tests.events import events_of
 
 
 def read(scan, *columns):
@@ -116,6 +117,29 @@ def test_records_that_cross_splits_are_those_of_a_serial_reader(spark, tmp_path,
     assert read(scan, "record_id", "site_label", "test_definition", "result_text") == expected
 
 
+@pytest.mark.parametrize("split_bytes", [700, 1 << 20])
+def test_a_runaway_quoted_field_is_refused_with_its_place(spark, tmp_path, split_bytes):
+    sound, runaway = [line('"two\nlines"'), *[line()] * 40], [line('"open'), *[line()] * 99]
+    folder = write_archive(tmp_path, {"2020.csv": [HEADER, *sound, *runaway, line('shut"')]})
+
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": split_bytes}):
+        with configured(spark, {RECORD_BYTES.key: 4000}):
+            assert scan_archive(spark, folder).raw.count() == 42
+        with (
+            configured(spark, {RECORD_BYTES.key: 3000}),
+            pytest.raises(ValueError, match=r"Record 42 of 2020\.csv, from byte \d+"),
+        ):
+            scan_archive(spark, folder)
+
+
+def test_each_record_is_parsed_once(spark, tmp_path):
+    files = {"2020.csv": [HEADER, line('"two\nlines"'), line()], "2021.csv": [HEADER, line()]}
+    with configured(spark, {"spark.sql.ui.explainMode": "formatted"}), events_of(spark) as events:
+        scan_archive(spark, write_archive(tmp_path, files))
+    started = (event for event in events if event["Event"].endswith("SQLExecutionStart"))
+    assert sum("from_csv" in event["physicalPlanDescription"] for event in started) == 1
+
+
 def test_columns_are_aligned_by_name_and_unknown_ones_kept(spark, tmp_path):
     def backwards(text):
         return ",".join(reversed(text.split(",")))
