@@ -22,14 +22,22 @@ from clearwell.session import get_session
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a model of the folder's labelled documents rejects. Null and empty texts stay."""
+    """Drop what a model of the folder's labelled documents rejects.
+
+    Null and empty texts stay, and a long one is judged whole and passage by passage. Repeated rows
+    stay or go together, and a score on the threshold rejects. With too few labels to trust the
+    model, all rows stay, with a warning. An empty table stays empty, and no column's name matters
+    but ``text``.
+    """
     return queries.train_toxicity(spark, sf_dir).drop_toxic(docs, queries.TOXIC_SCORE)
 
 
 def remove_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row, with the largest id, of texts that differ at most in the case of A to Z.
 
-    Null and empty texts are copies of each other, and so are repeated rows.
+    Null and empty texts are copies of each other, and so are repeated rows. Long texts are compared
+    to their last byte, and of rows whose ids tie the same one stays in every run. An empty table
+    stays empty, and no column's name matters but ``doc_id`` and ``text``.
     """
     return drop_exact_copies(docs)
 
@@ -37,7 +45,9 @@ def remove_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row, with the smallest id, of each group of close fingerprints.
 
-    Texts without words form one group. Rows without an id stay.
+    Null texts and others without words form one group, and a long text is fingerprinted whole. Rows
+    without an id stay, and one of the repeated rows or ties with the smallest id does. An empty
+    table stays empty, and no column's name matters but ``doc_id`` and ``text``.
     """
     return drop_near_copies(docs, **queries.NEAR_COPY_OPTIONS)
 
@@ -45,13 +55,20 @@ def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or leave out documents, so that each source has its share of the words.
 
-    A null source is a source of its own. Texts without words are left out.
+    A null source is a source of its own. Null texts and others without words are left out, and a
+    long text is taken whole or not at all. Repeated rows each count, and get the same draw. An
+    empty table stays empty, and no column's name matters but ``doc_id``, ``source`` and ``text``.
     """
     return queries.MIXER.mix(docs, cyclic_weights(docs, queries.SOURCE_WEIGHTS), word_count())
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each row's text by its token ids and their digests. A null text has no tokens."""
+    """Replace ``text`` by ``token_ids``, ``n_tokens``, ``ids_sha256`` and ``decoded_sha256``.
+
+    Null and empty texts have no tokens, and a long one is encoded whole. Repeated rows all stay,
+    and merges that tie go from the left. An empty table stays empty. Other columns are kept, unless
+    they have one of those four names.
+    """
     return queries.tokenise(docs).drop("text")
 
 
