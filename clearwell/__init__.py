@@ -6,6 +6,7 @@ from clearwell.plans.dataset import final_rows
 from clearwell.plans.loading import load_archive
 from clearwell.plans.maintenance import MaintainedDataset
 from clearwell.plans.options import BuildOptions
+from clearwell.plans.refresh import Refresh, refresh_from_folder
 from clearwell.reports.releases import release_differences
 from clearwell.rules import DEFAULT_RULES, Rules, UnitRule
 from clearwell.session import get_session, local_session
@@ -21,6 +22,7 @@ __all__ = [
     "IncompleteOutputError",
     "MaintainedDataset",
     "NoRowsError",
+    "Refresh",
     "Rules",
     "UnitRule",
     "assess_rows",
@@ -34,6 +36,7 @@ __all__ = [
     "local_session",
     "read_dataset",
     "read_report",
+    "refresh_from_folder",
     "release_differences",
     "scan_archive",
 ]

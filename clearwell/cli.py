@@ -1,4 +1,4 @@
-"""The command line: check or load an archive, build, compare, report, query and stream."""
+"""The command line: check or load an archive, build, refresh, compare, report, query, stream."""
 
 from __future__ import annotations
 
@@ -20,7 +20,8 @@ from clearwell.files import join_path
 from clearwell.operators.selection import MIN_TEST_COUNT
 from clearwell.plans.build import build_from_folder
 from clearwell.plans.loading import load_archive
-from clearwell.plans.options import FULL, MODES
+from clearwell.plans.options import FULL, MODES, BuildOptions
+from clearwell.plans.refresh import refresh_from_folder
 from clearwell.reports.releases import release_differences
 from clearwell.session import get_session
 from clearwell.sinks.dataset import CSV_OPTIONS, read_dataset
@@ -70,17 +71,13 @@ def _parser() -> argparse.ArgumentParser:
     load.set_defaults(run=_load)
 
     build = commands.add_parser("build", help="build the clean dataset from yearly CSV files")
-    build.add_argument("input_dir")
-    build.add_argument("output_dir")
-    build.add_argument("--mode", default=FULL, help=" or ".join(MODES))
-    build.add_argument("--years", type=_year_range, default=DEFAULT_YEARS, help="such as 2005-2022")
-    build.add_argument("--min-test-count", type=int, default=MIN_TEST_COUNT)
-    build.add_argument("--no-flags", dest="flag_outliers", action="store_false")
-    build.add_argument("--no-stats", dest="generate_stats", action="store_false")
-    build.add_argument("--no-qa-report", dest="generate_qa_report", action="store_false")
-    build.add_argument("--no-log", dest="save_log", action="store_false")
+    _add_build_choices(build)
     build.set_defaults(run=_build)
 
+    refresh = commands.add_parser("refresh", help="build, parsing only the files that have changed")
+    _add_build_choices(refresh)
+    refresh.set_defaults(run=_refresh)
+
     compare = commands.add_parser("compare", help="list the changes between two built datasets")
     compare.add_argument("old_dir")
     compare.add_argument("new_dir")
@@ -115,6 +112,18 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _add_build_choices(command: argparse.ArgumentParser) -> None:
+    command.add_argument("input_dir")
+    command.add_argument("output_dir")
+    command.add_argument("--mode", default=FULL, help=" or ".join(MODES))
+    command.add_argument("--years", type=_year_range, default=DEFAULT_YEARS, help="as 2005-2022")
+    command.add_argument("--min-test-count", type=int, default=MIN_TEST_COUNT)
+    command.add_argument("--no-flags", dest="flag_outliers", action="store_false")
+    command.add_argument("--no-stats", dest="generate_stats", action="store_false")
+    command.add_argument("--no-qa-report", dest="generate_qa_report", action="store_false")
+    command.add_argument("--no-log", dest="save_log", action="store_false")
+
+
 def _add_output_choices(command: argparse.ArgumentParser) -> None:
     command.add_argument("--limit", type=int, help="show only the first rows")
     command.add_argument("--save", metavar="PATH", help="write the result to a new Parquet folder")
@@ -142,6 +151,13 @@ def _build(chosen: argparse.Namespace) -> None:
     print(json.dumps(asdict(build_from_folder(get_session(), **choices)), indent=2, default=str))
 
 
+def _refresh(chosen: argparse.Namespace) -> None:
+    choices = dict(vars(chosen))
+    _, input_dir, output_dir, years = map(choices.pop, ("run", "input_dir", "output_dir", "years"))
+    done = refresh_from_folder(get_session(), input_dir, output_dir, BuildOptions(**choices), years)
+    print(json.dumps(asdict(done), indent=2, default=str))
+
+
 def _compare(chosen: argparse.Namespace) -> None:
     folders = chosen.old_dir, chosen.new_dir
     releases = (read_dataset(get_session(), folder, chosen.mode) for folder in folders)
