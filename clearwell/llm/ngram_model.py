@@ -1,8 +1,9 @@
 """Score texts with an n-gram language model that is too large for any one machine.
 
-Every n-gram of the training texts is kept, in shards of a fixed size, each an Elias-Fano trie in a
-file of the shared folder. An n-gram lies in the shard of its first word. If that word is too busy
-for one shard, its n-grams are spread by their first two words, and so on.
+Every n-gram of the training texts is kept, in shards of a fixed size, each an Elias-Fano trie. An
+n-gram lies in the shard of its first word. If that word is too busy for one shard, its n-grams are
+spread by their first two words, and so on. The shards are dealt to no more tasks than there are
+shuffle partitions, and each task saves all its own in one file of the shared folder.
 
 To score, each position of a text sends the n-gram that starts there to its shard. The answers
 return to the text's block, where neighbouring positions are interpolated. Only two bounded tables
@@ -15,7 +16,7 @@ import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass, replace
 from functools import partial, reduce
-from itertools import groupby, starmap
+from itertools import chain, groupby, starmap
 from operator import itemgetter
 from typing import NamedTuple
 
@@ -26,8 +27,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clearwell.functions.literals import quoted
-from clearwell.llm.frames import text_of, union_all, with_row_number
-from clearwell.llm.ngram_trie import NO_WORD, PROBABILITIES, Smoothing, build_trie, open_trie
+from clearwell.llm.frames import FREE_SHUFFLE_FILES, text_of, union_all, with_row_number
+from clearwell.llm.ngram_trie import (
+    NO_WORD,
+    PROBABILITIES,
+    Smoothing,
+    Trie,
+    build_trie,
+    empty_trie,
+    open_trie,
+    trie_writer,
+)
 from clearwell.llm.parcels import PARCELS, Route, expand, receive, squeeze
 from clearwell.llm.texts import scramble, spans, split_words
 from clearwell.scale.scratch import new_folder, scratch_scope, stored
@@ -49,7 +59,6 @@ _SCORES += "base_score array<double>, score array<double>"
 # A large input is scored in this many waves, each of which frees its shuffle files for the next.
 _WAVES = 3
 _MIN_WAVE_BLOCKS = 48
-_FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 class Sizing(NamedTuple):
@@ -103,7 +112,7 @@ class BusyContexts(NamedTuple):
 
 @dataclass(frozen=True)
 class Shards:
-    """What tasks know of a model. ``folder`` has a trie for each of the ``filled`` shards."""
+    """What tasks know of a model. ``folder`` has a file for each task that ``filled`` one."""
 
     order: int
     smoothing: Smoothing
@@ -112,16 +121,18 @@ class Shards:
     distinct_tokens: int
     busy: BusyContexts
     folder: str
+    max_tasks: int
     filled: np.ndarray | None = None
     busy_fan_outs: np.ndarray | None = None
 
     @property
     def route(self) -> Route:
         """The way to the shards."""
-        return Route(self.train_tokens // self.sizing.shard_tokens + 1, self.sizing.hop_bits)
+        count = self.train_tokens // self.sizing.shard_tokens + 1
+        return Route(count, self.sizing.hop_bits, self.max_tasks)
 
-    def _path(self, shard: int) -> str:
-        return f"{self.folder}/shard-{shard:08d}.arrow"
+    def _path(self, task: int) -> str:
+        return f"{self.folder}/tries-{task:06d}.arrow"
 
     def count(self, batches: Batches) -> Batches:
         """Send each block's distinct n-grams, with their counts, to their shards."""
@@ -129,7 +140,12 @@ class Shards:
 
     def build(self, batches: Batches) -> Batches:
         """Save each shard, and report how many distinct words follow each busy context in it."""
-        return _in_turn(self._build_shard, groupby(receive(batches), itemgetter(0)))
+        if (first := next(batches, None)) is None:
+            return
+        shards = groupby(receive(chain([first], batches)), itemgetter(0))
+        task = first["address"][0].as_py() % self.route.tasks
+        with trie_writer(self._path(task), self.order) as save:
+            yield from _in_turn(partial(self._build_shard, save), shards)
 
     def ask(self, batches: Batches) -> Batches:
         """Send the n-gram at each place of each block to its shard."""
@@ -154,7 +170,9 @@ class Shards:
         keys, _ = self.busy.follow(columns[:-1])
         return self.route.send(keys % self.route.destinations, columns)
 
-    def _build_shard(self, shard: int, portions: Portions) -> pa.RecordBatch:
+    def _build_shard(
+        self, save: Callable[[int, Trie], None], shard: int, portions: Portions
+    ) -> pa.RecordBatch:
         columns = reduce(lambda *two: _totals(np.hstack(two)), map(itemgetter(1), portions))
         ngrams, counts = columns[:-1], columns[-1]
         keys, matches = self.busy.follow(ngrams)
@@ -166,8 +184,9 @@ class Shards:
         branches = _totals([longest_busy[spread], keys[spread], counts[spread]])
         entries, fan_outs = np.unique(branches[0], return_counts=True)
 
-        build_trie(ngrams, counts, context_counts, self.smoothing).save(self._path(shard))
-        return pa.record_batch({"shard": [shard], "entry": [entries], "fan_out": [fan_outs]})
+        place, task = divmod(shard, self.route.tasks)
+        save(place, build_trie(ngrams, counts, context_counts, self.smoothing))
+        return pa.record_batch({"task": [task], "entry": [entries], "fan_out": [fan_outs]})
 
     def _ask_block(self, block: int, tokens: np.ndarray) -> pa.RecordBatch:
         ngrams = _ngrams(tokens, self.order)
@@ -186,11 +205,9 @@ class Shards:
         columns: np.ndarray,
     ) -> pa.RecordBatch:
         senders, places, ngrams = columns[0], columns[1], columns[2:]
-        if self.filled[shard]:
-            trie = open_trie(self._path(shard))
-        else:
-            trie = build_trie(ngrams[:, :0], places[:0], ngrams[:, :0], self.smoothing)
-        counts, backoffs, shares = trie.look_up(ngrams)
+        place, task = divmod(shard, self.route.tasks)
+        saved = self.filled[task] and open_trie(self._path(task), place)
+        counts, backoffs, shares = (saved or empty_trie(self.order)).look_up(ngrams)
         for depth, (rows, entries) in enumerate(self.busy.follow(ngrams)[1]):
             backoffs[depth, rows] = busy_backoffs[entries]
             if depth:
@@ -243,14 +260,15 @@ class NgramModel:
         The tokens are the words, with A to Z in lower case, and one end; a null text has only the
         end. ``score`` is the log10 probability of the text. ``base_score`` is that under the
         model's lowest order alone, which adds half a count to every token and to one unknown.
-        Ids are only carried along, so they may be null or repeated.
+        Ids are only carried along, so they may be null or repeated. Texts of any length are scored
+        whole, other columns are ignored, and an empty table gives no rows.
         """
         shards = self.shards
         identified = docs.select(F.col(quoted(id_column)).alias("id"), text_of(text_column))
         encoded = _encode(identified.toDF("id", "text"), self.lexicon, shards.sizing)
         blocks, block_count = with_row_number(encoded, "block")
         wave = max(math.ceil(block_count / _WAVES), _MIN_WAVE_BLOCKS)
-        home = Route(max(min(wave, block_count), 1), shards.sizing.hop_bits)
+        home = Route(max(min(wave, block_count), 1), shards.sizing.hop_bits, shards.max_tasks)
 
         scores = []
         for first in range(0, max(block_count, 1), wave):
@@ -260,7 +278,7 @@ class NgramModel:
             at_shards = shards.route.deliver(queries, whole=False)
             answers = at_shards.mapInArrow(partial(shards.answer, home=home), PARCELS)
             at_blocks = home.deliver(answers, whole=True)
-            with configured(docs.sparkSession, _FREE_SHUFFLE_FILES):
+            with configured(docs.sparkSession, FREE_SHUFFLE_FILES):
                 of_wave = stored(at_blocks.mapInArrow(shards.add_up, _SCORES))
             scores.append(of_wave.withColumn("block", F.col("block") + first))
         per_text = F.arrays_zip("id", "n_tokens", "n_known", "base_score", "score")
@@ -287,7 +305,7 @@ def learn_ngrams(
     spark = docs.sparkSession
     texts = docs.select(F.lit(0).alias("id"), text_of(text_column).alias("text"))
     folder = new_folder(spark, "ngrams")
-    with scratch_scope(), configured(spark, _FREE_SHUFFLE_FILES):
+    with scratch_scope(), configured(spark, FREE_SHUFFLE_FILES):
         partial_counts = texts.mapInArrow(partial(_count_words, sizing=sizing), "hash long, n long")
         words = stored(partial_counts.groupBy("hash").agg(F.sum("n").alias("n")))
         train_tokens, distinct_tokens, lexicon = _summarise(words, sizing.short_codes)
@@ -295,13 +313,15 @@ def learn_ngrams(
         limit = max(sizing.shard_tokens // 4, train_tokens // MAX_TABLE_ROWS)
         busy = _find_busy(words, blocks, lexicon, order, limit)
 
-        shards = Shards(order, smoothing, sizing, train_tokens, distinct_tokens, busy, folder)
+        tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        totals = train_tokens, distinct_tokens
+        shards = Shards(order, smoothing, sizing, *totals, busy, folder, tasks)
         counts = shards.route.deliver(blocks.mapInArrow(shards.count, PARCELS), whole=True)
-        report = "shard long, entry array<long>, fan_out array<long>"
+        report = "task long, entry array<long>, fan_out array<long>"
         built = stored(counts.mapInArrow(shards.build, report))
 
-        filled = np.zeros(shards.route.destinations, bool)
-        filled[built.select("shard").toArrow()["shard"].to_numpy()] = True
+        filled = np.zeros(shards.route.tasks, bool)
+        filled[built.select("task").distinct().toArrow()["task"].to_numpy()] = True
         shards = replace(shards, filled=filled, busy_fan_outs=_fan_outs(built, busy))
     return NgramModel(lexicon, shards)
 

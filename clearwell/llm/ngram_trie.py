@@ -5,13 +5,15 @@ it, context by context. Its pointers, which say where each context's children st
 Its words are made monotone by counting on from the last word of the previous context. Finding a
 word after a context is then one successor search, for the word plus that context's base.
 
-Probabilities take one byte each. A shard is an Arrow file, whose arrays are used where they lie.
+Probabilities take one byte each. A shard is one batch of an Arrow file that holds many, and its
+arrays are used where they lie.
 """
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from typing import NamedTuple
 
 import numpy as np
@@ -101,18 +103,13 @@ class Trie(NamedTuple):
             shares[depth, walking[nodes >= 0]] = level.shares[nodes[nodes >= 0]]
         return counts[uses[0]], backoffs, shares
 
-    def save(self, location: str) -> None:
-        """Write the file under another name first, so that a lost task leaves no half of it."""
+    def as_batch(self) -> pa.RecordBatch:
+        """One row that holds each of the trie's arrays."""
         arrays = [*self.alphabet, *self.totals]
         for level in self.levels:
             arrays += [*level.pointers, *level.words, level.backoffs, level.shares]
         lists = [pa.LargeListArray.from_arrays([0, len(array)], array) for array in arrays]
-        row = pa.record_batch(lists, names=[str(number) for number in range(len(lists))])
-        system, path = _file_system(location)
-        attempt = f"{path}.{uuid.uuid4().hex}"
-        with system.open_output_stream(attempt) as sink, pa.ipc.new_file(sink, row.schema) as file:
-            file.write(row)
-        system.move(attempt, path)
+        return pa.record_batch(lists, names=[str(number) for number in range(len(lists))])
 
 
 def build_trie(
@@ -143,11 +140,42 @@ def build_trie(
     return Trie(elias_fano(alphabet), _running_total(word_counts), levels)
 
 
-def open_trie(location: str) -> Trie:
-    """Map a saved trie into memory. From an object store, which cannot map, it is read."""
+def empty_trie(order: int) -> Trie:
+    """A trie that knows no n-gram."""
+    nothing = np.empty((order, 0), np.int64)
+    return build_trie(nothing, nothing[0], nothing, Smoothing())
+
+
+@contextmanager
+def trie_writer(location: str, order: int) -> Iterator[Callable[[int, Trie], None]]:
+    """A function that saves tries at rising places of one file. Skipped places hold empty ones.
+
+    The file is written under another name first, so that a lost task leaves no half of it.
+    """
+    system, path = _file_system(location)
+    attempt, filler = f"{path}.{uuid.uuid4().hex}", empty_trie(order).as_batch()
+    with system.open_output_stream(attempt) as sink, pa.ipc.new_file(sink, filler.schema) as file:
+
+        def save(place: int, trie: Trie) -> None:
+            for _ in range(file.stats.num_record_batches, place):
+                file.write(filler)
+            file.write(trie.as_batch())
+
+        yield save
+    system.move(attempt, path)
+
+
+def open_trie(location: str, place: int) -> Trie | None:
+    """Map the trie at a ``place`` of a file into memory, if the file reaches that far.
+
+    From an object store, which cannot map, that trie alone is read.
+    """
     system, path = _file_system(location)
     with system.open_input_file(path) as source:
-        arrays = (column.values.to_numpy() for column in pa.ipc.open_file(source).get_batch(0))
+        file = pa.ipc.open_file(source)
+        if place >= file.num_record_batches:
+            return None
+        arrays = (column.values.to_numpy() for column in file.get_batch(place))
     alphabet, totals, *pairs = zip(arrays, arrays, strict=True)
     levels = [
         Level(EliasFano(*pointers), EliasFano(*words), *values)

@@ -24,10 +24,19 @@ _ROWS_AT_ONCE = 1 << 20
 
 @dataclass(frozen=True)
 class Route:
-    """The way to ``destinations`` addresses, with at most ``2 ** hop_bits`` branches per hop."""
+    """The way to ``destinations`` addresses, with at most ``2 ** hop_bits`` branches per hop.
+
+    However many addresses there are, they share at most ``max_tasks`` tasks.
+    """
 
     destinations: int
     hop_bits: int
+    max_tasks: int
+
+    @property
+    def tasks(self) -> int:
+        """The number of tasks that whole addresses are dealt to, in turn."""
+        return min(self.destinations, self.max_tasks)
 
     def send(self, addresses: np.ndarray, columns: Sequence[np.ndarray]) -> pa.RecordBatch:
         """In a task: the parcels that start each row of ``columns`` towards its address."""
@@ -36,13 +45,14 @@ class Route:
     def deliver(self, parcels: DataFrame, *, whole: bool) -> DataFrame:
         """Bring ``parcels`` to their addresses, grouped for :func:`receive`.
 
-        With ``whole``, each address has a task of its own. Otherwise Spark shares a busy
+        With ``whole``, all the parcels of an address reach one task. Otherwise Spark shares a busy
         address among several tasks.
         """
         for shift in self._shifts()[1:]:
             parcels = _rebalanced(parcels).mapInArrow(partial(_forward, shift=shift), PARCELS)
         if whole:
-            return parcels.repartitionById(self.destinations, parcels["address"].cast("int"))
+            task = (parcels["address"] % self.tasks).cast("int")
+            return parcels.repartitionById(self.tasks, task).sortWithinPartitions("address")
         return _rebalanced(parcels)
 
     def _shifts(self) -> range:

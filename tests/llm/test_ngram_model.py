@@ -1,6 +1,7 @@
 """Elias-Fano sequences, tries and sharded scoring against plain dictionaries."""
 
 import math
+import os
 import random
 from collections import Counter, defaultdict
 
@@ -11,8 +12,9 @@ from hypothesis import strategies as st
 
 from clearwell.llm.elias_fano import elias_fano
 from clearwell.llm.ngram_model import Sizing, learn_ngrams
-from clearwell.llm.ngram_trie import PROBABILITIES, Smoothing, build_trie, open_trie
+from clearwell.llm.ngram_trie import PROBABILITIES, Smoothing, build_trie, open_trie, trie_writer
 from clearwell.llm.parcels import expand, squeeze
+from tests.events import events_of
 from tests.llm.corpora import ODD_ROWS, documents, odd_documents, prose
 
 SMOOTHING = Smoothing()
@@ -67,12 +69,14 @@ def test_a_sequence_gives_back_its_values_and_their_successors(count, bits, seed
 def test_a_saved_trie_is_compact_mapped_and_normalised(tmp_path):
     ngrams = np.random.default_rng(0).integers(2, 60, (3, 50_000))
     counts, path = np.ones(50_000, np.int64), tmp_path / "trie"
-    build_trie(ngrams, counts, np.zeros((2, 50_000), np.int64), SMOOTHING).save(f"file://{path}")
+    with trie_writer(f"file://{path}", 3) as save:
+        save(1, build_trie(ngrams, counts, np.zeros((2, 50_000), np.int64), SMOOTHING))
 
-    trie = open_trie(str(path))
+    skipped, trie, beyond = (open_trie(str(path), place) for place in range(3))
     _, backoffs, shares = trie.look_up(np.array([[7, 9, word] for word in range(2, 61)]).T)
 
     assert path.stat().st_size < 2 * np.unique(ngrams, axis=1).shape[1]
+    assert not skipped.look_up(ngrams)[0].any() and beyond is None
     assert not trie.levels[1].shares.flags.owndata
     assert PROBABILITIES[shares[1, -1]] == 0
     total = PROBABILITIES[shares[1]].sum() + PROBABILITIES[backoffs[1, 0]]
@@ -98,6 +102,23 @@ def test_scores_equal_those_of_one_dictionary(spark, order, sizing):
     assert np.array(sorted(scored.collect()))[:, 1:] == pytest.approx(expected)
 
 
+def test_thousands_of_shards_share_a_few_tasks_and_files(spark):
+    draw = random.Random(0)
+    texts = [prose(draw, 40) for _ in range(100)]
+    docs = documents(spark, texts)
+
+    with events_of(spark) as events:
+        model = learn_ngrams(docs, sizing=Sizing(shard_tokens=2))
+        scored = sorted(model.score(docs.where("doc_id < 20")).collect())
+
+    stages = [event["Stage Info"] for event in events if "Stage Info" in event]
+    assert model.shards.route.destinations > 2000
+    assert max(stage["Number of Tasks"] for stage in stages) <= max(os.cpu_count(), 4)
+    assert len(os.listdir(model.shards.folder)) == 4
+    expected = np.array(list(expected_scores(texts, texts[:20], 3)))
+    assert np.array(scored)[:, 1:] == pytest.approx(expected)
+
+
 def test_odd_rows(spark):
     docs = odd_documents(spark)
     ids, texts, *_ = zip(*sorted(ODD_ROWS, key=lambda row: row[0] or 0), strict=True)
