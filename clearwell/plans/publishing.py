@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
-from functools import partial, reduce
+from functools import reduce
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,37 +38,55 @@ QUALITY_TABLES = (
 )
 
 
-@dataclass(frozen=True)
 class Summary:
-    """The stored ``rows`` of a dataset, and the small tables that its reports share."""
+    """The stored ``rows`` of a dataset, and the small tables that its reports share.
 
-    rows: DataFrame
-    groups: DataFrame
-    totals: DataFrame
+    Those take one pass, which is made when a report first asks. The others need not wait for it.
+    """
 
-    @classmethod
-    def of(cls, final: DataFrame) -> Summary:
-        """Summarise a stored dataset in one pass."""
-        tallied = stored(tally(final))
-        totals = totals_of(tallied)
-        held = final.sparkSession.createDataFrame(totals.toArrow(), totals.schema)
-        return cls(final, tallied.where("weight IS NOT NULL"), held)
+    def __init__(self, rows: DataFrame) -> None:
+        self.rows = rows
+        self._lock, self._tables = Lock(), None
+
+    @property
+    def groups(self) -> DataFrame:
+        """The ``weight`` of each combination of sample type, test, unit and year."""
+        return self._summarised()[0]
+
+    @property
+    def totals(self) -> DataFrame:
+        """One row of sizes, distinct counts and time spans."""
+        return self._summarised()[1]
+
+    def _summarised(self) -> tuple[DataFrame, DataFrame]:
+        with self._lock:
+            if self._tables is None:
+                tallied = stored(tally(self.rows))
+                totals = totals_of(tallied)
+                held = self.rows.sparkSession.createDataFrame(totals.toArrow(), totals.schema)
+                self._tables = tallied.where("weight IS NOT NULL"), held
+        return self._tables
 
 
 def publish_statistics(summary: Summary, layout: OutputLayout) -> dict[str, DataFrame]:
     """Write the statistics of a stored dataset. Without flagged rows there is no outlier table."""
-    final, groups, totals = summary.rows, summary.groups, summary.totals
+    final = summary.rows
     by_season = ("season_position", "test")
+
+    def by_year() -> DataFrame:
+        counts = statistics.count_by_year(summary.groups, "weight")
+        return counts.coalesce(1).sortWithinPartitions("source_year")
+
     tables = {
         "Test_Statistics": lambda: statistics.describe_tests(final).sort("test", "unit"),
         "Type_Test_Stats": lambda: statistics.describe_types(final).sort("sample_type", "test"),
         "Seasonal_Stats": lambda: statistics.describe_seasons(final).sort(*by_season),
-        "Coverage": lambda: statistics.coverage(totals, layout.mode).sort("position"),
+        "Coverage": lambda: statistics.coverage(summary.totals, layout.mode),
         "Outliers": lambda: statistics.summarise_outliers(final).sort("test", "sample_type"),
-        "Rows_Per_Year": lambda: statistics.count_by_year(groups, "weight").sort("source_year"),
-        "Multi_Unit_Tests": lambda: statistics.rank_mixed_units(groups).sort("position"),
+        "Rows_Per_Year": by_year,
+        "Multi_Unit_Tests": lambda: statistics.rank_mixed_units(summary.groups).sort("position"),
     }
-    if not totals.first().flagged_count:
+    if "outlier_flag" not in final.columns or final.where("outlier_flag").isEmpty():
         del tables["Outliers"]
     return write_report(final.sparkSession, layout.statistics, layout.mode, tables)
 
@@ -77,7 +95,10 @@ def publish_quality(
     summary: Summary, unit_usage: DataFrame, layout: OutputLayout, rules: Rules = DEFAULT_RULES
 ) -> dict[str, DataFrame]:
     """Write the quality report of a stored dataset and its ``UnitUsage`` table."""
-    top = partial(quality.most_frequent, summary.groups, weight="weight")
+
+    def top(column: str) -> DataFrame:
+        return quality.most_frequent(summary.groups, column, weight="weight")
+
     tables = {
         "qa_overview": lambda: quality.overview(summary.totals),
         "qa_checks": lambda: quality.run_checks(summary.rows),

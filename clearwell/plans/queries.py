@@ -80,14 +80,14 @@ def publish_statistics_report(
 ) -> DataFrame:
     """Publish the statistics tables of a full build, and list them with their sizes."""
     final = stored(dataset_columns(unique_rows(read_measurements(spark, data_dir))))
-    tables = publishing.publish_statistics(Summary.of(final), _layout(spark, output_dir))
+    tables = publishing.publish_statistics(Summary(final), _layout(spark, output_dir))
     return publishing.list_tables(tables, publishing.STATISTICS_TABLES, FULL)
 
 
 def publish_qa_report(spark: SparkSession, data_dir: str, output_dir: str = "") -> DataFrame:
     """Publish the quality tables of a full build, and list them with their sizes."""
     final = traceable(final_rows(read_measurements(spark, data_dir)))
-    tables = publishing.publish_quality(Summary.of(final), final, _layout(spark, output_dir))
+    tables = publishing.publish_quality(Summary(final), final, _layout(spark, output_dir))
     return publishing.list_tables(tables, publishing.QUALITY_TABLES, FULL)
 
 

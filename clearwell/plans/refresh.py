@@ -32,8 +32,14 @@ from clearwell.scale.scratch import scratch_scope
 from clearwell.schema import EXTRA, MEASURED_FIELDS
 from clearwell.sinks.layout import OutputLayout
 from clearwell.sinks.status import read_marker
-from clearwell.sources.archive import DEFAULT_YEARS
-from clearwell.sources.csv_scan import YearFile, assemble, distinct_names, land_files, year_files
+from clearwell.sources.archive import DEFAULT_YEARS, year_files
+from clearwell.sources.csv_scan import (
+    YearFile,
+    distinct_names,
+    land_files,
+    landed_schema,
+    name_unknown,
+)
 
 # The columns that say which file a published row came from, and which run last parsed that file.
 PROVENANCE = ("file_name", "loaded_in_run")
@@ -133,6 +139,7 @@ def refresh_from_folder(
 
     old, new = {entry.file.name for entry in stale}, set(changed.values())
     superseded = [join_path(layout.loaded, e.table, f"file_year={e.file.year}") for e in stale]
+    superseded = list(filter(files.exists, superseded))
     return Refresh(run, sorted(new - old), sorted(new & old), sorted(old - new), superseded, build)
 
 
@@ -160,15 +167,13 @@ def _save(records: DataFrame, path: str) -> DataFrame:
 
 def _kept_records(spark: SparkSession, store: str, loaded: Sequence[_Loaded]) -> DataFrame:
     """The raw rows of the ``loaded`` files, with their provenance among the unknown columns."""
-    years_by_table = defaultdict(list)
+    years = defaultdict(list)
     for entry in loaded:
-        years_by_table[escape_glob(join_path(store, entry.table))].append(entry.file.year)
-    parts = (
-        spark.read.parquet(table).where(one_of("file_year", years))
-        for table, years in years_by_table.items()
-    )
-    landed = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
-    raw = assemble([entry.file for entry in loaded], landed).raw
+        years[escape_glob(join_path(store, entry.table))].append(entry.file.year)
+    files = [entry.file for entry in loaded]
+    reader = spark.read.schema(landed_schema(files, MEASURED_FIELDS))
+    parts = (reader.parquet(path).where(one_of("file_year", own)) for path, own in years.items())
+    raw = name_unknown(reduce(DataFrame.unionByName, parts), files)
 
     unknown = raw.schema[EXTRA].dataType.names if EXTRA in raw.columns else []
     values = [F.col(EXTRA)[name] for name in unknown]

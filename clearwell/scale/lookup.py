@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import partial
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -47,5 +48,13 @@ class Lookup:
         return join(hot.outside(rows), shuffled).unionByName(spread)
 
 
+def join_listed(rows: DataFrame, table: pa.Table, keys: Sequence[str]) -> DataFrame:
+    """An inner :class:`Lookup` join to a table that the program holds, and so need not measure."""
+    listed = rows.sparkSession.createDataFrame(table)
+    if table.nbytes <= BROADCAST_BYTES.of(rows.sparkSession):
+        return rows.join(F.broadcast(listed), list(keys))
+    return Lookup(listed, keys).join(rows, costly=True)
+
+
 def _join_plainly(rows: DataFrame, other: DataFrame, keys: list[str], how: str) -> DataFrame:
     return rows.join(other, keys, how)

@@ -15,6 +15,8 @@ from clearwell.functions.literals import constant
 
 DEFAULT_YEARS = range(2000, 2026)
 
+_NO_FILE = "The archive has no CSV file for any of the years {}"
+
 
 @dataclass(frozen=True)
 class Archive:
@@ -59,7 +61,8 @@ def read_lines(spark: SparkSession, paths: Sequence[str], *, skip_empty: bool =
     )
     if skip_empty:
         lines = lines.where(~F.col("line_bytes").isin(b"", b"\r"))
-    return lines.withColumn("line", F.monotonically_increasing_id())
+    # The upper bits name the partition, and would depend on the rest of the plan.
+    return lines.withColumn("line", F.monotonically_increasing_id() % (1 << 33))
 
 
 def visible_files(spark: SparkSession, folder: str) -> list[str]:
@@ -67,10 +70,16 @@ def visible_files(spark: SparkSession, folder: str) -> list[str]:
     return [name for name in Files(spark).file_names(folder) if not name.startswith(("_", "."))]
 
 
-def list_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``file_name`` of every visible file in ``folder``. No file is opened."""
-    names = pa.array(visible_files(spark, folder), pa.string())
-    return spark.createDataFrame(pa.table({"file_name": names}))
+def year_files(spark: SparkSession, folder: str, years: Iterable[int]) -> dict[int, str]:
+    """What :func:`choose_year_files` chooses in ``folder``, by year. No file is opened."""
+    names = [name for name in visible_files(spark, folder) if name.endswith(".csv")]
+    years, chosen = sorted(set(years)), {}
+    for year in years:
+        if candidates := [name for name in names if name.startswith(str(year))]:
+            chosen[year] = f"{year}.csv" if f"{year}.csv" in candidates else min(candidates)
+    if not chosen:
+        raise FileNotFoundError(_NO_FILE.format(years))
+    return chosen
 
 
 def choose_year_files(listing: DataFrame, years: Iterable[int] = DEFAULT_YEARS) -> DataFrame:
@@ -92,5 +101,5 @@ def choose_year_files(listing: DataFrame, years: Iterable[int] = DEFAULT_YEARS)
         .toArrow()
     )
     if chosen.num_rows == 0:
-        raise FileNotFoundError(f"The archive has no CSV file for any of the years {years}")
+        raise FileNotFoundError(_NO_FILE.format(years))
     return listing.sparkSession.createDataFrame(chosen)

@@ -1,9 +1,10 @@
 """Read a folder of yearly CSV files into one raw table.
 
 Spark's CSV source wants one encoding and one column order for all files, and these have neither.
-A first look at the bytes, which parses and stores nothing, tells each file's encoding and whether
-its records span lines. Each record is then parsed once, and its fields are aligned by name and
-stored as Parquet. Later passes, such as the count of tests, read single columns of that table.
+A first look at the bytes, which parses and stores nothing, tells each file's encoding, how many
+lines each split has, and whether any records span lines. Each record is then numbered and parsed
+once, and its fields are aligned by name and stored as Parquet. Later passes, such as the count of
+tests, read single columns of that table.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from dataclasses import dataclass, replace
 from functools import reduce
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clearwell.files import Files, join_path
@@ -25,7 +26,7 @@ from clearwell.functions.csv_text import BYTE_CHARSET
 from clearwell.functions.literals import look_up
 from clearwell.operators.columns import blank_missing
 from clearwell.rules import DEFAULT_RULES, Rules
-from clearwell.scale.lookup import Lookup
+from clearwell.scale.lookup import join_listed
 from clearwell.scale.scratch import stored
 from clearwell.schema import (
     EXTRA,
@@ -37,8 +38,7 @@ from clearwell.schema import (
 )
 from clearwell.settings import COMPILABLE_CODE, configured, unless_set
 from clearwell.sources import archive
-from clearwell.sources.checks import encoding_for
-from clearwell.sources.records import rejoin_lines
+from clearwell.sources.records import SPLIT, rejoin_lines
 
 # A record's id is its file's year times this, plus its number in the file.
 RECORDS_PER_YEAR = 10**12
@@ -49,6 +49,8 @@ _DIALECT = {"escape": '"'}
 # Characters that Spark's CSV parser takes for signals of its own.
 _RESERVED = ("\0", "\uffff", "\n")
 
+_SLOT = "unknown_"
+
 
 @dataclass(frozen=True)
 class YearFile:
@@ -104,13 +106,9 @@ def scan_archive(
     Raises ``FileNotFoundError`` if no year has a file, and ``ValueError`` if a chosen file lacks
     a required column or leaves a quoted field open.
     """
-    return assemble(*land_files(spark, folder, year_files(spark, folder, years), fields, rules))
-
-
-def year_files(spark: SparkSession, folder: str, years: Iterable[int]) -> dict[int, str]:
-    """The name of the file to read for each of ``years`` that has one, in the order of years."""
-    chosen = archive.choose_year_files(archive.list_folder(spark, folder), years)
-    return {row.file_year: row.file_name for row in sorted(chosen.collect())}
+    names = archive.year_files(spark, folder, years)
+    files, landed = land_files(spark, folder, names, fields, rules)
+    return Scan(files, name_unknown(landed, files))
 
 
 def land_files(
@@ -121,32 +119,52 @@ def land_files(
     rules: Rules,
     save: Callable[[DataFrame], DataFrame] = stored,
 ) -> tuple[list[YearFile], DataFrame]:
-    """Parse the named file of each year, and ``save`` the records. No file depends on another."""
-
-    def lines_of(files: Iterable[YearFile], skip_empty: bool = False) -> DataFrame:
-        paths = [join_path(folder, file.name) for file in files]
-        return archive.read_lines(spark, paths, skip_empty=skip_empty)
+    """Parse the named file of each year, and ``save`` the records. No file depends on another.
 
+    A file's unknown columns are numbered, and :func:`name_unknown` gives them their names.
+    """
     files = [_open(spark, folder, year, name) for year, name in names.items()]
-    files = _survey(lines_of(files), files)
-    records = []
-    if plain := [file for file in files if not file.has_line_breaks]:
-        records.append(lines_of(plain, skip_empty=True))
-    if spanning := [file for file in files if file.has_line_breaks]:
-        records.append(rejoin_lines(lines_of(spanning)))
-
-    texts = [*fields, *_slots(files)]
-    aligned = _align(reduce(DataFrame.unionByName, records), files, fields, texts)
-    with configured(spark, unless_set(spark, COMPILABLE_CODE)):
-        return files, save(blank_missing(aligned, texts, rules))
-
-
-def assemble(files: Sequence[YearFile], landed: DataFrame) -> Scan:
-    """Number the records that :func:`land_files` gave, and name their unknown columns."""
+    paths = {name: join_path(folder, name) for name in names.values()}
+    lines = archive.read_lines(spark, list(paths.values()), skip_empty=True)
+    # The lines are read twice, and must be split alike even if executors come or go in between.
+    same_splits = {"spark.sql.files.minPartitionNum": str(spark.sparkContext.defaultParallelism)}
+    with configured(spark, unless_set(spark, COMPILABLE_CODE | same_splits)):
+        files, shifts = _survey(lines, files)
+        records = []
+        if shifts.num_rows:
+            numbered = join_listed(lines, shifts, SPLIT)
+            records.append(numbered.selectExpr("file_name", "line + shift AS record", "line_bytes"))
+        if spanning := [paths[file.name] for file in files if file.has_line_breaks]:
+            records.append(rejoin_lines(archive.read_lines(spark, spanning)))
+
+        body = reduce(DataFrame.union, records).where("record > 0")
+        texts = [*fields, *_slots(files)]
+        return files, save(blank_missing(_align(body, files, fields, texts), texts, rules))
+
+
+def landed_schema(files: Sequence[YearFile], fields: Sequence[str]) -> str:
+    """A schema with which the saved records of any of ``files`` can be read."""
+    texts = (f"{name} STRING" for name in [*fields, *_slots(files)])
+    return ", ".join(["file_year INT", "record_id LONG", *texts])
+
+
+def name_unknown(landed: DataFrame, files: Sequence[YearFile]) -> DataFrame:
+    """Replace the numbered unknown columns by a struct with a field for each name in ``files``."""
     slots = _slots(files)
-    fields = [name for name in landed.columns if name in RAW_FIELDS]
-    body = _number(landed).select("file_year", "record_id", *fields, *slots)
-    return Scan(files, _gather_unknown(body, files, slots))
+    known = [name for name in landed.columns if not name.startswith(_SLOT)]
+    if not slots:
+        return landed.select(*known)
+    spellings: dict[str, str] = {}
+    slot_by_year: dict[str, dict[int, int]] = {}
+    for file in files:
+        for slot, name in enumerate(file.unknown_names()):
+            name = spellings.setdefault(name.lower(), name)
+            slot_by_year.setdefault(name, {})[file.year] = slot
+    values = (
+        F.get(F.array(*slots), look_up(slot_of, F.col("file_year"))).alias(name)
+        for name, slot_of in slot_by_year.items()
+    )
+    return landed.select(*known, F.struct(*values).alias(EXTRA))
 
 
 def distinct_names(wanted: Iterable[str], reserved: Iterable[str]) -> list[str]:
@@ -172,19 +190,31 @@ def _open(spark: SparkSession, folder: str, year: int, name: str) -> YearFile:
 
 
 def _slots(files: Sequence[YearFile]) -> list[str]:
-    return [f"unknown_{i}" for i in range(max(len(file.unknown_positions()) for file in files))]
+    return [f"{_SLOT}{i}" for i in range(max(len(file.unknown_positions()) for file in files))]
 
 
-def _survey(lines: DataFrame, files: Sequence[YearFile]) -> list[YearFile]:
-    """The ``files`` with what only all their bytes can tell."""
-    line = F.col("line_bytes")
-    # One row for each requested year that has a file.
-    per_file = lines.groupBy("file_name").agg(
-        encoding_for(F.count_if(~csv_text.is_utf8(line))).alias("encoding"),
-        F.bool_or(csv_text.ends_inside_quotes(line)).alias("has_line_breaks"),
+def _survey(lines: DataFrame, files: Sequence[YearFile]) -> tuple[list[YearFile], pa.Table]:
+    """The ``files`` with what only all their bytes can tell.
+
+    Also, for each split of those with one record to a line, the ``shift`` from ``line`` to record.
+    """
+    content = F.col("line_bytes")
+    # One row per file split, of which the planner of the scan already held a list.
+    splits = lines.groupBy(*SPLIT).agg(
+        F.min("line").alias("first_line"),
+        F.count("*").alias("lines"),
+        F.bool_and(csv_text.is_utf8(content)).alias("is_utf8"),
+        F.bool_or(csv_text.ends_inside_quotes(content)).alias("is_unclosed"),
     )
-    found = {facts.pop("file_name"): facts for facts in map(Row.asDict, per_file.collect())}
-    return [replace(file, **found[file.name]) for file in files]
+    splits = splits.toArrow().to_pandas().sort_values(SPLIT)
+    by_file = splits.groupby("file_name")
+    encodings = by_file.is_utf8.all().map({True: csv_text.UTF_8, False: csv_text.WINDOWS_1252})
+    breaks = by_file.is_unclosed.any().to_dict()
+    found = [replace(f, encoding=encodings[f.name], has_line_breaks=breaks[f.name]) for f in files]
+
+    splits["shift"] = by_file.lines.cumsum() - splits.lines - splits.first_line
+    shifts = splits.loc[~splits.file_name.map(breaks), [*SPLIT, "shift"]]
+    return found, pa.Table.from_pandas(shifts, preserve_index=False)
 
 
 def _split_fields(records: DataFrame, width: int) -> DataFrame:
@@ -193,27 +223,16 @@ def _split_fields(records: DataFrame, width: int) -> DataFrame:
     needs_decoding = (F.col("encoding") != csv_text.UTF_8) & ~csv_text.is_ascii(line)
     decoded = F.when(needs_decoding, csv_text.decode_windows(line)).otherwise(line.cast("string"))
     is_plain = ~F.greatest(*map(text.contains, _RESERVED))
-    cells = F.when(F.col("is_plain"), F.array("record.*")).otherwise(csv_text.split_fields(text))
+    cells = F.when(F.col("is_plain"), F.array("parsed.*")).otherwise(csv_text.split_fields(text))
     return (
         records.withColumn("line_bytes", csv_text.without_carriage_return(line))
         .withColumn("text", decoded)
         .withColumn("is_plain", is_plain)
-        .withColumn("record", F.from_csv(F.when(F.col("is_plain"), text), schema, _DIALECT))
+        .withColumn("parsed", F.from_csv(F.when(F.col("is_plain"), text), schema, _DIALECT))
         .withColumn("cells", cells)
     )
 
 
-def _number(landed: DataFrame) -> DataFrame:
-    """Add ``record_id`` from the sizes of the earlier splits, and drop each file's header."""
-    keys = ["file_year", "split"]
-    splits = landed.groupBy(*keys).agg(F.min("line").alias("first"), F.count("*").alias("records"))
-    up_to_here = F.sum("records").over(Window.partitionBy("file_year").orderBy("split"))
-    shift = up_to_here - F.col("records") - F.col("first")
-    shifts = Lookup(splits.select(*keys, shift.alias("shift")), keys)
-    record_id = F.expr(f"file_year * {RECORDS_PER_YEAR} + line + shift")
-    return shifts.join(landed).where("line + shift > 0").withColumn("record_id", record_id)
-
-
 def _align(
     records: DataFrame, files: Sequence[YearFile], fields: Sequence[str], names: Sequence[str]
 ) -> DataFrame:
@@ -230,21 +249,5 @@ def _align(
     width = max(len(file.headers) for file in files)
     cells = _split_fields(records.join(one_per_year, "file_name"), width)
     picked = (f"get(cells, int(get(layout, {i}))) AS {name}" for i, name in enumerate(names))
-    return cells.selectExpr("file_year", "split", "line", *picked)
-
-
-def _gather_unknown(rows: DataFrame, files: Sequence[YearFile], slots: Sequence[str]) -> DataFrame:
-    """Replace the numbered ``slots`` by a struct with a field for each unknown column name."""
-    if not slots:
-        return rows
-    spellings: dict[str, str] = {}
-    slot_by_year: dict[str, dict[int, int]] = {}
-    for file in files:
-        for slot, name in enumerate(file.unknown_names()):
-            name = spellings.setdefault(name.lower(), name)
-            slot_by_year.setdefault(name, {})[file.year] = slot
-    values = (
-        F.get(F.array(*slots), look_up(slot_of, F.col("file_year"))).alias(name)
-        for name, slot_of in slot_by_year.items()
-    )
-    return rows.withColumn(EXTRA, F.struct(*values)).drop(*slots)
+    record_id = f"file_year * {RECORDS_PER_YEAR} + record AS record_id"
+    return cells.selectExpr("file_year", record_id, *picked)

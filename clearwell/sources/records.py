@@ -20,10 +20,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clearwell.functions.csv_text import ends_inside_quotes
-from clearwell.scale.lookup import Lookup
+from clearwell.scale.lookup import join_listed
 from clearwell.scale.scratch import stored
 from clearwell.settings import RECORD_BYTES
-from clearwell.sources.tables import small_table
 
 # The task function travels with the job, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -38,11 +37,11 @@ _MIN_LINE_BYTES = 32
 
 
 def rejoin_lines(lines: DataFrame) -> DataFrame:
-    """Turn the rows of ``read_lines`` into one row per record, with the same columns.
+    """Turn the rows of ``read_lines`` into one row per record.
 
-    A record keeps the line breaks inside it, and belongs to the split where it starts. Empty lines
-    between records go. Raises ``ValueError``, before any record is gathered, if a file ends inside
-    a quoted field or one runs on for more than ``spark.clearwell.recordBytes``.
+    ``record`` numbers those of a file from its header, 0, and ``line_bytes`` keeps the line breaks
+    inside one. Empty lines between records go. Raises ``ValueError``, before anything is gathered,
+    if a file ends inside a quoted field or one runs on beyond ``spark.clearwell.recordBytes``.
     """
     content = F.col("line_bytes")
     follow = F.arrow_udf(_follow_splits, "struct<states: array<long>, sizes: array<long>>")
@@ -55,23 +54,20 @@ def rejoin_lines(lines: DataFrame) -> DataFrame:
     )
     followed = stored(lines.withColumn("guesses", guesses))
 
-    begun = F.shiftright("state", _STATE_BITS)
-    own_record = F.struct("split", begun.alias("line"))
     placed = (
-        Lookup(_entry_states(followed), SPLIT)
-        .join(followed)
-        .withColumn("state", F.expr("guesses.states[entry]"))
-        .withColumn("record", F.when(begun > 0, own_record).otherwise(F.col("carried")))
+        join_listed(followed, _entry_states(followed), SPLIT)
+        .withColumn("state", F.expr("guesses.states[int(entry)]"))
+        .withColumn("record", F.col("carried") + F.shiftright("state", _STATE_BITS))
     )
     is_piece = F.col("state").bitwiseAND(_STARTS_INSIDE | _ENDS_INSIDE) > 0
     pieces = F.expr("sort_array(collect_list(struct(split, line, string(line_bytes) AS text)))")
     joined = F.array_join(pieces["text"], "\n").cast("binary").alias("line_bytes")
     spanning = placed.where(is_piece).groupBy("file_name", "record").agg(joined)
     single = placed.where(~is_piece & ~content.isin(b"", b"\r")).select(*spanning.columns)
-    return single.union(spanning).select("file_name", "record.*", "line_bytes")
+    return single.union(spanning)
 
 
-def _entry_states(followed: DataFrame) -> DataFrame:
+def _entry_states(followed: DataFrame) -> pa.Table:
     """For each split, whether it starts inside a field, and the record that is then under way."""
     limit = RECORD_BYTES.of(followed.sparkSession)
 
@@ -88,21 +84,20 @@ def _entry_states(followed: DataFrame) -> DataFrame:
     outcomes = followed.groupBy(*SPLIT).agg(F.expr(f"array({outcome(0)}, {outcome(1)})")).toArrow()
     in_order, entries = sorted(zip(*outcomes.to_pydict().values(), strict=True)), []
     for name, splits in groupby(in_order, itemgetter(0)):
-        inside, record, number, size = 0, (0, 0), -1, 0
+        inside, number, begun_in, size = 0, -1, 0, 0
         for _, split, by_guess in splits:
-            entries.append((name, split, inside, record))
+            entries.append((name, split, inside, number))
             last, last_size, carried_size, too_long = by_guess[inside]
             if inside and size + carried_size > limit:
-                raise _runaway(name, number, record[0], limit)
+                raise _runaway(name, number, begun_in, limit)
             if too_long:
                 raise _runaway(name, number + too_long, split, limit)
             inside, begun = last & _ENDS_INSIDE, last >> _STATE_BITS
-            record, size = ((split, begun), last_size) if begun else (record, size + carried_size)
+            begun_in, size = (split, last_size) if begun else (begun_in, size + carried_size)
             number += begun
         if inside:
             raise ValueError(f"{name} ends inside a quoted field, which record {number} opens")
-    layout = "file_name STRING, split LONG, entry INT, carried STRUCT<split: LONG, line: LONG>"
-    return small_table(followed.sparkSession, entries, layout)
+    return pa.table(list(zip(*entries, strict=True)), names=[*SPLIT, "entry", "carried"])
 
 
 def _runaway(name: str, number: int, split: int, limit: int) -> ValueError:

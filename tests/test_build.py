@@ -113,7 +113,7 @@ def test_a_new_report_leaves_no_stale_table(spark, built, tmp_path):
     write_report(spark, layout.statistics, "full", {"Outliers": lambda: spark.range(1)})
 
     unflagged = read_dataset(spark, built[0]).where("NOT outlier_flag")
-    tables = publish_statistics(Summary.of(unflagged), layout)
+    tables = publish_statistics(Summary(unflagged), layout)
 
     assert "Outliers" not in tables and not Path(layout.statistics, "Outliers").exists()
     assert tables["Multi_Unit_Tests"].count() == 0
