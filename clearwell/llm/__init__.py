@@ -1,4 +1,4 @@
-"""Prepare text corpora for language-model training: filter, deduplicate, mix, shard and tokenise.
+"""Prepare text corpora for language-model training: filter, repair, deduplicate, mix, tokenise.
 
 All operators follow the same conventions. A null text is an empty one, and a text is always read
 whole. An empty table gives an empty result. An operator that adds columns keeps all other input

@@ -233,7 +233,10 @@ def _link(slices: DataFrame, costs: EditCosts) -> DataFrame:
     summaries = slices.select(*_SLICE_KEY, "letters", last, crossings.alias("crossings"))
     edge = "struct<turn: long, role: string>"
     priced = f"slice long, letters string, last {edge}, onward_prices array<long>"
-    summaries = _scan(summaries, F.desc("slice"), pass_prices_back, priced).repartition(*_SLICE_KEY)
+    summaries = _scan(summaries, F.desc("slice"), pass_prices_back, priced)
+    # Letters are much work for their bytes, so their partitions must not be merged by size.
+    tasks = int(slices.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    summaries = summaries.repartition(tasks, *_SLICE_KEY)
     traced = _by_lattice(outcomes, matrix, costs)("letters", "onward_prices")
     entered = f"slice long, onward_prices array<long>, state int, first_turn long, before {edge}"
     links = _scan(summaries.withColumn("outcomes", traced), F.asc("slice"), pass_state_on, entered)

@@ -17,7 +17,7 @@ import tiktoken
 import corpus_pipeline
 from clearwell.llm import queries
 from clearwell.llm.byte_bpe import SPLIT_PATTERN
-from clearwell.llm.definitions import EXACT_COPIES
+from clearwell.llm.definitions import EXACT_COPIES, REPEATED_PASSAGES
 from clearwell.llm.simhash import fingerprint
 from clearwell.scale.scratch import stored
 from tests.llm.corpora import least_reachable, odd_documents
@@ -60,10 +60,17 @@ def digest(content):
     return hashlib.sha256(content).hexdigest()
 
 
-def test_exact_copies_match_their_sql(spark, data_dir):
+@pytest.mark.parametrize(
+    ("query", "sql", "scale"),
+    [
+        pytest.param(queries.exact_copies, EXACT_COPIES, "sf0.1", id="copies"),
+        pytest.param(queries.repeated_passages, REPEATED_PASSAGES, "sf0.001", id="passages"),
+    ],
+)
+def test_a_query_matches_its_sql(spark, data_root, query, sql, scale):
     with duckdb.connect() as database:
-        database.read_parquet(f"{data_dir}/documents.parquet").create_view("documents")
-        assert_same(queries.exact_copies(spark, data_dir), pa.table(database.sql(EXACT_COPIES)))
+        database.read_parquet(f"{data_root}/{scale}/documents.parquet").create_view("documents")
+        assert_same(query(spark, str(data_root / scale)), pa.table(database.sql(sql)))
 
 
 def test_near_copy_groups_are_those_of_all_pairs(run, docs):
