@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 
 from clearwell.functions.literals import quoted
 from clearwell.llm.frames import bounded_sample, pack, text_of, union_all, unpack
+from clearwell.llm.memory import release_memory
 from clearwell.llm.texts import Words, scramble, spans, split_words
 from clearwell.scale.scratch import stored
 
@@ -164,7 +165,8 @@ class ToxicityModel:
             for texts in batches:
                 parts = [score(texts[span]) for span in spans(texts, _BYTES_AT_ONCE)]
                 yield pa.array(np.concatenate([np.empty(0), *parts]))
-            pa.default_memory_pool().release_unused()
+            del score
+            release_memory()
 
         return unpack(pack(docs, score=scores(text_of(text_column))), score=F.col("score"))
 
@@ -230,9 +232,8 @@ def learn_toxicity(
         for voter in fit_toxicity(toxic, ordinary, prior, window_words, folds).voters:
             calibration = dict(vars(voter))
             yield pa.RecordBatch.from_pylist([vars(calibration.pop("dictionaries")) | calibration])
-        # The worker outlives this task, and would keep its memory through later stages.
         del toxic, ordinary
-        pa.default_memory_pool().release_unused()
+        release_memory()
 
     fitted = sample.coalesce(1).mapInArrow(fit, _VOTER).collect()
     voters = (
