@@ -178,8 +178,7 @@ class ByteBpe:
             OR {seams}[ascii(letters[cut - 1])][ascii(letters[cut])])"""
         short = _fold_cells(rank_of)
         any_length = f"if(size(pieces) < {_LONG_WORD}, {short}, {_fold_runs(rank_of)})"
-        long = f"coalesce({_fold_windows(any_length, widths)}, {_fold_runs(rank_of)})"
-        either = f"if(size(pieces) < {_LONG_WORD}, {short}, {long})"
+        either = f"if(size(pieces) < {_LONG_WORD}, {short}, {_fold_windows(any_length, widths)})"
         part = folded(_between("letters", "cuts[part]", "stop"), either)
         parts = f"flatten(transform(slice(cuts, 2, size(cuts)), (stop, part) -> {part}))"
         whole, in_parts = folded("letters", short), _let("cuts", cuts, parts)
@@ -238,11 +237,12 @@ def _fold_runs(rank_of: Callable[[str, str], str]) -> str:
 
 
 def _fold_windows(fold: str, widths: str) -> str:
-    """Fold a long run a window at a time, in linear time. Null if two windows disagree.
+    """Fold a long run a window at a time, in linear time.
 
     A list of tokens is right if each two neighbours are what their own bytes fold into. Each window
     starts at a token that the one before held back, so if it finds that same token first, every two
-    neighbours come from one window. A window that holds too few tokens is tried again, wider.
+    neighbours come from one window. If it does not, the whole run becomes the window. A window that
+    holds too few tokens is tried again, wider.
     """
     start = {"older": "X''", "newer": "X''", "at": 0, "width": _LONG_WORD - 1, "first": "int(NULL)"}
 
@@ -262,17 +262,18 @@ def _fold_windows(fold: str, widths: str) -> str:
     )
     finish = walk(newer=f"walk.newer || {_as_list('ids')}", width=0)
     step = f"""CASE
-        WHEN ids[0] != walk.first THEN {walk(newer="binary(NULL)", width=0)}
+        WHEN ids[0] != walk.first THEN {walk(**start | {"width": "size(pieces)"})}
         WHEN walk.at + walk.width >= size(pieces) THEN {finish}
         WHEN size(ids) <= {_HELD_TOKENS} THEN {walk(width=f"walk.width * {_WINDOW_GROWTH}")}
         ELSE {advance} END"""
     window = _between("pieces", "walk.at", "least(walk.at + walk.width, size(pieces))")
     turn = _let("ids", _let("pieces", window, fold), step)
+    # A window is widened fewer times than its tokens have symbols, so these turns are enough.
     return f"""aggregate(
-        pieces,
+        sequence(0, 2 * size(pieces)),
         {walk(**start)},
         (walk, turn) -> if(walk.width = 0, walk, {turn}),
-        walk -> if(walk.width = 0, {_as_ids("walk.older || walk.newer")}, NULL))"""
+        walk -> {_as_ids("walk.older || walk.newer")})"""
 
 
 def _as_list(ids: str) -> str:
