@@ -9,7 +9,8 @@ lie wholly within epsilon of each other, as in a crowd of near copies, are linke
 Spark does the upper levels of that recursion as joins between tables of boxes, down to blocks of a
 fixed size. The surviving pairs of blocks are dealt out as square tiles, in which the recursion goes
 on. A vector is sent once to each tile that needs it, which is about as often as the square root of
-the number of tasks.
+the number of tasks. In the shortest intervals, only vectors that are near along the axes have their
+cosines computed.
 
 How much an exact join can skip depends on the data. Vectors that spread evenly in all directions
 leave little to skip, unless the caller gives up a little recall for narrower cells.
@@ -20,8 +21,9 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import pairwise, product
 from statistics import NormalDist
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -36,10 +38,11 @@ from clearwell.scale.lookup import Lookup
 from clearwell.scale.scratch import stored
 
 _FAN_OUT = 16
-_LEAF_ROWS = 256
+_LEAF_ROWS = 384
 _AXES_SAMPLE_ROWS = 8192
 _AXES_SAMPLE_BYTES = 64 << 20
 _ROUNDING_MARGIN = 1e-7
+_SINGLE_PRECISION_MARGIN = 1e-6
 # The most numbers in the vectors along one side of a tile.
 _TILE_SIDE_NUMBERS = 1 << 23
 # A vector's first coordinate is its length times this, which is more than any epsilon.
@@ -51,6 +54,15 @@ _BOUNDS = (
 )
 
 
+class _Interval(NamedTuple):
+    """Consecutive points with their bounding box, and their two ``parts`` unless they are few."""
+
+    rows: slice
+    low: np.ndarray
+    high: np.ndarray
+    parts: tuple[_Interval, ...]
+
+
 @dataclass(frozen=True)
 class Grid:
     """Cells along orthonormal ``axes``, one to a column.
@@ -90,17 +102,19 @@ class Grid:
         self, points: np.ndarray, left: slice, right: slice
     ) -> Iterator[tuple[slice, slice]]:
         """The pairs of short intervals, within two equal or disjoint ones, that may hold a link."""
-        a, b = points[left], points[right]
-        gaps = np.maximum(a.min(axis=0) - b.max(axis=0), b.min(axis=0) - a.max(axis=0))
-        if gaps.max() > self.cell_width or np.linalg.norm(np.maximum(gaps, 0)) > self.epsilon:
-            return
-        if max(len(a), len(b)) <= _LEAF_ROWS:
-            yield left, right
-            return
-        for first in _halves(left):
-            for second in _halves(right):
-                if first.start <= second.start:
-                    yield from self.near_intervals(points, first, second)
+        cells = np.floor(points / self.cell_width)
+        shared_axes = np.cumprod(cells[1:] == cells[:-1], axis=1).sum(axis=1)
+        pending = [(_subdivide(points, shared_axes, left), _subdivide(points, shared_axes, right))]
+        while pending:
+            a, b = pending.pop()
+            gaps = np.maximum(np.maximum(a.low - b.high, b.low - a.high), 0)
+            if gaps.max() > self.cell_width or gaps @ gaps > self.epsilon**2:
+                continue
+            if a.parts or b.parts:
+                parts = product(a.parts or [a], b.parts or [b])
+                pending += [(x, y) for x, y in parts if x.rows.start <= y.rows.start]
+            else:
+                yield a.rows, b.rows
 
     def bound_block(self, rows: pa.Table) -> pa.Table:
         """One row with a block's first node, its number of vectors, its box and its ball."""
@@ -146,14 +160,24 @@ class Grid:
         first = slice(0, split)
         second = slice(split, len(units)) if split < len(units) else first
         links, roots = np.zeros(len(units), np.int64), np.arange(len(units))
-        for left, right in self.near_intervals(self.project(units), first, second):
-            close = units[left] @ units[right].T >= self.min_cosine
-            close = np.triu(close, 1) if left == right else close
+        points = self.project(units)
+        # With two more coordinates, a dot product is minus half the squared distance on the axes.
+        along, ones = points[:, 1:], np.ones(len(points))
+        squares = -0.5 * (along * along).sum(axis=1)
+        as_left = np.column_stack([along, squares, ones]).astype(np.float32)
+        as_right = np.column_stack([along, ones, squares]).astype(np.float32)
+        least = -0.5 * self.epsilon**2 - as_left.shape[1] * _SINGLE_PRECISION_MARGIN
+
+        for left, right in self.near_intervals(points, first, second):
+            near = as_left[left] @ as_right[right].T >= least
+            a = np.flatnonzero(near.any(axis=1)) + left.start
+            b = np.flatnonzero(near.any(axis=0)) + right.start
+            close = (units[a] @ units[b].T >= self.min_cosine) & (a[:, None] < b)
             if close.any():
-                links[left] += close @ copies[right]
-                links[right] += copies[left] @ close
-                a, b = np.nonzero(close)
-                roots = merge_roots(roots, a + left.start, b + right.start)
+                links[a] += close @ copies[b]
+                links[b] += copies[a] @ close
+                in_a, in_b = np.nonzero(close)
+                roots = merge_roots(roots, a[in_a], b[in_b])
         return links, roots
 
 
@@ -239,11 +263,19 @@ def _units_by_length(vectors: pa.Array, first: int = 0) -> dict[int, tuple[np.nd
     return parts
 
 
-def _halves(interval: slice) -> list[slice]:
-    if interval.stop - interval.start <= _LEAF_ROWS:
-        return [interval]
-    middle = (interval.start + interval.stop) // 2
-    return [slice(interval.start, middle), slice(middle, interval.stop)]
+def _subdivide(points: np.ndarray, shared_axes: np.ndarray, rows: slice) -> _Interval:
+    """Split ``rows`` near their middle, again and again, where the cells change on the first axis.
+
+    ``shared_axes`` counts the leading axes on which each point's cell is that of the next point.
+    """
+    count = rows.stop - rows.start
+    if count <= _LEAF_ROWS:
+        return _Interval(rows, points[rows].min(axis=0), points[rows].max(axis=0), ())
+    earliest = rows.start + count // 3
+    cut = earliest + int(shared_axes[earliest : rows.stop - count // 3].argmin()) + 1
+    halves = slice(rows.start, cut), slice(cut, rows.stop)
+    a, b = (_subdivide(points, shared_axes, half) for half in halves)
+    return _Interval(rows, np.minimum(a.low, b.low), np.maximum(a.high, b.high), (a, b))
 
 
 def _principal_axes(vectors: DataFrame, count: int) -> np.ndarray:

@@ -1,6 +1,7 @@
 """The epsilon grid order join against the full matrix of cosines."""
 
 import math
+from itertools import pairwise
 
 import numpy as np
 import pytest
@@ -42,7 +43,12 @@ def test_crowds_of_near_copies_are_linked_without_a_search(spark, monkeypatch):
 
 def test_distant_intervals_are_skipped():
     points, everything = np.linspace(-1, 1, 64 * 256)[:, None], slice(0, 64 * 256)
-    assert len(list(Grid(np.eye(1), 0.9999).near_intervals(points, everything, everything))) == 127
+    pairs = sorted(Grid(np.eye(1), 0.9999).near_intervals(points, everything, everything))
+
+    leaves = [left for left, right in pairs if left == right]
+    assert np.array_equal(np.vstack([points[leaf] for leaf in leaves]), points)
+    assert [pair for pair in pairs if pair[0] != pair[1]] == list(pairwise(leaves))
+    assert 100 < len(pairs) <= 127
 
 
 def test_narrower_cells_reach_the_recall_asked_for(spark):
