@@ -17,12 +17,11 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clearwell.llm.frames import FREE_SHUFFLE_FILES, pack, union_all, unpack
@@ -38,8 +37,13 @@ _SPANS = "number long, start long, stop long"
 _CENSUS = f"{_SPANS}, anchor long, is_shared boolean, salt long"
 _PIECES = f"{_SPANS}, anchor long, content binary, is_repeated boolean, is_copy boolean"
 
+# Sorting takes about a hundred times the memory of the pieces, so tasks get few at a time.
+_PIECES_AT_ONCE = 1 << 11
+_SMALL_BATCHES = {
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+    "spark.sql.execution.arrow.maxRecordsPerBatch": 2 * _PIECES_AT_ONCE,
+}
 _SUFFIXES_AT_ONCE = 1 << 16
-_PIECES_AT_ONCE = 1 << 12
 _MAX_PIECE_SUFFIXES = 256
 _SLACK_DIVISOR = 4
 
@@ -65,22 +69,19 @@ def remove_repeats(
     content = F.coalesce(F.col("row")[text_column].cast("string"), F.lit("")).cast("binary")
     anchoring = Anchoring(min_bytes, slack=2 * min_bytes // 3)
 
-    with configured(docs.sparkSession, FREE_SHUFFLE_FILES):
+    with configured(docs.sparkSession, FREE_SHUFFLE_FILES | _SMALL_BATCHES):
         shared = _shared_pieces(pinned.rows.select("number", content.alias("content")), anchoring)
         marked = pinned.with_findings(shared).where("pieces IS NOT NULL")
         marked = marked.select("number", content.alias("content"), "pieces")
         pieces = marked.mapInArrow(_extract, _PIECES)
-        spans = _repeated_spans(pieces, anchoring, bucket_pieces)
-        merge = F.arrow_udf(_merge_spans, "array<struct<start: long, stop: long>>")
-        listed = F.sort_array(F.collect_list(F.struct("start", "stop")))
-        runs = stored(spans.groupBy("number").agg(merge(listed).alias("removed")))
+        runs = stored(_maximal_runs(_repeated_spans(pieces, anchoring, bucket_pieces)))
 
-    drop_runs = F.arrow_udf(_drop_runs, "binary")
-    shortened = drop_runs(F.when(F.isnotnull("removed"), content), "removed")
+    # Passing the text through a lambda reads it once, rather than once per run.
+    shortened = F.transform(F.array(content), lambda text: _without(text, F.col("removed")))[0]
     return unpack(
         pinned.with_findings(runs),
         removed=F.coalesce("removed", F.array()),
-        remaining=F.coalesce(shortened, content),
+        remaining=F.when(F.isnull("removed"), content).otherwise(shortened),
     )
 
 
@@ -242,12 +243,12 @@ def _pieces_of(
 ) -> Batches:
     """Cut pieces out of the ``sources``. Those that are equal are matched before they travel."""
     offsets, content = _buffers(sources["content"])
-    view = memoryview(content)
     for first in range(0, len(owners), _PIECES_AT_ONCE):
         part = slice(first, first + _PIECES_AT_ONCE)
         rows, limits = owners[part], np.stack([starts[part], stops[part]])
         start, stop = limits + sources["start"].to_numpy()[rows]
-        contents = [view[low:high] for low, high in (limits + offsets[rows]).T.tolist()]
+        # These are copies, because PyArrow never lets go of a memoryview that it has converted.
+        contents = [content[a:b].tobytes() for a, b in (limits + offsets[rows]).T.tolist()]
         pieces = {
             "number": sources["number"].take(rows),
             "start": start,
@@ -297,26 +298,24 @@ def _whole_buckets(batches: Batches) -> Batches:
         yield pa.concat_batches(waiting)
 
 
-def _merge_spans(spans: pa.Array) -> pa.Array:
-    """Join the spans of each sorted list where they touch or overlap."""
-    owners = pc.list_parent_indices(spans).to_numpy()
-    # Setting the texts far apart lets one running maximum serve them all.
-    shifts = owners << 32
-    starts, stops = (field.to_numpy() for field in spans.flatten().flatten())
-    reached = np.maximum.accumulate(stops + shifts)
-    opens = starts + shifts > np.append(-1, reached[:-1])
-    limits = [starts[opens], (reached - shifts)[np.roll(opens, -1)]]
-    offsets = np.searchsorted(owners[opens], np.arange(len(spans) + 1)).astype(np.int32)
-    return pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays(limits, ["start", "stop"]))
-
+def _maximal_runs(spans: DataFrame) -> DataFrame:
+    """For each text, the list ``removed`` of its spans, joined where they touch or overlap."""
+    earlier = Window.partitionBy("number").orderBy("start")
+    reached = F.max("stop").over(earlier.rowsBetween(Window.unboundedPreceding, -1))
+    at_gaps = "FILTER (WHERE reached IS NULL OR start > reached)"
+    limits = spans.withColumn("reached", reached).groupBy("number").agg(
+        F.expr(f"sort_array(collect_list(start) {at_gaps}) AS start"),
+        F.expr(f"sort_array(collect_list(reached) {at_gaps}) || array(max(stop)) AS stop"),
+    )
+    return limits.select("number", F.arrays_zip("start", "stop").alias("removed"))
 
-def _drop_runs(texts: pa.Array, runs: pa.Array) -> pa.Array:
-    def remaining(text: bytes, removed: list[dict]) -> bytes:
-        stubs = [{"stop": 0}, *removed, {"start": len(text)}]
-        return b"".join(text[last["stop"] : run["start"]] for last, run in pairwise(stubs))
 
-    pairs = zip(texts, runs.to_pylist(), strict=True)
-    return pa.array([gone and remaining(text.as_py(), gone) for text, gone in pairs], pa.binary())
+def _without(content: Column, runs: Column) -> Column:
+    """The bytes before, between and after the ``runs``."""
+    starts, stops = F.array_prepend(runs.stop, 0), F.array_append(runs.start, F.length(content))
+    gaps = F.zip_with(starts, stops, lambda start, stop: F.substr(content, start + 1, stop - start))
+    # array_join takes linear time but only strings, and the casts leave the bytes as they are.
+    return F.array_join(gaps.cast("array<string>"), "").cast("binary")
 
 
 def _buffers(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

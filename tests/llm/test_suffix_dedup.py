@@ -3,11 +3,12 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from clearwell.llm.suffix_dedup import remove_repeats
+from clearwell.llm.suffix_dedup import Anchoring, remove_repeats
 from clearwell.llm.suffix_sort import HashedText, Suffixes
 from tests.events import shuffled_bytes
 from tests.llm.corpora import CLASHING_NAMES, ODD_ROWS, documents, odd_documents, prose
@@ -86,6 +87,18 @@ def test_odd_rows_and_clashing_names(spark):
     assert remove_repeats(odd_documents(spark).limit(0)).count() == 0
 
 
+def test_a_task_lets_go_of_the_batches_that_it_has_cut():
+    def cut_one_batch():
+        content = random.Random(4).randbytes(200_000)
+        piece = {"number": 0, "start": 0, "stop": len(content), "anchor": 0, "content": content}
+        batch = pa.RecordBatch.from_pylist([piece | {"is_repeated": False}])
+        return sum(map(len, Anchoring(200, 133).split(iter([batch]))))
+
+    before = pa.total_allocated_bytes()
+    assert cut_one_batch() > 2000
+    assert pa.total_allocated_bytes() - before < 100_000
+
+
 def test_texts_without_repeats_are_not_shuffled(spark):
     draw = random.Random(3)
     docs = documents(spark, (draw.randbytes(5000).hex() for _ in range(200)))
