@@ -17,6 +17,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -204,24 +205,30 @@ def _shared_pieces(texts: DataFrame, anchoring: Anchoring) -> DataFrame:
 
 
 def _repeated_spans(pieces: DataFrame, anchoring: Anchoring, bucket_pieces: int) -> DataFrame:
-    spans = []
+    """Cut up the crowded buckets until none is left, and then sort them all."""
+    copies, sortable = [], []
     for finer in (*anchoring.refinements(), None):
         pieces = stored(pieces)
-        spans.append(pieces.where("is_copy").select("number", "start", "stop"))
-        pieces = ordinary = pieces.where("NOT is_copy")
+        copies.append(pieces.where("is_copy").select("number", "start", "stop"))
+        pieces = pieces.where("NOT is_copy").withColumn("slack", F.lit(anchoring.slack))
         sizes = pieces.groupBy("anchor").count()
         crowded = Lookup(sizes.where(F.col("count") > bucket_pieces).select("anchor"), ["anchor"])
-        if refine := finer and crowded.row_count:
-            ordinary = crowded.join(pieces, "left_anti")
-        in_buckets = ordinary.repartition("anchor").sortWithinPartitions("anchor")
-        spans.append(in_buckets.mapInArrow(anchoring.sort, _SPANS))
-        if not refine:
+        if not (finer and crowded.row_count):
+            sortable.append(pieces)
             break
+        sortable.append(crowded.join(pieces, "left_anti"))
         # Equal pieces meet here, and Spark shares a very common one among several tasks.
         spread = crowded.join(pieces, "left_semi").hint("rebalance", "content")
         pieces = spread.sortWithinPartitions("anchor", "content").mapInArrow(finer.split, _PIECES)
         anchoring = finer
-    return union_all(spans)
+
+    def sort(batches: Batches) -> Batches:
+        parts = (b.filter(pc.equal(b["slack"], s)) for b in batches for s in b["slack"].unique())
+        for slack, alike in groupby(parts, lambda part: part["slack"][0].as_py()):
+            yield from replace(anchoring, slack=slack).sort(alike)
+
+    in_buckets = union_all(sortable).repartition("anchor").sortWithinPartitions("slack", "anchor")
+    return union_all([in_buckets.mapInArrow(sort, _SPANS), *copies])
 
 
 def _extract(batches: Batches) -> Batches:
