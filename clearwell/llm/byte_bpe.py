@@ -32,6 +32,9 @@ from clearwell.scale.scratch import stored
 # Contractions, letters, digits and other symbols, each with a leading space, and white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# Most of that pattern's matches, which are found sooner without Unicode's classes.
+_PLAIN_MATCHES = r" ?[a-zA-Z]++(?![^\x00-\x7F])|[.,](?=[ \n])|"
+
 _PAIR_HASH_FACTOR = 40503
 
 # The lowest ranks make up half of all merges in prose, and are cheapest as plain replacements.
@@ -90,7 +93,8 @@ class ByteBpe:
         unless one is named ``token_ids``.
         """
         spark = docs.sparkSession
-        words = F.regexp_extract_all(text_of(text_column), F.lit(for_jvm(self.pattern)), 0)
+        pattern = _PLAIN_MATCHES + self.pattern if self.pattern == SPLIT_PATTERN else self.pattern
+        words = F.regexp_extract_all(text_of(text_column), F.lit(for_jvm(pattern)), 0)
         with ExitStack() as literals:
             tables = self._symbol_table, self._seam_table, self._merge_table, self._width_table
             fold = self._fold(*(literals.enter_context(_literal(of(spark))) for of in tables))
