@@ -26,14 +26,15 @@ from pyspark.sql import functions as F
 
 from clearwell.functions.literals import quoted
 from clearwell.llm.frames import pack, text_of, unpack
-from clearwell.llm.unicode_classes import for_jvm
+from clearwell.llm.unicode_classes import for_jvm, latin_1_class
 from clearwell.scale.scratch import stored
 
 # Contractions, letters, digits and other symbols, each with a leading space, and white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 # Most of that pattern's matches, which are found sooner without Unicode's classes.
-_PLAIN_MATCHES = r" ?[a-zA-Z]++(?![^\x00-\x7F])|[.,](?=[ \n])|"
+_LETTER, _NO_LETTER = latin_1_class(str.isalpha), latin_1_class(lambda mark: not mark.isalpha())
+_PLAIN_MATCHES = rf" ?{_LETTER}+(?={_NO_LETTER})|[.,](?=[ \n])|"
 
 _PAIR_HASH_FACTOR = 40503
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Callable
 
 # The code points that became letters (L) and numbers (N) in Unicode 14 to 16. Java 17 knows 13.
 ADDED_SINCE_UNICODE_13 = {
@@ -32,3 +33,9 @@ def for_jvm(pattern: str) -> str:
         # Java tries ranges one by one, so they are tried only on characters that it does not know.
         pattern = pattern.replace(known, rf"[{known}[\p{{Cn}}&&[{ranges}]]]")
     return f"(?U){pattern}"
+
+
+def latin_1_class(belongs: Callable[[str], bool]) -> str:
+    """A class of the first 256 code points. Listed singly, Java tests them in a single step."""
+    members = (rf"\x{code:02x}" for code in range(256) if belongs(chr(code)))
+    return f"[{''.join(members)}]"

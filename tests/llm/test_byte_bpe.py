@@ -83,6 +83,12 @@ def test_every_code_point_is_classed_as_the_library_does(spark):
         assert found.encode() == bytes(library.encode_ordinary(everything))
 
 
+def test_a_latin_word_ends_where_the_library_ends_it(spark, codec):
+    marks = map(chr, [*range(0x180), 0x301, 0x3B1, 0x2028, 0x9FFF, 0x31350])
+    texts = [f"{mark}the{mark} caf\xe9{mark}'s {mark}{mark}ing.{mark} end{mark}" for mark in marks]
+    assert_like_tiktoken(codec, codec.encode(documents(spark, texts), common_words=0))
+
+
 def test_odd_rows(spark, codec):
     rows = assert_like_tiktoken(codec, codec.encode(odd_documents(spark), common_words=2000))
     assert [row.word for row in rows] == ["mine"] * 9
