@@ -5,9 +5,10 @@ n-gram lies in the shard of its first word. If that word is too busy for one sha
 spread by their first two words, and so on. The shards are dealt to no more tasks than there are
 shuffle partitions, and each task saves all its own in one file of the shared folder.
 
-To score, each position of a text sends the n-gram that starts there to its shard. The answers
-return to the text's block, where neighbouring positions are interpolated. Only two bounded tables
-reach every task: short codes for the common words, and the statistics of the busy contexts.
+To score, a block of texts sends each of its distinct n-grams to that n-gram's shard. The answers
+return to the block, where repeats copy them and neighbouring positions are interpolated. Only two
+bounded tables reach every task: short codes for the common words, and the statistics of the busy
+contexts.
 """
 
 from __future__ import annotations
@@ -38,7 +39,7 @@ from clearwell.llm.ngram_trie import (
     open_trie,
     trie_writer,
 )
-from clearwell.llm.parcels import PARCELS, Route, expand, receive, squeeze
+from clearwell.llm.parcels import PARCELS, Route, expand, receive, seal, squeeze, unseal
 from clearwell.llm.texts import scramble, spans, split_words
 from clearwell.scale.scratch import new_folder, scratch_scope, stored
 from clearwell.settings import configured
@@ -56,6 +57,9 @@ _HASH_BITS = 61
 _SCORES = "block long, n_tokens array<long>, n_known array<long>, "
 _SCORES += "base_score array<double>, score array<double>"
 
+# No quantised probability has this code. It marks an answer whose count is the place to copy from.
+_AS_EARLIER = len(PROBABILITIES)
+
 # A large input is scored in this many waves, each of which frees its shuffle files for the next.
 _WAVES = 3
 _MIN_WAVE_BLOCKS = 48
@@ -148,9 +152,10 @@ class Shards:
             yield from _in_turn(partial(self._build_shard, save), shards)
 
     def ask(self, batches: Batches) -> Batches:
-        """Send the n-gram at each place of each block to its shard."""
+        """Send the n-gram at each place of each block to its shard, unless it is a repeat."""
         for batch in batches:
-            blocks = zip(batch["block"].to_pylist(), _token_blocks([batch]), strict=True)
+            repeats = (unseal(parcel.as_py())[0] >> 1 for parcel in batch["repeats"])
+            blocks = zip(batch["block"].to_pylist(), _token_blocks([batch]), repeats, strict=True)
             yield from _in_turn(self._ask_block, blocks)
 
     def answer(self, batches: Batches, home: Route) -> Batches:
@@ -188,12 +193,11 @@ class Shards:
         save(place, build_trie(ngrams, counts, context_counts, self.smoothing))
         return pa.record_batch({"task": [task], "entry": [entries], "fan_out": [fan_outs]})
 
-    def _ask_block(self, block: int, tokens: np.ndarray) -> pa.RecordBatch:
-        ngrams = _ngrams(tokens, self.order)
+    def _ask_block(self, block: int, tokens: np.ndarray, repeats: np.ndarray) -> pa.RecordBatch:
+        asked = np.delete(np.arange(len(tokens)), repeats)
+        ngrams = _ngrams(tokens, self.order).take(asked, axis=1)
         keys, _ = self.busy.follow(ngrams)
-        # The lowest bit of a place tells whether a text starts there.
-        places = 2 * np.arange(len(tokens)) + (tokens == END)
-        sender = np.broadcast_to(block, len(tokens))
+        sender, places = np.broadcast_to(block, len(asked)), _mark_starts(asked, tokens)
         return self.route.send(keys % self.route.destinations, [sender, places, *ngrams])
 
     def _answer_shard(
@@ -220,6 +224,8 @@ class Shards:
         arrived = reduce(lambda *two: np.hstack(two), map(itemgetter(1), portions))
         in_order = np.empty(arrived.shape[1], np.int64)
         in_order[arrived[0] >> 1] = np.arange(len(in_order))
+        repeats, originals = arrived[:2, arrived[2] == _AS_EARLIER]
+        in_order[repeats >> 1] = in_order[originals]
         backoffs, shares = np.split(arrived[2:].astype(np.uint8).take(in_order, axis=1), 2)
 
         # Place i predicts the token at i + 1, and the last place predicts the END at place 0.
@@ -265,7 +271,8 @@ class NgramModel:
         """
         shards = self.shards
         identified = docs.select(F.col(quoted(id_column)).alias("id"), text_of(text_column))
-        encoded = _encode(identified.toDF("id", "text"), self.lexicon, shards.sizing)
+        texts, repeats = identified.toDF("id", "text"), partial(_note_repeats, order=shards.order)
+        encoded = _encode(texts, self.lexicon, shards.sizing, repeats=repeats)
         blocks, block_count = with_row_number(encoded, "block")
         wave = max(math.ceil(block_count / _WAVES), _MIN_WAVE_BLOCKS)
         home = Route(max(min(wave, block_count), 1), shards.sizing.hop_bits, shards.max_tasks)
@@ -273,11 +280,12 @@ class NgramModel:
         scores = []
         for first in range(0, max(block_count, 1), wave):
             asking = blocks.where(F.col("block").between(first, first + wave - 1))
-            asking = asking.selectExpr(f"block - {first} AS block", "tokens")
+            asking = asking.selectExpr(f"block - {first} AS block", "tokens", "repeats")
             queries = asking.mapInArrow(shards.ask, PARCELS)
             at_shards = shards.route.deliver(queries, whole=False)
             answers = at_shards.mapInArrow(partial(shards.answer, home=home), PARCELS)
-            at_blocks = home.deliver(answers, whole=True)
+            noted = asking.selectExpr("block AS address", "repeats AS parcel")
+            at_blocks = home.deliver(answers, noted, whole=True)
             with configured(docs.sparkSession, FREE_SHUFFLE_FILES):
                 of_wave = stored(at_blocks.mapInArrow(shards.add_up, _SCORES))
             scores.append(of_wave.withColumn("block", F.col("block") + first))
@@ -347,8 +355,13 @@ def _summarise(words: DataFrame, short_codes: int) -> tuple[int, int, Lexicon]:
     return int(counts @ word_counts), int(word_counts.sum()), lexicon
 
 
-def _encode(texts: DataFrame, lexicon: Lexicon, sizing: Sizing) -> DataFrame:
-    """One row per block of whole texts: their ids, and their codes with END before each text."""
+def _encode(
+    texts: DataFrame, lexicon: Lexicon, sizing: Sizing, **notes: Callable[[np.ndarray], bytes]
+) -> DataFrame:
+    """One row per block of whole texts: their ids, and their codes with END before each text.
+
+    Each of ``notes`` makes a further column from those codes.
+    """
 
     def encode(batches: Batches) -> Batches:
         for batch in batches:
@@ -357,9 +370,31 @@ def _encode(texts: DataFrame, lexicon: Lexicon, sizing: Sizing) -> DataFrame:
                 codes = lexicon.encode(_hashes(words.vocabulary))[words.tokens]
                 tokens = np.insert(codes, np.cumsum(words.lengths) - words.lengths, END)
                 ids = pa.ListArray.from_arrays([0, len(words.lengths)], batch["id"][span])
-                yield pa.record_batch({"id": ids, "tokens": [squeeze([tokens])]})
+                noted = {name: [note(tokens)] for name, note in notes.items()}
+                yield pa.record_batch({"id": ids, "tokens": [squeeze([tokens])], **noted})
+
+    binaries = ", ".join(f"{name} binary" for name in ("tokens", *notes))
+    return texts.mapInArrow(encode, f"id array<{texts.dtypes[0][1]}>, {binaries}")
+
+
+def _note_repeats(tokens: np.ndarray, order: int) -> bytes:
+    """Answers for the places whose n-gram also stands earlier in the block: copy that one's."""
+    ngrams, width, places = _ngrams(tokens, order), len(tokens).bit_length(), np.arange(len(tokens))
+    tagged = np.sort(reduce(_extend, ngrams, 0) << width | places)
+    by_key, is_new = tagged & ((1 << width) - 1), np.append(True, np.diff(tagged >> width) != 0)
+    firsts = np.empty_like(places)
+    firsts[by_key] = by_key[is_new][np.cumsum(is_new) - 1]
+
+    # Keys can collide, so the words decide.
+    later = np.flatnonzero(firsts != places)
+    later = later[(ngrams[:, later] == ngrams[:, firsts[later]]).all(axis=0)]
+    marks = np.broadcast_to(_AS_EARLIER, (2 * (order - 1), len(later)))
+    return seal([_mark_starts(later, tokens), firsts[later], *marks])
+
 
-    return texts.mapInArrow(encode, f"id array<{texts.dtypes[0][1]}>, tokens binary")
+def _mark_starts(places: np.ndarray, tokens: np.ndarray) -> np.ndarray:
+    """``places`` with a new lowest bit, which tells whether a text starts there."""
+    return 2 * places + (tokens[places] == END)
 
 
 def _find_busy(

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 from itertools import pairwise
 
 import numpy as np
@@ -42,14 +42,15 @@ class Route:
         """In a task: the parcels that start each row of ``columns`` towards its address."""
         return _wrap([addresses, *columns], self._shifts()[0])
 
-    def deliver(self, parcels: DataFrame, *, whole: bool) -> DataFrame:
+    def deliver(self, parcels: DataFrame, *direct: DataFrame, whole: bool) -> DataFrame:
         """Bring ``parcels`` to their addresses, grouped for :func:`receive`.
 
         With ``whole``, all the parcels of an address reach one task. Otherwise Spark shares a busy
-        address among several tasks.
+        address among several tasks. ``direct`` parcels, made by :func:`seal`, take no hops.
         """
         for shift in self._shifts()[1:]:
             parcels = _rebalanced(parcels).mapInArrow(partial(_forward, shift=shift), PARCELS)
+        parcels = reduce(DataFrame.unionByName, direct, parcels)
         if whole:
             task = (parcels["address"] % self.tasks).cast("int")
             return parcels.repartitionById(self.tasks, task).sortWithinPartitions("address")
@@ -64,6 +65,16 @@ def receive(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray
     return ((address, columns[1:]) for address, columns in _portions(batches))
 
 
+def seal(columns: Sequence[np.ndarray]) -> bytes:
+    """A parcel whose rows all go to one address, which need not be known yet."""
+    return squeeze([np.zeros_like(columns[0]), *columns])
+
+
+def unseal(parcel: bytes) -> np.ndarray:
+    """What :func:`seal` was given, with one column to a row."""
+    return expand(parcel)[1:]
+
+
 def squeeze(columns: Sequence[np.ndarray]) -> bytes:
     """Compress equally long columns of non-negative integers, one plane of bytes at a time."""
     header, frames, stream = [len(columns)], [], zstandard.ZstdCompressor(1).compressobj()

@@ -14,7 +14,7 @@ from clearwell.llm.elias_fano import elias_fano
 from clearwell.llm.ngram_model import Sizing, learn_ngrams
 from clearwell.llm.ngram_trie import PROBABILITIES, Smoothing, build_trie, open_trie, trie_writer
 from clearwell.llm.parcels import expand, squeeze
-from tests.events import events_of
+from tests.events import events_of, shuffled_bytes
 from tests.llm.corpora import ODD_ROWS, documents, odd_documents, prose
 
 SMOOTHING = Smoothing()
@@ -119,6 +119,20 @@ def test_thousands_of_shards_share_a_few_tasks_and_files(spark):
     assert np.array(scored)[:, 1:] == pytest.approx(expected)
 
 
+def test_a_block_asks_for_a_repeated_ngram_once(spark):
+    draw = random.Random(1)
+    varied = [prose(draw, 1000) for _ in range(60)]
+    model, moved = learn_ngrams(documents(spark, varied)), {}
+
+    for name, texts in {"varied": varied, "copied": varied[:2] * 30}.items():
+        with shuffled_bytes(spark) as moved[name]:
+            scored = sorted(model.score(documents(spark, texts, 1)).collect())
+        expected = np.array(list(expected_scores(varied, texts, 3)))
+        assert np.array(scored)[:, 1:] == pytest.approx(expected)
+
+    assert sum(moved["copied"]) < sum(moved["varied"]) / 10
+
+
 def test_odd_rows(spark):
     docs = odd_documents(spark)
     ids, texts, *_ = zip(*sorted(ODD_ROWS, key=lambda row: row[0] or 0), strict=True)
