@@ -81,7 +81,8 @@ def fit_censored_lognormal(
     fits = ordinary.groupBy("test").applyInArrow(censored.fit_normal, censored.FIT)
     if large is not None:
         spark = readings.sparkSession
-        tests = (summary.where(F.col("test").eqNullSafe(row.test)) for row in large.table.collect())
+        names = large.within(summary).select("test").distinct().collect()
+        tests = (summary.where(F.col("test").eqNullSafe(row.test)) for row in names)
         found = run_together(spark, [partial(_fit_across_tasks, rows) for rows in tests])
         fits = fits.union(small_table(spark, list(filter(None, found)), censored.FIT))
     return fits.selectExpr(

@@ -5,8 +5,9 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, StringType
 
 from clearwell.functions.literals import quoted
 from clearwell.settings import GROUP_ROWS
@@ -20,18 +21,27 @@ _DRAWS_PER_GROUP = 100
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The oversized groups of a table, with about ``row_count`` rows between them."""
+    """The oversized groups of a table, with about ``row_count`` rows between them.
+
+    ``table`` holds a hash in place of each text, so that long keys cannot swell it. A key that
+    shares a hot one's hash takes the same route with all its rows, which changes no result.
+    """
 
     table: DataFrame
     row_count: int
 
     def within(self, rows: DataFrame) -> DataFrame:
         """The ``rows`` that have a hot key."""
-        return join_nulls_equal(rows, F.broadcast(self.table), self.table.columns, "left_semi")
+        return self._route(rows, "left_semi")
 
     def outside(self, rows: DataFrame) -> DataFrame:
         """All other ``rows``."""
-        return join_nulls_equal(rows, F.broadcast(self.table), self.table.columns, "left_anti")
+        return self._route(rows, "left_anti")
+
+    def _route(self, rows: DataFrame, how: str) -> DataFrame:
+        aliases = {key: f"_hot_{key}" for key in self.table.columns}
+        same = [_listed(rows, key).eqNullSafe(F.col(quoted(name))) for key, name in aliases.items()]
+        return rows.join(F.broadcast(self.table.withColumnsRenamed(aliases)), same, how)
 
 
 def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys | None:
@@ -44,7 +54,7 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys | None:
     limit = GROUP_ROWS.of(spark)
     fraction = min(1.0, _DRAWS_PER_GROUP / limit)
     found = (
-        rows.select(*keys)
+        rows.select(*(_listed(rows, key).alias(key) for key in keys))
         .sample(fraction, seed=0)
         .groupBy(*keys)
         .agg(F.count("*").alias("_draws"))
@@ -65,3 +75,8 @@ def join_nulls_equal(rows: DataFrame, other: DataFrame, keys: Sequence[str], how
     condition = " AND ".join(f"{quoted(key)} <=> {quoted(alias)}" for key, alias in aliases.items())
     joined = rows.join(other.withColumnsRenamed(aliases), F.expr(condition), how)
     return joined.drop(*aliases.values())
+
+
+def _listed(rows: DataFrame, key: str) -> Column:
+    is_text = rows.schema[key].dataType in (StringType(), BinaryType())
+    return F.xxhash64(quoted(key)) if is_text else F.col(quoted(key))

@@ -49,10 +49,17 @@ def largest_share(rows):
 
 def test_hot_keys_are_found(rows, oversized):
     hot = find_hot_keys(rows, ["key"])
-    assert {row.key for row in hot.table.collect()} == {"hot", None}
+    assert {row.key for row in hot.within(rows).collect()} == {"hot", None}
     assert (hot.within(rows).count(), hot.outside(rows).count()) == (550, 10)
 
 
+def test_long_hot_keys_are_listed_in_a_few_bytes(spark, oversized):
+    rows = spark.range(100).selectExpr("repeat(string(least(id, 50)), 50000) AS key", "1 AS part")
+    hot = find_hot_keys(rows, ["key", "part"])
+    assert hot.table.toArrow().nbytes < 32
+    assert (hot.within(rows).count(), hot.outside(rows).count()) == (50, 50)
+
+
 def test_quantiles_are_exact(rows, skewed, any_size):
     fractions = {"least": 0.0, "p10": 0.1, "middle": 0.5, "p97": 0.97, "most": 1.0}
     found = exact_quantiles(rows, ["key"], "x", fractions, size=F.count("*")).collect()
