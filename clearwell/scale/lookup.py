@@ -26,22 +26,22 @@ class Lookup:
         size = measured(table)
         self.table = size.table
         self.row_count = size.row_count
-        self._keys = list(keys)
+        self.keys = list(keys)
         self._join = join_nulls_equal if nulls_equal else _join_plainly
-        self._fits = size.byte_count <= BROADCAST_BYTES.of(table.sparkSession)
+        self.is_broadcast = size.byte_count <= BROADCAST_BYTES.of(table.sparkSession)
 
     def join(self, rows: DataFrame, how: str = "inner", *, costly: bool = False) -> DataFrame:
         """Join ``rows`` to the table. ``how`` is inner, left, left_semi or left_anti.
 
         Without a broadcast, ``rows`` is read up to three times; ``costly`` has it stored first.
         """
-        join = partial(self._join, keys=self._keys, how=how)
-        if self._fits:
+        join = partial(self._join, keys=self.keys, how=how)
+        if self.is_broadcast:
             return join(rows, F.broadcast(self.table))
         rows = stored(rows) if costly else rows
         shuffled = self.table.hint("merge")
         # A stream cannot be sampled, but its trigger bounds the rows of any key in a batch.
-        hot = None if rows.isStreaming else find_hot_keys(rows, self._keys)
+        hot = None if rows.isStreaming else find_hot_keys(rows, self.keys)
         if hot is None:
             return join(rows, shuffled)
         spread = join(hot.within(rows), F.broadcast(hot.within(self.table)))
