@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clearwell.llm.frames import ROW_BITS, longs
+from clearwell.scale.lookup import Lookup
 from clearwell.scale.scratch import new_folder
 
 # Of this many keys to a bucket, one is all but certain to hash to each.
@@ -66,6 +67,15 @@ def pin(rows: DataFrame) -> PinnedRows:
     return PinnedRows(table, buckets, home)
 
 
+def look_up_in_place(rows: DataFrame, lookup: Lookup) -> DataFrame:
+    """A left join of ``rows`` to a ``lookup`` of any size, in which only their keys may move."""
+    if lookup.is_broadcast:
+        return lookup.join(rows, "left")
+    pinned = pin(rows)
+    findings = lookup.join(pinned.rows.select("number", *lookup.keys)).drop(*lookup.keys)
+    return pinned.with_findings(findings).drop("number", "home")
+
+
 def _bucket_key(spark: SparkSession, buckets: int) -> Column:
     """A key for each ``number``, such that the tasks that wrote them take the buckets in turn."""
     tried = spark.range(_KEYS_TRIED * buckets, numPartitions=1)

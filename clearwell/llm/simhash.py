@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from clearwell.functions.literals import quoted
 from clearwell.llm.frames import pack, text_of, union_all, unpack
 from clearwell.llm.linking import merge_roots, with_least_id
+from clearwell.llm.pinned import look_up_in_place
 from clearwell.llm.texts import as_bytes
 from clearwell.scale.lookup import Lookup
 from clearwell.scale.scratch import stored
@@ -83,7 +84,7 @@ def drop_near_copies(docs: DataFrame, *, id_column: str = "doc_id", **options) -
     """The rows that name their component in :func:`group_near_copies`, with all their columns.
 
     Of rows that share an id, at most one stays, and the same one in every run. Rows without an id
-    cannot be told apart, so they all stay.
+    cannot be told apart, so they all stay. No text is shuffled unless its id is shared.
     """
     groups = group_near_copies(docs, id_column=id_column, **options).toDF("id", "_", "first_id")
     exceptions = (
@@ -93,11 +94,11 @@ def drop_near_copies(docs: DataFrame, *, id_column: str = "doc_id", **options) -
         .drop("n")
     )
     verdicts = Lookup(exceptions, ["id"])
-    rows = pack(docs, id=F.col(quoted(id_column)))
-    kept = verdicts.join(rows, "left_anti")
+    judged = look_up_in_place(pack(docs, id=F.col(quoted(id_column))), verdicts)
+    kept = judged.where("stays IS NULL").drop("stays")
     if not verdicts.table.where("stays").isEmpty():
         chosen = F.max_by("row", F.xxhash64(F.col("row").cast("string"))).alias("row")
-        kept = kept.unionByName(verdicts.join(rows).where("stays").groupBy("id").agg(chosen))
+        kept = kept.unionByName(judged.where("stays").groupBy("id").agg(chosen))
     return unpack(kept)
 
 

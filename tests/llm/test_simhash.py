@@ -15,6 +15,7 @@ from clearwell.llm.simhash import (
 )
 from clearwell.settings import configured
 from clearwell.sources.tables import small_table
+from tests.events import shuffled_bytes
 from tests.llm.corpora import LONG_TEXT, documents, least_reachable, odd_documents, prose, tally
 
 ALL_BITS = (1 << 64) - 1
@@ -73,7 +74,16 @@ def test_edited_copies_form_groups(spark):
     assert 5 <= len(set(expected)) < 15
 
 
-def test_odd_rows(spark):
+def test_texts_are_not_shuffled_even_without_broadcasts(spark, oversized):
+    draw = random.Random(0)
+    texts = [draw.randbytes(1500).hex(" ", 10) for _ in range(900)]
+    with shuffled_bytes(spark) as moved:
+        kept = drop_near_copies(documents(spark, texts + texts[:100])).collect()
+    assert {row.doc_id: row.text for row in kept} == dict(enumerate(texts))
+    assert sum(moved) < 1000 * 3000 / 5
+
+
+def test_odd_rows(spark, any_size):
     docs = odd_documents(spark)
 
     groups, kept = group_near_copies(docs), drop_near_copies(docs)
