@@ -54,6 +54,7 @@ END = 0
 MAX_TABLE_ROWS = 1 << 20
 
 _HASH_BITS = 61
+_SLOTS_PER_KEY = 16
 _SCORES = "block long, n_tokens array<long>, n_known array<long>, "
 _SCORES += "base_score array<double>, score array<double>"
 
@@ -82,9 +83,11 @@ class Lexicon(NamedTuple):
 
     def encode(self, hashes: np.ndarray) -> np.ndarray:
         """The code of each word."""
-        found, places = _find(self.hashes, hashes)
+        # In order, each search of the large table finds its way still in the processor's cache.
+        in_order = np.argsort(hashes)
+        found, places = _find(self.hashes, hashes[in_order])
         codes = hashes.copy()
-        codes[found] = self.codes[places]
+        codes[in_order[found]] = self.codes[places]
         return codes
 
 
@@ -171,9 +174,13 @@ class Shards:
         return _in_turn(self._score_block, groupby(receive(batches), itemgetter(0)))
 
     def _count_block(self, tokens: np.ndarray) -> pa.RecordBatch:
-        columns = _totals([*_ngrams(tokens, self.order), np.ones_like(tokens)])
-        keys, _ = self.busy.follow(columns[:-1])
-        return self.route.send(keys % self.route.destinations, columns)
+        ngrams = _ngrams(tokens, self.order)
+        repeats, originals = _find_repeats(ngrams)
+        firsts = np.delete(np.arange(len(tokens)), repeats)
+        counts = np.bincount(originals, minlength=len(tokens))[firsts] + 1
+        ngrams = ngrams.take(firsts, axis=1)
+        keys, _ = self.busy.follow(ngrams)
+        return self.route.send(keys % self.route.destinations, [*ngrams, counts])
 
     def _build_shard(
         self, save: Callable[[int, Trie], None], shard: int, portions: Portions
@@ -379,17 +386,25 @@ def _encode(
 
 def _note_repeats(tokens: np.ndarray, order: int) -> bytes:
     """Answers for the places whose n-gram also stands earlier in the block: copy that one's."""
-    ngrams, width, places = _ngrams(tokens, order), len(tokens).bit_length(), np.arange(len(tokens))
-    tagged = np.sort(reduce(_extend, ngrams, 0) << width | places)
-    by_key, is_new = tagged & ((1 << width) - 1), np.append(True, np.diff(tagged >> width) != 0)
-    firsts = np.empty_like(places)
-    firsts[by_key] = by_key[is_new][np.cumsum(is_new) - 1]
+    repeats, originals = _find_repeats(_ngrams(tokens, order))
+    marks = np.broadcast_to(_AS_EARLIER, (2 * (order - 1), len(repeats)))
+    return seal([_mark_starts(repeats, tokens), originals, *marks])
+
 
-    # Keys can collide, so the words decide.
-    later = np.flatnonzero(firsts != places)
-    later = later[(ngrams[:, later] == ngrams[:, firsts[later]]).all(axis=0)]
-    marks = np.broadcast_to(_AS_EARLIER, (2 * (order - 1), len(later)))
-    return seal([_mark_starts(later, tokens), firsts[later], *marks])
+def _find_repeats(ngrams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The rising places whose n-gram stands earlier too, and the first place of each one's.
+
+    Keys propose and the words decide, so a collision can only leave a repeat unnoticed.
+    """
+    width = ngrams.shape[1].bit_length()
+    tagged = reduce(_extend, ngrams, 0) << width | np.arange(ngrams.shape[1])
+    tagged.sort()
+    later = np.flatnonzero(np.diff(tagged >> width) == 0) + 1
+    first = np.maximum.accumulate(np.where(np.diff(later, prepend=-1) > 1, later - 1, 0))
+    pairs = tagged[np.stack([later, first])] & ((1 << width) - 1)
+    repeats, originals = pairs[:, np.argsort(pairs[0])]
+    equal = (ngrams.take(repeats, axis=1) == ngrams.take(originals, axis=1)).all(axis=0)
+    return repeats[equal], originals[equal]
 
 
 def _mark_starts(places: np.ndarray, tokens: np.ndarray) -> np.ndarray:
@@ -476,7 +491,17 @@ def _extend(keys: np.ndarray | int, words: np.ndarray) -> np.ndarray:
 
 def _find(table: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The positions of those ``values`` that the sorted ``table`` holds, and theirs in it."""
-    places = np.searchsorted(table, values)
-    found = np.flatnonzero(places < len(table))
-    found = found[table[places[found]] == values[found]]
+    if not len(table):
+        return np.empty(0, np.int64), np.empty(0, np.int64)
+    slots = 1 << (_SLOTS_PER_KEY * len(table)).bit_length()
+    if slots > len(values):
+        places = np.searchsorted(table[:-1], values)
+    else:
+        # The keys are hashes, so their low bits tell nearly all of them apart without a search.
+        taken, only_key = table & (slots - 1), np.zeros(slots, np.int64)
+        only_key[taken] = np.where(np.bincount(taken)[taken] == 1, np.arange(len(table)), -1)
+        places = only_key[values & (slots - 1)]
+        unsure = np.flatnonzero(places < 0)
+        places[unsure] = np.searchsorted(table[:-1], values[unsure])
+    found = np.flatnonzero(table[places] == values)
     return found, places[found]
