@@ -107,9 +107,12 @@ class MaintainedDataset:
         """The rows of the dataset, now or at an earlier version."""
         return self._dataset.read(as_of)
 
-    def publish(self, output_dir: str) -> None:
-        """Write the current rows as plain Parquet and CSV, where and as a build would."""
-        write_dataset(self.read(), OutputLayout(output_dir, self._options.mode))
+    def publish(self, output_dir: str, csv_compression: str | None = None) -> None:
+        """Write the current rows as plain Parquet and CSV, where and as a build would.
+
+        ``csv_compression`` names a codec for the CSV files, such as ``gzip``.
+        """
+        write_dataset(self.read(), OutputLayout(output_dir, self._options.mode), csv_compression)
 
     def merge_late(self, late: DataFrame) -> None:
         """Add the messages of a late feed that are not known yet.
@@ -187,13 +190,16 @@ class MaintainedDataset:
             by_id = self._bucket(F.xxhash64("record_id"))
             self._index.create(0, self._ledger.read().select("record_id", "key_hash", by_id))
 
+        def fill_dataset() -> None:
+            self._dataset.create(0, dataset_columns(final_rows(records, options, by_sample=True)))
+
         with scratch_scope():
             run_together(
                 self._spark,
                 [
                     fill_ledger,
                     lambda: self._counts.create(0, count_raw_tests(records, options.rules)),
-                    lambda: self._dataset.create(0, dataset_columns(final_rows(records, options))),
+                    fill_dataset,
                 ],
             )
 

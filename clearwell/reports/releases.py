@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clearwell.functions.numbers import agree
-from clearwell.schema import RESULT_KEY
+from clearwell.scale.scratch import measured
+from clearwell.scale.sieve import Sieve
+from clearwell.scale.tasks import gathered
+from clearwell.schema import RESULT_KEY, SAMPLE, SERIES
 
 COMPARED_COLUMNS = ("result", "unit", "source_year", "outlier_flag", "latitude", "longitude")
 
@@ -15,14 +20,11 @@ def release_differences(old: DataFrame, new: DataFrame) -> DataFrame:
     """One row for each result that was ``added``, ``removed`` or ``changed``.
 
     Results are matched by site, sample type, time and test, nulls being equal. A release has each
-    of these keys once, so the join has no skew. Rounding noise is not a change, and a column that
-    only one release has is not compared.
+    of these keys once, so no sample has more rows than there are tests. Rounding noise is not a
+    change, and a column that only one release has is not compared.
     """
     types = dict(old.dtypes)
     compared = [name for name in COMPARED_COLUMNS if name in types and name in new.columns]
-    before = old.select(*RESULT_KEY, F.struct(*compared).alias("old")).alias("before")
-    after = new.select(*RESULT_KEY, F.struct(*compared).alias("new")).alias("after")
-    same_key = " AND ".join(f"before.{name} <=> after.{name}" for name in RESULT_KEY)
 
     disagreeing = []
     for name in compared:
@@ -32,12 +34,55 @@ def release_differences(old: DataFrame, new: DataFrame) -> DataFrame:
     change = F.when(F.isnull("old"), "added").when(F.isnull("new"), "removed").otherwise("changed")
     shown = ("old.result", "old.unit", "new.result", "new.unit")
     return (
-        before.join(after, F.expr(same_key), "full")
+        _paired(old, new, compared)
         .select(
-            *(F.coalesce(f"before.{name}", f"after.{name}").alias(name) for name in RESULT_KEY),
+            *RESULT_KEY,
             change.alias("change"),
             F.when(change == "changed", F.concat_ws(", ", *disagreeing)).alias("changed_columns"),
             *(F.col(name).alias(name.replace(".", "_")) for name in shown),
         )
         .where("changed_columns IS DISTINCT FROM ''")
     )
+
+
+def _paired(old: DataFrame, new: DataFrame, compared: Sequence[str]) -> DataFrame:
+    """The full outer join of the samples that differ, with values in ``old`` and ``new``.
+
+    A join would scatter the results of a sample. Moved together, they share their site, time and
+    position, which the shuffle's compression then stores once.
+    """
+    before, after = (
+        rows.select(*RESULT_KEY, *compared, F.lit(is_new).alias("is_new"))
+        for rows, is_new in ((old, False), (new, True))
+    )
+    both = gathered(_unsettled(before.unionByName(after)), SAMPLE, old.count() + new.count())
+    same_key = Window.partitionBy("sampled_at", *SERIES)
+    is_new, values = F.col("is_new"), F.struct(*compared)
+    matched = both.select(
+        *RESULT_KEY,
+        F.when(is_new, values).alias("new"),
+        F.collect_list(F.when(~is_new, values)).over(same_key).alias("earlier"),
+        F.max(is_new).over(same_key).alias("remains"),
+    )
+    return matched.where("new IS NOT NULL OR NOT remains").select(
+        *RESULT_KEY, F.explode_outer("earlier").alias("old"), "new"
+    )
+
+
+def _unsettled(both: DataFrame) -> DataFrame:
+    """The rows of both releases, without most samples that are identical in the two.
+
+    The 64-bit checksums of such a sample's old and new rows cancel. They are summed in halves,
+    which cannot overflow.
+    """
+    names = both.drop("is_new").columns
+    # A hash skips nulls, so it has to be told where they are.
+    checksum = F.xxhash64(*names, *map(F.isnull, names))
+    sign = F.expr("if(is_new, 1, -1)")
+    rows = both.withColumn("sample", F.xxhash64(*SAMPLE))
+    balances = rows.groupBy("sample").agg(
+        F.sum(sign * F.shiftrightunsigned(checksum, 32)).alias("high"),
+        F.sum(sign * checksum.bitwiseAND(0xFFFFFFFF)).alias("low"),
+    )
+    differing = measured(balances.where("high != 0 OR low != 0").select("sample"))
+    return Sieve(differing.table, ["sample"], differing.row_count).within(rows).drop("sample")
