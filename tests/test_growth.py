@@ -134,3 +134,13 @@ def test_compared_releases_keep_whole_gzipped_csv_copies(spark, tmp_path):
     for release in (str(tmp_path / "old_release"), str(tmp_path / "new_release")):
         assert {path.suffix for path in Path(release).glob("*.csv/part-*")} == {".gz"}
         assert_same(read_dataset(spark, release, file_format="csv"), read_dataset(spark, release))
+
+
+def test_a_build_sorts_small_splits_and_leaves_the_session_alone(spark, tables, tmp_path):
+    with configured(spark, FEW_CORES), events_of(spark) as events:
+        settings, raw = spark.conf.getAll, read_measurements(spark, tables)
+        build_from_table(raw, str(tmp_path), DATASET_ONLY)
+        assert spark.conf.getAll == settings and raw.sparkSession is spark
+
+    assert most_rows_held(events) <= ROWS / 4
+    assert_same(raw, spark.read.parquet(f"{tables}/measurements.parquet"))
