@@ -21,7 +21,8 @@ from clearwell.rules import DEFAULT_RULES, Rules
 from clearwell.scale.concurrent import run_together
 from clearwell.scale.lookup import Lookup
 from clearwell.scale.scratch import measured, scratch_scope, stored
-from clearwell.schema import MEASURED_FIELDS, RESULT_KEY, SOURCE_ORDER
+from clearwell.scale.sieve import Sieve
+from clearwell.schema import MEASURED_FIELDS, RESULT_KEY, SAMPLE
 from clearwell.settings import GROUP_ROWS
 from clearwell.sinks.dataset import write_dataset
 from clearwell.sinks.keyed_table import KeyedTable
@@ -29,10 +30,17 @@ from clearwell.sinks.layout import OutputLayout
 
 _OPTIONS_FILE = "options.json"
 _SAVED_OPTIONS = ("mode", "min_test_count", "flag_outliers")
+_RECORD_KEY = ["is_late", "record_id"]
 
 # The fewest and the most buckets of a ledger. The most also bounds every list in a scan's filter.
 _MIN_BUCKETS, _MAX_BUCKETS = 8, 1 << 16
 
+# The lowest bits of a key's hash come from its test, and the others from its sample.
+_TEST_BITS = 16
+
+# Records whose ids differ only in so many of the lowest bits share a bucket of the index.
+_RUN_BITS = 6
+
 _UNREVISED = (
     "false AS is_withdrawn",
     "CAST(NULL AS TIMESTAMP_NTZ) AS revised_at",
@@ -48,20 +56,23 @@ class MaintainedDataset:
     test that becomes frequent brings its earlier rows along. An update cleans again only the
     records that share a result key with a changed one, and writes only those keys.
 
-    The ledger is cut into buckets by result key, and an index, in buckets by id, tells where each
-    record is. An update reads only the buckets that it touches.
+    The ledger is cut into buckets by sample, whose records compress well together, and an index, in
+    buckets by id, tells where each record is. An update reads only the buckets that it touches.
 
     An update writes the dataset last, and the dataset's version is the one that counts. An update
     that stops before then has no effect, and one that is repeated finds nothing to do.
     """
 
-    def __init__(self, spark: SparkSession, path: str, options: BuildOptions, buckets: int) -> None:
+    def __init__(
+        self, spark: SparkSession, path: str, options: BuildOptions, buckets: int, by_sample: bool
+    ) -> None:
         """Use :meth:`create` or :meth:`open`."""
         self._spark = spark
         self._options = options
         self._buckets = buckets
+        self._by_sample = by_sample
         bucketed = partial(KeyedTable, spark, partition_by="bucket")
-        self._ledger = bucketed(join_path(path, "ledger"), ["is_late", "record_id"])
+        self._ledger = bucketed(join_path(path, "ledger"), _RECORD_KEY)
         self._index = bucketed(join_path(path, "record_index"), ["record_id"])
         self._counts = KeyedTable(spark, join_path(path, "test_counts"), ["test"])
         self._dataset = KeyedTable(spark, join_path(path, "dataset"), RESULT_KEY)
@@ -79,11 +90,11 @@ class MaintainedDataset:
             raise FileExistsError(f"There is already a dataset at {path}")
         needed = raw.count() // GROUP_ROWS.of(raw.sparkSession)
         buckets = min(max(needed, _MIN_BUCKETS), _MAX_BUCKETS)
-        dataset = cls(raw.sparkSession, path, options, buckets)
+        dataset = cls(raw.sparkSession, path, options, buckets, by_sample=True)
         dataset._fill(raw)
         # Written last, so that a creation which stopped midway can simply be run again.
         saved = {name: getattr(options, name) for name in _SAVED_OPTIONS}
-        files.write_text(options_file, json.dumps({**saved, "buckets": buckets}))
+        files.write_text(options_file, json.dumps({**saved, "buckets": buckets, "by_sample": True}))
         return dataset
 
     @classmethod
@@ -96,7 +107,9 @@ class MaintainedDataset:
             raise FileNotFoundError(f"There is no dataset at {path}")
         saved = json.loads(files.read_text(options_file))
         buckets = saved.pop("buckets")
-        return cls(spark, path, BuildOptions(**saved, rules=rules), buckets)
+        # A store that does not say otherwise has its buckets by whole keys and by single ids.
+        by_sample = saved.pop("by_sample", False)
+        return cls(spark, path, BuildOptions(**saved, rules=rules), buckets, by_sample)
 
     @property
     def version(self) -> int:
@@ -124,8 +137,8 @@ class MaintainedDataset:
         messages = late.selectExpr(*origin, *MEASURED_FIELDS, *_UNREVISED)
         with scratch_scope():
             arrived = stored(self._with_key_hash(messages.dropDuplicates(["record_id"])))
-            known = self._with_keys_of(arrived, self.version).where("is_late").select("record_id")
-            fresh = arrived.join(known, "record_id", "left_anti")
+            known = self._with_keys_of(arrived, self.version, "is_late").select("record_id")
+            fresh = Lookup(known, ["record_id"]).join(arrived, "left_anti")
             self._update(fresh.withColumn("count_change", F.lit(1)))
 
     def apply_revisions(self, revisions: DataFrame) -> None:
@@ -142,9 +155,9 @@ class MaintainedDataset:
         is_newer = "(new.revised_at, new.revision_id) > (revised_at, revision_id)"
         with scratch_scope():
             news = Lookup(news, ["record_id"])
-            wanted = self._in_buckets_of(news.table, F.xxhash64("record_id"))
-            located = stored(news.join(self._index.read().where(wanted), "left_semi"))
-            originals = self._with_keys_of(located, self.version).where("NOT is_late")
+            wanted = self._in_buckets_of(news.table, self._index_bucket())
+            located = stored(_matching(self._index.read().where(wanted), news))
+            originals = self._with_keys_of(located, self.version, "NOT is_late")
             changed = (
                 news.join(originals, costly=True)
                 .where(f"revised_at IS NULL OR {is_newer}")
@@ -163,31 +176,44 @@ class MaintainedDataset:
     def _with_key_hash(self, records: DataFrame) -> DataFrame:
         """Add a hash of the result key. A collision only makes an update redo one more key."""
         assessed = assess_rows(records, rules=self._options.rules)
-        hashed = assessed.select(*records.columns, F.xxhash64(*RESULT_KEY).alias("key_hash"))
-        return hashed.withColumn("bucket", self._bucket(F.col("key_hash")))
+        of_test = F.shiftrightunsigned(F.xxhash64("test"), 64 - _TEST_BITS)
+        in_parts = F.shiftleft(F.xxhash64(*SAMPLE), _TEST_BITS).bitwiseOR(of_test)
+        key_hash = in_parts if self._by_sample else F.xxhash64(*RESULT_KEY)
+        hashed = assessed.select(*records.columns, key_hash.alias("key_hash"))
+        return hashed.withColumn("bucket", self._ledger_bucket())
+
+    def _ledger_bucket(self) -> Column:
+        return self._bucket(F.shiftright("key_hash", _TEST_BITS if self._by_sample else 0))
+
+    def _index_bucket(self) -> Column:
+        run = F.shiftright("record_id", _RUN_BITS if self._by_sample else 0)
+        return self._bucket(F.xxhash64(run))
 
     def _bucket(self, hashed: Column) -> Column:
         return F.pmod(hashed, F.lit(self._buckets)).cast("int").alias("bucket")
 
-    def _in_buckets_of(self, rows: DataFrame, hashed: Column) -> Column:
+    def _in_buckets_of(self, rows: DataFrame, bucket: Column) -> Column:
         """A filter that lets a scan skip the buckets that none of ``rows`` falls into."""
-        touched = rows.select(self._bucket(hashed)).distinct().collect()
+        touched = rows.select(bucket).distinct().collect()
         return one_of("bucket", [row.bucket for row in touched])
 
-    def _with_keys_of(self, rows: DataFrame, version: int) -> DataFrame:
-        """The records of the ledger that share their ``key_hash`` with one of ``rows``."""
+    def _with_keys_of(self, rows: DataFrame, version: int, condition: str = "true") -> DataFrame:
+        """The ledger's records that meet ``condition`` and share a ``key_hash`` with ``rows``."""
         keys = Lookup(rows.select("key_hash").distinct(), ["key_hash"])
-        wanted = self._in_buckets_of(keys.table, F.col("key_hash"))
-        return self._ledger.read(version, lambda part: keys.join(part.where(wanted), "left_semi"))
+        wanted = self._in_buckets_of(keys.table, self._ledger_bucket()) & F.expr(condition)
+        return self._ledger.read(version, lambda part: _matching(part.where(wanted), keys))
 
     def _fill(self, raw: DataFrame) -> None:
         options = self._options
         origin = ("false AS is_late", "CAST(NULL AS TIMESTAMP_NTZ) AS received_at")
-        records = raw.selectExpr(*SOURCE_ORDER, *origin, *MEASURED_FIELDS, *_UNREVISED)
+        # With the fields that a sample's records share side by side, their shuffle is smaller.
+        own = ("test_definition", "unit_label", "result_text")
+        shared = (name for name in MEASURED_FIELDS if name not in own)
+        records = raw.selectExpr("record_id", "file_year", *origin, *_UNREVISED, *shared, *own)
 
         def fill_ledger() -> None:
             self._ledger.create(0, self._with_key_hash(records))
-            by_id = self._bucket(F.xxhash64("record_id"))
+            by_id = self._index_bucket()
             self._index.create(0, self._ledger.read().select("record_id", "key_hash", by_id))
 
         def fill_dataset() -> None:
@@ -209,14 +235,17 @@ class MaintainedDataset:
         changed = measured(changes)
         if changed.row_count == 0:
             return
+        states = changed.table.drop("count_change")
         run_together(
             self._spark,
             [
-                lambda: self._ledger.merge(version, changed.table.drop("count_change")),
+                lambda: self._ledger.merge(version, states),
                 lambda: self._counts.merge(version, self._new_counts(version, changed.table)),
             ],
         )
-        records = self._with_keys_of(self._touched_keys(version, changed.table), version)
+        # The changed records are at hand, so only those that share their keys are looked up.
+        earlier = self._with_keys_of(self._touched_keys(version, changed.table), version - 1)
+        records = earlier.join(states, _RECORD_KEY, "left_anti").unionByName(states)
         self._dataset.merge(version, self._winners(version, records), F.isnull("result"))
         for table in self._tables():
             table.compact()
@@ -253,6 +282,14 @@ class MaintainedDataset:
         return dataset_columns(with_wgs84(drop_copies(assessed, options, order)))
 
 
+def _matching(rows: DataFrame, keys: Lookup) -> DataFrame:
+    """The ``rows`` that have one of ``keys``. Few others are shuffled, even if keys are many."""
+    same_types = rows.select(*keys.keys).dtypes == keys.table.select(*keys.keys).dtypes
+    if same_types and not keys.is_broadcast:
+        rows = Sieve(keys.table, keys.keys, keys.row_count).within(rows)
+    return keys.join(rows, "left_semi")
+
+
 def _of_tests(records: DataFrame, tests: Lookup) -> DataFrame:
     if tests.row_count > _MAX_BUCKETS:
         return tests.join(records, "left_semi")

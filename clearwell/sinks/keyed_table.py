@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from clearwell.files import Files, escape_glob, join_path
 from clearwell.operators.dedup import keep_first
 from clearwell.scale.hot_keys import join_nulls_equal
+from clearwell.scale.tasks import in_small_tasks
 
 _COMMITTED = "_COMMITTED"
 _SCHEMA = "_SCHEMA"
@@ -162,7 +163,8 @@ class KeyedTable:
     def _save(self, part: _Part, rows: DataFrame, partition_by: str | None = None) -> None:
         folder, writer = self._folder(part), rows.write
         if partition_by:
-            writer = rows.hint("rebalance", partition_by).write.partitionBy(partition_by)
+            balanced = in_small_tasks(rows).hint("rebalance", partition_by)
+            writer = balanced.write.partitionBy(partition_by)
         writer.mode("overwrite").parquet(folder, compression="zstd")
         self._files.write_text(join_path(folder, _SCHEMA), rows.schema.toNullable().toDDL())
         self._files.write_text(join_path(folder, _COMMITTED), "")

@@ -144,3 +144,24 @@ def test_a_build_sorts_small_splits_and_leaves_the_session_alone(spark, tables,
 
     assert most_rows_held(events) <= ROWS / 4
     assert_same(raw, spark.read.parquet(f"{tables}/measurements.parquet"))
+
+
+def test_revisions_too_many_to_broadcast_do_not_move_the_ledger(spark, tables, tmp_path):
+    dataset = MaintainedDataset.create(read_measurements(spark, tables), str(tmp_path))
+    with configured(spark, NO_BROADCAST), events_of(spark) as events:
+        dataset.apply_revisions(withdrawals(spark, range(0, ROWS, 40)))
+
+    assert dataset.read().count() == ROWS - ROWS // 40
+    assert shuffled_rows(events) < ROWS
+
+
+def test_a_store_with_buckets_by_whole_keys_still_takes_updates(spark, tmp_path):
+    raw = raw_frame(spark, {}, {"result_text": "6"})
+    MaintainedDataset(spark, str(tmp_path), BARE, 8, by_sample=False)._fill(raw)
+    (tmp_path / "options.json").write_text(json.dumps({"min_test_count": 0, "buckets": 8}))
+
+    dataset = MaintainedDataset.open(spark, str(tmp_path))
+    dataset.merge_late(late_frame(spark, {"result_text": "7"}))
+    dataset.apply_revisions(withdrawals(spark, [0]))
+
+    assert [row.result for as_of in (1, 2) for row in dataset.read(as_of).collect()] == [5, 6]
