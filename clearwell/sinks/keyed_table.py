@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import itertools
 from collections.abc import Callable, Sequence
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,7 +13,9 @@ from pyspark.sql import functions as F
 from clearwell.files import Files, escape_glob, join_path
 from clearwell.operators.dedup import keep_first
 from clearwell.scale.hot_keys import join_nulls_equal
+from clearwell.scale.sieve import Sieve
 from clearwell.scale.tasks import in_small_tasks
+from clearwell.settings import BROADCAST_BYTES
 
 _COMMITTED = "_COMMITTED"
 _SCHEMA = "_SCHEMA"
@@ -23,6 +26,9 @@ _CHANGES = "changes"
 # A snapshot is rewritten only once the changes since have reached this share of its size.
 _SNAPSHOT_SHARE = 0.25
 
+# Rows take about this many times as much room in memory as in their files.
+_EXPANSION = 16
+
 
 class _Part(NamedTuple):
     """A folder that holds the versions from ``first`` to ``last``."""
@@ -67,7 +73,7 @@ class KeyedTable:
             return None
 
     def read(
-        self, as_of: int | None = None, narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows
+        self, as_of: int | None = None, narrow: Callable[[DataFrame], DataFrame] | None = None
     ) -> DataFrame:
         """The rows at version ``as_of``, by default the latest.
 
@@ -75,11 +81,19 @@ class KeyedTable:
         It may look only at columns that never change for a key.
         """
         base, *pending = self._plan(as_of)
-        snapshot = narrow(self._load([base]))
+        load = self._load if narrow is None else lambda parts: narrow(self._load(parts))
+        snapshot = load([base])
         if not pending:
             return snapshot
-        changes = narrow(self._load(pending))
-        untouched = join_nulls_equal(snapshot, changes.select(*self._keys), self._keys, "left_anti")
+        changes = load(pending)
+        keys = changes.select(*self._keys)
+        unchanged = partial(join_nulls_equal, other=keys, keys=self._keys, how="left_anti")
+        same_types = keys.dtypes == snapshot.select(*self._keys).dtypes
+        if narrow is None and same_types and self._is_worth_sifting(base, pending):
+            sieve = Sieve(keys, self._keys, keys.count())
+            untouched = sieve.outside(snapshot).unionByName(unchanged(sieve.within(snapshot)))
+        else:
+            untouched = unchanged(snapshot)
         if len(pending) > 1:
             changes = self._newest(changes)
         return untouched.unionByName(changes.where("NOT _deleted").drop("_version", "_deleted"))
@@ -133,6 +147,12 @@ class KeyedTable:
         parts = itertools.chain(*map(self._parts, (_SNAPSHOTS, _MERGED, _CHANGES)))
         return [self._folder(p) for p in parts if p not in needed and p.last <= needed[-1].last]
 
+    def _is_worth_sifting(self, base: _Part, pending: Sequence[_Part]) -> bool:
+        """Whether the changes are too large to broadcast, and yet smaller than the snapshot."""
+        changed = sum(self._files.size(self._folder(part)) for part in pending)
+        least = BROADCAST_BYTES.of(self._spark) // _EXPANSION
+        return least < changed < self._files.size(self._folder(base))
+
     def _newest(self, changes: DataFrame) -> DataFrame:
         return keep_first(changes, self._keys, [F.desc("_version")])
 

@@ -165,3 +165,18 @@ def test_a_store_with_buckets_by_whole_keys_still_takes_updates(spark, tmp_path)
     dataset.apply_revisions(withdrawals(spark, [0]))
 
     assert [row.result for as_of in (1, 2) for row in dataset.read(as_of).collect()] == [5, 6]
+
+
+def test_changes_too_many_to_broadcast_do_not_move_the_snapshot(spark, tmp_path):
+    rows = spark.range(ROWS, numPartitions=2).selectExpr("nullif(id, 0) AS key", "hash(id) AS x")
+    is_changed = F.expr("key IS NULL OR key % 40 = 0")
+    expected = rows.withColumn("x", F.when(is_changed, 0).otherwise(F.col("x")))
+    table = KeyedTable(spark, str(tmp_path), ["key"])
+    table.create(0, rows.where("key IS DISTINCT FROM 80"))
+    table.merge(1, expected.where(is_changed), F.expr("key <=> 40"))
+
+    with configured(spark, NO_BROADCAST), events_of(spark) as events:
+        found = table.read().toArrow()
+
+    assert_same(found, expected.where("key IS DISTINCT FROM 40"))
+    assert shuffled_rows(events) < ROWS / 4
