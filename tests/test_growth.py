@@ -180,3 +180,10 @@ def test_changes_too_many_to_broadcast_do_not_move_the_snapshot(spark, tmp_path)
 
     assert_same(found, expected.where("key IS DISTINCT FROM 40"))
     assert shuffled_rows(events) < ROWS / 4
+
+
+def test_copies_are_dropped_in_small_splits(spark, tables):
+    with configured(spark, FEW_CORES), events_of(spark) as events:
+        assert QUERIES["dedup_keep_first"](spark, tables).toArrow().num_rows == ROWS
+
+    assert most_rows_held(events) <= ROWS / 4
