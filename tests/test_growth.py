@@ -187,3 +187,13 @@ def test_copies_are_dropped_in_small_splits(spark, tables):
         assert QUERIES["dedup_keep_first"](spark, tables).toArrow().num_rows == ROWS
 
     assert most_rows_held(events) <= ROWS / 4
+
+
+def test_csv_files_are_small_enough_to_be_read_whole(spark, tables, tmp_path):
+    with configured(spark, {GROUP_ROWS.key: 500}):
+        found = QUERIES["build_electrochemistry_dataset"](spark, tables, str(tmp_path))
+
+    parts = [path.read_text().splitlines() for path in tmp_path.glob("*.csv/part-*")]
+    assert max(map(len, parts)) == 501
+    assert all(lines[0].startswith("Sampling Point,") for lines in parts)
+    assert_same(found, read_dataset(spark, str(tmp_path), "electrochemistry"))
