@@ -39,7 +39,8 @@ def sample_matrix(
         F.expr(f"max(value) FILTER (WHERE column = {index}) AS `{column_name(test)}`")
         for index, test in enumerate(tests, start=1)
     )
-    return cells.groupBy(*SAMPLE).agg(*columns)
+    # A sample's cells lie scattered, so grouping before the shuffle would make a wide row of each.
+    return cells.repartition(*SAMPLE).groupBy(*SAMPLE).agg(*columns)
 
 
 def correlate_tests(

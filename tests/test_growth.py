@@ -197,3 +197,15 @@ def test_csv_files_are_small_enough_to_be_read_whole(spark, tables, tmp_path):
     assert max(map(len, parts)) == 501
     assert all(lines[0].startswith("Sampling Point,") for lines in parts)
     assert_same(found, read_dataset(spark, str(tmp_path), "electrochemistry"))
+
+
+def test_scattered_cells_are_not_widened_before_the_shuffle(spark):
+    cells = stored(readings(spark).drop("id", "unit").repartition(50, "test"))
+    with configured(spark, {"spark.sql.files.openCostInBytes": 1 << 30}):
+        with shuffled_bytes(spark) as narrow:
+            cells.repartition("site").toArrow()
+        with shuffled_bytes(spark) as moved:
+            matrix = sample_matrix(cells).toPandas()
+
+    assert matrix.iloc[:, 3:].count(axis=1).tolist() == [10] * (ROWS // 10)
+    assert sum(moved) < 1.05 * sum(narrow)
