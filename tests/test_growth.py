@@ -209,3 +209,11 @@ def test_scattered_cells_are_not_widened_before_the_shuffle(spark):
 
     assert matrix.iloc[:, 3:].count(axis=1).tolist() == [10] * (ROWS // 10)
     assert sum(moved) < 1.05 * sum(narrow)
+
+
+def test_readings_are_chosen_in_small_splits(spark, tables):
+    with configured(spark, FEW_CORES), events_of(spark) as events:
+        found = QUERIES["analysis_readings"](spark, tables)
+
+    assert most_rows_held(events) <= ROWS / 4
+    assert found.count() == ROWS
