@@ -13,6 +13,7 @@ from clearwell.rules import DEFAULT_RULES, Rules
 from clearwell.scale.groups import Groups, per_group
 from clearwell.scale.lookup import Lookup
 from clearwell.scale.scratch import stored
+from clearwell.scale.tasks import in_session, in_small_tasks
 from clearwell.schema import GRID_FIELDS, RAW_FIELDS
 
 
@@ -29,7 +30,7 @@ def profile_fields(raw: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     unreadable = F.when(
         one_of("column_name", ["result_text", *GRID_FIELDS]), parse_number(value).isNull()
     ).when(one_of("column_name", ["sample_time"]), parse_wall_clock(value).isNull())
-    return (
+    profile = (
         values.withColumn("unreadable", value.isNotNull() & unreadable)
         .groupBy("file_year", "column_name")
         .agg(
@@ -40,6 +41,8 @@ def profile_fields(raw: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
             F.expr("sum(if(unreadable, rows, 0))").alias("unparsable_count"),
         )
     )
+    # Addresses are nearly all distinct, yet so alike that a task of the usual size gets millions.
+    return in_session(stored(in_small_tasks(profile)), raw.sparkSession)
 
 
 def spelling_variants(counts: DataFrame) -> DataFrame:

@@ -217,3 +217,14 @@ def test_readings_are_chosen_in_small_splits(spark, tables):
 
     assert most_rows_held(events) <= ROWS / 4
     assert found.count() == ROWS
+
+
+def test_a_profile_counts_distinct_values_in_small_tasks(spark, tables):
+    with configured(spark, FEW_CORES), events_of(spark) as events:
+        profile = profile_fields(read_measurements(spark, tables))
+        distinct = {row.column_name: row.distinct_count for row in profile.collect()}
+
+    gathered = [task["Shuffle Read Metrics"]["Total Records Read"] for task in tasks(events)]
+    assert (distinct["measurement_uri"], distinct["site_label"]) == (ROWS, ROWS // 10)
+    assert max(most_rows_held(events), *gathered) <= ROWS / 4
+    assert profile.sparkSession is spark
