@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from clearwell.operators import columns, filters, geodesy, outliers, units
-from clearwell.operators.cleaning import clean_rows
+from clearwell.operators.cleaning import clean_rows, sample_keys
 from clearwell.operators.dedup import keep_first
 from clearwell.operators.selection import FrequentTests, ListedTests, count_raw_tests
 from clearwell.rules import PANEL_TESTS
@@ -109,7 +109,8 @@ def clean_measurements(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dedup_keep_first(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first cleaned record of each site, sample type, time and test."""
-    return keep_first(clean_measurements(spark, data_dir))
+    samples = sample_keys(read_measurements(spark, data_dir))
+    return keep_first(clean_measurements(spark, data_dir), source=samples)
 
 
 def _labelled(spark: SparkSession, data_dir: str) -> DataFrame:

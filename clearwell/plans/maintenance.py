@@ -246,7 +246,8 @@ class MaintainedDataset:
         # The changed records are at hand, so only those that share their keys are looked up.
         earlier = self._with_keys_of(self._touched_keys(version, changed.table), version - 1)
         records = earlier.join(states, _RECORD_KEY, "left_anti").unionByName(states)
-        self._dataset.merge(version, self._winners(version, records), F.isnull("result"))
+        winners = self._winners(version, records, changed.row_count)
+        self._dataset.merge(version, winners, F.isnull("result"))
         for table in self._tables():
             table.compact()
 
@@ -270,8 +271,11 @@ class MaintainedDataset:
                 touched = touched.union(records.select("key_hash"))
         return touched
 
-    def _winners(self, version: int, records: DataFrame) -> DataFrame:
-        """One row for each key of ``records``; its result is null if none of them is usable."""
+    def _winners(self, version: int, records: DataFrame, change_count: int) -> DataFrame:
+        """One row for each key of ``records``; its result is null if none of them is usable.
+
+        ``change_count`` sizes the tasks, since counting ``records`` would search the ledger again.
+        """
         options = self._options
         tests = tests_by_count(self._counts.read(version), options)
         assessed = assess_rows(records, tests, options.rules).withColumn(
@@ -279,7 +283,8 @@ class MaintainedDataset:
         )
         file_order = F.expr("if(is_late, NULL, file_year)")
         order = [F.isnull("result"), "is_late", "received_at", file_order, "record_id"]
-        return dataset_columns(with_wgs84(drop_copies(assessed, options, order)))
+        kept = drop_copies(assessed, options, order, row_count=change_count)
+        return dataset_columns(with_wgs84(kept))
 
 
 def _matching(rows: DataFrame, keys: Lookup) -> DataFrame:

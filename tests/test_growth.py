@@ -2,6 +2,7 @@
 
 import json
 from dataclasses import replace
+from datetime import timedelta
 from pathlib import Path
 
 import pytest
@@ -11,6 +12,7 @@ from clearwell import MaintainedDataset, build_from_table, read_dataset, release
 from clearwell.analysis.chemistry import sample_matrix
 from clearwell.catalog import QUERIES
 from clearwell.functions.literals import constant
+from clearwell.operators.dedup import keep_first
 from clearwell.plans.options import DATASET_ONLY
 from clearwell.reports.profiling import profile_fields
 from clearwell.rules import PANEL_TESTS
@@ -44,6 +46,9 @@ FEW_CORES = {
     "spark.clearwell.taskBytes": 20_000,
 }
 
+# A task should now get some 1,000 rows, but a plain shuffle would give it half of all.
+FEW_PARTITIONS = {"spark.sql.shuffle.partitions": 2, GROUP_ROWS.key: 500}
+
 
 def readings(spark):
     """Samples of ten results each."""
@@ -94,6 +99,10 @@ def most_rows_held(events):
     return max(task["Input Metrics"]["Records Read"] for task in sending)
 
 
+def most_rows_received(events):
+    return max(task["Shuffle Read Metrics"]["Total Records Read"] for task in tasks(events))
+
+
 @pytest.mark.parametrize(("room", "most"), [(0, ROWS), (1600, ROWS // 15)])
 def test_a_sieve_of_any_size_loses_no_key(spark, room, most):
     rows = spark.range(ROWS).selectExpr("nullif(id, 0) AS key")
@@ -228,3 +237,54 @@ def test_a_profile_counts_distinct_values_in_small_tasks(spark, tables):
     assert (distinct["measurement_uri"], distinct["site_label"]) == (ROWS, ROWS // 10)
     assert max(most_rows_held(events), *gathered) <= ROWS / 4
     assert profile.sparkSession is spark
+
+
+@pytest.mark.parametrize("size", [ROWS // 3, ROWS])
+def test_more_rows_lose_their_copies_in_more_tasks(spark, tables, tmp_path, size):
+    raw = read_measurements(spark, tables).where(f"record_id < {size}")
+    save_parquet(raw, tmp_path / "measurements.parquet")
+    with configured(spark, FEW_PARTITIONS), events_of(spark) as events:
+        found = QUERIES["dedup_keep_first"](spark, str(tmp_path)).toArrow()
+
+    assert most_rows_received(events) <= 1500
+    assert found.num_rows == size
+    assert_same(found, QUERIES["dedup_keep_first"](spark, str(tmp_path)))
+
+
+def test_a_flood_of_copies_is_not_gathered_in_one_task(spark):
+    key = F.expr("if(id % 2 = 0, id, NULL)")
+    rows = spark.range(ROWS, numPartitions=FILES).withColumn("key", key)
+    with configured(spark, FEW_PARTITIONS), events_of(spark) as events:
+        found = keep_first(rows, ["key"], [F.desc("id")]).toArrow()
+
+    assert most_rows_received(events) <= 1500
+    assert_same(found, rows.where(f"key IS NOT NULL OR id = {ROWS - 1}"))
+
+
+@pytest.mark.parametrize(("result", "usable"), [("5", True), ("lost", False)])
+def test_a_large_build_counts_the_rows_of_a_huge_sample_once(spark, tmp_path, result, usable):
+    half = ROWS // 2
+    copies = [{"site_label": "NA", "sample_time": "unknown", "result_text": result}] * half
+    others = ({"sample_time": str(START + timedelta(minutes=index))} for index in range(half))
+    raw = raw_frame(spark, *copies, *others)
+    with configured(spark, FEW_PARTITIONS), events_of(spark) as events:
+        built = build_from_table(stored(raw), str(tmp_path), replace(BARE, count_rows=True))
+
+    assert built.clean_rows_per_file == {2020: ROWS if usable else half}
+    assert built.summary["final_rows"] == half + usable
+    assert most_rows_received(events) <= 1500
+
+
+def test_large_updates_give_the_same_dataset_in_more_tasks(spark, tables, tmp_path):
+    late = late_frame(spark, *({"site_label": f"SITE {index % 3000}"} for index in range(4000)))
+
+    def updated(folder):
+        dataset = MaintainedDataset.create(read_measurements(spark, tables), str(folder))
+        dataset.merge_late(stored(late))
+        dataset.apply_revisions(stored(withdrawals(spark, range(0, ROWS, 3))))
+        return dataset.read().toArrow()
+
+    with configured(spark, FEW_PARTITIONS):
+        found = updated(tmp_path / "gathered")
+
+    assert_same(found, updated(tmp_path / "plain"))
