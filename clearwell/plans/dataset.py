@@ -8,10 +8,10 @@ from pyspark.sql import Column, DataFrame
 
 from clearwell.functions.literals import one_of
 from clearwell.operators.cleaning import (
-    assess_rows,
     clean_rows,
     clean_table,
     count_quantities,
+    sample_keys,
     usable_quantities,
 )
 from clearwell.operators.columns import with_calendar
@@ -26,9 +26,7 @@ from clearwell.operators.selection import (
     count_raw_tests,
 )
 from clearwell.plans.options import DEFAULT_OPTIONS, ELECTROCHEMISTRY, BuildOptions
-from clearwell.scale.hot_keys import find_hot_keys
-from clearwell.scale.tasks import gathered
-from clearwell.schema import SAMPLE, SOURCE_ORDER
+from clearwell.schema import SOURCE_ORDER
 
 
 def select_tests(raw: DataFrame, options: BuildOptions = DEFAULT_OPTIONS) -> Selection:
@@ -75,14 +73,10 @@ def unique_rows(
 
     ``by_sample`` keeps the results of a sample together, so that they compress far better, in the
     shuffle and in every later copy. It costs one more scan, for the samples too large for that.
+    A table with too many rows for the session's shuffle partitions always goes that way.
     """
-    cleaned = passing_rows(raw, options)
-    if not by_sample:
-        return drop_copies(cleaned, options)
-    hot = find_hot_keys(assess_rows(raw, rules=options.rules), SAMPLE)
-    usual = cleaned if hot is None else hot.outside(cleaned)
-    kept = drop_copies(gathered(usual, SAMPLE, raw.count()), options)
-    return kept if hot is None else kept.unionByName(drop_copies(hot.within(cleaned), options))
+    samples = sample_keys(raw, options.rules)
+    return drop_copies(passing_rows(raw, options), options, source=samples, gather=by_sample)
 
 
 def final_rows(

@@ -288,3 +288,15 @@ def test_large_updates_give_the_same_dataset_in_more_tasks(spark, tables, tmp_pa
         found = updated(tmp_path / "gathered")
 
     assert_same(found, updated(tmp_path / "plain"))
+
+
+@pytest.mark.parametrize("size", [ROWS // 3, ROWS])
+def test_more_readings_are_chosen_in_more_tasks(spark, tables, tmp_path, size):
+    raw = read_measurements(spark, tables).where(f"record_id < {size}")
+    save_parquet(raw, tmp_path / "measurements.parquet")
+    with configured(spark, FEW_PARTITIONS), events_of(spark) as events:
+        found = QUERIES["analysis_readings"](spark, str(tmp_path)).toArrow()
+
+    assert most_rows_received(events) <= 1500
+    assert found.num_rows == size
+    assert_same(found, QUERIES["analysis_readings"](spark, str(tmp_path)))
